@@ -1,0 +1,36 @@
+"""Working space in the cluster's shared checkpoint folder."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mailgauge.sources import storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mailgauge-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for the output of a run that was given no place of its own."""
+    return storage.new_folder(spark, _shared_folder(spark), label)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame once and continue from a written copy, which lasts until the application ends.
+
+    Unlike a cache this survives the loss of executors and cuts the lineage, and later stages get
+    column pruning and true size statistics.
+    """
+    spark = frame.sparkSession
+    path = f"{storage.new_folder(spark, _shared_folder(spark), 'step', temporary=True)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -1,0 +1,60 @@
+"""The few file operations that Spark's readers and writers lack, through its Hadoop client."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists. A store that cannot be reached raises; it never passes for empty."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of the path, with its scheme and without a closing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def folder_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers ``n`` of the subfolders called ``<label>=<n>``, ascending."""
+    file_system, pattern = _locate(spark, f"{folder}/{label}=[0-9]*")
+    matches = file_system.globStatus(pattern) or []
+    return sorted(int(match.getPath().getName().removeprefix(f"{label}=")) for match in matches)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def new_folder(spark: SparkSession, parent: str, label: str, *, temporary: bool = False) -> str:
+    """Make a folder with a fresh name. A ``temporary`` one is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    if temporary:
+        file_system.deleteOnExit(location)
+    return path
+
+
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Store a one-partition frame of lines as one file. Readers see the old file or the new, never a part."""
+    spark = lines.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, target = _locate(spark, qualified(spark, path))
+    draft = new_folder(spark, target.getParent().toString(), "_draft", temporary=True)
+    lines.write.options(compression="none", maxRecordsPerFile=0).text(f"{draft}/lines")
+    (part,) = file_system.globStatus(hadoop.Path(f"{draft}/lines/part-*"))
+
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
+    context.rename(part.getPath(), target, overwrite)
+    file_system.delete(hadoop.Path(draft), True)
