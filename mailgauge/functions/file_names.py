@@ -20,6 +20,12 @@ def is_extract_name(name: Column | str, *, subfolders: bool = True) -> Column:
     return matches if subfolders else matches & is_top_level(name)
 
 
+def without_part(path: Column) -> Column:
+    """The extract that a stored file belongs to: ``extract7.gz`` for that file and for ``extract7.gz/part-3.gz``."""
+    in_parts = path.contains(f"{EXTRACT_SUFFIX}/part-")
+    return F.when(in_parts, F.regexp_replace(path, r"/part-[^/]*\z", "")).otherwise(path)
+
+
 def file_number(path: Column | str) -> Column:
     """The first run of digits in the path as a number: 0 without digits, null beyond 38 of them."""
     digits = F.regexp_extract(as_column(path), "0*([0-9]+)", 1)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the data is stored."""
+"""Transformations from DataFrames to DataFrames. They take no paths and leave no output behind."""

@@ -1,12 +1,16 @@
 """From the published ZIP list to one flag per ZIP, and from there to flagged rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_classified, is_five_digits, label_of, pad_zip
-from mailgauge.operators.lookup import Lookup
+from mailgauge.operators.lookup import Lookup, fits_broadcast
 
 CLASSIFICATION_COLUMNS = {"zip_code": "string", "listings": "bigint", "rural_urban": "string", "status": "string"}
+# The flag column of each end of a row, and the ZIP it is taken from.
+END_FLAGS = {"rural_urban": "orgn_zip_5", "dest_rural_urban": "dest_zip_5"}
 
 
 def listed_flags(zip_list: DataFrame) -> DataFrame:
@@ -43,7 +47,10 @@ def classify_zips(zip_list: DataFrame) -> DataFrame:
 
 def zip_flags(zip_list: DataFrame) -> Lookup:
     """The flags, ready to be joined. With one row per ZIP, a repeated listing cannot multiply mail."""
-    return Lookup.of(one_flag_per_zip(zip_list).select("zip_code", "rural_urban"), "zip_code", bound=zip_list)
+    small = fits_broadcast(zip_list)
+    # A list that is known to be small is grouped where it is read, without a shuffle.
+    flags = one_flag_per_zip(zip_list.coalesce(1) if small else zip_list)
+    return Lookup(flags.select("zip_code", "rural_urban"), ["zip_code"], small)
 
 
 def flag_zip(rows: DataFrame, flags: Lookup, column: str, name: str) -> DataFrame:
@@ -51,13 +58,20 @@ def flag_zip(rows: DataFrame, flags: Lookup, column: str, name: str) -> DataFram
     return flags.attach(rows, pad_zip(column), values={name: "rural_urban"})
 
 
+def flag_ends(rows: DataFrame, flags: Lookup, wanted: Collection[str]) -> DataFrame:
+    """Add those of the ``END_FLAGS`` that are among the wanted columns. Two joins share one broadcast."""
+    for name, column in END_FLAGS.items():
+        if name in wanted:
+            rows = flag_zip(rows, flags, column, name)
+    return rows
+
+
 def flag_origin(rows: DataFrame, flags: Lookup) -> DataFrame:
-    return flag_zip(rows, flags, "orgn_zip_5", "rural_urban")
+    return flag_ends(rows, flags, ["rural_urban"])
 
 
 def flag_both_ends(rows: DataFrame, flags: Lookup) -> DataFrame:
-    """Add ``rural_urban`` for the origin and ``dest_rural_urban``. Both joins share one broadcast."""
-    return flag_zip(flag_origin(rows, flags), flags, "dest_zip_5", "dest_rural_urban")
+    return flag_ends(rows, flags, END_FLAGS)
 
 
 def label_both_ends(rows: DataFrame, flags: Lookup) -> DataFrame:
@@ -67,16 +81,15 @@ def label_both_ends(rows: DataFrame, flags: Lookup) -> DataFrame:
 
 
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``action`` that turns each ZIP of one classification into the next: insert, update, delete or same."""
+    """Each ZIP's ``old`` and ``new`` classification, and the ``action`` on its flag: insert, update, delete or same."""
 
     def side(edition: DataFrame, age: str) -> DataFrame:
-        return edition.select("zip_code", F.col("rural_urban").alias(f"{age}_flag"), F.lit(True).alias(f"in_{age}"))
+        return edition.select("zip_code", F.struct("listings", "rural_urban", "status").alias(age))
 
     action = (
-        F.when(F.col("in_old").isNull(), "insert")
-        .when(F.col("in_new").isNull(), "delete")
-        .when(F.equal_null("old_flag", "new_flag"), "same")
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(F.equal_null("old.rural_urban", "new.rural_urban"), "same")
         .otherwise("update")
     )
-    both = side(old, "old").join(side(new, "new"), "zip_code", "full")
-    return both.select("zip_code", "old_flag", "new_flag", action.alias("action"))
+    return side(old, "old").join(side(new, "new"), "zip_code", "full").withColumn("action", action)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.lookup import Lookup, fits_broadcast
-from mailgauge.sources.scratch import materialize
+from mailgauge.scratch import materialize
 
 # How far a node looks for its leader in one step. From 2 on, a hub absorbs all its neighbours at once.
 HOPS = 3

@@ -5,24 +5,22 @@ Lists of files are tables like any other here: membership is a join, never a loo
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.functions.digests import row_digest
 from mailgauge.functions.file_names import file_number, is_extract_name, is_top_level
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.ordering import running_total
 from mailgauge.schemas import EXTRACT_COLUMNS
-
-
-def path_set(paths: DataFrame) -> Lookup:
-    """The distinct values of ``path``, ready to be joined; ``listed`` is true for a match."""
-    return Lookup.of(paths.select("path", F.lit(True).alias("listed")).distinct(), "path", bound=paths)
+from mailgauge.scratch import checkpoint
 
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows that came in the files named by ``path``."""
-    return path_set(files).attach(rows, "file_name", how="left_semi")
+    paths = files.select("path")
+    return Lookup.of(paths.distinct(), "path", bound=paths).attach(rows, "file_name", how="left_semi")
 
 
 def extract_objects(objects: DataFrame) -> DataFrame:
@@ -36,22 +34,8 @@ def extract_paths(objects: DataFrame) -> DataFrame:
 
 def discover(objects: DataFrame, log: DataFrame) -> DataFrame:
     """The extract files, marked ``top_level`` if the full analysis reads them and ``is_new`` if not logged."""
-    files = path_set(log).attach(extract_objects(objects), "object_name")
-    marks = {"top_level": is_top_level("object_name"), "is_new": F.col("listed").isNull()}
-    return files.withColumns(marks).drop("listed")
-
-
-def extend_log(log: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per ``path`` that is logged or offered; ``is_new`` if only the latter."""
-    both = log.select("path", F.lit(False).alias("is_new")).union(offered.select("path", F.lit(True)))
-    return both.groupBy("path").agg(F.bool_and("is_new").alias("is_new"))
-
-
-def fingerprint(included: Column | None = None) -> Column:
-    """Aggregate a name for a set of distinct paths, or for its ``included`` part: their number and a checksum."""
-    path = F.col("path") if included is None else F.when(included, F.col("path"))
-    checksum = F.bit_xor(F.when(path.isNotNull(), F.xxhash64(path)))
-    return F.format_string("%d-%016x", F.count(path), F.coalesce(checksum, F.lit(0)))
+    files = extract_objects(objects).join(log.select("path").distinct(), F.col("object_name") == F.col("path"), "left")
+    return files.withColumns({"top_level": is_top_level("object_name"), "is_new": F.isnull("path")}).drop("path")
 
 
 def with_arrival(rows: DataFrame, objects: DataFrame) -> DataFrame:
@@ -62,7 +46,7 @@ def with_arrival(rows: DataFrame, objects: DataFrame) -> DataFrame:
 
 def download_worklist(index: DataFrame, tracker: DataFrame) -> DataFrame:
     """The index entries not yet downloaded, with their ``position`` by file number and then index order."""
-    waiting = path_set(tracker).attach(index.where(F.col("path").isNotNull()), how="left_anti")
+    waiting = index.where(F.isnotnull("path")).join(tracker.select("path").distinct(), "path", "left_anti")
     numbered = waiting.select("entry_no", "path", file_number("path").alias("file_number"))
     order = [F.col("file_number").asc_nulls_last(), "entry_no"]
     return running_total(numbered, F.lit(1), order).drop("total").withColumnRenamed("running", "position")
@@ -121,15 +105,14 @@ def reconcile(index: DataFrame, tracker: DataFrame, objects: DataFrame, log: Dat
 def redelivered_files(rows: DataFrame) -> DataFrame:
     """Files that hold the same rows as another, in any order, with the first name of their group.
 
-    A file's content is reduced to its row count and a 128-bit sum of row hashes. A sum ignores order
+    A file's content is reduced to its row count and the sum of its rows' digests. A sum ignores order
     but not repeats, and is taken before the shuffle, so no file is ever gathered or compared with another.
     """
-    # The hash function skips nulls, so which values are null is hashed as well.
-    values = [*EXTRACT_COLUMNS, *[F.isnull(name) for name in EXTRACT_COLUMNS]]
-    hashed = rows.select("file_name", *[F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)])
-    # Signed 32-bit halves leave the 64-bit sums room to grow.
-    words = [F.shiftright(F.shiftleft(f"hash_{seed}", skip), 32) for seed in (1, 2) for skip in (0, 32)]
-    contents = hashed.groupBy("file_name").agg(F.count("*").alias("file_rows"), F.array(*map(F.sum, words)).alias("sums"))
+    digest = row_digest(EXTRACT_COLUMNS)
+    # Signed 16-bit words leave their 64-bit sums room for any number of rows.
+    sums = [F.expr(f"sum(shiftright(shiftleft({half}, {skip}), 48))") for half in digest for skip in range(0, 64, 16)]
+    per_file = rows.withColumns(digest).groupBy("file_name")
+    contents = checkpoint(per_file.agg(F.count("*").alias("file_rows"), F.array(*sums).alias("sums")))
 
     groups = contents.groupBy("file_rows", "sums").agg(
         F.min("file_name").alias("first_name"), F.count("*").alias("files")

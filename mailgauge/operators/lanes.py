@@ -13,7 +13,7 @@ from mailgauge.operators.components import connected_components
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.ordering import top
 from mailgauge.operators.summaries import TOTAL_COLUMNS, totals
-from mailgauge.sources.scratch import materialize
+from mailgauge.scratch import materialize
 
 LANE = ("orgn_zip_5", "dest_zip_5")
 # A lane with fewer rows is not judged.

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from mailgauge.functions import as_column
 
 MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether every executor can hold a copy of the table. Reading stops at the row limit."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    width = sum(texts, F.lit(8 * (len(table.columns) + 1)).cast("bigint"))
-    ((rows, size),) = table.coalesce(1).limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(width)).collect()
+    widths = ["8L"]
+    for name, kind in table.dtypes:
+        text = f"`{name}`" if kind in ("string", "binary") else f"to_json(`{name}`)" if "<" in kind else "''"
+        widths.append(f"8 + coalesce(octet_length({text}), 0)")
+    leading = table.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
+    rows, size = leading.selectExpr("count(*)", f"sum({' + '.join(widths)})").first()
     return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -56,7 +59,8 @@ class Lookup:
         if values is None:
             values = {name: name for name in self.table.columns if name not in self.keys}
         key_names = [f"_lookup_key_{number}" for number in range(len(self.keys))]
-        table = self.table.select(*self.keys, *values.values()).toDF(*key_names, *values)
+        renamed = {**dict(zip(key_names, self.keys)), **values}
+        table = self.table.selectExpr(*[f"`{old}` AS `{new}`" for new, old in renamed.items()])
         equal = F.equal_null if self.null_keys else operator.eq
         conditions = [equal(as_column(value), F.col(name)) for value, name in zip(match or self.keys, key_names)]
         if self.small:
@@ -64,7 +68,8 @@ class Lookup:
         else:
             # Any salt finds its copy, so the result does not depend on how tasks are cut or retried.
             rows = rows.withColumn("_row_salt", F.spark_partition_id() % SALTS)
-            table = table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            copies = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+            table = table.withColumn("_lookup_salt", copies).hint("merge")
             conditions.append(F.col("_row_salt") == F.col("_lookup_salt"))
         return rows.join(table, reduce(operator.and_, conditions), how).drop(*key_names, "_row_salt", "_lookup_salt")
 

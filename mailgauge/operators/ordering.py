@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.operators.lookup import join_groups
-from mailgauge.sources.scratch import materialize
+from mailgauge.scratch import checkpoint
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -24,7 +24,7 @@ def running_total(
     size; each range is summed on its own and shifted by the subtotals of the ranges before it.
     """
     # Range bounds are sampled, so the cut is written down before it is used twice.
-    ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*groups, "_range"]
 
     group = Window.partitionBy(*groups)

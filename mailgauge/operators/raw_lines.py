@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from mailgauge.functions import csv_text
 from mailgauge.operators.lookup import Lookup
 from mailgauge.schemas import EXTRACT_COLUMNS, MEASURES, NEEDED_COLUMNS
-from mailgauge.sources.scratch import materialize
+from mailgauge.scratch import checkpoint
+
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header``, that line's number, and how many other lines are not empty."""
     header = F.min_by("line", "line_no")
-    return materialize(
+    return checkpoint(
         lines.groupBy("file_name").agg(
             header.alias("header"),
             F.min("line_no").alias("header_no"),
@@ -89,7 +91,7 @@ def well_formed(checked: DataFrame) -> DataFrame:
 
 
 def malformed(checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnotnull("reason")).select("file_name", "line_no", "line", "reason")
+    return checked.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:

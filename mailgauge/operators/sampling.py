@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.operators.lookup import Lookup
-from mailgauge.sources.scratch import materialize
+from mailgauge.scratch import checkpoint
 
 
 def with_row_id(stored: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = 25, se
     Every row gets a ticket from its ``row_id`` and the seed, and a stratum's lowest tickets are drawn. So
     identical rows are drawn independently, and the same seed draws the same rows.
     """
-    counts = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_records")))
+    counts = checkpoint(rows.groupBy(*strata).agg(F.count("*").alias("stratum_records")))
     counted = Lookup.of(counts, *strata, null_keys=True).attach(rows)
     ticketed = counted.withColumn("ticket", F.xxhash64(F.lit(seed), "row_id") / 2.0**64 + 0.5)
 

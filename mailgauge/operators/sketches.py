@@ -12,6 +12,7 @@ from mailgauge.operators.service import DISTRICT_KEYS, PERCENTILES
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8 percent.
 HLL_BITS = 14
+WEEKLY_SKETCH_COLUMNS = {"rural_urban": "string", "period_start": "date", "records": "bigint", "sketch": "binary"}
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -34,6 +35,13 @@ def weekly_lane_sketches(flagged: DataFrame) -> DataFrame:
     )
 
 
+def merge_lane_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge weekly sketches of separate sets of rows. A lane that several have seen counts once."""
+    return sketches.groupBy("rural_urban", "period_start").agg(
+        F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def cumulative_lanes(sketches: DataFrame) -> DataFrame:
     """The lanes of each week and of all weeks up to it, from the weekly sketches alone."""
     so_far = Window.partitionBy("rural_urban").orderBy("period_start")

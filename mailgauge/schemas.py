@@ -39,6 +39,11 @@ TABLES = {
 }
 
 
+def quoted(name: str) -> str:
+    """Any text as a column name in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

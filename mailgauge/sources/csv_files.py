@@ -2,13 +2,11 @@
 
 import csv
 from collections.abc import Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from mailgauge import storage
 from mailgauge.schemas import ddl
-from mailgauge.sources import storage
 from mailgauge.sources.tables import empty_table
 
 READ_OPTIONS = {
@@ -19,7 +17,7 @@ READ_OPTIONS = {
     "enforceSchema": False,
     "mode": "FAILFAST",
     # An unquoted empty field is null regardless. Naming a non-character keeps "" an empty text.
-    "nullValue": "￿",
+    "nullValue": chr(0xFFFF),
 }
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -28,30 +26,19 @@ class MissingColumnsError(ValueError):
     """A file's header lacks columns that the job needs."""
 
 
-def columns_for_header(header: str, known: Mapping[str, str], needed: Collection[str]) -> dict[str, str]:
+def schema_for_header(header: str, known: Mapping[str, str], needed: Collection[str]) -> str:
     """The schema of a file: known columns, in any case, get their types; the others are text."""
     names = [name.lower() if name.lower() in known else name for name in next(csv.reader([header]))]
     missing = [name for name in needed if name not in names]
     if missing:
         raise MissingColumnsError(f"The header {header!r} lacks: {', '.join(missing)}")
-    return {name: known.get(name, "string") for name in names}
+    return ddl({name: known.get(name, "string") for name in names})
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
-def write_csv_folders(tables: Mapping[str, DataFrame]) -> None:
-    """Write several small tables, keyed by folder, side by side: each alone would leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(write_csv_folder), rows, folder)
-            for folder, rows in tables.items()
-        ]
-    for write in writes:
-        write.result()
-
-
 def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
     """All ``.csv`` files of a folder as one table; empty if there are none or the folder is missing."""
     if not storage.exists(spark, folder):

@@ -1,103 +1,94 @@
 """The delivered gzip CSV files: listing them, and reading them typed, raw or as a stream.
 
-Files are chosen by a condition on ``file_name``, their path relative to the folder. Spark applies
-such a condition to its file list, so files that are not chosen are never opened.
+An extract's ``file_name`` is its path relative to the folder. Since gzip cannot be split, an extract too
+large for one task may be stored as a folder of that name with ``part-*.gz`` files, each with the header.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge.functions.file_names import EXTRACT_SUFFIX, is_extract_name
+from mailgauge import storage
+from mailgauge.functions.file_names import EXTRACT_SUFFIX, is_extract_name, without_part
 from mailgauge.operators.lookup import Lookup
-from mailgauge.schemas import EXTRACT_COLUMNS, NEEDED_COLUMNS, ROW_COLUMNS, ddl
-from mailgauge.sources import storage
-from mailgauge.sources.csv_files import READ_OPTIONS, columns_for_header
-from mailgauge.sources.scratch import materialize
+from mailgauge.schemas import EXTRACT_COLUMNS, NEEDED_COLUMNS, ROW_COLUMNS, quoted
+from mailgauge.scratch import checkpoint, materialize
+from mailgauge.sources.csv_files import READ_OPTIONS, schema_for_header
 from mailgauge.sources.tables import empty_table
 
 USUAL_HEADER = ",".join(EXTRACT_COLUMNS)
 _LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"*{EXTRACT_SUFFIX}"}
 
 
-def _choose(scan: DataFrame, folder: str, chosen: Column | None) -> DataFrame:
-    """Add ``file_name`` to a file scan and keep the chosen files, by default all extract files."""
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path, below the folder, of the file that a row of a scan comes from."""
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    name = F.substr(path, F.lit(len(storage.qualified(scan.sparkSession, folder)) + 2))
-    return scan.withColumn("file_name", name).where(is_extract_name("file_name") if chosen is None else chosen)
+    return F.substr(path, F.lit(len(storage.qualified(spark, folder)) + 2))
 
 
-def _as_rows(scan: DataFrame) -> DataFrame:
+def _as_rows(scan: DataFrame, folder: str) -> DataFrame:
     """The standard columns first, null where the file lacks an optional one, then the file's other columns."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in EXTRACT_COLUMNS.items() if name not in scan.columns}
-    others = [f"`{name}`" for name in scan.columns if name not in ROW_COLUMNS]
-    return scan.withColumns(absent).select(*ROW_COLUMNS, *others)
-
-
-def _schema(header: str) -> str:
-    return ddl(columns_for_header(header, EXTRACT_COLUMNS, NEEDED_COLUMNS))
-
-
-def _lines(spark: SparkSession, folder: str, chosen: Column | None) -> DataFrame:
-    """Lines with a number that rises by one within a file, as a gzip file is read by one task in order."""
-    scan = _choose(spark.read.options(**_LISTING_OPTIONS).text(folder), folder, chosen)
-    return scan.select("file_name", F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
-
-
-def list_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract files under a folder, without opening them. A file of no bytes is not listed yet."""
-    scan = _choose(spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder), folder, None)
-    return scan.select(
-        F.col("file_name").alias("object_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("updated_at"),
+    added = {name: F.lit(None).cast(kind) for name, kind in EXTRACT_COLUMNS.items() if name not in scan.columns}
+    added["file_name"] = without_part(_relative_path(scan.sparkSession, folder))
+    others = [quoted(name) for name in scan.columns if name not in ROW_COLUMNS]
+    return scan.withColumns(added).selectExpr(*ROW_COLUMNS, *others)
+
+
+def list_extracts(spark: SparkSession, folder: str, *, subfolders: bool = True) -> DataFrame:
+    """The extracts under a folder with size and time of arrival, unopened. A file of no bytes is not listed yet."""
+    with storage.batched_listing(spark):
+        files = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder)
+    extracts = files.groupBy(without_part(_relative_path(spark, folder)).alias("object_name")).agg(
+        F.sum("length").alias("size_bytes"), F.max("modificationTime").cast("timestamp_ntz").alias("updated_at")
     )
+    return extracts.where(is_extract_name("object_name", subfolders=subfolders))
 
 
-def read_extracts(
-    spark: SparkSession, folder: str, chosen: Column | None = None, *, mixed_headers: bool = False
-) -> DataFrame:
-    """The rows of the chosen files, typed, in one pass and without schema inference.
+def read_extracts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The rows of the named extracts, typed, in one pass and without schema inference.
 
     The layout is taken from the header of one file. A needed column that is missing, a file with
-    another header or a value that cannot be read fails the job. With ``mixed_headers`` one more pass
-    finds every file's header, and the files of each layout are read together.
+    another header or a value that cannot be read fails the job; ``read_raw_lines`` is for such deliveries.
     """
-
-    def read(header: str, files: Column | None) -> DataFrame:
-        reader = spark.read.schema(_schema(header)).options(**READ_OPTIONS, **_LISTING_OPTIONS)
-        return _as_rows(_choose(reader.csv(folder), folder, files))
-
-    lines = _lines(spark, folder, chosen)
-    if mixed_headers:
-        layouts: dict[str, list[str]] = {}
-        for name, header in lines.groupBy("file_name").agg(F.min_by("line", "line_no")).collect():
-            layouts.setdefault(header, []).append(name)
-        parts = [read(header, F.col("file_name").isin(names)) for header, names in sorted(layouts.items())]
-    else:
-        parts = [read(first.line, chosen) for first in lines.take(1)]
-    if not parts:
+    if not names:
         return empty_table(spark, ROW_COLUMNS)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    paths = [storage.literal(f"{folder}/{name}") for name in names]
+    with storage.batched_listing(spark):
+        header = spark.read.text(paths[0]).first() or spark.read.text(paths).first()
+        if header is None:
+            return empty_table(spark, ROW_COLUMNS)
+        schema = schema_for_header(header.value, EXTRACT_COLUMNS, NEEDED_COLUMNS)
+        return _as_rows(spark.read.schema(schema).options(**READ_OPTIONS).csv(paths), folder)
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the extract files as ``file_name``, ``line_no`` (from 1) and ``line``.
+    """Every line of the gzip files under a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
 
     The lines are landed as Parquet, which unlike gzip can be split: a huge file is then parsed by many tasks.
     """
-    landed = materialize(_lines(spark, folder, None))
-    starts = materialize(landed.groupBy("file_name").agg(F.min("line_no").alias("first_no")))
+    with storage.batched_listing(spark):
+        scan = spark.read.options(**_LISTING_OPTIONS).text(folder, lineSep="\n")
+    text = F.col("value")
+    landed = materialize(
+        scan.select(
+            _relative_path(spark, folder).alias("file_name"),
+            # One task reads a gzip file from start to end, so within a file this rises in steps of one.
+            F.monotonically_increasing_id().alias("line_id"),
+            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+        )
+    )
+    starts = checkpoint(landed.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
     numbered = Lookup.of(starts, "file_name").attach(landed)
-    return numbered.select("file_name", (F.col("line_no") - F.col("first_no") + 1).alias("line_no"), "line")
+    return numbered.selectExpr("file_name", "line_id - first_id + 1 AS line_no", "line")
 
 
 def stream_extracts(
     spark: SparkSession, folder: str, *, header: str = USUAL_HEADER, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of extract files as they arrive. A file with another header than ``header`` fails its batch."""
-    reader = spark.readStream.schema(_schema(header))
-    scan = reader.options(**READ_OPTIONS, **_LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder)
-    return _as_rows(_choose(scan, folder, None))
+    """The rows of extracts as they arrive. A file with another header than ``header`` fails its batch."""
+    reader = spark.readStream.schema(schema_for_header(header, EXTRACT_COLUMNS, NEEDED_COLUMNS))
+    # By default Spark would skip a file that was copied in with a modification time over a week old.
+    reader = reader.options(**READ_OPTIONS, **_LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_rows(reader.csv(folder), folder).where(is_extract_name("file_name"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.schemas import INDEX_COLUMNS, PATH_COLUMNS, ddl
-from mailgauge.sources import storage
+from mailgauge import storage
 from mailgauge.sources.tables import empty_table
 
 
@@ -24,7 +24,7 @@ def read_tracker(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct names in a JSON array of strings.
+    """The names in a JSON array of strings.
 
     Only a log that does not exist is empty. Taking a damaged one for empty would count every file again.
     """
@@ -33,7 +33,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     document = spark.read.text(path, wholetext=True).select(F.from_json("value", "array<string>").alias("paths"))
     if [row[0] for row in document.select(F.forall("paths", lambda name: name.isNotNull())).collect()] != [True]:
         raise UnreadableLogError(f"{path} is not a JSON array of file names")
-    return document.select(F.explode("paths").alias("path")).distinct()
+    return document.select(F.explode("paths").alias("path"))
 
 
 def write_log(files: DataFrame, path: str) -> None:

@@ -1,14 +1,16 @@
 """The published summaries: one CSV folder each, with the column names their readers expect."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import flag_of, label_of
 from mailgauge.operators.summaries import ALL_SUMMARIES, AVERAGES, Summary
-from mailgauge.sources.csv_files import read_csv_folder, write_csv_folders
+from mailgauge.scratch import checkpoint
+from mailgauge.session import side_by_side
+from mailgauge.sources.csv_files import read_csv_folder, write_csv_folder
 
 
 def _folder(results: str, summary: Summary) -> str:
@@ -48,6 +50,14 @@ def read_summaries(spark: SparkSession, results: str, summaries: Sequence[Summar
     return reduce(DataFrame.unionByName, map(stack, summaries))
 
 
+def replace_summary(stacked: DataFrame, results: str, summary: Summary) -> DataFrame:
+    """Replace one summary's folder, and return the summary as it reads back."""
+    write_csv_folder(as_published(stacked, summary), _folder(results, summary))
+    return read_summary(stacked.sparkSession, results, summary)
+
+
 def write_summaries(stacked: DataFrame, results: str, summaries: Sequence[Summary] = ALL_SUMMARIES) -> None:
-    """Replace the summaries' folders. ``stacked`` is computed once per summary, so it should be cheap."""
-    write_csv_folders({_folder(results, summary): as_published(stacked, summary) for summary in summaries})
+    """Replace the summaries' folders. No folder is touched before all figures have been computed."""
+    computed = checkpoint(stacked)
+    writes = [partial(write_csv_folder, as_published(computed, each), _folder(results, each)) for each in summaries]
+    side_by_side(stacked.sparkSession, writes)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgauge.schemas import ZIP_LIST_COLUMNS, ddl
-from mailgauge.sources.csv_files import READ_OPTIONS, MissingColumnsError, columns_for_header
+from mailgauge.schemas import ZIP_LIST_COLUMNS
+from mailgauge.sources.csv_files import READ_OPTIONS, MissingColumnsError, schema_for_header
 
 
 def read_zip_list(spark: SparkSession, path: str) -> DataFrame:
@@ -11,5 +11,5 @@ def read_zip_list(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.text(path).first()
     if header is None:
         raise MissingColumnsError(f"The ZIP list {path} has no header")
-    columns = columns_for_header(header.value, ZIP_LIST_COLUMNS, needed=ZIP_LIST_COLUMNS)
-    return spark.read.schema(ddl(columns)).options(**READ_OPTIONS).csv(path).select(*ZIP_LIST_COLUMNS)
+    schema = schema_for_header(header.value, ZIP_LIST_COLUMNS, needed=ZIP_LIST_COLUMNS)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).select(*ZIP_LIST_COLUMNS)
