@@ -1,4 +1,4 @@
-"""Fixed-size stand-ins for whole rows and for sets of names."""
+"""Fixed-size stand-ins for whole rows."""
 
 from collections.abc import Iterable
 
@@ -14,9 +14,3 @@ def row_digest(columns: Iterable[str]) -> dict[str, Column]:
     # The hash function skips nulls, so which values are null is hashed as well.
     values = [part for name in columns for part in (F.isnull(name), F.col(name))]
     return {f"digest_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
-
-
-def set_digest(name: Column) -> Column:
-    """Aggregate distinct names, nulls aside, into a short text: their number and a checksum that ignores order."""
-    checksum = F.bit_xor(F.when(name.isNotNull(), F.xxhash64(name)))
-    return F.format_string("%d-%016x", F.count(name), F.coalesce(checksum, F.lit(0)))

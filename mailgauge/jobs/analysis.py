@@ -7,13 +7,13 @@ from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import MAIN_SUMMARIES, overview_reports, summarise
 from mailgauge.scratch import checkpoint
-from mailgauge.sources.deliveries import ExtractFolder
+from mailgauge.sources.extract_files import read_top_level_extracts
 from mailgauge.sources.tables import replace_table
 from mailgauge.sources.zip_list import read_zip_list
 
 
 def store_joined_rows(rows: DataFrame, flags: Lookup, table: str, rules: CleaningRules = KEEP_NAN) -> DataFrame:
-    """Replace the table by the usable rows, with all their columns and the flag of their origin. Nothing is shuffled."""
+    """Replace the table by the usable rows, with all their columns and their origin's flag. Nothing is shuffled."""
     return replace_table(flag_origin(clean(rows, rules), flags), table)
 
 
@@ -25,8 +25,7 @@ def run_analysis(
     The gzip files are decoded once. The reports share one pass over the few columns they need from the new table.
     """
     flags = zip_flags(read_zip_list(spark, zip_list))
-    delivered = ExtractFolder(spark, extracts, subfolders=False)
-    joined = store_joined_rows(delivered.rows_of(delivered.files()), flags, output, rules)
+    joined = store_joined_rows(read_top_level_extracts(spark, extracts), flags, output, rules)
     reports = overview_reports(checkpoint(summarise(joined, MAIN_SUMMARIES)))
     for report in reports.values():
         report.show(truncate=False)

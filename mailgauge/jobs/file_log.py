@@ -1,35 +1,50 @@
 """The log of processed files, and the changes that a run makes to it.
 
-Replacing the log is the last step of a run and the only one that counts. Whatever else a run stores is
-named after the set of files it covers, so a run that stopped early has disturbed nothing the log refers to.
+Storing the next version of the log is the last step of a run and the only one that counts. Whatever else the run
+stores carries that version's number, so a run that stopped early has disturbed nothing the log refers to.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge.functions.digests import set_digest
+from mailgauge import storage
+from mailgauge.schemas import PATH_COLUMNS
 from mailgauge.scratch import checkpoint, checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries
-from mailgauge.sources.manifests import read_log, write_log
+from mailgauge.sources.manifests import read_name_arrays, write_name_arrays
+from mailgauge.sources.tables import empty_table
+from mailgauge.sources.versions import Versions
+
+
+@dataclass(frozen=True)
+class FileSet:
+    """The files in one ``version`` of a log, reduced to their ``count`` and a ``checksum`` of their names."""
+
+    version: int
+    count: int
+    checksum: int
+
+    @property
+    def stamp(self) -> str:
+        """What outputs that cover exactly these files are stamped with."""
+        return f"version {self.version}, {self.count} files, checksum {self.checksum}"
 
 
 @dataclass(frozen=True)
 class LogChange:
-    """A planned change to a log. ``before`` and ``after`` are digests of the two sets of files."""
+    """A planned change to a log. ``files`` marks each ``path`` as ``logged_before`` and ``logged_after``."""
 
-    log: str
     files: DataFrame
-    before: str
-    after: str
-    count_before: int
-    count_after: int
+    before: FileSet
+    after: FileSet
 
     @property
     def size(self) -> int:
         """How many files are added or withdrawn."""
-        return abs(self.count_after - self.count_before)
+        return abs(self.after.count - self.before.count)
 
     def added(self) -> DataFrame:
         return self.files.where("logged_after AND NOT logged_before").select("path")
@@ -37,43 +52,69 @@ class LogChange:
     def withdrawn(self) -> DataFrame:
         return self.files.where("logged_before AND NOT logged_after").select("path")
 
-    def commit(self) -> None:
-        if self.size:
-            write_log(self.files.where("logged_after"), self.log)
-
 
-def _plan(log: str, listed: DataFrame, logged_after: str) -> LogChange:
-    logged = read_log(listed.sparkSession, log).selectExpr("path", "true AS in_log")
-    per_file = logged.union(listed.selectExpr("path", "false")).groupBy("path")
-    marks = per_file.agg(F.expr("bool_or(in_log) AS logged_before"), F.expr("bool_or(NOT in_log) AS listed"))
-    measures = {}
-    for moment in ("before", "after"):
-        path = F.expr(f"if(logged_{moment}, path, NULL)")
-        measures |= {moment: set_digest(path), f"count_{moment}": F.count(path)}
-    files, measured = checkpoint_and_measure(marks.withColumn("logged_after", F.expr(logged_after)), **measures)
-    return LogChange(log, files, **measured)
-
-
-def plan_additions(log: str, offered: DataFrame) -> LogChange:
-    """Add each ``path`` on offer that is not logged. Logged files stay, even if they are gone."""
-    return _plan(log, offered, "logged_before OR listed")
-
-
-def plan_withdrawals(log: str, present: DataFrame) -> LogChange:
-    """Withdraw each logged file whose ``path`` is no longer present."""
-    return _plan(log, present, "logged_before AND listed")
+@dataclass(frozen=True)
+class FileLog:
+    """File names as JSON arrays of strings, in versions under ``path``.
 
+    Version 0 is a log taken over from elsewhere, the single array ``<path>.json``, or else the empty log.
+    """
 
-def receive_files(log: str, deliveries: Deliveries) -> DataFrame:
+    spark: SparkSession
+    path: str
+
+    def version(self) -> int:
+        latest = Versions(self.spark, self.path).latest()
+        return latest.number if latest else 0
+
+    def read(self) -> DataFrame:
+        """The logged names. Only a log that does not exist is empty; a damaged one raises."""
+        if latest := Versions(self.spark, self.path).latest():
+            return read_name_arrays(self.spark, latest.folder)
+        if storage.exists(self.spark, f"{self.path}.json"):
+            return read_name_arrays(self.spark, f"{self.path}.json")
+        return empty_table(self.spark, PATH_COLUMNS)
+
+    def plan_additions(self, offered: DataFrame) -> LogChange:
+        """Add each ``path`` on offer that is not logged. Logged files stay, even if they are gone."""
+        return self._plan(offered, logged_after="logged_before OR listed")
+
+    def plan_withdrawals(self, present: DataFrame) -> LogChange:
+        """Withdraw each logged file whose ``path`` is no longer present."""
+        return self._plan(present, logged_after="logged_before AND listed")
+
+    def commit(self, change: LogChange) -> None:
+        """Store the log as it is after the change, unless that is as it was before."""
+        if change.size:
+            write = partial(write_name_arrays, change.files.where("logged_after"), change.after.count)
+            Versions(self.spark, self.path).store(write, change.after.version)
+
+    def _plan(self, listed: DataFrame, logged_after: str) -> LogChange:
+        mentions = self.read().selectExpr("path", "true AS in_log").union(listed.selectExpr("path", "false"))
+        marks = mentions.groupBy("path").agg(
+            F.expr("bool_or(in_log) AS logged_before"), F.expr("bool_or(NOT in_log) AS listed")
+        )
+        count_and_checksum = "array(count_if({0}), coalesce(bit_xor(if({0}, xxhash64(path), 0)), 0))"
+        files, seen = checkpoint_and_measure(
+            marks.selectExpr("path", "logged_before", f"{logged_after} AS logged_after"),
+            before=F.expr(count_and_checksum.format("logged_before")),
+            after=F.expr(count_and_checksum.format("logged_after")),
+        )
+        before = FileSet(self.version(), *seen["before"])
+        after = before if seen["after"] == seen["before"] else FileSet(before.version + 1, *seen["after"])
+        return LogChange(files, before, after)
+
+
+def receive_files(log: FileLog, deliveries: Deliveries) -> DataFrame:
     """Read the files that a log does not know yet, count their rows and log them.
 
     Returns the log as it is then stored, with ``is_new`` and, for a new file, its ``rows_read`` before
     cleaning. This keeps a log of receipt; a summary store extends its own log when it merges the files.
     """
-    change = plan_additions(log, deliveries.files())
-    arrivals = deliveries.rows_of(change.added()).selectExpr("file_name AS path", "1 AS rows")
-    with_empty_files = arrivals.union(change.added().selectExpr("path", "0"))
-    receipts = checkpoint(with_empty_files.groupBy("path").agg(F.sum("rows").alias("rows_read")))
-    change.commit()
-    stored = read_log(receipts.sparkSession, log).distinct()
-    return stored.join(receipts, "path", "left").selectExpr("path", "rows_read IS NOT NULL AS is_new", "rows_read")
+    change = log.plan_additions(deliveries.files())
+    counts = change.added().selectExpr("path", "0L AS count")
+    for rows in deliveries.portions(change.added()):
+        counts = counts.union(checkpoint(rows.groupBy("file_name").count()))
+    log.commit(change)
+    receipts = counts.union(log.read().selectExpr("path", "NULL")).groupBy("path")
+    return receipts.agg(F.expr("count(count) > 0 AS is_new"), F.expr("sum(count) AS rows_read"))

@@ -2,12 +2,13 @@
 
 A store is a folder with
 
-* ``processed/files.json``, the log of the files that are counted;
-* ``results/<name>_summary/``, the published CSV summaries, stamped with the digest of the files they cover;
-* ``_state/``, for each such digest the counts and sums that the next run builds on.
+* ``processed/processed_files/``, the log of the files that are counted;
+* ``results/<name>_summary/``, the published CSV summaries, stamped with the files they cover;
+* ``_state/``, what the next run builds on, under the same version number as the log.
 """
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,21 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge import storage
-from mailgauge.jobs.file_log import LogChange, plan_additions, plan_withdrawals
+from mailgauge.functions.measures import sum_or_zero
+from mailgauge.jobs.file_log import FileLog, FileSet, LogChange
 from mailgauge.operators import summaries
 from mailgauge.operators.classification import flag_ends, zip_flags
-from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean
+from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import ALL_SUMMARIES, STACKED_COLUMNS, TOTAL_COLUMNS, Summary
 from mailgauge.scratch import checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries, ExtractFolder
-from mailgauge.sources.summary_folders import read_summaries, write_summaries
-from mailgauge.sources.tables import empty_table, has_snapshot, read_snapshot, write_snapshot
+from mailgauge.sources.summary_folders import has_summary, read_summaries, write_summaries
+from mailgauge.sources.tables import empty_table
+from mailgauge.sources.versions import DamagedStateError, VersionedTable
 from mailgauge.sources.zip_list import read_zip_list
 
 logger = logging.getLogger(__name__)
 
-# Where a store keeps the ZIP list, unless a run names another place.
+# Where a store keeps its log, and its ZIP list unless a run names another place.
+LOG_FOLDER = "processed/processed_files"
 ZIP_LIST_FILE = "zips/rural_zips.csv"
 
 
@@ -46,22 +50,17 @@ class Update:
 
 
 @dataclass(frozen=True)
-class SummaryStore:
-    """Summaries that always equal one pass over the logged files.
-
-    A ``retractable`` store keeps its totals apart by file, so that a file can be taken out after it is gone.
-    """
+class Store(ABC):
+    """What the two ways of merging have in common."""
 
     spark: SparkSession
     root: str
     kinds: Sequence[Summary] = ALL_SUMMARIES
     rules: CleaningRules = KEEP_NAN
-    retractable: bool = False
-    log_file: str = "processed/files.json"
 
     @property
-    def log(self) -> str:
-        return f"{self.root}/{self.log_file}"
+    def log(self) -> FileLog:
+        return FileLog(self.spark, f"{self.root}/{LOG_FOLDER}")
 
     @property
     def results(self) -> str:
@@ -69,48 +68,78 @@ class SummaryStore:
 
     @property
     def keys(self) -> list[str]:
-        return summaries.grain(self.kinds) + (["file_name"] if self.retractable else [])
+        """The keys of the totals that new rows are reduced to."""
+        return summaries.grain(self.kinds)
+
+    @property
+    def total_columns(self) -> dict[str, str]:
+        return {**dict.fromkeys(self.keys, "string"), **TOTAL_COLUMNS}
 
-    def published(self, kinds: Sequence[Summary] | None = None) -> DataFrame:
+    def published(self) -> DataFrame:
         """The summaries, stacked, as read from their CSV folders."""
-        return read_summaries(self.spark, self.results, kinds or self.kinds)
-
-    def totals_before(self, change: LogChange) -> DataFrame:
-        """The totals of the logged files. If they cannot be read, starting afresh would lose history, so it fails."""
-        columns = {**dict.fromkeys(self.keys, "string"), **TOTAL_COLUMNS}
-        if not change.count_before:
-            return empty_table(self.spark, columns)
-        totals = read_snapshot(self.spark, self._totals_folder(change.before), columns)
-        built_with = storage.read_stamp(self.spark, f"{self.root}/_state")
-        if built_with != self._settings():
-            raise ValueError(f"{self.root} was built with {built_with} and cannot go on with {self._settings()}")
-        return totals
+        return read_summaries(self.spark, self.results, self.kinds)
 
     def update(self, deliveries: Deliveries, flags: Lookup) -> Update:
         """Merge the files that are not logged yet and log them. Without new files nothing is written."""
-        change = plan_additions(self.log, deliveries.files())
+        change = self.log.plan_additions(deliveries.files())
         rows_read = self.merge(change, deliveries, flags)
-        change.commit()
-        logger.info("%d new files, %d rows read, %d files logged", change.size, rows_read, change.count_after)
+        self.log.commit(change)
+        logger.info("%d new files, %d rows read, %d files logged", change.size, rows_read, change.after.count)
         return Update(change, rows_read)
 
+    @abstractmethod
     def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
         """All of an update short of logging: publish the summaries after the change. Returns the rows read."""
-        totals = self.totals_before(change)
-        if self._is_published(change):
-            return 0
-        rows_read = 0
-        if change.size:
+
+    def _read_new_files(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> tuple[DataFrame, int]:
+        """The totals of the added files, portion by portion, and their number of rows before cleaning."""
+        totals, rows_read = empty_table(self.spark, self.total_columns), 0
+        for rows in deliveries.portions(change.added()):
             # Unusable rows form groups of their own, so the same pass counts them.
-            rows = flag_ends(self.rules.settle_nans(deliveries.rows_of(change.added())), flags, self.keys)
-            groups = rows.groupBy(self.rules.usable().alias("usable"), *self.keys)
-            added, measured = checkpoint_and_measure(
-                groups.agg(F.count("*").alias("rows"), *summaries.total_measures()), rows=F.sum("rows")
+            flagged = flag_ends(self.rules.settle_nans(rows), flags, self.keys)
+            groups = flagged.groupBy(self.rules.usable().alias("usable"), *self.keys)
+            portion, seen = checkpoint_and_measure(
+                groups.agg(F.count("*").alias("rows"), *summaries.total_measures()), rows=sum_or_zero("rows")
             )
-            rows_read = measured["rows"] or 0
-            both = totals.unionByName(added.where("usable").drop("usable", "rows"))
-            totals = self._save_totals(change, summaries.add_totals(both, *self.keys))
-        self._publish(change, summaries.roll_up(totals, self.kinds))
+            totals = totals.unionByName(portion.where("usable").drop("usable", "rows"))
+            rows_read += seen["rows"]
+        return totals, rows_read
+
+    def _is_published(self, files: FileSet) -> bool:
+        """Whether the folders show these files: nothing has changed, or a stopped run got that far."""
+        stamp = storage.read_stamp(self.spark, self.results)
+        return stamp == files.stamp or (not stamp and files.version == 0)
+
+
+@dataclass(frozen=True)
+class SummaryStore(Store):
+    """Summaries that always equal one pass over the logged files, because counts and sums are what is merged.
+
+    A ``retractable`` store keeps its totals apart by file, so that a file can be taken out after it is gone.
+    """
+
+    retractable: bool = False
+
+    @property
+    def keys(self) -> list[str]:
+        return super().keys + (["file_name"] if self.retractable else [])
+
+    def totals_of(self, files: FileSet) -> DataFrame:
+        """The stored totals of a version of the log. Raises unless they are of these files and this store's rules."""
+        if not files.count:
+            return empty_table(self.spark, self.total_columns)
+        version = self._totals.latest(before=files.version + 1)
+        if version is None or version.note != self._describe(files):
+            found = version.note if version else "none"
+            raise DamagedStateError(f"{self._totals.path} should hold totals of {self._describe(files)}; found {found}")
+        return self._totals.rows_of(version)
+
+    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
+        old = self.totals_of(change.before)
+        if self._is_published(change.after):
+            return 0
+        new, rows_read = self._read_new_files(change, deliveries, flags)
+        self._publish(change, summaries.add_totals(old.unionByName(new), *self.keys))
         return rows_read
 
     def retract(self, present: DataFrame) -> DataFrame:
@@ -121,57 +150,58 @@ class SummaryStore:
         """
         if not self.retractable:
             raise ValueError("Only a retractable store knows what each file has contributed")
-        change = plan_withdrawals(self.log, present)
-        totals, withdrawn = self.totals_before(change), change.withdrawn().toDF("file_name")
-        if not self._is_published(change):
-            remaining = totals.join(withdrawn, "file_name", "left_anti")
-            if change.size:
-                remaining = self._save_totals(change, remaining)
-            self._publish(change, summaries.roll_up(remaining, self.kinds))
-        change.commit()
-        logger.info("%d files withdrawn, %d files logged", change.size, change.count_after)
+        change = self.log.plan_withdrawals(present)
+        totals, withdrawn = self.totals_of(change.before), change.withdrawn().toDF("file_name")
+        if not self._is_published(change.after):
+            self._publish(change, totals.join(withdrawn, "file_name", "left_anti"))
+        self.log.commit(change)
+        logger.info("%d files withdrawn, %d files logged", change.size, change.after.count)
         return totals.join(withdrawn, "file_name", "left_semi")
 
-    def update_unweighted(self, deliveries: Deliveries, flags: Lookup) -> LogChange:
-        """Like ``update``, but each published average becomes the plain mean of itself and the new files' average.
+    @property
+    def _totals(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/_state/totals", self.total_columns)
 
-        This needs nothing but the log and the CSV folders, and continues a series of figures made that way.
-        It keeps no totals, so the store cannot return to exact updates without being rebuilt.
-        """
-        change = plan_additions(self.log, deliveries.files())
-        # The folders are about to be replaced, and a restart must find what they held.
-        backup = f"{self.root}/_state/averages/{change.before}"
-        if change.size and not has_snapshot(self.spark, backup):
-            write_snapshot(self.published() if change.count_before else self.published().limit(0), backup)
-        if has_snapshot(self.spark, backup) and not self._is_published(change):
-            rows = flag_ends(clean(deliveries.rows_of(change.added()), self.rules), flags, self.keys)
-            old = read_snapshot(self.spark, backup, STACKED_COLUMNS)
-            self._publish(change, summaries.merge_unweighted(old, summaries.summarise(rows, self.kinds)))
-        change.commit()
-        logger.info("%d new files, %d files logged", change.size, change.count_after)
-        return change
-
-    def _settings(self) -> str:
-        return f"keys {self.keys}, max_margin {self.rules.max_margin}, nan_is_missing {self.rules.nan_is_missing}"
-
-    def _totals_folder(self, digest: str) -> str:
-        return f"{self.root}/_state/totals/{digest}"
-
-    def _save_totals(self, change: LogChange, totals: DataFrame) -> DataFrame:
-        if not change.count_before:
-            storage.write_stamp(self.spark, f"{self.root}/_state", self._settings())
-        return write_snapshot(totals, self._totals_folder(change.after))
-
-    def _is_published(self, change: LogChange) -> bool:
-        """Whether the folders show the state after the change: nothing changes, or a stopped run got that far."""
-        stamp = storage.read_stamp(self.spark, self.results)
-        if not change.count_before:
-            return not change.size and stamp in ("", change.after)
-        return stamp == change.after
+    def _describe(self, files: FileSet) -> str:
+        rules = f"margins up to {self.rules.max_margin}, NaN {'skipped' if self.rules.nan_is_missing else 'kept'}"
+        return f"{files.stamp}, {rules}, by {' and '.join(self.keys)}"
+
+    def _publish(self, change: LogChange, totals: DataFrame) -> None:
+        with storage.stamping(self.spark, self.results, change.after.stamp):
+            if change.size:
+                totals = self._totals.write(totals, change.after.version, self._describe(change.after))
+            write_summaries(summaries.roll_up(totals, self.kinds), self.results, self.kinds)
+
+
+@dataclass(frozen=True)
+class UnweightedStore(Store):
+    """Summaries in which each average becomes the plain mean of itself and the new files' average.
+
+    This needs nothing but the log and the CSV folders, and so can continue a series of figures made that way.
+    It keeps no totals, so the store cannot turn to exact updates without being rebuilt.
+    """
+
+    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
+        if self._is_published(change.after):
+            return 0
+        old = self._saved_copy(change.before)
+        new, rows_read = self._read_new_files(change, deliveries, flags)
+        merged = summaries.merge_unweighted(old, summaries.roll_up(new, self.kinds))
+        with storage.stamping(self.spark, self.results, change.after.stamp):
+            write_summaries(merged, self.results, self.kinds)
+        return rows_read
 
-    def _publish(self, change: LogChange, stacked: DataFrame) -> None:
-        with storage.stamping(self.spark, self.results, change.after):
-            write_summaries(stacked, self.results, self.kinds)
+    def _saved_copy(self, files: FileSet) -> DataFrame:
+        """What the folders held for these files. They are about to be replaced, and a restart must still find it."""
+        if not files.count:
+            return empty_table(self.spark, STACKED_COLUMNS)
+        copies = VersionedTable(self.spark, f"{self.root}/_state/averages", STACKED_COLUMNS)
+        saved = copies.latest()
+        if saved and saved.note == files.stamp:
+            return copies.rows_of(saved)
+        if len({has_summary(self.spark, self.results, kind) for kind in self.kinds}) > 1:
+            raise DamagedStateError(f"{self.results} has lost some of its summaries")
+        return copies.write(self.published(), files.version, files.stamp)
 
 
 def store_flags(spark: SparkSession, root: str, zip_list: str | None = None) -> Lookup:

@@ -1,13 +1,13 @@
 """The joined rows as a living table: stored by reporting week, extended by new files, relabelled when ZIPs change."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_rural, pad_zip
-from mailgauge.jobs.file_log import plan_additions
+from mailgauge.jobs.file_log import FileLog
 from mailgauge.operators.classification import flag_origin
 from mailgauge.operators.cleaning import SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
@@ -15,15 +15,13 @@ from mailgauge.operators.summaries import RURAL_URBAN, averages, roll_up, totals
 from mailgauge.schemas import JOINED_COLUMNS
 from mailgauge.scratch import checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries
-from mailgauge.sources.summary_folders import write_summaries
+from mailgauge.sources.summary_folders import replace_summary
 from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions
 
-PARTITIONS = ("period_start", "load")
-
 
 @dataclass(frozen=True)
 class JoinedTable:
-    """Within each week, every load has a folder of its own.
+    """Partitioned by ``load`` and by week. A load has the number of the log's version that names its files.
 
     Late rows are thus added without rewriting their week, and a load that is repeated replaces itself.
     """
@@ -31,33 +29,35 @@ class JoinedTable:
     spark: SparkSession
     path: str
     rules: CleaningRules = SKIP_NAN
-    columns: Mapping[str, str] = field(default_factory=JOINED_COLUMNS.copy)
+
+    @property
+    def log(self) -> FileLog:
+        return FileLog(self.spark, f"{self.path}/files")
 
     @property
     def rows_folder(self) -> str:
         return f"{self.path}/rows"
 
     def read(self) -> DataFrame:
-        return read_partitioned(self.spark, self.rows_folder, {**self.columns, "load": "string"})
-
-    def add(self, rows: DataFrame, flags: Lookup, load: str) -> None:
-        """Clean and flag the rows and store them as the named load."""
-        joined = flag_origin(clean(rows, self.rules), flags).select(*self.columns, F.lit(load).alias("load"))
-        replace_partitions(clustered(joined, "period_start"), self.rows_folder, *PARTITIONS)
-
-    def add_new_files(self, deliveries: Deliveries, flags: Lookup) -> str:
-        """Add the files that the table's log does not know, and return the name of the load."""
-        change = plan_additions(f"{self.path}/files.json", deliveries.files())
-        # Named after what precedes it, a stopped load is replaced even if more files have come since.
-        load = f"after-{change.before}"
+        """The stored rows with their ``load``. Those of a load that stopped before it was logged stay hidden."""
+        stored = read_partitioned(self.spark, self.rows_folder, {**JOINED_COLUMNS, "load": "int"})
+        return stored.where(F.col("load") <= self.log.version())
+
+    def start_from(self, rows: DataFrame, flags: Lookup) -> None:
+        """Clean, flag and store the rows as load 0: history whose files will not be offered."""
+        self._store([rows], flags, load=0)
+
+    def add_new_files(self, deliveries: Deliveries, flags: Lookup) -> int:
+        """Add the files that the table's log does not know, and return the number of the load before them."""
+        change = self.log.plan_additions(deliveries.files())
         if change.size:
-            self.add(deliveries.rows_of(change.added()), flags, load)
-        change.commit()
-        return load
+            self._store(deliveries.portions(change.added()), flags, change.after.version)
+            self.log.commit(change)
+        return change.before.version
 
-    def weekly_growth(self, load: str) -> DataFrame:
-        """Per week, the rows before the latest load and those it added, and the rural figures as they now stand."""
-        added, rural_score = F.col("load") == load, F.when(is_rural(), F.col("score"))
+    def weekly_growth(self, since_load: int) -> DataFrame:
+        """Per week, the rows up to a load and those added since, and the rural figures as they now stand."""
+        added, rural_score = F.col("load") > since_load, F.when(is_rural(), F.col("score"))
         weeks = self.read().groupBy("period_start")
         return weeks.agg(
             F.count_if(~added).alias("records_before"),
@@ -71,14 +71,22 @@ class JoinedTable:
 
         Returns the origins and the mail behind each pair of old and new flag.
         """
-        unflagged = self.read().withColumnRenamed("rural_urban", "old_flag")
-        per_origin = totals(unflagged, pad_zip("orgn_zip_5").alias("orgn_zip_5"), "old_flag")
+        stored = self.read().withColumnRenamed("rural_urban", "old_flag")
+        per_origin = totals(stored, pad_zip("orgn_zip_5").alias("orgn_zip_5"), "old_flag")
         origins, changed = checkpoint_and_measure(
             flag_origin(per_origin, flags), zips=F.count_if(~F.equal_null("old_flag", "rural_urban"))
         )
         if changed["zips"]:
-            # The files are grouped by week and load already, so they are rewritten without a shuffle.
-            replace_partitions(flag_origin(unflagged.drop("old_flag"), flags), self.rows_folder, *PARTITIONS)
-        write_summaries(roll_up(origins, [RURAL_URBAN]), results, [RURAL_URBAN])
+            # The files are grouped by load and week already, so they are rewritten without a shuffle.
+            replace_partitions(flag_origin(stored.drop("old_flag"), flags), self.rows_folder, "load", "period_start")
+        replace_summary(roll_up(origins, [RURAL_URBAN]), results, RURAL_URBAN)
         moves = origins.groupBy("old_flag", F.col("rural_urban").alias("new_flag"))
         return moves.agg(F.count("*").alias("zips"), *averages("avg_score", "avg_days"))
+
+    def _store(self, portions: Iterable[DataFrame], flags: Lookup, load: int) -> None:
+        for number, rows in enumerate(portions):
+            joined = flag_origin(clean(rows, self.rules), flags).select(*JOINED_COLUMNS)
+            writer = clustered(joined, "period_start").write.partitionBy("period_start")
+            # The first portion clears away whatever a stopped attempt at this load has left.
+            writer = writer.mode("append" if number else "overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.rows_folder}/load={load}")

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.operators import history, sketches
-from mailgauge.sources.tables import VersionedTable, clustered, read_partitioned, replace_partitions, replace_table
+from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions, replace_table
+from mailgauge.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,13 @@ class LaneSketches:
         return VersionedTable(self.spark, self.path, sketches.WEEKLY_SKETCH_COLUMNS)
 
     def add(self, flagged: DataFrame, batch: int = 0) -> DataFrame:
-        """Merge a numbered batch of usable, flagged rows into their weeks, once, and return the stored sketches."""
-        both = self.table.read(before=batch).unionByName(sketches.weekly_lane_sketches(flagged))
-        return self.table.write(sketches.merge_lane_sketches(both), version=batch)
+        """Merge a batch of usable, flagged rows into their weeks and return the stored sketches.
+
+        Batches have rising numbers. One that is not later than the last has been merged before and is skipped.
+        """
+        latest = self.table.latest()
+        stored = self.table.rows_of(latest)
+        if latest and batch <= latest.number:
+            return stored
+        both = stored.unionByName(sketches.weekly_lane_sketches(flagged))
+        return self.table.write(sketches.merge_lane_sketches(both), batch)

@@ -22,13 +22,11 @@ def load_dashboard(spark: SparkSession, results: str) -> DataFrame:
     return dashboard.prepare(read_summaries(spark, results))
 
 
-def write_panels(prepared: DataFrame, folder: str) -> None:
+def write_panels(prepared: DataFrame, folder: str, districts: int = dashboard.DEFAULT_DISTRICTS) -> None:
     """Write the data of every panel as a CSV folder of its name."""
-
-    def write(name: str) -> None:
-        write_csv_folder(dashboard.PANELS[name](prepared), f"{folder}/{name}")
-
-    side_by_side(prepared.sparkSession, [partial(write, name) for name in dashboard.PANELS])
+    panels = dashboard.all_panels(prepared, districts)
+    writes = [partial(write_csv_folder, panel, f"{folder}/{name}") for name, panel in panels.items()]
+    side_by_side(prepared.sparkSession, writes)
 
 
 def refresh(store: SummaryStore, deliveries: Deliveries, flags: Lookup) -> DataFrame:
@@ -38,14 +36,14 @@ def refresh(store: SummaryStore, deliveries: Deliveries, flags: Lookup) -> DataF
     """
     spark, panels = store.spark, f"{store.root}/dashboard"
     change = store.update(deliveries, flags).change
-    before = dashboard.prepare(roll_up(store.totals_before(change), store.kinds))
+    before = dashboard.prepare(roll_up(store.totals_of(change.before), store.kinds))
     after = checkpoint(load_dashboard(spark, store.results))
-    if change.size or storage.read_stamp(spark, panels) != change.after:
-        with storage.stamping(spark, panels, change.after):
+    if storage.read_stamp(spark, panels) != change.after.stamp:
+        with storage.stamping(spark, panels, change.after.stamp):
             write_panels(after, panels)
 
     def headline(stage: str, files: int, prepared: DataFrame) -> DataFrame:
         labels = F.lit(stage).alias("stage"), F.lit(files).cast("bigint").alias("files")
         return dashboard.overview(prepared).select(*labels, "total_records", "rural_pct", "urban_pct", "worst_district")
 
-    return headline("before", change.count_before, before).union(headline("after", change.count_after, after))
+    return headline("before", change.before.count, before).union(headline("after", change.after.count, after))

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from mailgauge.operators.classification import CLASSIFICATION_COLUMNS, classify_zips, compare_editions
 from mailgauge.scratch import checkpoint_and_measure
-from mailgauge.sources.tables import VersionedTable
+from mailgauge.sources.tables import read_partitioned, replace_table
+from mailgauge.sources.versions import VersionedTable
 
 CHANGE_COLUMNS = dict.fromkeys(("zip_code", "old_flag", "new_flag", "action"), "string")
 
 
 @dataclass(frozen=True)
 class ZipTable:
-    """Each edition is a version of ``zips``, and what it changed a version of ``changes``."""
+    """Each edition is a version of ``zips``. What each has changed is kept for good."""
 
     spark: SparkSession
     path: str
@@ -23,9 +24,9 @@ class ZipTable:
     def zips(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/zips", CLASSIFICATION_COLUMNS)
 
-    @property
-    def changes(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/changes", CHANGE_COLUMNS)
+    def changes(self) -> DataFrame:
+        """Every insert, update and delete that a merge has made, with the number of its ``edition``."""
+        return read_partitioned(self.spark, f"{self.path}/changes", {**CHANGE_COLUMNS, "edition": "int"})
 
     def load(self, zip_list: DataFrame) -> DataFrame:
         """Store a published list, with conflicts, missing flags and bad codes marked, and return the table."""
@@ -36,11 +37,14 @@ class ZipTable:
 
         An edition that is already stored writes nothing.
         """
+        current = self.zips.latest()
         compared, differing = checkpoint_and_measure(
-            compare_editions(self.zips.read(), classify_zips(zip_list)), zips=F.count_if(~F.equal_null("old", "new"))
+            compare_editions(self.zips.rows_of(current), classify_zips(zip_list)),
+            zips=F.count_if(~F.equal_null("old", "new")),
         )
         actions = compared.select("zip_code", "old.rural_urban", "new.rural_urban", "action").toDF(*CHANGE_COLUMNS)
         if differing["zips"]:
-            self.changes.write(actions.where("action != 'same'"))
-            self.zips.write(compared.where("action != 'delete'").select("zip_code", "new.*"))
+            edition = current.number + 1 if current else 1
+            replace_table(actions.where("action != 'same'"), f"{self.path}/changes/edition={edition}")
+            self.zips.write(compared.where("action != 'delete'").select("zip_code", "new.*"), edition)
         return actions

@@ -14,6 +14,8 @@ from mailgauge.scratch import checkpoint
 DISTRICT = "orgn_dist_name"
 # A week counts towards the usual level with at most this many standard errors of its distance from it.
 CLIP_ERRORS = 2.0
+# Clipping moves the level, so it is done this many times.
+CLIP_STEPS = 2
 # How far a week strays from the usual level even when it has very many rows.
 WEEKLY_NOISE = 0.01
 # A district's level leans to the national one, and a week's departure to zero, as if by this many rows.
@@ -35,7 +37,9 @@ def _departures(weeks: DataFrame, national: float, variance: float) -> DataFrame
         return total / (F.sum(records).over(district) + LEVEL_DAMPING)
 
     clipped_mean = damped_mean(F.least(F.greatest(score, level - band), level + band))
-    levelled = weeks.withColumn("level", damped_mean(score)).withColumn("level", clipped_mean).withColumn("level", clipped_mean)
+    levelled = weeks.withColumn("level", damped_mean(score))
+    for _ in range(CLIP_STEPS):
+        levelled = levelled.withColumn("level", clipped_mean)
     return levelled.withColumn("departure", (score - level) * records / (records + DEPARTURE_DAMPING))
 
 
@@ -52,9 +56,8 @@ def _carry_over(weeks: DataFrame) -> DataFrame:
 def forecast_districts(usable: DataFrame, held_out_periods: int = 4) -> DataFrame:
     """Forecast the latest weeks from the weeks before them, and set the ``forecast_score`` beside the actual one."""
     grouped = usable.dropna(subset=[DISTRICT, "period_start"]).groupBy(DISTRICT, "period_start")
-    weeks = checkpoint(
-        grouped.agg(F.count("*").alias("records"), F.avg("score").alias("actual_score"), F.var_pop("score").alias("spread"))
-    )
+    moments = F.count("*").alias("records"), F.avg("score").alias("actual_score"), F.var_pop("score").alias("spread")
+    weeks = checkpoint(grouped.agg(*moments))
     held_out = in_latest_periods(weeks, held_out_periods)
     training = weeks.where(~held_out)
     national, variance = training.agg(

@@ -48,7 +48,9 @@ def solve_iteratively(equations: DataFrame, couplings: DataFrame, tolerance: flo
         "image_norm": F.expr("sum(image * image / diagonal)"),
     }
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("diagonal", "solution", "residual", "direction", "image")]
-    state = equations.selectExpr("id", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction")
+    state = equations.selectExpr(
+        "id", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
+    )
     small = fits_broadcast(state.select("id", "direction"))
 
     for _ in range(MAX_STEPS):

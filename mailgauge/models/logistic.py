@@ -29,7 +29,8 @@ def learn_log_odds(examples: DataFrame, total_weight: float, penalty: float = 1.
     vector = F.unwrap_udt("features")
     places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(model.numFeatures - 1)))
     terms = F.zip_with(places, vector["values"], lambda place, value: coefficients[place] * value)
-    return clamp(F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term), -MAX_LOG_ODDS, MAX_LOG_ODDS)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return clamp(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
 
 def probability(log_odds: Column) -> Column:

@@ -46,7 +46,8 @@ def impute_flags(rows: DataFrame, zip_list: DataFrame, held_out_digit: str = "7"
         F.col("zip_code").alias("zip"), F.when(is_classified(), F.col("rural_urban")).alias("known_flag")
     )
     zips = flags.join(mail, "zip", "full").where(is_five_digits("zip")).fillna(0.0)
-    labelled = zips.withColumn("label", F.when(~F.col("zip").endswith(held_out_digit), is_rural("known_flag").cast("int")))
+    held_out = F.col("zip").endswith(held_out_digit)
+    labelled = zips.withColumn("label", F.when(~held_out, is_rural("known_flag").cast("int")))
 
     signs = F.array(*map(_neighbourhood, PREFIX_LENGTHS), "volume", "surplus_pct")
     described, counted = checkpoint_and_measure(labelled.withColumn("features", signs), examples=F.count("label"))

@@ -4,22 +4,23 @@ The search starts from equal groups cut by on-time rate, not from random centres
 the same profiles, and they fit at least as well as that simple cut. Spark's ``KMeans`` takes no such start.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.measures import DECIMALS, comparable
 from mailgauge.functions.zips import pad_zip
 from mailgauge.models.linear_system import ConvergenceError
 from mailgauge.operators.ordering import running_total
-from mailgauge.scratch import checkpoint, checkpoint_and_measure
+from mailgauge.scratch import checkpoint, checkpoint_and_measure, measure
 
 # Each ZIP is described by the means of these measures.
 PROFILE = {"avg_score": "score", "avg_days": "avg_days_to_delr", "avg_score_plus_1": "score_plus_1"}
 AXES = tuple(f"standard_{name}" for name in PROFILE)
 MAX_STEPS = 500
 
+# The position on the ``AXES`` of each group that has members.
+Centres = dict[int, list[float]]
+
 
 def _standardised(zips: DataFrame) -> DataFrame:
     """Add the ``AXES``: each mean, scaled over the ZIPs to mean 0 and variance 1."""
@@ -33,14 +34,28 @@ def _standardised(zips: DataFrame) -> DataFrame:
     return zips.withColumns(dict(zip(AXES, map(axis, PROFILE))))
 
 
-def _nearest(centres: Sequence[Row]) -> Column:
-    """The ``group`` of the centre that is nearest to the row."""
+def _nearest(centres: Centres) -> str:
+    """SQL for the group whose centre is nearest to the row."""
+
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({axis} - ({position}D), 2)" for axis, position in zip(AXES, centre))
 
-    def distance(centre: Row) -> str:
-        return " + ".join(f"pow({axis} - ({centre[axis]}D), 2)" for axis in AXES)
+    choices = [f"struct({distance(centre)} AS distance, {group} AS group)" for group, centre in centres.items()]
+    return f"array_min(array({', '.join(choices)})).group"
 
-    choices = [f"struct({distance(centre)} AS distance, {centre.group} AS group)" for centre in centres]
-    return F.expr(f"array_min(array({', '.join(choices)})).group")
+
+def _regroup(zips: DataFrame, count: int, grouping: str, previous: str) -> tuple[Centres, float]:
+    """The centres under a grouping, and the share of ZIPs that it moves. Both groupings are SQL expressions."""
+
+    def centre_of(group: int) -> str:
+        return f"array({', '.join(f'avg(if(group = {group}, {axis}, NULL))' for axis in AXES)})"
+
+    seen = measure(
+        zips.selectExpr(*AXES, f"{grouping} AS group", f"{previous} AS previous"),
+        centres=F.expr(f"array({', '.join(map(centre_of, range(count)))})"),
+        moved=F.expr("coalesce(avg(int(group != previous)), 0)"),
+    )
+    return {group: centre for group, centre in enumerate(seen["centres"]) if None not in centre}, seen["moved"]
 
 
 def service_segments(usable: DataFrame, count: int = 4, min_records: int = 5, tolerance: float = 0.01) -> DataFrame:
@@ -49,25 +64,19 @@ def service_segments(usable: DataFrame, count: int = 4, min_records: int = 5, to
     The search ends when at most the share ``tolerance`` of the ZIPs is nearer to another segment's centre.
     """
     complete = usable.dropna(subset=list(PROFILE.values())).groupBy(pad_zip("orgn_zip_5").alias("zip"))
-    means = complete.agg(F.count("*").alias("records"), *[F.avg(source).alias(name) for name, source in PROFILE.items()])
-    ranked = running_total(
-        _standardised(means.where(F.col("records") >= min_records)), F.lit(1), [comparable("avg_score"), "zip"]
-    )
+    means = [F.avg(source).alias(name) for name, source in PROFILE.items()]
+    profiles = complete.agg(F.count("*").alias("records"), *means).where(F.col("records") >= min_records)
+    ranked = running_total(_standardised(profiles), F.lit(1), [comparable("avg_score"), "zip"])
     zips = checkpoint(ranked.withColumn("cut", F.expr(f"int((running - 1) * {count} div total)")))
-    figures = [F.count("*").alias("zips"), *[F.avg(name).alias(name) for name in ("avg_score", *AXES)]]
-
-    def centres_of(grouping: Column, previous: Column) -> list[Row]:
-        grouped = zips.withColumns({"group": grouping, "previous": previous}).groupBy("group")
-        return grouped.agg(F.expr("count_if(group != previous) AS newcomers"), *figures).collect()
 
-    grouping = F.col("cut")
-    centres = centres_of(grouping, grouping)
+    grouping = "cut"
+    centres, _ = _regroup(zips, count, grouping, grouping)
     for _ in range(MAX_STEPS):
         proposal = _nearest(centres) if centres else grouping
-        moved_centres = centres_of(proposal, grouping)
-        if sum(centre.newcomers for centre in moved_centres) <= tolerance * sum(centre.zips for centre in centres):
-            rising = [centre.group for centre in sorted(centres, key=lambda centre: (centre.avg_score, centre.group))]
-            segment = F.array_position(F.lit(rising).cast("array<int>"), grouping).cast("int")
-            return zips.select(*means.columns, segment.alias("segment"))
+        moved_centres, moved = _regroup(zips, count, proposal, grouping)
+        if moved <= tolerance:
+            # The first axis is the on-time rate.
+            rising = ", ".join(map(str, sorted(centres, key=centres.get)))
+            return zips.selectExpr(*profiles.columns, f"int(array_position(array({rising}), {grouping})) AS segment")
         grouping, centres = proposal, moved_centres
     raise ConvergenceError(f"The segments still change after {MAX_STEPS} steps")

@@ -82,8 +82,8 @@ def _most_telling(cells: DataFrame, min_shortfall: float) -> Row | None:
         fixed.alias("shape"), F.sum("records").alias("records"), F.expr("sum(expected - total) AS shortfall")
     )
     gain = F.expr("round(shortfall * shortfall / records, 6)")
-    ranked = segments.where(F.col("shortfall") >= min_shortfall).orderBy(gain.desc(), F.size("shape"), "shape", *DIMENSIONS)
-    return ranked.first()
+    large_enough = segments.where(F.col("shortfall") >= min_shortfall)
+    return large_enough.orderBy(gain.desc(), F.size("shape"), "shape", *DIMENSIONS).first()
 
 
 def _pick_segments(cells: DataFrame, wanted: float, min_shortfall: float, max_segments: int) -> list[Row]:
@@ -120,7 +120,8 @@ def explain_slowdown(
         # One number per reporting week.
         slowdown = latest_slowdown(dict(weekly_scores(flagged).select("period_start", "avg_score").collect()))
     usual, before = checkpoint_and_measure(_cells(rows, slowdown.usual_weeks, BROAD), rate=mean_of("total", "records"))
-    slow = additive.predict(_cells(rows, slowdown.slow_weeks, DIMENSIONS), additive.fit(usual, EXPECTATION), EXPECTATION)
+    expectation = additive.fit(usual, EXPECTATION)
+    slow = additive.predict(_cells(rows, slowdown.slow_weeks, DIMENSIONS), expectation, EXPECTATION)
     slow, during = checkpoint_and_measure(
         slow.withColumn("expected", F.expr("prediction * records")),
         rate=mean_of("total", "records"),

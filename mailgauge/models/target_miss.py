@@ -51,7 +51,7 @@ def _zip_offsets(training: DataFrame) -> Lookup:
 
 
 def score_misses(usable: DataFrame, flags: Lookup, held_out_periods: int = 8, target: float = TARGET) -> DataFrame:
-    """Learn from all but the latest weeks, and give their lanes and products a ``miss_probability`` beside the facts."""
+    """Learn from all but the latest weeks, and give their lanes and products a ``miss_probability``."""
     dated = usable.where(F.isnotnull("period_start"))
     described = flag_both_ends(pad_ends(dated), flags).withColumns(
         {
@@ -66,7 +66,9 @@ def score_misses(usable: DataFrame, flags: Lookup, held_out_periods: int = 8, ta
     offsets = _zip_offsets(rows.where("NOT held_out"))
 
     latest = rows.where("held_out").groupBy(*KEYS)
-    scored = latest.agg(F.count("*").alias("records"), F.count_if("miss").alias("misses"), F.max("log_odds").alias("pattern"))
+    scored = latest.agg(
+        F.count("*").alias("records"), F.count_if("miss").alias("misses"), F.max("log_odds").alias("pattern")
+    )
     log_odds = F.col("pattern")
     for end in LANE:
         scored = offsets.attach(scored, F.xxhash64(F.lit(end), end), values={f"{end}_offset": "offset"})

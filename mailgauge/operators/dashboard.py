@@ -11,7 +11,7 @@ from mailgauge.operators.summaries import DESTINATION, DISTRICT, MAILTYPE, ORIGI
 # Product names are cut to these lengths for the product table and for the ranking's axis.
 SIMPLE_NAME_LENGTH, SHORT_NAME_LENGTH = 45, 50
 # The ranking of districts may be this long.
-DISTRICT_COUNTS = range(5, 21)
+DISTRICT_COUNTS, DEFAULT_DISTRICTS = range(5, 21), 10
 # Captions of the two sides of a delivery.
 SENDING, RECEIVING = "Sending (Origin)", "Receiving (Destination)"
 
@@ -122,7 +122,9 @@ def rural_urban_panels(prepared: DataFrame) -> DataFrame:
     )
 
 
-def worst_rural_districts(prepared: DataFrame, count: int = 10, target_pct: float = TARGET_PCT) -> DataFrame:
+def worst_rural_districts(
+    prepared: DataFrame, count: int = DEFAULT_DISTRICTS, target_pct: float = TARGET_PCT
+) -> DataFrame:
     """The districts with the lowest rural on-time rate, against the target and the rural average."""
     if count not in DISTRICT_COUNTS:
         raise ValueError(f"count must be from {DISTRICT_COUNTS[0]} to {DISTRICT_COUNTS[-1]}, not {count}")
@@ -156,11 +158,12 @@ def worst_rural_mail_types(prepared: DataFrame, count: int = 10) -> DataFrame:
     return top(products.withColumn("place", place).where("place = 1").drop("place"), order, count)
 
 
-PANELS = {
-    "key_figures": key_figures,
-    "sending_vs_receiving": sending_vs_receiving,
-    "rural_urban": rural_urban_panels,
-    "worst_rural_districts": worst_rural_districts,
-    "worst_rural_mail_types": worst_rural_mail_types,
-    "headline_findings": headline_findings,
-}
+def all_panels(prepared: DataFrame, districts: int = DEFAULT_DISTRICTS) -> dict[str, DataFrame]:
+    return {
+        "key_figures": key_figures(prepared),
+        "sending_vs_receiving": sending_vs_receiving(prepared),
+        "rural_urban": rural_urban_panels(prepared),
+        "worst_rural_districts": worst_rural_districts(prepared, districts),
+        "worst_rural_mail_types": worst_rural_mail_types(prepared),
+        "headline_findings": headline_findings(prepared),
+    }

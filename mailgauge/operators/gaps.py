@@ -9,16 +9,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import comparable, mean_of
-from mailgauge.functions.zips import is_classified, is_rural, is_urban, label_of, pad_zip
+from mailgauge.functions.measures import comparable, mean_of, sum_or_zero
+from mailgauge.functions.zips import is_classified, is_known_zip, is_rural, is_urban, label_of, pad_zip, zones_crossed
 from mailgauge.operators.summaries import totals
+from mailgauge.scratch import checkpoint_and_measure
 
 # The two-sided 95 percent point of the normal distribution.
 Z_95 = 1.96
 
 
-def _side_by_side(flagged: DataFrame, key: str) -> DataFrame:
-    """One row per key with the count, mean score, its variance and the mean days of each side."""
+def _both_sides(flagged: DataFrame, *keys: Column | str) -> DataFrame:
+    """One row per group with the count, mean score, its variance and the mean days of each side."""
     figures = []
     for side, belongs in {"rural": is_rural(), "urban": is_urban()}.items():
         score = F.when(belongs, F.col("score"))
@@ -28,7 +29,7 @@ def _side_by_side(flagged: DataFrame, key: str) -> DataFrame:
             F.var_samp(score).alias(f"{side}_variance"),
             F.avg(F.when(belongs, F.col("avg_days_to_delr"))).alias(f"{side}_days"),
         ]
-    return flagged.where(is_classified()).groupBy(key).agg(*figures)
+    return flagged.where(is_classified()).groupBy(*keys).agg(*figures)
 
 
 def origin_dest_matrix(flagged: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def origin_dest_matrix(flagged: DataFrame) -> DataFrame:
 
 def district_gap(flagged: DataFrame) -> DataFrame:
     """Both sides of each district. ``gap_rank`` 1 is where rural lags most; it is null if a side has no mail."""
-    districts = _side_by_side(flagged, "orgn_dist_name").select(
+    districts = _both_sides(flagged, "orgn_dist_name").select(
         "orgn_dist_name",
         "rural_records",
         "urban_records",
@@ -61,7 +62,7 @@ def district_gap(flagged: DataFrame) -> DataFrame:
 
 def product_gap_test(flagged: DataFrame) -> DataFrame:
     """Per product, whether the gap exceeds chance at the 95 percent level, allowing unequal variances."""
-    products = _side_by_side(flagged, "prodt").where("rural_records >= 2 AND urban_records >= 2")
+    products = _both_sides(flagged, "prodt").where("rural_records >= 2 AND urban_records >= 2")
     rural_error, urban_error = [F.col(f"{side}_variance") / F.col(f"{side}_records") for side in ("rural", "urban")]
     gaps = products.select(
         "prodt",
@@ -82,7 +83,7 @@ def gap_decomposition(flagged: DataFrame) -> DataFrame:
     def share(side: str) -> Column:
         return (F.col(f"{side}_records") / F.sum(f"{side}_records").over(Window.partitionBy())).alias(f"{side}_share")
 
-    shared = _side_by_side(flagged, "prodt").where("rural_records > 0 AND urban_records > 0")
+    shared = _both_sides(flagged, "prodt").where("rural_records > 0 AND urban_records > 0")
     products = shared.select("prodt", share("rural"), share("urban"), "rural_score", "urban_score")
     rural_share, urban_share, rural_score, urban_score = map(F.col, products.columns[1:])
     return products.withColumns(
@@ -93,6 +94,67 @@ def gap_decomposition(flagged: DataFrame) -> DataFrame:
     )
 
 
+def gap_by_distance(flagged: DataFrame) -> DataFrame:
+    """Both sides by the ``zones`` that mail crosses. A side may seem faster only because its mail stays nearer."""
+    bands = _both_sides(flagged, zones_crossed("orgn_zip_5", "dest_zip_5").alias("zones"))
+    figures = [f"{side}_{figure}" for figure in ("records", "score", "days") for side in ("rural", "urban")]
+    return bands.select("zones", *figures)
+
+
+def matched_gap(flagged: DataFrame) -> DataFrame:
+    """Per product, the gap between rural and urban mail that went to the same three-digit area in the same week.
+
+    Each such stratum weighs as much as it has rural rows. Strata are compared by their totals, so no pairs are made.
+    """
+    placed = flagged.where(is_known_zip("dest_zip_5") & F.isnotnull("period_start"))
+    strata = _both_sides(placed, "prodt", "period_start", F.substring(pad_zip("dest_zip_5"), 1, 3).alias("area"))
+    gap = F.col("rural_score") - F.col("urban_score")
+    matched = F.when(gap.isNotNull(), F.col("rural_records"))
+
+    def mean_score(side: str) -> Column:
+        return mean_of(F.col(f"{side}_records") * F.col(f"{side}_score"), f"{side}_records")
+
+    return strata.groupBy("prodt").agg(
+        F.sum("rural_records").alias("rural_records"),
+        sum_or_zero(matched).alias("matched_records"),
+        F.count(gap).alias("matched_strata"),
+        (mean_score("rural") - mean_score("urban")).alias("plain_gap"),
+        mean_of(matched * gap, matched).alias("matched_gap"),
+    )
+
+
+def _origins(flagged: DataFrame) -> DataFrame:
+    origins = totals(flagged.where(is_classified()), pad_zip("orgn_zip_5").alias("zip"), "rural_urban")
+    return origins.select("zip", "rural_urban", "records", "score_sum")
+
+
+def gap_influence(flagged: DataFrame) -> DataFrame:
+    """For every origin, what the gap would be without it. One bulk-mail hub can decide which side seems ahead."""
+    sides = {"rural": is_rural(), "urban": is_urban()}
+    own = {
+        f"{side}_{total}": F.when(belongs, F.col(total)).otherwise(0)
+        for side, belongs in sides.items()
+        for total in ("records", "score_sum")
+    }
+    origins, whole = checkpoint_and_measure(_origins(flagged), **{name: sum_or_zero(own[name]) for name in own})
+
+    def gap_of(left: dict[str, Column]) -> Column:
+        rural, urban = (F.try_divide(left[f"{side}_score_sum"], left[f"{side}_records"]) for side in sides)
+        return rural - urban
+
+    gap = gap_of({name: F.lit(whole[name]) for name in own})
+    without = gap_of({name: whole[name] - own[name] for name in own})
+    return origins.select(
+        "zip",
+        "rural_urban",
+        "records",
+        (F.col("score_sum") / F.col("records")).alias("avg_score"),
+        gap.alias("gap"),
+        without.alias("gap_without"),
+        (comparable(gap) * comparable(without) < 0).alias("reverses_gap"),
+    )
+
+
 def _poisson_draw(random_bits: Column) -> Column:
     """A Poisson(1) count from a uniformly distributed 64-bit hash."""
     cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
@@ -110,8 +172,7 @@ def bootstrap_gap(flagged: DataFrame, resamples: int = 1000, seed: int = 0) -> D
     origin a Poisson(1) number of times, decided by a hash. That needs only per-origin totals, works
     in parallel, and gives the same draw when a task is run again.
     """
-    origins = totals(flagged.where(is_classified()), pad_zip("orgn_zip_5").alias("zip"), "rural_urban")
-    spread = origins.repartition(flagged.sparkSession.sparkContext.defaultParallelism, "zip").select(
+    spread = _origins(flagged).repartition(flagged.sparkSession.sparkContext.defaultParallelism, "zip").select(
         F.xxhash64(F.lit(seed), "zip").alias("origin"), is_rural().alias("rural"), "records", "score_sum"
     )
     # Resample 0 is the data itself.

@@ -18,9 +18,8 @@ from mailgauge.scratch import checkpoint
 
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that came in the files named by ``path``."""
-    paths = files.select("path")
-    return Lookup.of(paths.distinct(), "path", bound=paths).attach(rows, "file_name", how="left_semi")
+    """The rows that came in the files named by ``path``. Naming a file twice does not double them."""
+    return Lookup.of(files.select("path"), "path").attach(rows, "file_name", how="left_semi")
 
 
 def extract_objects(objects: DataFrame) -> DataFrame:
@@ -52,6 +51,22 @@ def download_worklist(index: DataFrame, tracker: DataFrame) -> DataFrame:
     return running_total(numbered, F.lit(1), order).drop("total").withColumnRenamed("running", "position")
 
 
+def missing_numbers(objects: DataFrame) -> DataFrame:
+    """The gaps in the numbering of the stored extracts, which show lost files even if the index omits them too."""
+    names = extract_objects(objects).select(F.substring_index("object_name", "/", -1).alias("name"))
+    numbers = names.where("name RLIKE '[0-9]'").select(file_number("name").alias("number")).dropna().distinct()
+    # Along an unbroken run, the number minus its position stays the same.
+    runs = running_total(numbers, F.lit(1), ["number"]).groupBy(F.col("number") - F.col("running"))
+    ends = runs.agg(
+        F.expr("struct(max(running) AS position, max(number) AS below, NULL AS above) AS last"),
+        F.expr("struct(min(running) - 1 AS position, NULL AS below, min(number) AS above) AS first"),
+    )
+    # A gap lies between the last number of one run and the first of the next.
+    edges = ends.selectExpr("inline(array(last, first))").groupBy("position")
+    gaps = edges.agg(F.max("below").alias("below"), F.max("above").alias("above")).dropna()
+    return gaps.selectExpr("below + 1 AS first_missing", "above - 1 AS last_missing", "above - below - 1 AS files")
+
+
 def _tally(**lists: DataFrame) -> DataFrame:
     """One row per path, and per list a column with the sum of that path's ``amount``; null if it is not listed."""
     tagged = [entries.select("path", F.col("amount").alias(name)) for name, entries in lists.items()]

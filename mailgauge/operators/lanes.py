@@ -3,7 +3,7 @@
 Everything here starts by reducing the rows to one per lane, which also splits a hub over its partners.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.functions.measures import TARGET, comparable, mean_of, reaches, sum_or_zero
@@ -87,6 +87,29 @@ def direction_gaps(usable: DataFrame, min_records: int = MIN_LANE_RECORDS) -> Da
     return pairs.where(F.least("records_ab", "records_ba") >= min_records).withColumn("worse_direction", worse)
 
 
+def weekly_turnover(usable: DataFrame) -> DataFrame:
+    """Per week, the lanes that are new, that were measured the week before, and that return after a pause.
+
+    The national rate also moves when other lanes are measured. ``like_for_like_change`` does not: it is
+    the mean change in score over the continuing lanes.
+    """
+    weeks = lane_rows(usable).dropna(subset="period_start").groupBy(*LANE, "period_start")
+    # The window holds one row per week of a lane.
+    calendar = Window.partitionBy(*LANE).orderBy("day")
+    steps = weeks.agg(F.unix_date("period_start").alias("day"), F.avg("score").alias("score")).select(
+        "period_start",
+        (F.row_number().over(calendar) == 1).alias("is_new"),
+        (F.col("score") - F.max("score").over(calendar.rangeBetween(-7, -7))).alias("change"),
+    )
+    return steps.groupBy("period_start").agg(
+        F.count("*").alias("lanes"),
+        F.count_if("is_new").alias("new_lanes"),
+        F.count("change").alias("continuing_lanes"),
+        F.count_if(~F.col("is_new") & F.isnull("change")).alias("returning_lanes"),
+        F.avg("change").alias("like_for_like_change"),
+    )
+
+
 def late_lane_clusters(usable: DataFrame, target: float = TARGET) -> DataFrame:
     """Group the ZIPs that are linked, in either direction, by lanes that miss the target.
 

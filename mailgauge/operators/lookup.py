@@ -9,21 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions import as_column
+from mailgauge.schemas import quoted
+from mailgauge.scratch import measure
 
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 128 << 20
 SALTS = 32
 
 
+def _bytes_in(name: str, kind: str) -> str:
+    """SQL for roughly how much memory a column's value takes."""
+    if kind.startswith(("string", "binary", "array", "map", "struct")):
+        return f"8L + coalesce(octet_length(string({quoted(name)})), 0)"
+    return "8L"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether every executor can hold a copy of the table. Reading stops at the row limit."""
-    widths = ["8L"]
-    for name, kind in table.dtypes:
-        text = f"`{name}`" if kind in ("string", "binary") else f"to_json(`{name}`)" if "<" in kind else "''"
-        widths.append(f"8 + coalesce(octet_length({text}), 0)")
-    leading = table.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
-    rows, size = leading.selectExpr("count(*)", f"sum({' + '.join(widths)})").first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure whether every executor can hold a copy of the table."""
+    row_bytes = " + ".join(_bytes_in(name, kind) for name, kind in table.dtypes)
+    seen = measure(table.selectExpr(f"{row_bytes} AS bytes"), rows=F.expr("count(*)"), bytes=F.expr("sum(bytes)"))
+    return seen["rows"] <= MAX_BROADCAST_ROWS and (seen["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Lookup:
             values = {name: name for name in self.table.columns if name not in self.keys}
         key_names = [f"_lookup_key_{number}" for number in range(len(self.keys))]
         renamed = {**dict(zip(key_names, self.keys)), **values}
-        table = self.table.selectExpr(*[f"`{old}` AS `{new}`" for new, old in renamed.items()])
+        table = self.table.selectExpr(*[f"{quoted(old)} AS {quoted(new)}" for new, old in renamed.items()])
         equal = F.equal_null if self.null_keys else operator.eq
         conditions = [equal(as_column(value), F.col(name)) for value, name in zip(match or self.keys, key_names)]
         if self.small:

@@ -3,20 +3,26 @@
 Reports per ZIP reduce the rows to one per ZIP before they join, so a bulk-mail hub is one row like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import mean_of, nan_to_null, sum_or_zero
+from mailgauge.functions.measures import comparable, mean_of, nan_to_null, sum_or_zero
 from mailgauge.functions.zips import is_classified, is_five_digits, is_known_zip, pad_zip
 from mailgauge.operators.classification import flag_origin, listed_flags, one_flag_per_zip
-from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules
+from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN, CleaningRules
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import totals
 from mailgauge.schemas import EXTRACT_COLUMNS
+from mailgauge.scratch import checkpoint
+
+# The limits on the margin of error that are compared, in percent.
+MARGIN_LIMITS_PCT = (1, 2, 5, 10, 20, 100)
 
 
 def ingest_counts(rows: DataFrame, flags: Lookup, *keys: str, rules: CleaningRules = KEEP_NAN) -> DataFrame:
-    """Per group, the rows read, those with each fault (a row may have several), those kept, and those kept unflagged."""
+    """Per group, the rows read, with each fault (a row may have several), kept, and kept without a flag."""
     usable = rules.usable()
     return (
         flag_origin(rows, flags)
@@ -32,8 +38,9 @@ def ingest_counts(rows: DataFrame, flags: Lookup, *keys: str, rules: CleaningRul
 
 def unmatched_zips(usable: DataFrame, zip_list: DataFrame) -> DataFrame:
     """The origins and destinations that get no flag, with the rows affected and the reason."""
-    ends = usable.select(F.stack(F.lit(2), F.lit("origin"), "orgn_zip_5", F.lit("dest"), "dest_zip_5")).toDF("side", "zip")
-    counts = ends.where(is_known_zip("zip")).groupBy("side", pad_zip("zip").alias("zip")).agg(F.count("*").alias("records"))
+    ends = usable.selectExpr("stack(2, 'origin', orgn_zip_5, 'dest', dest_zip_5) AS (side, zip)")
+    zips = ends.where(is_known_zip("zip")).groupBy("side", pad_zip("zip").alias("zip"))
+    counts = zips.agg(F.count("*").alias("records"))
     listed = counts.join(one_flag_per_zip(zip_list), F.col("zip") == F.col("zip_code"), "left")
     reason = F.when(F.isnull("zip_code"), "not_listed").when(F.col("conflict"), "conflict").otherwise("no_flag")
     return listed.where(F.isnull("rural_urban")).select("side", "zip", "records", reason.alias("reason"))
@@ -56,6 +63,30 @@ def implausible_measures(usable: DataFrame) -> DataFrame:
     )
 
 
+def unusual_files(usable: DataFrame, max_errors: float = 4.0) -> DataFrame:
+    """Each file's mean score against what its mix of products leads one to expect. NaN must have been dropped.
+
+    A file is ``unusual`` if the two are over ``max_errors`` standard errors apart, as when scores come as percentages.
+    """
+    cells = checkpoint(
+        usable.groupBy("file_name", "prodt").agg(
+            F.count("*").alias("records"), F.sum("score").alias("total"), F.expr("sum(score * score) AS squares")
+        )
+    )
+    mean = mean_of("total", "records")
+    variance = F.greatest(mean_of("squares", "records") - mean * mean, F.lit(0.0))
+    products = cells.groupBy("prodt").agg(mean.alias("mean"), variance.alias("variance"))
+    files = Lookup.of(checkpoint(products), "prodt", null_keys=True).attach(cells).groupBy("file_name")
+    compared = files.agg(
+        F.sum("records").alias("records"),
+        mean.alias("avg_score"),
+        mean_of(F.expr("records * mean"), "records").alias("expected_score"),
+        F.expr("sqrt(sum(records * variance)) / sum(records) AS std_error"),
+    )
+    distance = F.abs(F.col("avg_score") - F.col("expected_score"))
+    return compared.withColumn("unusual", comparable(distance) > comparable(max_errors * F.col("std_error")))
+
+
 def repeated_rows_impact(usable: DataFrame, flags: Lookup) -> DataFrame:
     """Count and on-time rate per flag, over all rows and with each set of identical rows counted once."""
     distinct = usable.groupBy(*EXTRACT_COLUMNS).agg(F.count("*").alias("copies"))
@@ -76,7 +107,7 @@ def fanout_impact(usable: DataFrame, zip_list: DataFrame) -> DataFrame:
 
     A plain join repeats a row for each listing of its origin. The repeats are a weight here and never made.
     """
-    plain = listed_flags(zip_list).groupBy("zip_code", F.col("flag").alias("rural_urban")).agg(F.count("*").alias("plain"))
+    plain = listed_flags(zip_list).groupBy("zip_code", "flag").count().toDF("zip_code", "rural_urban", "plain")
     unique = one_flag_per_zip(zip_list).select("zip_code", "rural_urban", F.lit(1).alias("unique"))
     weights = plain.unionByName(unique, allowMissingColumns=True).withColumn("listed", F.lit(True))
     origins = totals(usable, pad_zip("orgn_zip_5").alias("zip_code")).join(weights, "zip_code", "left")
@@ -121,14 +152,16 @@ def zip_coverage(rows: DataFrame, zip_list: DataFrame, rules: CleaningRules = KE
     )
 
 
-def margin_sensitivity(rows: DataFrame, flags: Lookup, limits_pct: tuple[int, ...] = (1, 2, 5, 10, 20, 100)) -> DataFrame:
+def margin_sensitivity(rows: DataFrame, flags: Lookup, limits_pct: Sequence[int] = MARGIN_LIMITS_PCT) -> DataFrame:
     """Per flag and margin-of-error limit, the rows that would be kept and their on-time rate. NaN counts as null."""
-    requirements = CleaningRules(nan_is_missing=True).requirements()
+    requirements = SKIP_NAN.requirements()
     candidates = flag_origin(rows.where(requirements["unknown_origin"] & requirements["no_score"]), flags)
 
     def under(limit_pct: int) -> Column:
         score = F.when(F.col("overall_moe") <= limit_pct / 100, F.col("score"))
-        return F.struct(F.lit(limit_pct).alias("max_moe_pct"), F.count(score).alias("kept"), F.avg(score).alias("avg_score"))
+        return F.struct(
+            F.lit(limit_pct).alias("max_moe_pct"), F.count(score).alias("kept"), F.avg(score).alias("avg_score")
+        )
 
     per_flag = candidates.groupBy("rural_urban").agg(
         F.count("*").alias("candidates"), F.array(*map(under, limits_pct)).alias("limits")

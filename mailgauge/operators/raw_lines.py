@@ -95,7 +95,7 @@ def malformed(checked: DataFrame) -> DataFrame:
 
 
 def audit_headers(lines: DataFrame) -> DataFrame:
-    """Per file, the needed columns that are ``missing``, the ``extra`` ones, and whether its layout is the usual one."""
+    """Per file, the needed columns that are ``missing``, the ``extra`` ones, and whether its layout is usual."""
     headers = file_headers(lines).withColumn("header", F.lower("header"))
     usual = headers.groupBy("header").count().orderBy(F.desc("count"), "header").limit(1)
     names = F.split("header", ",")

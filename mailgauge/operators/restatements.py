@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailgauge.functions.measures import comparable
 from mailgauge.operators.lanes import LANE, pad_ends
 
 SCORE_KEYS = {**dict.fromkeys(LANE, "string"), "prodt": "string", "period_start": "date"}
@@ -27,3 +28,23 @@ def restate(current: DataFrame, incoming: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*SCORE_KEYS).orderBy(F.desc("arrived_at"), F.desc("file_name"), "incoming")
     # Spark applies this filter within each task before the shuffle, so a much restated key is not gathered.
     return both.withColumn("place", F.row_number().over(latest_first)).where("place = 1").drop("place", "incoming")
+
+
+def revisions_by_week(arrived: DataFrame) -> DataFrame:
+    """Per week, how many scores were stated again and how far that moved them from their first figure."""
+    arrival = F.struct("arrived_at", "file_name")
+    per_key = statements(arrived).groupBy(*SCORE_KEYS)
+    scores = per_key.agg(
+        F.count("*").alias("files"),
+        F.min_by("avg_score", arrival).alias("first"),
+        F.max_by("avg_score", arrival).alias("current"),
+    )
+    revision = F.when(F.col("files") > 1, F.abs(F.col("current") - F.col("first")))
+    return scores.groupBy("period_start").agg(
+        F.count("*").alias("scores"),
+        F.count(revision).alias("restated"),
+        F.count_if(comparable(revision) > 0).alias("changed"),
+        F.avg("first").alias("first_score"),
+        F.avg("current").alias("current_score"),
+        F.avg(revision).alias("avg_revision"),
+    )

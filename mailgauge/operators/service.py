@@ -62,7 +62,7 @@ def precision_weighted_rates(flagged: DataFrame, min_margin: float = 0.005) -> D
 
 
 def extra_day_recovery(flagged: DataFrame, target: float = TARGET) -> DataFrame:
-    """Per product and flag, the share of late mail that is one day late, and whether that day would reach the target."""
+    """Per product and flag, the share of late mail that is one day late, and whether that day is enough."""
     score, plus_1 = F.col("score"), F.col("score_plus_1")
     consistent = flagged.where((score >= 0) & (score <= plus_1) & (plus_1 <= 1))
     products = consistent.groupBy("prodt", "rural_urban").agg(

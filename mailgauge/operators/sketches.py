@@ -56,12 +56,11 @@ def cumulative_lanes(sketches: DataFrame) -> DataFrame:
 
 def days_percentiles(flagged: DataFrame, percents: Sequence[int] = PERCENTILES, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of delivery days per product and flag, off by at most ``rank_error`` of the group in rank."""
-    quantiles = F.percentile_approx("avg_days_to_delr", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    return (
-        flagged.where(F.isnotnull("avg_days_to_delr"))
-        .groupBy("prodt", "rural_urban")
-        .agg(F.count("*").alias("records"), *[quantiles[i].alias(f"p{percent}_days") for i, percent in enumerate(percents)])
-    )
+    days = F.col("avg_days_to_delr")
+    quantiles = F.percentile_approx(days, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
+    estimates = [quantiles[place].alias(f"p{percent}_days") for place, percent in enumerate(percents)]
+    groups = flagged.where(days.isNotNull()).groupBy("prodt", "rural_urban")
+    return groups.agg(F.count("*").alias("records"), *estimates)
 
 
 def heavy_lanes(usable: DataFrame, share: float = 0.0005, merge_groups: int = 256) -> DataFrame:

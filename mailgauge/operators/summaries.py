@@ -5,13 +5,13 @@ grain any summary needs; totals of different files or days add up exactly, and e
 of that small table. Several summaries travel *stacked* in one table, told apart by ``summary``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import comparable, mean_of, sum_or_zero
+from mailgauge.functions.measures import comparable
 from mailgauge.functions.zips import is_classified, is_rural
 
 # A mean skips nulls, so each measure needs its own count. Every usable row has a score.
@@ -67,12 +67,12 @@ def grain(summaries: Sequence[Summary] = ALL_SUMMARIES) -> list[str]:
 def total_measures() -> list[Column]:
     """The aggregates that make totals from usable rows."""
     return [
-        F.count("score").alias("records"),
-        sum_or_zero("score").alias("score_sum"),
-        sum_or_zero("avg_days_to_delr").alias("days_sum"),
-        F.count("avg_days_to_delr").alias("days_count"),
-        sum_or_zero("score_plus_1").alias("plus_1_sum"),
-        F.count("score_plus_1").alias("plus_1_count"),
+        F.expr("count(score) AS records"),
+        F.expr("coalesce(sum(score), 0) AS score_sum"),
+        F.expr("coalesce(sum(avg_days_to_delr), 0) AS days_sum"),
+        F.expr("count(avg_days_to_delr) AS days_count"),
+        F.expr("coalesce(sum(score_plus_1), 0) AS plus_1_sum"),
+        F.expr("count(score_plus_1) AS plus_1_count"),
     ]
 
 
@@ -83,30 +83,40 @@ def totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def add_totals(parts: DataFrame, *keys: Column | str) -> DataFrame:
     """Merge totals of separate sets of rows."""
-    return parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TOTAL_COLUMNS])
+    return parts.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in TOTAL_COLUMNS])
 
 
 def averages(*names: str) -> list[Column]:
-    """The aggregates that finish totals: ``records`` and the named averages."""
-    return [F.sum("records").alias("records"), *[mean_of(*AVERAGES[name]).alias(name) for name in names]]
+    """The aggregates that finish totals: ``records`` and the named averages, which are null without values."""
+    means = ["try_divide(sum({}), sum({})) AS {}".format(*AVERAGES[name], name) for name in names]
+    return [F.expr(aggregate) for aggregate in ("sum(records) AS records", *means)]
 
 
-def roll_up(parts: DataFrame, summaries: Sequence[Summary] = ALL_SUMMARIES) -> DataFrame:
-    """Stacked summaries from totals. An average that a summary does not have is null."""
+def _is_any_of(summaries: Iterable[Summary]) -> str:
+    return " OR ".join(f"summary = '{summary.name}'" for summary in summaries) or "false"
+
 
-    def group_in(summary: Summary) -> Column:
-        name = F.col(summary.key) if summary.key else F.lit(None).cast("string")
-        return F.struct(F.lit(summary.name).alias("summary"), name.alias("name"), F.col(summary.flag).alias("rural_urban"))
+def _with_stacked_keys(parts: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
+    """Each row once for every summary, with its group there as the ``STACKED_KEYS``."""
+    groups = [
+        (f"'{each.name}' AS summary", f"string({each.key or 'NULL'}) AS name", f"{each.flag} AS rural_urban")
+        for each in summaries
+    ]
+    if len(groups) == 1:
+        # Renaming keeps the partitioning of the totals, which saves a shuffle.
+        return parts.selectExpr(*groups[0], *TOTAL_COLUMNS)
+    structs = ", ".join(f"struct({', '.join(keys)})" for keys in groups)
+    return parts.selectExpr(f"inline(array({structs}))", *TOTAL_COLUMNS)
 
-    def only_where_wanted(average: str) -> Column:
-        having = [summary.name for summary in summaries if average in summary.averages]
-        return F.when(F.col("summary").isin(having), F.col(average)).alias(average)
 
-    groups = parts.select(F.inline(F.array(*map(group_in, summaries))), *TOTAL_COLUMNS)
-    labelled = [summary.name for summary in summaries if summary.label]
-    groups = groups.where(~F.col("summary").isin(labelled) | is_classified())
-    finished = groups.groupBy(*STACKED_KEYS).agg(*averages(*AVERAGES))
-    return finished.select(*STACKED_KEYS, "records", *map(only_where_wanted, AVERAGES))
+def roll_up(parts: DataFrame, summaries: Sequence[Summary] = ALL_SUMMARIES) -> DataFrame:
+    """Stacked summaries from totals. An average that a summary does not have is null."""
+    labelled = F.expr(_is_any_of(each for each in summaries if each.label))
+    groups = _with_stacked_keys(parts, summaries).where(~labelled | is_classified()).groupBy(*STACKED_KEYS)
+    wanted = {name: _is_any_of(each for each in summaries if name in each.averages) for name in AVERAGES}
+    return groups.agg(*averages(*AVERAGES)).selectExpr(
+        *STACKED_KEYS, "records", *[f"if({wanted[name]}, {name}, NULL) AS {name}" for name in AVERAGES]
+    )
 
 
 def summarise(flagged: DataFrame, summaries: Sequence[Summary] = ALL_SUMMARIES) -> DataFrame:

@@ -62,4 +62,5 @@ def outage_weeks(usable: DataFrame, spreads: float = 4.5, min_records: int = 3)
         .withColumn("usual_score", F.median(score).over(district))
         .withColumn("spread", F.median(F.abs(score - usual)).over(district))
     )
-    return weeks.where((comparable(spread) > 0) & (comparable(score) < comparable(usual - spreads * spread))).drop("score_sum")
+    far_below = (comparable(spread) > 0) & (comparable(score) < comparable(usual - spreads * spread))
+    return weeks.where(far_below).drop("score_sum")

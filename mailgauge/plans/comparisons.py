@@ -28,6 +28,21 @@ def rural_gap_decomposition(spark: SparkSession, tables: str) -> DataFrame:
     return gaps.gap_decomposition(Inputs(spark, tables).flagged(SKIP_NAN))
 
 
+def rural_gap_by_distance(spark: SparkSession, tables: str) -> DataFrame:
+    """Rural and urban on-time rates and delivery days at each rough distance between origin and destination."""
+    return gaps.gap_by_distance(Inputs(spark, tables).flagged(SKIP_NAN))
+
+
+def matched_rural_gap(spark: SparkSession, tables: str) -> DataFrame:
+    """Each product's gap between rural and urban mail that went to the same area in the same week."""
+    return gaps.matched_gap(Inputs(spark, tables).flagged(SKIP_NAN))
+
+
+def rural_gap_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """What the national gap would be without each origin ZIP, and whether that ZIP alone decides its sign."""
+    return gaps.gap_influence(Inputs(spark, tables).flagged(SKIP_NAN))
+
+
 def bootstrap_rural_gap(spark: SparkSession, tables: str) -> DataFrame:
     """A confidence interval for the gap, from resampling whole origin ZIPs."""
     return gaps.bootstrap_gap(Inputs(spark, tables).flagged(SKIP_NAN))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailgauge.jobs.mergeable_states import LaneSketches
 from mailgauge.operators import sampling, sketches
 from mailgauge.operators.classification import flag_origin
-from mailgauge.operators.cleaning import SKIP_NAN, clean
+from mailgauge.operators.cleaning import SKIP_NAN
 from mailgauge.operators.service import DISTRICT_KEYS
 from mailgauge.plans.inputs import Inputs
 from mailgauge.scratch import work_folder
@@ -16,9 +16,9 @@ def approx_distinct_lanes(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.distinct_lanes(Inputs(spark, tables).flagged(SKIP_NAN))
 
 
-def approx_cumulative_lanes(spark: SparkSession, tables: str) -> DataFrame:
+def approx_cumulative_lanes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Roughly how many lanes were measured in each week and up to it, from stored weekly sketches."""
-    state = LaneSketches(spark, work_folder(spark, "lane-sketches"))
+    state = LaneSketches(spark, output or work_folder(spark, "lane-sketches"))
     return sketches.cumulative_lanes(state.add(Inputs(spark, tables).flagged(SKIP_NAN)))
 
 

@@ -26,6 +26,11 @@ def file_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.reconcile(*[inputs[name] for name in _LISTS], inputs["extracts"])
 
 
+def missing_file_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """The gaps in the numbering of the stored extracts."""
+    return inventory.missing_numbers(Inputs(spark, tables)["bucket_objects"])
+
+
 def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     """Files whose rows came again under another name, which a log of names cannot notice."""
     return inventory.redelivered_files(Inputs(spark, tables)["extracts"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.jobs.current_scores import CurrentScores
-from mailgauge.jobs.incremental import SummaryStore
+from mailgauge.jobs.incremental import SummaryStore, UnweightedStore
 from mailgauge.jobs.joined_table import JoinedTable
 from mailgauge.jobs.mergeable_states import DailyTotals
 from mailgauge.jobs.refresh import refresh
@@ -30,9 +30,9 @@ def end_to_end_refresh(spark: SparkSession, tables: str, output: str | None = No
 def incremental_update_unweighted(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the new files into the three main summaries by the mean of means, to reproduce figures made that way."""
     inputs = Inputs(spark, tables)
-    store = SummaryStore(spark, output or work_folder(spark, "store"), MAIN_SUMMARIES)
-    store.update_unweighted(inputs.logged_files(), inputs.flags)
-    store.update_unweighted(inputs.stored_files(), inputs.flags)
+    store = UnweightedStore(spark, output or work_folder(spark, "store"), MAIN_SUMMARIES)
+    store.update(inputs.logged_files(), inputs.flags)
+    store.update(inputs.stored_files(), inputs.flags)
     return store.published()
 
 
@@ -78,7 +78,7 @@ def joined_table_relabel(spark: SparkSession, tables: str, output: str | None =
     """Relabel the stored joined rows under the revised ZIP list, and show how much mail changes sides."""
     inputs = Inputs(spark, tables)
     table = JoinedTable(spark, output or work_folder(spark, "joined"))
-    table.add(inputs["extracts"], inputs.flags, load="all")
+    table.start_from(inputs["extracts"], inputs.flags)
     return table.relabel(zip_flags(inputs["rural_zips_revised"]), results=f"{table.path}/results")
 
 

@@ -42,6 +42,11 @@ def implausible_measures(spark: SparkSession, tables: str) -> DataFrame:
     return quality.implausible_measures(Inputs(spark, tables).usable(KEEP_NAN))
 
 
+def unusual_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Each file's on-time rate against what its products lead one to expect, to catch a faulty delivery."""
+    return quality.unusual_files(Inputs(spark, tables).usable(SKIP_NAN))
+
+
 def repeated_rows_impact(spark: SparkSession, tables: str) -> DataFrame:
     """The figures per flag with all rows, and with repeated and redelivered rows counted once."""
     inputs = Inputs(spark, tables)

@@ -8,11 +8,15 @@ from importlib.resources import files
 _SHARED = "shared_steps.sql"
 
 
+def with_shared_steps(select: str) -> str:
+    """A complete statement from one that uses the named steps."""
+    return f"{(files(__name__) / _SHARED).read_text(encoding='utf-8')}SELECT * FROM (\n{select})"
+
+
 def statements(package: str = __name__) -> dict[str, str]:
     """The ``.sql`` files of a package as complete statements, by query name."""
-    shared = (files(__name__) / _SHARED).read_text(encoding="utf-8")
     scripts = [file for file in files(package).iterdir() if file.name.endswith(".sql") and file.name != _SHARED]
     return {
-        script.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{script.read_text(encoding='utf-8')})"
+        script.name.removesuffix(".sql"): with_shared_steps(script.read_text(encoding="utf-8"))
         for script in sorted(scripts, key=lambda script: script.name)
     }

@@ -5,7 +5,8 @@ WITH pairs AS (
     GROUP BY ALL
 )
 SELECT zip, count(*) AS districts, sum(n)::BIGINT AS records,
-       first(orgn_dist_name ORDER BY n DESC, orgn_dist_name) AS main_district, (sum(n) - max(n))::BIGINT AS other_records
+       first(orgn_dist_name ORDER BY n DESC, orgn_dist_name) AS main_district,
+       (sum(n) - max(n))::BIGINT AS other_records
 FROM pairs
 GROUP BY zip
 HAVING count(*) > 1

@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT flag AS rural_urban, score, true AS plain FROM kept LEFT JOIN listings ON zip = origin AND edition = 'current'
+    SELECT flag AS rural_urban, score, true AS plain
+    FROM kept LEFT JOIN listings ON zip = origin AND edition = 'current'
     UNION ALL SELECT rural_urban, score, false FROM kept
 )
 SELECT rural_urban, count(*) FILTER (plain) AS plain_records, avg(score) FILTER (plain) AS plain_avg_score,

@@ -9,40 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from mailgauge.plans.inputs import Inputs
 from mailgauge.scratch import work_folder
 from mailgauge.streaming import aggregates, rows, watchlist
+from mailgauge.streaming.runner import wait_for
 
 
 def stream_joined_table(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Clean and flag arriving rows, and append each to the joined table exactly once."""
     inputs, output = Inputs(spark, tables), output or work_folder(spark, "joined")
-    query = rows.start_joined_rows(inputs.stream("extracts"), inputs.flags, output)
-    query.awaitTermination()
-    rows.report_batches(query)
+    wait_for(spark, rows.start_joined_rows(inputs.stream("extracts"), inputs.flags, output))
     return rows.read_joined_rows(spark, output)
 
 
 def stream_distinct_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store each published score once, however often and however late it is delivered again."""
     output = output or work_folder(spark, "distinct")
-    rows.start_distinct_rows(Inputs(spark, tables).stream("extracts"), output).awaitTermination()
+    wait_for(spark, rows.start_distinct_rows(Inputs(spark, tables).stream("extracts"), output))
     return rows.read_distinct_rows(spark, output)
 
 
 def stream_weekly_rates(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep weekly rates for each district and flag current while late rows go on correcting earlier weeks."""
     inputs, output = Inputs(spark, tables), output or work_folder(spark, "weekly-rates")
-    aggregates.start_weekly_rates(inputs.stream("extracts"), inputs.flags, output).awaitTermination()
+    wait_for(spark, aggregates.start_weekly_rates(inputs.stream("extracts"), inputs.flags, output))
     return aggregates.weekly_rates_table(spark, output).read()
 
 
 def stream_rural_zip_watchlist(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep a list of the rural origin ZIPs whose latest week misses the target."""
     inputs, output = Inputs(spark, tables), output or work_folder(spark, "watchlist")
-    watchlist.start_watchlist(inputs.stream("extracts"), inputs.flags, output).awaitTermination()
+    wait_for(spark, watchlist.start_watchlist(inputs.stream("extracts"), inputs.flags, output))
     return watchlist.watchlist_table(spark, output).read()
 
 
 def stream_file_arrivals(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep daily counts of the extracts that arrive in the store, and of those not yet summarised."""
     inputs, output = Inputs(spark, tables), output or work_folder(spark, "arrivals")
-    aggregates.start_file_arrivals(inputs.stream("bucket_objects"), inputs["processed_log"], output).awaitTermination()
+    wait_for(spark, aggregates.start_file_arrivals(inputs.stream("bucket_objects"), inputs["processed_log"], output))
     return aggregates.file_arrivals_table(spark, output).read()

@@ -32,6 +32,16 @@ def mailtype_summary(spark: SparkSession, tables: str, output: str | None = None
     return _stored_summary(spark, tables, output, summaries.MAILTYPE)
 
 
+def origin_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store record count and on-time rate of the mail sent from rural and from urban areas."""
+    return _stored_summary(spark, tables, output, summaries.ORIGIN)
+
+
+def dest_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store record count and on-time rate of the mail received in rural and in urban areas."""
+    return _stored_summary(spark, tables, output, summaries.DESTINATION)
+
+
 def summaries_one_pass(spark: SparkSession, tables: str) -> DataFrame:
     """All five summaries in one table, from a single pass over the extracts."""
     return summaries.summarise(Inputs(spark, tables).flagged_at_both_ends(KEEP_NAN))

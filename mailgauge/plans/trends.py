@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.models.slowdown import explain_slowdown
-from mailgauge.operators import history, trends
+from mailgauge.operators import history, lanes, restatements, trends
 from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN
+from mailgauge.operators.inventory import with_arrival
 from mailgauge.plans.inputs import Inputs
 
 
@@ -28,6 +29,17 @@ def slowdown_explanation(spark: SparkSession, tables: str) -> DataFrame:
     return explain_slowdown(Inputs(spark, tables).flagged(SKIP_NAN))
 
 
+def weekly_lane_turnover(spark: SparkSession, tables: str) -> DataFrame:
+    """How the set of measured lanes changes from week to week, and how service changes on the lanes that stay."""
+    return lanes.weekly_turnover(Inputs(spark, tables).usable(SKIP_NAN))
+
+
+def restatement_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """For each week, how many scores later files stated again and how far that moved them."""
+    inputs = Inputs(spark, tables)
+    return restatements.revisions_by_week(with_arrival(inputs.usable(SKIP_NAN), inputs["bucket_objects"]))
+
+
 def kpi_history(spark: SparkSession, tables: str) -> DataFrame:
     """The key figures as they stood after each day's deliveries."""
     return history.key_figure_history(Inputs(spark, tables).arrived(SKIP_NAN))

@@ -13,12 +13,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if current and (not configured or configured.rstrip("/").rpartition("//")[2] in current):
-        return current
-    if not configured and not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mailgauge-"))
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if configured and not in_use.startswith(storage.qualified(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="mailgauge-"))
     return context.getCheckpointDir()
 
 
@@ -33,18 +34,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, with aggregates over the frame taken in the same pass.
-
-    They are gathered in the last stage, where Spark counts each partition once even if its task is run again.
-    """
-    observation = Observation()
-    stored = checkpoint(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return stored, observation.get
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into Parquet, so that later stages get column pruning and true size statistics."""
     path = f"{work_folder(frame.sparkSession, 'step')}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _observed(frame: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """Observe the frame in its last stage, where Spark counts each partition once even if its task is run again."""
+    observation = Observation()
+    return frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+
+def measure(frame: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """Aggregates over the whole frame, by name, from one pass and without a shuffle."""
+    observed, observation = _observed(frame, aggregates)
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
+def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint`` and ``measure`` in the same pass."""
+    observed, observation = _observed(frame, aggregates)
+    return checkpoint(observed), observation.get

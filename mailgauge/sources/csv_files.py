@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge import storage
 from mailgauge.schemas import ddl
-from mailgauge.sources.tables import empty_table
+from mailgauge.sources.tables import STRICT_OPTIONS, empty_table
 
 READ_OPTIONS = {
+    **STRICT_OPTIONS,
     "header": True,
     "escape": '"',
     "multiLine": True,

@@ -1,11 +1,13 @@
 """Where the incremental jobs get their files: from the folder they are delivered to, or from a landed table."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailgauge.operators.inventory import rows_of_files
+from mailgauge.operators.inventory import extract_paths, rows_of_files
 from mailgauge.sources.extract_files import list_extracts, read_extracts
 
 
@@ -13,24 +15,34 @@ class Deliveries(Protocol):
     def files(self) -> DataFrame:
         """The ``path`` of every extract on offer."""
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
-        """The typed, uncleaned rows of the extracts named by ``path``."""
+    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+        """The typed, uncleaned rows of the extracts named by ``path``, in as many portions as they need."""
 
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """Gzip CSV files under a folder. Only the files that are asked for are opened."""
+    """Gzip CSV files under a folder. Only the files that are asked for are opened.
+
+    A store with too many objects to walk through can bring its own inventory as ``listing``, a table of
+    each ``object_name`` relative to the folder.
+    """
 
     spark: SparkSession
     folder: str
-    subfolders: bool = True
+    listing: DataFrame | None = None
+    files_per_portion: int = 100_000
 
     def files(self) -> DataFrame:
-        return list_extracts(self.spark, self.folder, subfolders=self.subfolders).selectExpr("object_name AS path")
+        return extract_paths(list_extracts(self.spark, self.folder) if self.listing is None else self.listing)
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
-        # Spark plans every scan from a list of files held in the application; no row of theirs comes this way.
-        return read_extracts(self.spark, self.folder, sorted(file.path for file in files.select("path").collect()))
+    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+        # Spark's reader takes its paths as a list, so the names are fetched one bounded page at a time.
+        remaining = files
+        while page := [file.path for file in remaining.orderBy("path").take(self.files_per_portion)]:
+            yield read_extracts(self.spark, self.folder, page)
+            if len(page) < self.files_per_portion:
+                return
+            remaining = files.where(F.col("path") > page[-1])
 
 
 @dataclass(frozen=True)
@@ -43,5 +55,5 @@ class ExtractTable:
     def files(self) -> DataFrame:
         return self.offered
 
-    def rows_of(self, files: DataFrame) -> DataFrame:
-        return rows_of_files(self.rows, files)
+    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+        yield rows_of_files(self.rows, files)

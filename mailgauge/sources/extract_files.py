@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge import storage
-from mailgauge.functions.file_names import EXTRACT_SUFFIX, is_extract_name, without_part
+from mailgauge.functions.file_names import EXTRACT_PREFIX, EXTRACT_SUFFIX, is_extract_name, is_top_level, without_part
 from mailgauge.operators.lookup import Lookup
 from mailgauge.schemas import EXTRACT_COLUMNS, NEEDED_COLUMNS, ROW_COLUMNS, quoted
 from mailgauge.scratch import checkpoint, materialize
 from mailgauge.sources.csv_files import READ_OPTIONS, schema_for_header
-from mailgauge.sources.tables import empty_table
+from mailgauge.sources.tables import STREAM_OPTIONS, STRICT_OPTIONS, empty_table
 
 USUAL_HEADER = ",".join(EXTRACT_COLUMNS)
 _LISTING_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"*{EXTRACT_SUFFIX}"}
@@ -36,31 +36,45 @@ def _as_rows(scan: DataFrame, folder: str) -> DataFrame:
     return scan.withColumns(added).selectExpr(*ROW_COLUMNS, *others)
 
 
-def list_extracts(spark: SparkSession, folder: str, *, subfolders: bool = True) -> DataFrame:
+def list_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The extracts under a folder with size and time of arrival, unopened. A file of no bytes is not listed yet."""
     with storage.batched_listing(spark):
         files = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(folder)
     extracts = files.groupBy(without_part(_relative_path(spark, folder)).alias("object_name")).agg(
         F.sum("length").alias("size_bytes"), F.max("modificationTime").cast("timestamp_ntz").alias("updated_at")
     )
-    return extracts.where(is_extract_name("object_name", subfolders=subfolders))
+    return extracts.where(is_extract_name("object_name"))
 
 
-def read_extracts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The rows of the named extracts, typed, in one pass and without schema inference.
+def _read_typed(spark: SparkSession, folder: str, patterns: list[str], example: str) -> DataFrame:
+    """Read files in one pass and without schema inference, taking the layout from the header of the ``example``.
 
-    The layout is taken from the header of one file. A needed column that is missing, a file with
-    another header or a value that cannot be read fails the job; ``read_raw_lines`` is for such deliveries.
+    A needed column that is missing, a file with another header or a value that cannot be read fails the
+    job; ``read_raw_lines`` is for such deliveries.
     """
-    if not names:
-        return empty_table(spark, ROW_COLUMNS)
-    paths = [storage.literal(f"{folder}/{name}") for name in names]
     with storage.batched_listing(spark):
-        header = spark.read.text(paths[0]).first() or spark.read.text(paths).first()
+        header = spark.read.text(example).first() or spark.read.text(patterns).first()
         if header is None:
             return empty_table(spark, ROW_COLUMNS)
         schema = schema_for_header(header.value, EXTRACT_COLUMNS, NEEDED_COLUMNS)
-        return _as_rows(spark.read.schema(schema).options(**READ_OPTIONS).csv(paths), folder)
+        return _as_rows(spark.read.schema(schema).options(**READ_OPTIONS).csv(patterns), folder)
+
+
+def read_extracts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The typed rows of the named extracts, of which there is at least one. No other file is opened."""
+    paths = [storage.literal(f"{folder}/{name}") for name in names]
+    return _read_typed(spark, folder, paths, example=paths[0])
+
+
+def read_top_level_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rows of all extracts directly in a folder."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder of extracts at {folder}")
+    pattern = f"{storage.literal(folder)}/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
+    example = storage.first_match(spark, pattern)
+    if example is None:
+        return empty_table(spark, ROW_COLUMNS)
+    return _read_typed(spark, folder, [pattern], storage.literal(example)).where(is_top_level("file_name"))
 
 
 def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +83,7 @@ def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     The lines are landed as Parquet, which unlike gzip can be split: a huge file is then parsed by many tasks.
     """
     with storage.batched_listing(spark):
-        scan = spark.read.options(**_LISTING_OPTIONS).text(folder, lineSep="\n")
+        scan = spark.read.options(**_LISTING_OPTIONS, **STRICT_OPTIONS).text(folder, lineSep="\n")
     text = F.col("value")
     landed = materialize(
         scan.select(
@@ -89,6 +103,5 @@ def stream_extracts(
 ) -> DataFrame:
     """The rows of extracts as they arrive. A file with another header than ``header`` fails its batch."""
     reader = spark.readStream.schema(schema_for_header(header, EXTRACT_COLUMNS, NEEDED_COLUMNS))
-    # By default Spark would skip a file that was copied in with a modification time over a week old.
-    reader = reader.options(**READ_OPTIONS, **_LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = reader.options(**READ_OPTIONS, **_LISTING_OPTIONS, **STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _as_rows(reader.csv(folder), folder).where(is_extract_name("file_name"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge.schemas import INDEX_COLUMNS, PATH_COLUMNS, ddl
 from mailgauge import storage
-from mailgauge.sources.tables import empty_table
-
+from mailgauge.schemas import INDEX_COLUMNS, PATH_COLUMNS, ddl
+from mailgauge.sources.tables import STRICT_OPTIONS, empty_table
+from mailgauge.sources.versions import DamagedStateError
 
-class UnreadableLogError(ValueError):
-    """The processed-file log exists but is not a JSON array of strings."""
+# One task reads or writes a JSON array whole, so a long list of names is cut into arrays of about this length.
+NAMES_PER_PAGE = 100_000
 
 
 def read_file_index(spark: SparkSession, path: str) -> DataFrame:
@@ -23,27 +23,22 @@ def read_tracker(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("path") if storage.exists(spark, path) else empty_table(spark, PATH_COLUMNS)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The names in a JSON array of strings.
-
-    Only a log that does not exist is empty. Taking a damaged one for empty would count every file again.
-    """
-    if not storage.exists(spark, path):
-        return empty_table(spark, PATH_COLUMNS)
-    document = spark.read.text(path, wholetext=True).select(F.from_json("value", "array<string>").alias("paths"))
-    if [row[0] for row in document.select(F.forall("paths", lambda name: name.isNotNull())).collect()] != [True]:
-        raise UnreadableLogError(f"{path} is not a JSON array of file names")
-    return document.select(F.explode("paths").alias("path"))
-
-
-def write_log(files: DataFrame, path: str) -> None:
-    """Replace the log, in one step, by the ``path`` column as a sorted JSON array with one name per line."""
-    opening, entry, closing = 0, 1, 2
-    in_brackets = F.to_json(F.array("path"))
-    entries = files.select(F.lit(entry), in_brackets.substr(F.lit(2), F.length(in_brackets) - 2))
-    brackets = files.sparkSession.sql(f"VALUES ({opening}, '['), ({closing}, ']')")
-    # The format is a single file, so one task writes it; the sort spills and the lines are streamed.
-    lines = entries.union(brackets).toDF("part", "text").repartition(1).sortWithinPartitions("part", "text")
-    follows_entry = (F.col("part") == entry) & (F.col("line_no") > 1)
-    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
-    storage.write_text_file(lines.select(F.concat(F.when(follows_entry, ",").otherwise(""), "text")), path)
+def read_name_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The names, as ``path``, in a JSON array of strings or in a folder of such arrays. Anything else raises."""
+    documents = spark.read.options(**STRICT_OPTIONS).text(path, wholetext=True)
+    pages = documents.select(F.from_json("value", "array<string>").alias("names"))
+    damaged = pages.where("names IS NULL OR exists(names, name -> name IS NULL)")
+    if not storage.size(spark, path) or not damaged.isEmpty():
+        raise DamagedStateError(f"{path} is not a JSON array of file names")
+    return pages.select(F.explode("names").alias("path"))
+
+
+def write_name_arrays(files: DataFrame, count: int, folder: str) -> None:
+    """Replace a folder by JSON arrays, one to a file, that share ``count`` different names evenly."""
+    pages = count // NAMES_PER_PAGE + 1
+    # The null is not collected. It makes sure that even no names give an array.
+    names = files.select("path").union(files.sparkSession.sql("SELECT string(NULL)"))
+    arrays = names.groupBy(F.expr(f"pmod(xxhash64(path), {pages})")).agg(
+        F.expr("to_json(sort_array(collect_list(path))) AS value")
+    )
+    arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge import storage
 from mailgauge.functions.zips import flag_of, label_of
 from mailgauge.operators.summaries import ALL_SUMMARIES, AVERAGES, Summary
 from mailgauge.scratch import checkpoint
@@ -30,6 +31,10 @@ def as_published(stacked: DataFrame, summary: Summary) -> DataFrame:
     return rows.select(*keys, flag, "records", *summary.averages).toDF(*_columns(summary))
 
 
+def has_summary(spark: SparkSession, results: str, summary: Summary) -> bool:
+    return storage.exists(spark, _folder(results, summary))
+
+
 def read_summary(spark: SparkSession, results: str, summary: Summary) -> DataFrame:
     """One summary as it is stored; empty if it has not been written yet."""
     return read_csv_folder(spark, _folder(results, summary), _columns(summary))

@@ -1,35 +1,35 @@
-"""Parquet tables: plain, partitioned and versioned."""
+"""Parquet tables, plain and partitioned."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge import storage
-from mailgauge.operators.lookup import join_groups
 from mailgauge.schemas import ddl
 
-
-class DamagedTableError(RuntimeError):
-    """A table that a job builds on is missing or has lost files."""
+# Whatever the session allows, a file that is skipped in silence would pass for fewer rows.
+STRICT_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+# By default a stream would skip a file that was copied in with a modification time over a week old.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{ddl(columns)}>>))").limit(0)
 
 
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read a table that must exist. The declared schema saves the job that would infer one."""
-    return spark.read.schema(ddl(columns)).parquet(path)
+    return spark.read.schema(ddl(columns)).options(**STRICT_OPTIONS).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, columns: Mapping[str, str], batch_bytes: int = 64 << 30) -> DataFrame:
     """The table's files as a stream, in batches of about ``batch_bytes``."""
     # A stream wants a folder or a pattern; as a pattern the path may also name a single file.
     parent, _, name = storage.qualified(spark, path).rpartition("/")
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent}/{{{name}}}")
+    reader = spark.readStream.schema(ddl(columns)).options(**STRICT_OPTIONS, **STREAM_OPTIONS)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{parent}/{{{name}}}")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -66,61 +66,3 @@ def in_dates_of(rows: DataFrame, column: str) -> Column:
     dates = {row[0] for row in rows.select(column).distinct().collect()}
     listed = F.col(column).isin(sorted(dates - {None}))
     return listed | F.col(column).isNull() if None in dates else listed
-
-
-def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table that later runs build on. It counts only once it is stamped with its number of files."""
-    stored = replace_table(rows, path)
-    storage.write_stamp(rows.sparkSession, path, str(len(stored.inputFiles())))
-    return stored
-
-
-def has_snapshot(spark: SparkSession, path: str) -> bool:
-    return bool(storage.read_stamp(spark, path))
-
-
-def read_snapshot(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read a snapshot. One that is absent or incomplete is an error, as it would pass for fewer rows."""
-    expected = storage.read_stamp(spark, path)
-    if not expected:
-        raise DamagedTableError(f"{path} is missing or was never finished")
-    rows = spark.read.schema(ddl(columns)).options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(path)
-    if str(len(rows.inputFiles())) != expected:
-        raise DamagedTableError(f"{path} no longer has the {expected} files it was written with")
-    return rows
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table that is replaced as a whole. Each version is a snapshot of its own, so no reader is disturbed."""
-
-    spark: SparkSession
-    path: str
-    columns: Mapping[str, str]
-
-    def versions(self) -> list[int]:
-        """The numbers of all versions, complete or not, ascending."""
-        return storage.folder_numbers(self.spark, self.path, "version")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest complete version, or the latest with a number ``before`` the given; empty if there is none."""
-        for version in reversed(self.versions()):
-            if (before is None or version < before) and has_snapshot(self.spark, self._folder(version)):
-                return read_snapshot(self.spark, self._folder(version), self.columns)
-        return empty_table(self.spark, self.columns)
-
-    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store the rows as the given version, by default the next. A complete version is never written again."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        elif has_snapshot(self.spark, self._folder(version)):
-            return read_snapshot(self.spark, self._folder(version), self.columns)
-        return write_snapshot(rows.select(*self.columns), self._folder(version))
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store a version in which the changes replace the rows of the same keys. ``changes`` is read twice."""
-        unchanged = join_groups(self.read(), changes.select(*keys), keys, how="left_anti")
-        return self.write(unchanged.unionByName(changes).hint("rebalance"))
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"

@@ -5,19 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from mailgauge.session import overridden
 
 STAMP_FILE = "_STAMP"
 
 
-def _hadoop(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
-
-
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark, "Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if there is none."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of the path, with its scheme and without a closing slash."""
     file_system, location = _locate(spark, path)
@@ -38,19 +40,19 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """One of the paths that match the pattern, if any does."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[0].getPath().toString() if matches else None
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, Spark lists many paths with one task per core instead of one task per path."""
     tasks = spark.sparkContext.defaultParallelism
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def folder_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
-    """The numbers ``n`` of the subfolders called ``<label>=<n>``, ascending."""
-    file_system, pattern = _locate(spark, f"{literal(folder)}/{label}=[0-9]*")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(int(match.getPath().getName().removeprefix(f"{label}=")) for match in matches)
-
-
 def write_stamp(spark: SparkSession, folder: str, stamp: str) -> None:
     """Leave a short note on what a folder holds. Spark's readers ignore it."""
     file_system, location = _locate(spark, f"{folder}/{STAMP_FILE}")
@@ -88,19 +90,3 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
-
-
-def write_text_file(lines: DataFrame, path: str) -> None:
-    """Store a one-partition frame of lines as one file. Readers see the old file or the new, never a part."""
-    spark = lines.sparkSession
-    file_system, target = _locate(spark, qualified(spark, path))
-    draft = temporary_folder(spark, target.getParent().toString(), "_draft")
-    lines.write.options(compression="none", maxRecordsPerFile=0).text(f"{draft}/lines")
-    (part,) = file_system.globStatus(_hadoop(spark, "Path")(f"{literal(draft)}/lines/part-*"))
-
-    rename_option = _hadoop(spark, "Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
-    overwrite[0] = rename_option.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(target.toUri(), file_system.getConf())
-    context.rename(part.getPath(), target, overwrite)
-    file_system.delete(_hadoop(spark, "Path")(draft), True)

@@ -12,7 +12,7 @@ from mailgauge.operators.inventory import discover
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.trends import week_start
 from mailgauge.sources.summary_folders import write_summaries
-from mailgauge.sources.tables import VersionedTable
+from mailgauge.sources.versions import VersionedTable
 from mailgauge.streaming.runner import CATCH_UP, SMALL_STATE, Schedule, start_upserts
 
 WEEK_KEYS = {"week_start": "date", "orgn_dist_name": "string", "rural_urban": "string"}

@@ -1,19 +1,18 @@
-"""Streams that store rows. They append through Spark's file sink, whose commit log makes each batch count once."""
+"""Streams that store rows. Each batch has a partition of its own, which a replay replaces instead of doubling."""
 
 import logging
-from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailgauge.functions.digests import row_digest
 from mailgauge.operators.classification import flag_origin
 from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
 from mailgauge.schemas import EXTRACT_COLUMNS, JOINED_COLUMNS
-from mailgauge.sources.tables import read_table
-from mailgauge.streaming.runner import CATCH_UP, Schedule
+from mailgauge.sources.tables import read_partitioned
+from mailgauge.streaming.runner import CATCH_UP, STATE_PARTITIONS, Schedule
 
 logger = logging.getLogger(__name__)
 
@@ -26,51 +25,53 @@ LARGE_STATE = {
 }
 
 
-def _append(rows: DataFrame, output: str, schedule: Schedule, settings: Mapping[str, object]) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/rows")
-    return schedule.start(rows.sparkSession, writer, output, settings)
+def _append(batch: DataFrame, number: int, output: str) -> None:
+    batch.write.mode("overwrite").parquet(f"{output}/rows/batch={number}")
 
 
 def start_joined_rows(
     rows: DataFrame, flags: Lookup, output: str, schedule: Schedule = CATCH_UP, rules: CleaningRules = KEEP_NAN
 ) -> StreamingQuery:
-    """Clean and flag arriving rows and append them. Each batch reports its ``rows_read`` and ``rows_kept``."""
-    counted = rows.observe("cleaning", F.count("*").alias("rows_read"), F.count_if(rules.usable()).alias("rows_kept"))
-    settings = {"spark.sql.streaming.numRecentProgressUpdates": 10_000}
-    return _append(flag_origin(clean(counted, rules), flags), output, schedule, settings)
+    """Clean and flag arriving rows and append them. The rows read and kept are logged for each batch."""
 
+    def append(batch: DataFrame, number: int) -> None:
+        counts = Observation()
+        counted = batch.observe(counts, F.count("*").alias("read"), F.count_if(rules.usable()).alias("kept"))
+        _append(flag_origin(clean(counted, rules), flags), number, output)
+        logger.info("Batch %d: %d rows read, %d kept", number, counts.get["read"], counts.get["kept"])
 
-def report_batches(query: StreamingQuery) -> dict[int, tuple[int, int]]:
-    """Log and return the rows read and kept by each batch of a ``start_joined_rows`` query, by batch number."""
-    reports = [progress for progress in query.recentProgress if "cleaning" in progress.observedMetrics]
-    counts = {report.batchId: tuple(report.observedMetrics["cleaning"]) for report in reports}
-    for number, (read, kept) in counts.items():
-        logger.info("Batch %d: %d rows read, %d kept", number, read, kept)
-    return counts
+    return schedule.start(rows.sparkSession, rows.writeStream.foreachBatch(append), output)
 
 
 def read_joined_rows(spark: SparkSession, output: str) -> DataFrame:
-    return read_table(spark, f"{output}/rows", JOINED_COLUMNS)
+    return read_partitioned(spark, f"{output}/rows", JOINED_COLUMNS)
+
+
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """In update mode, each row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them where they are read,
+    and puts out the rows that a batch has touched. Such a row is new if all its sightings are of the same batch.
+    """
+    # In a stream the current timestamp is that of the batch, and stays the same when the batch is replayed.
+    sightings = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
 def start_distinct_rows(
-    rows: DataFrame,
-    output: str,
-    schedule: Schedule = CATCH_UP,
-    rules: CleaningRules = KEEP_NAN,
-    state_partitions: int | None = None,
+    rows: DataFrame, output: str, schedule: Schedule = CATCH_UP, rules: CleaningRules = KEEP_NAN
 ) -> StreamingQuery:
     """Append each usable row the first time it is seen, whichever file brings it and however much later a copy comes.
 
-    What is remembered of a row is its 16-byte digest. ``state_partitions``, by default one per core, is fixed
-    by the first run; allow one for every few hundred million distinct rows.
+    The first run fixes the number of state partitions: the session's shuffle partitions if they are set, or else
+    one per core. Allow one for every hundred million distinct rows.
     """
-    digest = row_digest(EXTRACT_COLUMNS)
-    identified = clean(rows, rules).select(*EXTRACT_COLUMNS).withColumns(digest)
-    partitions = state_partitions or rows.sparkSession.sparkContext.defaultParallelism
-    settings = {**LARGE_STATE, "spark.sql.shuffle.partitions": partitions}
-    return _append(identified.dropDuplicates(list(digest)).drop(*digest), output, schedule, settings)
+    spark = rows.sparkSession
+    partitions = spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+    new_rows = first_occurrences(clean(rows, rules).select(*EXTRACT_COLUMNS))
+    writer = new_rows.writeStream.outputMode("update").foreachBatch(partial(_append, output=output))
+    return schedule.start(spark, writer, output, {**LARGE_STATE, STATE_PARTITIONS: partitions})
 
 
 def read_distinct_rows(spark: SparkSession, output: str) -> DataFrame:
-    return read_table(spark, f"{output}/rows", EXTRACT_COLUMNS)
+    return read_partitioned(spark, f"{output}/rows", EXTRACT_COLUMNS)

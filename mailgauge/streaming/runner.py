@@ -9,16 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mailgauge.scratch import checkpoint_and_measure
 from mailgauge.session import overridden
-from mailgauge.sources.tables import VersionedTable
+from mailgauge.sources.versions import VersionedTable
 from mailgauge.storage import batched_listing
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State with a row per district, product or day stays small at any volume; more partitions only add commits.
-SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+SMALL_STATE = {STATE_PARTITIONS: 4}
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Run a batch at every ``interval``, such as ``"5 minutes"``; without one, catch up with what is there and stop."""
+    """Run a batch at every ``interval``, such as ``"5 minutes"``; without one, catch up and stop."""
 
     interval: str | None = None
 
@@ -34,6 +35,12 @@ class Schedule:
 CATCH_UP = Schedule()
 
 
+def wait_for(spark: SparkSession, query: StreamingQuery) -> None:
+    """Block until the query ends. Its file source lists paths in the caller's session, so that is batched here."""
+    with batched_listing(spark):
+        query.awaitTermination()
+
+
 def start_upserts(groups: DataFrame, keys: Sequence[str], table: VersionedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate with few groups, by upserting those that each batch changes.
 

@@ -14,7 +14,7 @@ from mailgauge.functions.zips import is_rural, pad_zip
 from mailgauge.operators.classification import flag_origin
 from mailgauge.operators.cleaning import SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
-from mailgauge.sources.tables import VersionedTable
+from mailgauge.sources.versions import VersionedTable
 from mailgauge.streaming.runner import CATCH_UP, Schedule
 
 _LATEST = {"zip": "string", "latest_period": "date", "latest_records": "bigint"}
@@ -65,8 +65,8 @@ def start_watchlist(
     def fold(batch: DataFrame, number: int) -> None:
         # Versions carry the batch's number, so a replayed batch starts from the same standings as before.
         merged = merge_standings(weekly_standings(batch).unionByName(standings.read(before=number)))
-        stored = standings.write(merged, version=number)
-        watchlist_table(spark, output).write(missing_target(stored, target), version=number)
+        stored = standings.write(merged, number)
+        watchlist_table(spark, output).write(missing_target(stored, target), number)
 
     rural = flag_origin(clean(rows, rules), flags).where(is_rural() & F.isnotnull("period_start"))
     writer = rural.select("orgn_zip_5", "period_start", "score").writeStream.foreachBatch(fold)
