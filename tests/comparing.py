@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from mailgauge.plans.sql import with_shared_steps
 from mailgauge.schemas import TABLES
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -13,22 +16,32 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in TABLES:
-        path = f"{folder}/{name}.parquet"
-        parts = connection.execute("SELECT list(file) FROM glob(?)", [f"{path}/*.parquet"]).fetchall()[0][0]
-        connection.read_parquet(parts or path).create_view(name)
+        path = Path(folder, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
+def sql_rows(folder: str, select: str) -> list[tuple]:
+    """The rows of a statement that may use the shared steps."""
+    with connect(folder) as connection:
+        return connection.sql(with_shared_steps(select)).fetchall()
+
+
+def sql_frame(folder: str, select: str) -> pd.DataFrame:
+    with connect(folder) as connection:
+        return connection.sql(with_shared_steps(select)).df()
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
 
 
-def _same(left, right) -> bool:
+def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-11) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
@@ -38,10 +51,13 @@ def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, result), key=_order)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
+        same = got == wanted or (len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted)))
+        assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
@@ -53,3 +69,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
         assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
         assert_same_rows(result, relation.fetchall())
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """When each file under a folder was last written, to tell whether a run has touched it."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
