@@ -37,4 +37,4 @@ def running_total(
 
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = join_groups(ranges, offsets, keys).withColumn("running", F.col("_offset") + F.sum(value).over(so_far))
-    return summed.drop("_range", "_offset")
+    return summed.select(*rows.columns, "running", "total")
