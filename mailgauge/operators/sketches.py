@@ -80,7 +80,8 @@ def heavy_lanes(usable: DataFrame, share: float = 0.0005, merge_groups: int = 25
     parts = lanes.groupBy("group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(lane, {tracked})").alias("sketch")
     )
-    merged = parts.agg(
+    # Unlike a global aggregate, a constant key gives no row for no lanes. Spark cannot combine zero sketches.
+    merged = parts.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_records"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     counts = merged.select("total_records", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
