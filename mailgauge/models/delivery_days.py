@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import clamp
+from mailgauge.functions.measures import clamp, nan_to_null
 from mailgauge.functions.zips import zones_crossed
 from mailgauge.models import additive
 from mailgauge.models.additive import INTERCEPT, Term
@@ -16,7 +16,7 @@ PLAUSIBLE_DAYS = (0.0, 365.0)
 
 
 def impute_days(usable: DataFrame, held_out_periods: int = 8) -> DataFrame:
-    """The rows that lack delivery days or are ``held_out``, with ``predicted_days``.
+    """The rows, unchanged, whose delivery days are null, NaN or ``held_out``, with ``predicted_days``.
 
     Days are explained by product, distance and the row's own on-time score. The model works on their
     logarithm, so it aims at the typical delivery and a few huge values hardly move it.
@@ -28,10 +28,9 @@ def impute_days(usable: DataFrame, held_out_periods: int = 8) -> DataFrame:
             "score_band": F.floor(clamp("score", 0.0, 1.0) * SCORE_BANDS),
         }
     )
-    training = rows.where(~F.col("held_out") & F.col("avg_days_to_delr").between(*PLAUSIBLE_DAYS))
-    cells = training.groupBy("prodt", "zones", "score_band").agg(
-        F.count("*").alias("records"), F.sum(F.log1p("avg_days_to_delr")).alias("total")
-    )
-    predicted = additive.predict(rows.where("held_out OR avg_days_to_delr IS NULL"), additive.fit(cells, TERMS), TERMS)
+    held_out, known = F.col("held_out"), nan_to_null("avg_days_to_delr")
+    training = rows.where(~held_out & known.between(*PLAUSIBLE_DAYS)).groupBy("prodt", "zones", "score_band")
+    cells = training.agg(F.count("*").alias("records"), F.sum(F.log1p(known)).alias("total"))
+    predicted = additive.predict(rows.where(held_out | known.isNull()), additive.fit(cells, TERMS), TERMS)
     days = clamp(F.expm1("prediction"), *PLAUSIBLE_DAYS)
     return predicted.select(*usable.columns, "held_out", days.alias("predicted_days"))

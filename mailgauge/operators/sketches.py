@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from mailgauge.functions.zips import is_classified, is_known_zip
 from mailgauge.operators.lanes import LANE, lane_rows, pad_ends
 from mailgauge.operators.service import DISTRICT_KEYS, PERCENTILES
+from mailgauge.scratch import checkpoint
+from mailgauge.session import overridden
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8 percent.
 HLL_BITS = 14
 WEEKLY_SKETCH_COLUMNS = {"rural_urban": "string", "period_start": "date", "records": "bigint", "sketch": "binary"}
+# By default a task keeps sketches for 128 groups and sorts its rows if it meets more. Districts by flag are more.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 512}
+
+
+def _sketch_without_sorting(aggregate: DataFrame) -> DataFrame:
+    with overridden(aggregate.sparkSession, MANY_SKETCHES):
+        return checkpoint(aggregate)
 
 
 def _distinct_sketch(*columns: str) -> Column:
@@ -24,7 +33,8 @@ def distinct_lanes(flagged: DataFrame) -> DataFrame:
     """Roughly how many origins, destinations and lanes stand behind each district's and flag's figures."""
     counted = {"origins": LANE[:1], "destinations": LANE[1:], "lanes": LANE}
     estimates = [F.hll_sketch_estimate(_distinct_sketch(*columns)).alias(name) for name, columns in counted.items()]
-    return pad_ends(flagged).groupBy(*DISTRICT_KEYS).agg(F.count("*").alias("records"), *estimates)
+    groups = pad_ends(flagged).groupBy(*DISTRICT_KEYS)
+    return _sketch_without_sorting(groups.agg(F.count("*").alias("records"), *estimates))
 
 
 def weekly_lane_sketches(flagged: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def days_percentiles(flagged: DataFrame, percents: Sequence[int] = PERCENTILES,
     quantiles = F.percentile_approx(days, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     estimates = [quantiles[place].alias(f"p{percent}_days") for place, percent in enumerate(percents)]
     groups = flagged.where(days.isNotNull()).groupBy("prodt", "rural_urban")
-    return groups.agg(F.count("*").alias("records"), *estimates)
+    return _sketch_without_sorting(groups.agg(F.count("*").alias("records"), *estimates))
 
 
 def heavy_lanes(usable: DataFrame, share: float = 0.0005, merge_groups: int = 256) -> DataFrame:

@@ -18,7 +18,7 @@ def target_miss_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def delivery_days_imputation(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted delivery days for the rows that lack them, and for the latest eight weeks as a test."""
-    return impute_days(Inputs(spark, tables).usable(SKIP_NAN))
+    return impute_days(Inputs(spark, tables)["extracts"].where(SKIP_NAN.usable()))
 
 
 def rural_flag_imputation(spark: SparkSession, tables: str) -> DataFrame:
