@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from mailgauge.jobs import landing
 from mailgauge.jobs.analysis import run_analysis
 from mailgauge.jobs.downloads import plan_downloads
-from mailgauge.jobs.incremental import SummaryStore, UnweightedStore, store_flags
+from mailgauge.jobs.incremental import ZIP_LIST_FILE, SummaryStore, UnweightedStore, store_flags
 from mailgauge.jobs.raw_delivery import summarise_raw_files
 from mailgauge.jobs.refresh import load_dashboard, refresh, write_panels
 from mailgauge.jobs.zip_table import ZipTable
@@ -36,6 +36,10 @@ def _rules(args: Arguments) -> CleaningRules:
     return CleaningRules(args.max_margin, args.skip_nan)
 
 
+def _deliveries(spark: SparkSession, args: Arguments) -> ExtractFolder:
+    return ExtractFolder(spark, args.store, quarantine=args.quarantine)
+
+
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Read all extracts, store the joined rows and show the three reports."""
     run_analysis(spark, args.extracts, args.zip_list, args.output, _rules(args))
@@ -47,7 +51,7 @@ def _update(spark: SparkSession, args: Arguments) -> None:
         store = UnweightedStore(spark, args.store, MAIN_SUMMARIES, _rules(args))
     else:
         store = SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), args.retractable)
-    store.update(ExtractFolder(spark, args.store), store_flags(spark, args.store, args.zip_list))
+    store.update(_deliveries(spark, args), store_flags(spark, args.store, args.zip_list))
 
 
 def _retract(spark: SparkSession, args: Arguments) -> None:
@@ -60,7 +64,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Update a store, write the dashboard's data, and show the headline figures before and after."""
     store = SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), args.retractable)
     flags = store_flags(spark, args.store, args.zip_list)
-    refresh(store, ExtractFolder(spark, args.store), flags).show(truncate=False)
+    refresh(store, _deliveries(spark, args), flags).show(truncate=False)
 
 
 def _panels(spark: SparkSession, args: Arguments) -> None:
@@ -113,6 +117,15 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
+def _add_update_options(command: argparse.ArgumentParser, unweighted: bool = False) -> None:
+    command.add_argument("--zip-list", help=f"default: {ZIP_LIST_FILE} in the store")
+    command.add_argument("--quarantine", help="read each file by its own header and keep broken lines in this folder")
+    merging = command.add_mutually_exclusive_group()
+    merging.add_argument("--retractable", action="store_true", help="keep totals per file, to allow withdrawals")
+    if unweighted:
+        merging.add_argument("--unweighted", action="store_true", help="merge by the mean of old and new averages")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mailgauge", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -128,19 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--skip-nan", action="store_true", help="treat NaN as a missing value")
         return sub
 
-    zip_list = {"help": "default: zips/rural_zips.csv in the store"}
-    retractable = {"action": "store_true", "help": "keep totals per file, so that files can be withdrawn"}
-
     command("analyse", _analyse, "extracts", "zip_list", "output", cleans=True)
-    update = command("update", _update, "store", cleans=True)
-    update.add_argument("--zip-list", **zip_list)
-    merging = update.add_mutually_exclusive_group()
-    merging.add_argument("--retractable", **retractable)
-    merging.add_argument("--unweighted", action="store_true", help="merge by the mean of old and new averages")
+    _add_update_options(command("update", _update, "store", cleans=True), unweighted=True)
+    _add_update_options(command("refresh", _refresh, "store", cleans=True))
     command("retract", _retract, "store", cleans=True)
-    whole_refresh = command("refresh", _refresh, "store", cleans=True)
-    whole_refresh.add_argument("--zip-list", **zip_list)
-    whole_refresh.add_argument("--retractable", **retractable)
     panels = command("panels", _panels, "results", "output")
     panels.add_argument("--districts", type=int, choices=DISTRICT_COUNTS, default=DEFAULT_DISTRICTS, metavar="5..20")
     command("worklist", _worklist, "index", "tracker", "output")

@@ -16,7 +16,7 @@ from mailgauge.scratch import checkpoint, checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries
 from mailgauge.sources.manifests import read_name_arrays, write_name_arrays
 from mailgauge.sources.tables import empty_table
-from mailgauge.sources.versions import Versions
+from mailgauge.sources.versions import Versions, data_of
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,9 @@ class FileSet:
     checksum: int
 
     @property
-    def stamp(self) -> str:
-        """What outputs that cover exactly these files are stamped with."""
-        return f"version {self.version}, {self.count} files, checksum {self.checksum}"
+    def note(self) -> str:
+        """What the stamp of an output says if it covers exactly these files."""
+        return f"log version {self.version} with {self.count} files, checksum {self.checksum}"
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,12 @@ class FileLog:
 
     def version(self) -> int:
         latest = Versions(self.spark, self.path).latest()
-        return latest.number if latest else 0
+        return latest.version if latest else 0
 
     def read(self) -> DataFrame:
         """The logged names. Only a log that does not exist is empty; a damaged one raises."""
         if latest := Versions(self.spark, self.path).latest():
-            return read_name_arrays(self.spark, latest.folder)
+            return read_name_arrays(self.spark, data_of(latest.folder))
         if storage.exists(self.spark, f"{self.path}.json"):
             return read_name_arrays(self.spark, f"{self.path}.json")
         return empty_table(self.spark, PATH_COLUMNS)

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge import storage
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.jobs.file_log import FileLog, FileSet, LogChange
 from mailgauge.operators import summaries
@@ -25,9 +24,10 @@ from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import ALL_SUMMARIES, STACKED_COLUMNS, TOTAL_COLUMNS, Summary
 from mailgauge.scratch import checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries, ExtractFolder
+from mailgauge.sources.stamps import DamagedStateError, read_stamp, require_intact, stamping, was_ever_stamped
 from mailgauge.sources.summary_folders import has_summary, read_summaries, write_summaries
 from mailgauge.sources.tables import empty_table
-from mailgauge.sources.versions import DamagedStateError, VersionedTable
+from mailgauge.sources.versions import VersionedTable
 from mailgauge.sources.zip_list import read_zip_list
 
 logger = logging.getLogger(__name__)
@@ -106,9 +106,16 @@ class Store(ABC):
         return totals, rows_read
 
     def _is_published(self, files: FileSet) -> bool:
-        """Whether the folders show these files: nothing has changed, or a stopped run got that far."""
-        stamp = storage.read_stamp(self.spark, self.results)
-        return stamp == files.stamp or (not stamp and files.version == 0)
+        """Whether the folders show these files, because nothing is new or a stopped run got that far.
+
+        Raises if the folders have lost data since they were written.
+        """
+        stamp = read_stamp(self.spark, self.results)
+        if stamp is None:
+            # Folders that were taken over from elsewhere belong to the log that came with them.
+            return files.version == 0 and not was_ever_stamped(self.spark, self.results)
+        require_intact(self.spark, stamp)
+        return stamp.note == files.note
 
 
 @dataclass(frozen=True)
@@ -128,11 +135,11 @@ class SummaryStore(Store):
         """The stored totals of a version of the log. Raises unless they are of these files and this store's rules."""
         if not files.count:
             return empty_table(self.spark, self.total_columns)
-        version = self._totals.latest(before=files.version + 1)
-        if version is None or version.note != self._describe(files):
-            found = version.note if version else "none"
+        stamp = self._totals.latest(before=files.version + 1)
+        if stamp is None or stamp.note != self._describe(files):
+            found = stamp.note if stamp else "none"
             raise DamagedStateError(f"{self._totals.path} should hold totals of {self._describe(files)}; found {found}")
-        return self._totals.rows_of(version)
+        return self._totals.rows_of(stamp)
 
     def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
         old = self.totals_of(change.before)
@@ -164,10 +171,10 @@ class SummaryStore(Store):
 
     def _describe(self, files: FileSet) -> str:
         rules = f"margins up to {self.rules.max_margin}, NaN {'skipped' if self.rules.nan_is_missing else 'kept'}"
-        return f"{files.stamp}, {rules}, by {' and '.join(self.keys)}"
+        return f"{files.note}, {rules}, by {' and '.join(self.keys)}"
 
     def _publish(self, change: LogChange, totals: DataFrame) -> None:
-        with storage.stamping(self.spark, self.results, change.after.stamp):
+        with stamping(self.spark, self.results, change.after.version, change.after.note):
             if change.size:
                 totals = self._totals.write(totals, change.after.version, self._describe(change.after))
             write_summaries(summaries.roll_up(totals, self.kinds), self.results, self.kinds)
@@ -187,7 +194,7 @@ class UnweightedStore(Store):
         old = self._saved_copy(change.before)
         new, rows_read = self._read_new_files(change, deliveries, flags)
         merged = summaries.merge_unweighted(old, summaries.roll_up(new, self.kinds))
-        with storage.stamping(self.spark, self.results, change.after.stamp):
+        with stamping(self.spark, self.results, change.after.version, change.after.note):
             write_summaries(merged, self.results, self.kinds)
         return rows_read
 
@@ -197,11 +204,11 @@ class UnweightedStore(Store):
             return empty_table(self.spark, STACKED_COLUMNS)
         copies = VersionedTable(self.spark, f"{self.root}/_state/averages", STACKED_COLUMNS)
         saved = copies.latest()
-        if saved and saved.note == files.stamp:
+        if saved and saved.note == files.note:
             return copies.rows_of(saved)
         if len({has_summary(self.spark, self.results, kind) for kind in self.kinds}) > 1:
             raise DamagedStateError(f"{self.results} has lost some of its summaries")
-        return copies.write(self.published(), files.version, files.stamp)
+        return copies.write(self.published(), files.version, files.note)
 
 
 def store_flags(spark: SparkSession, root: str, zip_list: str | None = None) -> Lookup:

@@ -48,7 +48,7 @@ class LaneSketches:
         """
         latest = self.table.latest()
         stored = self.table.rows_of(latest)
-        if latest and batch <= latest.number:
+        if latest and batch <= latest.version:
             return stored
         both = stored.unionByName(sketches.weekly_lane_sketches(flagged))
         return self.table.write(sketches.merge_lane_sketches(both), batch)

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge import storage
 from mailgauge.jobs.incremental import SummaryStore
 from mailgauge.operators import dashboard
 from mailgauge.operators.lookup import Lookup
@@ -14,6 +13,7 @@ from mailgauge.scratch import checkpoint
 from mailgauge.session import side_by_side
 from mailgauge.sources.csv_files import write_csv_folder
 from mailgauge.sources.deliveries import Deliveries
+from mailgauge.sources.stamps import read_stamp, stamping
 from mailgauge.sources.summary_folders import read_summaries
 
 
@@ -38,8 +38,9 @@ def refresh(store: SummaryStore, deliveries: Deliveries, flags: Lookup) -> DataF
     change = store.update(deliveries, flags).change
     before = dashboard.prepare(roll_up(store.totals_of(change.before), store.kinds))
     after = checkpoint(load_dashboard(spark, store.results))
-    if storage.read_stamp(spark, panels) != change.after.stamp:
-        with storage.stamping(spark, panels, change.after.stamp):
+    shown = read_stamp(spark, panels)
+    if shown is None or shown.note != change.after.note:
+        with stamping(spark, panels, change.after.version, change.after.note):
             write_panels(after, panels)
 
     def headline(stage: str, files: int, prepared: DataFrame) -> DataFrame:

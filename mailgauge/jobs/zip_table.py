@@ -44,7 +44,7 @@ class ZipTable:
         )
         actions = compared.select("zip_code", "old.rural_urban", "new.rural_urban", "action").toDF(*CHANGE_COLUMNS)
         if differing["zips"]:
-            edition = current.number + 1 if current else 1
+            edition = current.version + 1 if current else 1
             replace_table(actions.where("action != 'same'"), f"{self.path}/changes/edition={edition}")
             self.zips.write(compared.where("action != 'delete'").select("zip_code", "new.*"), edition)
         return actions

@@ -1,23 +1,29 @@
 """The data behind each panel of the dashboard. All panels start from ``prepare``'s view of the summaries."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import TARGET_PCT, comparable, nan_to_null, sum_or_zero
-from mailgauge.functions.zips import is_rural, is_urban, label_of
+from mailgauge.functions.measures import DECIMALS, TARGET_PCT, comparable
+from mailgauge.functions.zips import RURAL, URBAN, label_of
 from mailgauge.operators.ordering import top
-from mailgauge.operators.summaries import DESTINATION, DISTRICT, MAILTYPE, ORIGIN, RURAL_URBAN, Summary
+from mailgauge.operators.summaries import DESTINATION, DISTRICT, MAILTYPE, ORIGIN, RURAL_URBAN, Summary, belongs_to
 
 # Product names are cut to these lengths for the product table and for the ranking's axis.
 SIMPLE_NAME_LENGTH, SHORT_NAME_LENGTH = 45, 50
 # The ranking of districts may be this long.
 DISTRICT_COUNTS, DEFAULT_DISTRICTS = range(5, 21), 10
-# Captions of the two sides of a delivery.
+# Captions of the two sides of a delivery, and of the side that is ahead.
 SENDING, RECEIVING = "Sending (Origin)", "Receiving (Destination)"
+RURAL_HIGHER, URBAN_HIGHER = "Rural higher", "Urban higher"
 
 
-def _from(summary: Summary) -> Column:
-    return F.col("summary") == summary.name
+def _groups(flag: str, *summaries: Summary) -> str:
+    """SQL that picks the groups with a flag out of some summaries."""
+    return f"{belongs_to(*summaries)} AND flag = '{flag}'"
+
+
+def _is_below(value: str, limit: str | float) -> str:
+    return f"round({value}, {DECIMALS}) < round(double({limit}), {DECIMALS})"
 
 
 def prepare(stacked: DataFrame) -> DataFrame:
@@ -25,73 +31,59 @@ def prepare(stacked: DataFrame) -> DataFrame:
 
     A NaN average counts as missing from here on.
     """
-    shown = F.when(_from(DISTRICT), F.col("avg_score").isNotNull()).otherwise(F.col("flag").isNotNull())
     return stacked.select(
         "summary",
         "name",
-        F.col("rural_urban").alias("flag"),
+        F.expr("rural_urban AS flag"),
         label_of("rural_urban").alias("label"),
         "records",
-        (100 * nan_to_null("avg_score")).alias("avg_score_pct"),
-        F.when(_from(MAILTYPE), F.substring("name", 1, SIMPLE_NAME_LENGTH)).alias("mail_simple"),
-        nan_to_null("avg_score").alias("avg_score"),
-        nan_to_null("avg_days").alias("avg_days"),
-    ).where(shown)
+        F.expr("100 * nanvl(avg_score, NULL) AS avg_score_pct"),
+        F.expr(f"if({belongs_to(MAILTYPE)}, left(name, {SIMPLE_NAME_LENGTH}), NULL) AS mail_simple"),
+        F.expr("nanvl(avg_score, NULL) AS avg_score"),
+        F.expr("nanvl(avg_days, NULL) AS avg_days"),
+    ).where(f"if({belongs_to(DISTRICT)}, avg_score IS NOT NULL, flag IS NOT NULL)")
 
 
 def overview(prepared: DataFrame) -> DataFrame:
     """Always one row, with the national figures and the worst rural district and product; null where absent."""
-
-    def national(side: Column, measure: str) -> Column:
-        return F.max(F.when(_from(RURAL_URBAN) & side, F.col(measure)))
-
-    def worst(summary: Summary) -> Column:
-        eligible = _from(summary) & rural & F.col("name").isNotNull() & F.col("avg_score").isNotNull()
-        return F.min(F.when(eligible, F.struct(comparable("avg_score").alias("rank"), "name", "avg_score_pct")))
-
-    rural, urban = is_rural("flag"), is_urban("flag")
-    return prepared.agg(
-        sum_or_zero(F.when(_from(RURAL_URBAN), F.col("records"))).alias("total_records"),
-        national(rural, "avg_score_pct").alias("rural_pct"),
-        national(urban, "avg_score_pct").alias("urban_pct"),
-        national(rural, "avg_days").alias("rural_days"),
-        national(urban, "avg_days").alias("urban_days"),
-        worst(DISTRICT)["name"].alias("worst_district"),
-        worst(DISTRICT)["avg_score_pct"].alias("worst_district_pct"),
-        worst(MAILTYPE)["name"].alias("worst_product"),
-        worst(MAILTYPE)["avg_score_pct"].alias("worst_product_pct"),
-    )
+    figures = [f"coalesce(sum(records) FILTER (WHERE {belongs_to(RURAL_URBAN)}), 0) AS total_records"]
+    for side, flag in {"rural": RURAL, "urban": URBAN}.items():
+        national = f"FILTER (WHERE {_groups(flag, RURAL_URBAN)})"
+        figures += [f"max(avg_score_pct) {national} AS {side}_pct", f"max(avg_days) {national} AS {side}_days"]
+    for kind, summary in {"district": DISTRICT, "product": MAILTYPE}.items():
+        eligible = f"FILTER (WHERE {_groups(RURAL, summary)} AND name IS NOT NULL AND avg_score IS NOT NULL)"
+        worst = f"(min(struct(round(avg_score, {DECIMALS}), name, avg_score_pct)) {eligible})"
+        figures += [f"{worst}.name AS worst_{kind}", f"{worst}.avg_score_pct AS worst_{kind}_pct"]
+    return prepared.selectExpr(*figures)
 
 
 def key_figures(prepared: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     """Both on-time rates against the target and each other, delivery days, and the flagged records."""
-    rural, urban = F.col("rural_pct"), F.col("urban_pct")
-    rural_leads = comparable(rural) > comparable(urban)
-    return overview(prepared).select(
-        rural,
-        urban,
-        (rural - target_pct).alias("rural_vs_target"),
-        (urban - target_pct).alias("urban_vs_target"),
-        F.abs(rural - urban).alias("gap_pct"),
-        F.when(rural_leads, "Rural higher").when(~rural_leads, "Urban higher").alias("higher"),
+    rural_leads = _is_below("urban_pct", "rural_pct")
+    return overview(prepared).selectExpr(
+        "rural_pct",
+        "urban_pct",
+        f"rural_pct - {target_pct} AS rural_vs_target",
+        f"urban_pct - {target_pct} AS urban_vs_target",
+        "abs(rural_pct - urban_pct) AS gap_pct",
+        f"CASE {rural_leads} WHEN true THEN '{RURAL_HIGHER}' WHEN false THEN '{URBAN_HIGHER}' END AS higher",
         "rural_days",
-        (F.col("rural_days") - F.col("urban_days")).alias("days_vs_urban"),
+        "rural_days - urban_days AS days_vs_urban",
         "total_records",
-        (F.col("total_records") / 1e6).alias("records_millions"),
+        "total_records / 1e6 AS records_millions",
     )
 
 
 def headline_findings(prepared: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     """Whether both sides miss the target, which is faster, and where rural service is worst."""
-    both_known = F.col("rural_pct").isNotNull() & F.col("urban_pct").isNotNull()
-    both_below = comparable(F.greatest("rural_pct", "urban_pct") / 100) < target_pct / 100
-    return overview(prepared).select(
+    better_is_below = _is_below("greatest(rural_pct, urban_pct) / 100", target_pct / 100)
+    return overview(prepared).selectExpr(
         "rural_pct",
         "urban_pct",
-        F.when(both_known, both_below).alias("both_below_target"),
+        f"if(rural_pct IS NULL OR urban_pct IS NULL, NULL, {better_is_below}) AS both_below_target",
         "rural_days",
         "urban_days",
-        (comparable("rural_days") < comparable("urban_days")).alias("rural_faster"),
+        f"{_is_below('rural_days', 'urban_days')} AS rural_faster",
         "worst_district",
         "worst_district_pct",
         "worst_product",
@@ -101,9 +93,9 @@ def headline_findings(prepared: DataFrame, target_pct: float = TARGET_PCT) -> Da
 
 def sending_vs_receiving(prepared: DataFrame) -> DataFrame:
     """On-time rates of mail sent from, and of mail received in, rural and urban areas."""
-    return prepared.where(_from(ORIGIN) | _from(DESTINATION)).select(
-        F.when(_from(ORIGIN), SENDING).otherwise(RECEIVING).alias("type"),
-        F.col("label").alias("origin_rural_label"),
+    return prepared.where(belongs_to(ORIGIN, DESTINATION)).selectExpr(
+        f"if({belongs_to(ORIGIN)}, '{SENDING}', '{RECEIVING}') AS type",
+        "label AS origin_rural_label",
         "records",
         "avg_score_pct",
     )
@@ -111,14 +103,13 @@ def sending_vs_receiving(prepared: DataFrame) -> DataFrame:
 
 def rural_urban_panels(prepared: DataFrame) -> DataFrame:
     """On-time rate and delivery days per flag, with the range of days that the chart must span."""
-    all_flags = Window.partitionBy("summary")
-    return prepared.where(_from(RURAL_URBAN)).select(
-        F.col("flag").alias("rural_urban"),
+    return prepared.where(belongs_to(RURAL_URBAN)).selectExpr(
+        "flag AS rural_urban",
         "label",
         "avg_score_pct",
         "avg_days",
-        F.min("avg_days").over(all_flags).alias("min_avg_days"),
-        F.max("avg_days").over(all_flags).alias("max_avg_days"),
+        "min(avg_days) OVER (PARTITION BY summary) AS min_avg_days",
+        "max(avg_days) OVER (PARTITION BY summary) AS max_avg_days",
     )
 
 
@@ -128,18 +119,18 @@ def worst_rural_districts(
     """The districts with the lowest rural on-time rate, against the target and the rural average."""
     if count not in DISTRICT_COUNTS:
         raise ValueError(f"count must be from {DISTRICT_COUNTS[0]} to {DISTRICT_COUNTS[-1]}, not {count}")
-    # The national row is ranked ahead of the districts, so one top-k delivers both.
-    rural = prepared.where(is_rural("flag") & (_from(RURAL_URBAN) | _from(DISTRICT)))
     order = [comparable("avg_score_pct"), "name"]
-    leading = rural.orderBy(_from(DISTRICT), *order).limit(count + 1)
-    national = F.max(F.when(_from(RURAL_URBAN), F.col("avg_score_pct"))).over(Window.partitionBy("flag"))
-    districts = leading.withColumn("rural_avg_pct", national).where(_from(DISTRICT))
-    return top(districts, order, count).select(
+    # The national row is ranked ahead of the districts, so one top-k delivers both.
+    rural = prepared.where(_groups(RURAL, RURAL_URBAN, DISTRICT))
+    leading = rural.orderBy(F.expr(belongs_to(DISTRICT)), *order).limit(count + 1)
+    national = f"max(if({belongs_to(RURAL_URBAN)}, avg_score_pct, NULL)) OVER (PARTITION BY flag)"
+    districts = leading.withColumn("rural_avg_pct", F.expr(national)).where(belongs_to(DISTRICT))
+    return top(districts, order, count).selectExpr(
         "position",
-        F.col("name").alias("orgn_dist_name"),
+        "name AS orgn_dist_name",
         "records",
         "avg_score_pct",
-        (F.col("avg_score_pct") - target_pct).alias("vs_target"),
+        f"avg_score_pct - {target_pct} AS vs_target",
         "rural_avg_pct",
     )
 
@@ -149,13 +140,11 @@ def worst_rural_mail_types(prepared: DataFrame, count: int = 10) -> DataFrame:
 
     Products whose shortened names coincide would share a bar, so only the worst of them is shown.
     """
-    plausible = prepared.where(_from(MAILTYPE) & is_rural("flag") & (comparable("avg_score_pct") <= 100))
-    products = plausible.select(
-        F.substring("name", 1, SHORT_NAME_LENGTH).alias("mail_short"), F.col("name").alias("prodt"), "avg_score_pct"
-    )
-    order = [comparable("avg_score_pct"), "prodt"]
-    place = F.row_number().over(Window.partitionBy("mail_short").orderBy(*order))
-    return top(products.withColumn("place", place).where("place = 1").drop("place"), order, count)
+    rate = comparable("avg_score_pct")
+    plausible = prepared.where(_groups(RURAL, MAILTYPE)).where(rate <= 100)
+    products = plausible.selectExpr(f"left(name, {SHORT_NAME_LENGTH}) AS mail_short", "name AS prodt", "avg_score_pct")
+    place = F.row_number().over(Window.partitionBy("mail_short").orderBy(rate, "prodt"))
+    return top(products.withColumn("place", place).where("place = 1").drop("place"), [rate, "prodt"], count)
 
 
 def all_panels(prepared: DataFrame, districts: int = DEFAULT_DISTRICTS) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ grain any summary needs; totals of different files or days add up exactly, and e
 of that small table. Several summaries travel *stacked* in one table, told apart by ``summary``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -92,8 +92,9 @@ def averages(*names: str) -> list[Column]:
     return [F.expr(aggregate) for aggregate in ("sum(records) AS records", *means)]
 
 
-def _is_any_of(summaries: Iterable[Summary]) -> str:
-    return " OR ".join(f"summary = '{summary.name}'" for summary in summaries) or "false"
+def belongs_to(*summaries: Summary) -> str:
+    """SQL that picks these summaries out of stacked ones."""
+    return f"summary IN ({', '.join(repr(summary.name) for summary in summaries)})" if summaries else "false"
 
 
 def _with_stacked_keys(parts: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
@@ -111,9 +112,9 @@ def _with_stacked_keys(parts: DataFrame, summaries: Sequence[Summary]) -> DataFr
 
 def roll_up(parts: DataFrame, summaries: Sequence[Summary] = ALL_SUMMARIES) -> DataFrame:
     """Stacked summaries from totals. An average that a summary does not have is null."""
-    labelled = F.expr(_is_any_of(each for each in summaries if each.label))
+    labelled = F.expr(belongs_to(*[each for each in summaries if each.label]))
     groups = _with_stacked_keys(parts, summaries).where(~labelled | is_classified()).groupBy(*STACKED_KEYS)
-    wanted = {name: _is_any_of(each for each in summaries if name in each.averages) for name in AVERAGES}
+    wanted = {name: belongs_to(*[each for each in summaries if name in each.averages]) for name in AVERAGES}
     return groups.agg(*averages(*AVERAGES)).selectExpr(
         *STACKED_KEYS, "records", *[f"if({wanted[name]}, {name}, NULL) AS {name}" for name in AVERAGES]
     )
@@ -146,8 +147,7 @@ def overview_reports(stacked: DataFrame, length: int = 20) -> dict[str, DataFram
     """The three ordered reports of the full analysis, by name."""
 
     def report(name: str, summary: Summary) -> DataFrame:
-        rows = stacked.where(F.col("summary") == summary.name)
-        return rows.select(F.lit(name).alias("report"), *rows.columns[1:])
+        return stacked.where(belongs_to(summary)).select(F.lit(name).alias("report"), "*").drop("summary")
 
     rural_districts = report("worst_districts", DISTRICT).where(is_rural())
     return {

@@ -2,13 +2,17 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.operators.inventory import extract_paths, rows_of_files
-from mailgauge.sources.extract_files import list_extracts, read_extracts
+from mailgauge.operators.raw_lines import check_lines, malformed, well_formed
+from mailgauge.scratch import materialize
+from mailgauge.sources.extract_files import list_extracts, read_extracts, read_raw_lines
+from mailgauge.sources.tables import replace_table
 
 
 class Deliveries(Protocol):
@@ -25,11 +29,15 @@ class ExtractFolder:
 
     A store with too many objects to walk through can bring its own inventory as ``listing``, a table of
     each ``object_name`` relative to the folder.
+
+    Differing headers and broken lines fail the job, unless there is a ``quarantine``. Then each file is read by
+    its own header, which is slower, and the broken lines are stored there at least once.
     """
 
     spark: SparkSession
     folder: str
     listing: DataFrame | None = None
+    quarantine: str | None = None
     files_per_portion: int = 100_000
 
     def files(self) -> DataFrame:
@@ -39,11 +47,19 @@ class ExtractFolder:
         # Spark's reader takes its paths as a list, so the names are fetched one bounded page at a time.
         remaining = files
         while page := [file.path for file in remaining.orderBy("path").take(self.files_per_portion)]:
-            yield read_extracts(self.spark, self.folder, page)
+            yield self._read(page)
             if len(page) < self.files_per_portion:
                 return
             remaining = files.where(F.col("path") > page[-1])
 
+    def _read(self, names: list[str]) -> DataFrame:
+        if self.quarantine is None:
+            return read_extracts(self.spark, self.folder, names)
+        checked = materialize(check_lines(read_raw_lines(self.spark, self.folder, names)))
+        portion = sha256("\n".join(names).encode()).hexdigest()
+        replace_table(malformed(checked), f"{self.quarantine}/portion={portion}")
+        return well_formed(checked).drop("line_no")
+
 
 @dataclass(frozen=True)
 class ExtractTable:

@@ -28,6 +28,10 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.lit(len(storage.qualified(spark, folder)) + 2))
 
 
+def _paths(folder: str, names: Sequence[str]) -> list[str]:
+    return [storage.literal(f"{folder}/{name}") for name in names]
+
+
 def _as_rows(scan: DataFrame, folder: str) -> DataFrame:
     """The standard columns first, null where the file lacks an optional one, then the file's other columns."""
     added = {name: F.lit(None).cast(kind) for name, kind in EXTRACT_COLUMNS.items() if name not in scan.columns}
@@ -62,7 +66,7 @@ def _read_typed(spark: SparkSession, folder: str, patterns: list[str], example:
 
 def read_extracts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The typed rows of the named extracts, of which there is at least one. No other file is opened."""
-    paths = [storage.literal(f"{folder}/{name}") for name in names]
+    paths = _paths(folder, names)
     return _read_typed(spark, folder, paths, example=paths[0])
 
 
@@ -77,13 +81,14 @@ def read_top_level_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return _read_typed(spark, folder, [pattern], storage.literal(example)).where(is_top_level("file_name"))
 
 
-def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the gzip files under a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
+def read_raw_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all gzip files under a folder, or of the named ones, as ``file_name``, ``line_no`` and ``line``.
 
     The lines are landed as Parquet, which unlike gzip can be split: a huge file is then parsed by many tasks.
     """
     with storage.batched_listing(spark):
-        scan = spark.read.options(**_LISTING_OPTIONS, **STRICT_OPTIONS).text(folder, lineSep="\n")
+        reader = spark.read.options(**_LISTING_OPTIONS, **STRICT_OPTIONS, lineSep="\n")
+        scan = reader.text(folder if names is None else _paths(folder, names))
     text = F.col("value")
     landed = materialize(
         scan.select(

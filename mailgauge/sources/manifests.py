@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailgauge import storage
 from mailgauge.schemas import INDEX_COLUMNS, PATH_COLUMNS, ddl
+from mailgauge.sources.stamps import DamagedStateError
 from mailgauge.sources.tables import STRICT_OPTIONS, empty_table
-from mailgauge.sources.versions import DamagedStateError
 
 # One task reads or writes a JSON array whole, so a long list of names is cut into arrays of about this length.
 NAMES_PER_PAGE = 100_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailgauge import storage
 from mailgauge.functions.zips import flag_of, label_of
-from mailgauge.operators.summaries import ALL_SUMMARIES, AVERAGES, Summary
+from mailgauge.operators.summaries import ALL_SUMMARIES, AVERAGES, STACKED_COLUMNS, Summary, belongs_to
 from mailgauge.scratch import checkpoint
 from mailgauge.session import side_by_side
 from mailgauge.sources.csv_files import read_csv_folder, write_csv_folder
@@ -27,7 +27,7 @@ def as_published(stacked: DataFrame, summary: Summary) -> DataFrame:
     """One summary out of the stacked ones, under its own column names."""
     keys = ["name"] if summary.key else []
     flag = label_of("rural_urban") if summary.label else "rural_urban"
-    rows = stacked.where(F.col("summary") == summary.name)
+    rows = stacked.where(belongs_to(summary))
     return rows.select(*keys, flag, "records", *summary.averages).toDF(*_columns(summary))
 
 
@@ -45,14 +45,14 @@ def read_summaries(spark: SparkSession, results: str, summaries: Sequence[Summar
 
     def stack(summary: Summary) -> DataFrame:
         return read_summary(spark, results, summary).select(
-            F.lit(summary.name).alias("summary"),
-            (F.col(summary.key) if summary.key else F.lit(None).cast("string")).alias("name"),
-            (flag_of(summary.label) if summary.label else F.col("rural_urban")).alias("rural_urban"),
-            F.col(summary.count).alias("records"),
-            *[name if name in summary.averages else F.lit(None).cast("double").alias(name) for name in AVERAGES],
+            F.lit(summary.name),
+            summary.key or F.expr("string(NULL)"),
+            flag_of(summary.label) if summary.label else "rural_urban",
+            summary.count,
+            *[name if name in summary.averages else F.expr("double(NULL)") for name in AVERAGES],
         )
 
-    return reduce(DataFrame.unionByName, map(stack, summaries))
+    return reduce(DataFrame.union, map(stack, summaries)).toDF(*STACKED_COLUMNS)
 
 
 def replace_summary(stacked: DataFrame, results: str, summary: Summary) -> DataFrame:

@@ -4,36 +4,22 @@ Overwriting such a table in place would lose it if the run failed. So a new vers
 counts only once that is stamped. The folders are used in turn, so the state does not grow with its history.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgauge import storage
 from mailgauge.operators.lookup import join_groups
+from mailgauge.sources.stamps import Stamp, mark_unfinished, read_stamp, require_intact, stamping
 from mailgauge.sources.tables import empty_table, read_table
 
 # One folder is being written, one holds the current version, and one the version that a slow reader may still use.
 SLOTS = 3
 
 
-class DamagedStateError(RuntimeError):
-    """Stored state cannot be read. Starting afresh instead would lose history or count files twice."""
-
-
-@dataclass(frozen=True, order=True)
-class Version:
-    """A finished version, with its ``size`` in bytes and the writer's ``note`` on what it holds."""
-
-    number: int
-    size: int
-    note: str
-    slot: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.slot}/data"
+def data_of(slot: str) -> str:
+    """The data lies below the stamp, where Spark can overwrite it."""
+    return f"{slot}/data"
 
 
 @dataclass(frozen=True)
@@ -43,40 +29,35 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def latest(self, before: int | None = None) -> Version | None:
-        """The latest version, or the latest with a number ``before`` the given one. Raises if it has lost data."""
-        version = max((each for each in self._finished() if before is None or each.number < before), default=None)
-        if version and storage.size(self.spark, version.folder) != version.size:
-            raise DamagedStateError(f"{version.folder} no longer has the {version.size} bytes it was written with")
-        return version
+    def latest(self, before: int | None = None) -> Stamp | None:
+        """The stamp of the latest version, or of the latest ``before`` a number. Raises if that has lost data."""
+        stamp = max((each for each in self._stamps() if before is None or each.version < before), default=None)
+        if stamp:
+            require_intact(self.spark, stamp)
+        return stamp
 
-    def store(self, write: Callable[[str], None], number: int | None = None, note: str = "") -> Version:
-        """Let ``write`` overwrite a folder, and make that the next version or the one with the given number.
+    def store(self, write: Callable[[str], None], version: int | None = None, note: str = "") -> str:
+        """Let ``write`` overwrite a folder, make that the given or else the next version, and return it.
 
         Versions from that number on are left-overs of an attempt that is now being repeated; they cease to count.
         """
-        finished = self._finished()
-        if number is None:
-            number = finished[-1].number + 1 if finished else 1
-        kept = [each.slot for each in finished if each.number < number][1 - SLOTS :]
-        for outdated in {each.slot for each in finished}.difference(kept):
-            storage.write_stamp(self.spark, outdated, "")
-
-        slot = next(slot for slot in self._slots() if slot not in kept)
-        write(f"{slot}/data")
-        facts = {"number": number, "size": storage.size(self.spark, f"{slot}/data"), "note": note}
-        storage.write_stamp(self.spark, slot, json.dumps(facts))
-        return Version(**facts, slot=slot)
+        stamps = self._stamps()
+        if version is None:
+            version = stamps[-1].version + 1 if stamps else 1
+        for left_over in (each for each in stamps if each.version >= version):
+            mark_unfinished(self.spark, left_over.folder)
+
+        in_use = [each.folder for each in stamps if each.version < version][1 - SLOTS :]
+        slot = next(slot for slot in self._slots() if slot not in in_use)
+        with stamping(self.spark, slot, version, note):
+            write(data_of(slot))
+        return data_of(slot)
 
     def _slots(self) -> list[str]:
         return [f"{self.path}/slot-{number}" for number in range(SLOTS)]
 
-    def _finished(self) -> list[Version]:
-        stamps = {slot: storage.read_stamp(self.spark, slot) for slot in self._slots()}
-        try:
-            return sorted(Version(**json.loads(stamp), slot=slot) for slot, stamp in stamps.items() if stamp)
-        except (ValueError, TypeError) as error:
-            raise DamagedStateError(f"A stamp under {self.path} cannot be read") from error
+    def _stamps(self) -> list[Stamp]:
+        return sorted(filter(None, (read_stamp(self.spark, slot) for slot in self._slots())))
 
 
 @dataclass(frozen=True)
@@ -85,18 +66,19 @@ class VersionedTable(Versions):
 
     columns: Mapping[str, str]
 
-    def rows_of(self, version: Version | None) -> DataFrame:
-        if version is None:
+    def rows_of(self, stamp: Stamp | None) -> DataFrame:
+        if stamp is None:
             return empty_table(self.spark, self.columns)
-        return read_table(self.spark, version.folder, self.columns)
+        return read_table(self.spark, data_of(stamp.folder), self.columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the ``latest`` version; none if there is no version yet."""
         return self.rows_of(self.latest(before))
 
-    def write(self, rows: DataFrame, number: int | None = None, note: str = "") -> DataFrame:
+    def write(self, rows: DataFrame, version: int | None = None, note: str = "") -> DataFrame:
         """``store`` the rows, which may be read from the version before, and return them as stored."""
-        return self.rows_of(self.store(rows.select(*self.columns).write.mode("overwrite").parquet, number, note))
+        folder = self.store(rows.select(*self.columns).write.mode("overwrite").parquet, version, note)
+        return read_table(self.spark, folder, self.columns)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store a version in which the changes replace the rows of the same keys. ``changes`` is read twice."""

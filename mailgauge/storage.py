@@ -2,15 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
 from mailgauge.session import overridden
 
-STAMP_FILE = "_STAMP"
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -53,34 +50,20 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def write_stamp(spark: SparkSession, folder: str, stamp: str) -> None:
-    """Leave a short note on what a folder holds. Spark's readers ignore it."""
-    file_system, location = _locate(spark, f"{folder}/{STAMP_FILE}")
-    stream = file_system.create(location)
-    try:
-        stream.write(stamp.encode())
-    finally:
-        stream.close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a single file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
-def read_stamp(spark: SparkSession, folder: str) -> str:
-    """The folder's note; empty if it has none."""
-    file_system, location = _locate(spark, f"{folder}/{STAMP_FILE}")
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is no such file."""
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return ""
-    stream = file_system.open(location)
-    try:
+        return None
+    with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
-
-
-@contextmanager
-def stamping(spark: SparkSession, folder: str, stamp: str) -> Iterator[None]:
-    """Mark a folder as unfinished while a block writes to it, and give it the stamp if the block succeeds."""
-    write_stamp(spark, folder, "unfinished")
-    yield
-    write_stamp(spark, folder, stamp)
 
 
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -13,7 +13,7 @@ from mailgauge.operators.cleaning import SKIP_NAN
 from mailgauge.operators.summaries import MAIN_SUMMARIES, RURAL_URBAN
 from mailgauge.schemas import PATH_COLUMNS
 from mailgauge.sources.deliveries import ExtractFolder, ExtractTable
-from mailgauge.sources.versions import DamagedStateError
+from mailgauge.sources.stamps import DamagedStateError
 from tests.comparing import assert_same_rows, files_under
 from tests.made_up import HEADER, NAN, URBAN_ZIP, Extract, deliver, frame, write_lines, write_zip_list
 
@@ -98,6 +98,27 @@ def test_damaged_totals_or_changed_rules_stop_the_job_before_it_writes(spark, fl
     assert_publishes(store, 3, 1.0)
 
 
+def test_a_damaged_summary_is_an_error_and_can_be_published_anew_from_the_totals(spark, flags, tmp_path):
+    store = SummaryStore(spark, str(tmp_path), [RURAL_URBAN])
+    store.update(offer(spark, FIRST), flags)
+    next(tmp_path.glob("results/*/part-*.csv")).write_text("cut off")
+    with pytest.raises(DamagedStateError, match="results"):
+        store.update(offer(spark, SECOND), flags)
+    (tmp_path / "results/_STAMP").unlink()
+    assert store.update(offer(spark, FIRST), flags).rows_read == 0
+    assert_publishes(store, 3, 1.0)
+
+
+def test_with_a_quarantine_a_changed_header_and_broken_lines_do_not_block_the_job(spark, flags, tmp_path):
+    deliver(tmp_path, FIRST)
+    # The unreadable score is made up.
+    write_lines(tmp_path / "extract2.gz", ["score,ORGN_ZIP_5,overall_moe", "0.6,1001,0.01", "high,1001,0.01"])
+    store, quarantine = SummaryStore(spark, str(tmp_path), [RURAL_URBAN]), str(tmp_path / "quarantine")
+    store.update(ExtractFolder(spark, store.root, quarantine=quarantine), flags)
+    assert_publishes(store, 4, 0.9)
+    assert_same_rows(spark.read.parquet(quarantine).drop("portion"), [("extract2.gz", 3, "high,1001,0.01", "number")])
+
+
 def test_a_withdrawn_file_leaves_no_trace(spark, flags, tmp_path):
     store = SummaryStore(spark, str(tmp_path), [RURAL_URBAN], retractable=True)
     faulty = [Extract("extract9.gz", score=NAN), Extract("extract9.gz", orgn_zip_5=URBAN_ZIP)]

@@ -9,7 +9,8 @@ from mailgauge.sources import manifests
 from mailgauge.sources.csv_files import MissingColumnsError, read_csv_folder, write_csv_folder
 from mailgauge.sources.deliveries import ExtractFolder
 from mailgauge.sources.extract_files import read_raw_lines, read_top_level_extracts
-from mailgauge.sources.versions import SLOTS, DamagedStateError, Versions
+from mailgauge.sources.stamps import DamagedStateError
+from mailgauge.sources.versions import SLOTS, Versions, data_of
 from mailgauge.sources.zip_list import read_zip_list
 from tests.comparing import assert_same_rows
 from tests.made_up import HEADER, NAN, ZIP_LIST, Extract, csv_line, deliver, frame, write_lines, write_zip_list
@@ -92,8 +93,8 @@ def holding(text):
     return lambda folder: write_lines(Path(folder, "content.txt"), [text])
 
 
-def content_of(version):
-    return version.number, Path(version.folder, "content.txt").read_text().strip()
+def content_of(stamp):
+    return stamp.version, Path(data_of(stamp.folder), "content.txt").read_text().strip()
 
 
 def test_versions_take_turns_in_a_few_folders(spark, tmp_path):
@@ -113,15 +114,15 @@ def test_failed_and_repeated_attempts_never_harm_the_version_before(spark, tmp_p
     versions = Versions(spark, str(tmp_path))
     versions.store(holding("kept"))
     for attempt in "abcd":
-        versions.store(holding(attempt), number=2)
+        versions.store(holding(attempt), version=2)
     with pytest.raises(OSError):
-        versions.store(failing, number=2)
+        versions.store(failing, version=2)
     assert content_of(versions.latest()) == (1, "kept")
 
 
 def test_a_version_that_has_lost_data_is_an_error(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    holding("cut")(versions.store(holding("complete")).folder)
+    holding("cut")(versions.store(holding("complete")))
     with pytest.raises(DamagedStateError):
         versions.latest()
 
