@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge import storage
+from mailgauge.functions.dates import is_any_day
 from mailgauge.operators.restatements import SCORE_COLUMNS, restate, statements
-from mailgauge.sources.tables import clustered, in_dates_of, read_partitioned, replace_partitions
+from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,8 @@ class CurrentScores:
         """
         affected = self.read()
         if storage.exists(self.spark, self.path):
-            affected = affected.where(in_dates_of(arrived, "period_start"))
+            # The calendar bounds this list, however many rows there are.
+            weeks = [row.period_start for row in arrived.select("period_start").distinct().collect()]
+            affected = affected.where(is_any_day("period_start", weeks))
         restated = restate(affected, statements(arrived))
         replace_partitions(clustered(restated, "period_start"), self.path, "period_start")

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.functions.measures import mean_of
 from mailgauge.models.linear_system import solve_directly, solve_iteratively
 from mailgauge.operators.lookup import Lookup
-from mailgauge.scratch import checkpoint, checkpoint_and_measure, materialize
+from mailgauge.scratch import checkpoint, checkpoint_and_measure, materialize, measure
 
 # Up to this many coefficients the matrix has at most 8 MB and is solved in one piece.
 MAX_DIRECT_COEFFICIENTS = 1000
@@ -40,34 +41,55 @@ class Term:
 INTERCEPT = Term("intercept", penalty=0.0)
 
 
-def fit(cells: DataFrame, terms: Sequence[Term], tolerance: float = 1e-9) -> DataFrame:
-    """Fit two or more terms to cells: groups of like rows, with their number of ``records`` and their ``total``.
+def _id_columns(terms: Sequence[Term]) -> dict[str, Term]:
+    return {f"{term.name}_id": term for term in terms}
 
-    Returns ``id``, ``term``, ``level`` and ``coefficient``, with the ``records`` and ``total`` it applies to.
-    """
-    ids = [f"id_{number}" for number in range(len(terms))]
-    cells = materialize(cells.selectExpr("*", *[f"{term.coefficient_id} AS {name}" for term, name in zip(terms, ids)]))
 
-    uses = [f"struct({name}, '{term.name}', {term.level_text}, {term.penalty}D)" for term, name in zip(terms, ids)]
-    uses = [f"CAST({use} AS struct<id bigint, term string, level string, penalty double>)" for use in uses]
+def _coefficients(cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """One row per coefficient that applies to any cell, with the ``records`` and ``total`` of those cells."""
+    uses = [
+        f"struct({name} AS id, '{term.name}' AS term, {term.level_text} AS level, {term.penalty}D AS penalty)"
+        for name, term in _id_columns(terms).items()
+    ]
     used = cells.selectExpr(f"inline(array({', '.join(uses)}))", "records", "total").where("id IS NOT NULL")
-    per_coefficient = used.groupBy("id", "term", "level", "penalty").agg(
+    return used.groupBy("id", "term", "level", "penalty").agg(
         F.sum("records").alias("records"), F.sum("total").alias("total")
     )
-    coefficients, counted = checkpoint_and_measure(per_coefficient, number=F.count("*"))
 
-    equations = coefficients.selectExpr("id", "records + penalty AS diagonal", "total AS target")
-    places = [f"struct({row} AS row_id, {column} AS column_id)" for row, column in permutations(ids, 2)]
-    couplings = cells.selectExpr(f"inline(array({', '.join(places)}))", "double(records) AS weight").dropna()
+
+def _couplings(cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """For each cell and each two of the terms, the rows that their coefficients share."""
+    places = [f"struct({row} AS row_id, {column} AS column_id)" for row, column in permutations(_id_columns(terms), 2)]
+    return cells.selectExpr(f"inline(array({', '.join(places)}))", "double(records) AS weight").dropna()
+
+
+def cells_of(rows: DataFrame, keys: Sequence[str], value: Column | str = "score") -> DataFrame:
+    """Groups of like rows, with their number of ``records`` and the ``total`` of the value to be explained."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("records"), F.sum(value).alias("total"))
+
+
+def fit(cells: DataFrame, terms: Sequence[Term], centred: bool = False, tolerance: float = 1e-9) -> DataFrame:
+    """Fit two or more terms to cells; if ``centred``, to how far their values lie from the overall mean.
+
+    Returns ``id``, ``term``, ``level`` and ``coefficient``, with the ``records`` and ``total`` it applies to
+    and the ``centre`` that was taken off.
+    """
+    ids = {name: F.expr(term.coefficient_id) for name, term in _id_columns(terms).items()}
+    cells = materialize(cells.withColumns(ids))
+    centre = measure(cells, mean=mean_of("total", "records"))["mean"] if centred else None
+    coefficients, counted = checkpoint_and_measure(_coefficients(cells, terms), number=F.count("*"))
+    coefficients = coefficients.withColumn("centre", F.lit(centre or 0.0))
+
+    equations = coefficients.selectExpr("id", "records + penalty AS diagonal", "total - records * centre AS target")
     if counted["number"] <= MAX_DIRECT_COEFFICIENTS:
-        solution = solve_directly(equations, couplings)
+        solution = solve_directly(equations, _couplings(cells, terms))
     else:
-        solution = solve_iteratively(equations, couplings, tolerance)
+        solution = solve_iteratively(equations, _couplings(cells, terms), tolerance)
     return coefficients.join(solution.withColumnRenamed("solution", "coefficient"), "id").drop("penalty")
 
 
 def predict(rows: DataFrame, coefficients: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Add the ``prediction``. A level that the fit has not seen contributes nothing."""
+    """Add the sum of each row's coefficients as ``prediction``. An unseen level contributes nothing."""
     lookup = Lookup.of(checkpoint(coefficients.select("id", "coefficient")), "id")
     parts = [f"_{term.name}_part" for term in terms]
     for term, part in zip(terms, parts):

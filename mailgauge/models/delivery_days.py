@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailgauge.functions.measures import clamp, nan_to_null
 from mailgauge.functions.zips import zones_crossed
 from mailgauge.models import additive
-from mailgauge.models.additive import INTERCEPT, Term
+from mailgauge.models.additive import INTERCEPT, Term, cells_of
 from mailgauge.models.holdout import in_latest_periods
 
 TERMS = (INTERCEPT, Term("product", "prodt"), Term("distance", "zones"), Term("punctuality", "score_band"))
@@ -29,8 +29,8 @@ def impute_days(usable: DataFrame, held_out_periods: int = 8) -> DataFrame:
         }
     )
     held_out, known = F.col("held_out"), nan_to_null("avg_days_to_delr")
-    training = rows.where(~held_out & known.between(*PLAUSIBLE_DAYS)).groupBy("prodt", "zones", "score_band")
-    cells = training.agg(F.count("*").alias("records"), F.sum(F.log1p(known)).alias("total"))
+    training = rows.where(~held_out & known.between(*PLAUSIBLE_DAYS))
+    cells = cells_of(training, ["prodt", "zones", "score_band"], F.log1p(known))
     predicted = additive.predict(rows.where(held_out | known.isNull()), additive.fit(cells, TERMS), TERMS)
     days = clamp(F.expm1("prediction"), *PLAUSIBLE_DAYS)
     return predicted.select(*usable.columns, "held_out", days.alias("predicted_days"))

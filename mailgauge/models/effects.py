@@ -1,18 +1,13 @@
 """Telling apart influences on the on-time rate that plain averages confound."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_classified, is_rural
 from mailgauge.models import additive
-from mailgauge.models.additive import INTERCEPT, Term
+from mailgauge.models.additive import INTERCEPT, Term, cells_of
 from mailgauge.operators.lanes import LANE, lane_rows
 
 
-def _cells(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("records"), F.sum("score").alias("total"))
-
-
 def rural_effect(flagged: DataFrame, penalty: float = 1.0) -> DataFrame:
     """What a rural origin and a rural destination do to the score, with product and district held equal.
 
@@ -26,7 +21,7 @@ def rural_effect(flagged: DataFrame, penalty: float = 1.0) -> DataFrame:
         Term("product", "prodt", penalty=penalty),
         Term("district", "orgn_dist_name", penalty=penalty),
     ]
-    coefficients = additive.fit(_cells(classified, "prodt", "orgn_dist_name", *ends), terms)
+    coefficients = additive.fit(cells_of(classified, ["prodt", "orgn_dist_name", *ends]), terms)
     return coefficients.select("term", "level", "records", "coefficient")
 
 
@@ -37,14 +32,12 @@ def send_receive_effects(usable: DataFrame, penalty: float = 50.0, max_error: fl
     It is also the amount by which each equation's diagonal outweighs its other entries. Hence no effect is
     off by more than the largest residual divided by the penalty, which turns ``max_error`` into a guarantee.
     """
-    rows = lane_rows(usable)
-    mean = rows.agg(F.avg("score")).first()[0] or 0.0
     terms = [Term(side, end, penalty=penalty) for side, end in zip(("origin", "dest"), LANE)]
-    lanes = _cells(rows.withColumn("score", F.col("score") - mean), *LANE)
-    return additive.fit(lanes, terms, tolerance=max_error * penalty).select(
-        F.col("term").alias("side"),
-        F.col("level").alias("zip"),
+    effects = additive.fit(cells_of(lane_rows(usable), LANE), terms, centred=True, tolerance=max_error * penalty)
+    return effects.selectExpr(
+        "term AS side",
+        "level AS zip",
         "records",
-        (mean + F.col("total") / F.col("records")).alias("avg_score"),
-        (mean + F.col("coefficient")).alias("adjusted_score"),
+        "total / records AS avg_score",
+        "centre + coefficient AS adjusted_score",
     )

@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.functions.dates import date_literal
+
 
 def in_latest_periods(rows: DataFrame, count: int) -> Column:
     """A condition that is true in the latest ``count`` periods of the rows, and false otherwise or without a period."""
     periods = rows.select("period_start").dropna().distinct()
     latest = periods.orderBy(F.desc("period_start")).take(count)
-    return (F.col("period_start") >= latest[-1][0]).eqNullSafe(True) if latest else F.lit(False)
+    if not latest:
+        return F.lit(False)
+    # In this form the condition is never null, and Spark can still push it down to the files.
+    return F.col("period_start").isNotNull() & (F.col("period_start") >= date_literal(latest[-1].period_start))

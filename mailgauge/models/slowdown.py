@@ -14,9 +14,10 @@ from statistics import median
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from mailgauge.functions.dates import is_any_day
 from mailgauge.functions.measures import DECIMALS, mean_of
 from mailgauge.models import additive
-from mailgauge.models.additive import INTERCEPT, Term
+from mailgauge.models.additive import INTERCEPT, Term, cells_of
 from mailgauge.operators.lanes import LANE, pad_ends
 from mailgauge.operators.trends import weekly_scores
 from mailgauge.scratch import checkpoint_and_measure
@@ -66,9 +67,8 @@ def latest_slowdown(rates: dict[date, float], spreads: float = 3.0, compared_wee
     return Slowdown([after], [before]) if rates[before] - rates[after] > 10**-DECIMALS else Slowdown([], [])
 
 
-def _cells(rows: DataFrame, weeks: Sequence[date], keys: Sequence[str]) -> DataFrame:
-    grouped = rows.where(F.col("period_start").isin(list(weeks))).groupBy(*keys)
-    return grouped.agg(F.count("*").alias("records"), F.sum("score").alias("total"))
+def _in_weeks(rows: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    return rows.where(is_any_day("period_start", weeks))
 
 
 def _matches(segment: Row) -> Column:
@@ -102,6 +102,22 @@ def _cause(position: int, name: str, fixed: Sequence[str] = ()) -> Column:
     return F.struct(F.lit(position).alias("position"), F.lit(name).alias("cause"), *values)
 
 
+def _shortfall_by_cause(cells: DataFrame, segments: Sequence[Row], rate_before: Column) -> DataFrame:
+    """Give each cell to the first segment that it matches, or to ``elsewhere``, and add the effect of the ``mix``."""
+    cause = _cause(len(segments) + 1, "elsewhere")
+    for position, segment in reversed(list(enumerate(segments, start=1))):
+        cause = F.when(_matches(segment), _cause(position, "+".join(segment.shape), segment.shape)).otherwise(cause)
+    service = cells.select(cause.alias("cause"), "records", "expected", "total")
+    mix = cells.select(_cause(len(segments) + 2, "mix"), "records", rate_before * F.col("records"), "expected")
+    causes = service.union(mix).groupBy("cause")
+    return causes.agg(
+        F.sum("records").alias("records"),
+        mean_of("expected", "records").alias("expected_score"),
+        mean_of("total", "records").alias("avg_score"),
+        F.expr("sum(expected - total) AS shortfall"),
+    )
+
+
 def explain_slowdown(
     flagged: DataFrame,
     slowdown: Slowdown | None = None,
@@ -115,39 +131,29 @@ def explain_slowdown(
     they hold ``wanted_share`` of the fall. ``elsewhere`` is all other mail, and ``mix`` the shift towards
     mail that was slow already.
     """
-    rows = pad_ends(flagged)
+    rows, rate = pad_ends(flagged), mean_of("total", "records")
     if slowdown is None:
         # One number per reporting week.
         slowdown = latest_slowdown(dict(weekly_scores(flagged).select("period_start", "avg_score").collect()))
-    usual, before = checkpoint_and_measure(_cells(rows, slowdown.usual_weeks, BROAD), rate=mean_of("total", "records"))
+    usual, before = checkpoint_and_measure(cells_of(_in_weeks(rows, slowdown.usual_weeks), BROAD), rate=rate)
     expectation = additive.fit(usual, EXPECTATION)
-    slow = additive.predict(_cells(rows, slowdown.slow_weeks, DIMENSIONS), expectation, EXPECTATION)
+    slow = additive.predict(cells_of(_in_weeks(rows, slowdown.slow_weeks), DIMENSIONS), expectation, EXPECTATION)
     slow, during = checkpoint_and_measure(
-        slow.withColumn("expected", F.expr("prediction * records")),
-        rate=mean_of("total", "records"),
-        records=F.sum("records"),
+        slow.withColumn("expected", F.expr("prediction * records")), rate=rate, records=F.sum("records")
     )
+
     lost = (before["rate"] - during["rate"]) * during["records"] if before["rate"] and during["records"] else 0.0
     segments = _pick_segments(slow, wanted_share * lost, min_share * lost, max_segments)
-
-    cause = _cause(len(segments) + 1, "elsewhere")
-    for position, segment in reversed(list(enumerate(segments, start=1))):
-        cause = F.when(_matches(segment), _cause(position, "+".join(segment.shape), segment.shape)).otherwise(cause)
-    rate_before = F.lit(before["rate"]).cast("double")
-    service = slow.select(cause.alias("cause"), "records", "expected", "total")
-    mix = slow.select(_cause(len(segments) + 2, "mix"), "records", rate_before * F.col("records"), "expected")
-    causes = service.union(mix).where(F.lit(lost > 0)).groupBy("cause")
-    figures = causes.agg(
-        F.sum("records").alias("records"),
-        mean_of("expected", "records").alias("expected_score"),
-        mean_of("total", "records").alias("avg_score"),
-        F.try_divide(F.expr("sum(expected - total)"), F.lit(lost)).alias("share_of_fall"),
-    )
-    return figures.select(
+    rate_before, rate_during = (F.lit(seen["rate"]).cast("double") for seen in (before, during))
+    causes = _shortfall_by_cause(slow, segments, rate_before).where(F.lit(lost > 0))
+    return causes.select(
         "cause.*",
-        *figures.columns[1:],
+        "records",
+        "expected_score",
+        "avg_score",
+        F.try_divide("shortfall", F.lit(lost)).alias("share_of_fall"),
         F.lit(min(slowdown.slow_weeks, default=None)).cast("date").alias("first_period"),
         F.lit(max(slowdown.slow_weeks, default=None)).cast("date").alias("last_period"),
         rate_before.alias("national_before"),
-        F.lit(during["rate"]).cast("double").alias("national_during"),
+        rate_during.alias("national_during"),
     )

@@ -9,7 +9,7 @@ histories AS (
     GROUP BY origin, dest, prodt, period_start
 )
 SELECT period_start, count(*) AS scores, count(*) FILTER (len(figures) > 1) AS restated,
-       count(*) FILTER (round(figures[-1] - figures[1], 9) <> 0) AS changed,
+       count(*) FILTER (len(figures) > 1 AND round(figures[-1] - figures[1], 9) <> 0) AS changed,
        avg(figures[1]) AS first_score, avg(figures[-1]) AS current_score,
        avg(abs(figures[-1] - figures[1])) FILTER (len(figures) > 1) AS avg_revision
 FROM histories

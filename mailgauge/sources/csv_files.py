@@ -17,8 +17,8 @@ READ_OPTIONS = {
     # Check every file's header against the schema, or a reordered file would fill the wrong columns.
     "enforceSchema": False,
     "mode": "FAILFAST",
-    # An unquoted empty field is null regardless. Naming a non-character keeps "" an empty text.
-    "nullValue": chr(0xFFFF),
+    # An unquoted empty field is null regardless. A marker that no real text holds keeps "" an empty text.
+    "nullValue": "\uffffnull\uffff",
 }
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 

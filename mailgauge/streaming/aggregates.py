@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailgauge.functions.dates import week_start
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.operators import summaries
 from mailgauge.operators.classification import flag_ends, flag_origin
 from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.inventory import discover
 from mailgauge.operators.lookup import Lookup
-from mailgauge.operators.trends import week_start
 from mailgauge.sources.summary_folders import write_summaries
 from mailgauge.sources.versions import VersionedTable
 from mailgauge.streaming.runner import CATCH_UP, SMALL_STATE, Schedule, start_upserts

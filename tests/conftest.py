@@ -1,12 +1,14 @@
 import os
+from functools import partial
 
 import pytest
 
 from mailgauge.operators import lookup
 from mailgauge.operators.classification import zip_flags
 from mailgauge.schemas import TABLES, ZIP_LIST_COLUMNS
-from mailgauge.session import create_session
+from mailgauge.session import create_session, side_by_side
 from tests import made_up
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +63,23 @@ def filled_tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="session")
+def compare_on_all_tables(spark, sample_tables, odd_tables, empty_tables):
+    """Compare a query with a statement on the three folders, each in a session of its own."""
+
+    def compare(query, statement):
+        def on(folder):
+            assert_matches_sql(query(spark.newSession(), folder), statement, folder)
+
+        folders = [sample_tables, odd_tables, empty_tables]
+        if query.__name__.startswith("stream_"):
+            # PySpark's first foreachBatch must not be set up from several threads at once.
+            on(folders.pop())
+        side_by_side(spark, [partial(on, folder) for folder in folders])
+
+    return compare
+
+
 @pytest.fixture(scope="session")
 def flags(spark):
     return zip_flags(made_up.frame(spark, made_up.ZIP_LIST, ZIP_LIST_COLUMNS))

@@ -92,7 +92,7 @@ _ZIPS = [f"{area}{ending}" for area in ("0100", "0101", "2000", "4550", "7310",
 _ODD_ZIPS = [None, "-1", "", "1001", "7", " 20002", "20002-1234", "K1A0B", UNLISTED_ZIP, "55555", "66666", "١٢٣"]
 _DISTRICTS = ["North", "north", "North ", 'Lake "Old" Shore, East', "Östra", "", None]
 _LONG = "Parcels for outlying routes, \U0001f4ee sorted by hand and sent by ferry"
-_PRODUCTS = ["Letters", "#2 Flats", "Back\\slash", "Two\nlines", f"{_LONG} A", f"{_LONG} B", "x" * 700, None]
+_PRODUCTS = ["Letters", "#2 Flats", "Back\\slash", "Two\r\nlines", f"{_LONG} A", f"{_LONG} B", "x" * 700, None]
 _FILES = [f"extract{number}.gz" for number in (1, 2, 3, 4, 7, 8, 12)] + [
     "extract_v2/extract5.gz",
     "extract 9 [b] 100%+é.gz",

@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mailgauge.functions import csv_text
+from mailgauge.functions.dates import is_any_day, week_start
 from mailgauge.functions.file_names import file_number, is_extract_name, without_part
 from mailgauge.functions.measures import reaches
 from mailgauge.functions.zips import label_of, pad_zip
-from mailgauge.operators.trends import week_start
 from tests.made_up import csv_line, frame
 
 
@@ -71,3 +71,8 @@ def test_weeks_start_on_saturday(spark):
     saturday = date(2024, 7, 6)
     expected = {saturday: saturday, date(2024, 7, 7): saturday, date(2024, 7, 12): saturday}
     assert evaluate(spark, week_start, expected, "date") == expected
+
+
+def test_a_filter_on_days_takes_null_and_placeholder_dates(spark):
+    expected = {date.min: True, None: True, date(2024, 7, 6): False}
+    assert evaluate(spark, lambda _: is_any_day("value", [date.min, None]), expected, "date") == expected

@@ -9,13 +9,9 @@ from tests.comparing import assert_matches_sql
 QUERIES, STATEMENTS = named_queries(), sql.statements()
 
 
-@pytest.fixture(params=STATEMENTS)
-def name(request):
-    return request.param
-
-
-def test_query_matches_its_sql(spark, name, tables):
-    assert_matches_sql(QUERIES[name](spark, tables), STATEMENTS[name], tables)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(compare_on_all_tables, name):
+    compare_on_all_tables(QUERIES[name], STATEMENTS[name])
 
 
 @pytest.mark.usefixtures("nothing_fits")
