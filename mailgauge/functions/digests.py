@@ -6,11 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_digest(columns: Iterable[str]) -> dict[str, Column]:
-    """Two named 64-bit hashes that agree for rows with equal values, null equal to null and NaN to NaN.
-
-    Among ten trillion different rows, the chance that any two share all 128 bits is below one in a trillion.
-    """
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash that agrees for rows with equal values, null equal to null and NaN to NaN."""
     # The hash function skips nulls, so which values are null is hashed as well.
-    values = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return {f"digest_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
+    return F.xxhash64(F.lit(seed), *[part for name in columns for part in (F.isnull(name), name)])

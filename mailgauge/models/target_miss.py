@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.functions.digests import row_hash
 from mailgauge.functions.measures import TARGET
 from mailgauge.functions.zips import label_of, zones_crossed
 from mailgauge.models.holdout import in_latest_periods
@@ -32,7 +33,7 @@ def _pattern(rows: DataFrame) -> Lookup:
     )
     cells, seen = checkpoint_and_measure(counts, rows=F.expr("sum(misses + hits)"))
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
-    described = hasher.transform(cells).withColumn("cell", F.xxhash64(*FEATURES))
+    described = hasher.transform(cells).withColumn("cell", row_hash(FEATURES))
     examples = described.selectExpr("features", "stack(2, 1D, misses, 0D, hits) AS (label, weight)").where("weight > 0")
     log_odds = learn_log_odds(examples, seen["rows"])
     return Lookup.of(checkpoint(described.select("cell", log_odds.alias("log_odds"))), "cell")
@@ -62,7 +63,7 @@ def score_misses(usable: DataFrame, flags: Lookup, held_out_periods: int = 8, ta
             "miss": F.col("score") < target,
         }
     )
-    rows = _pattern(described).attach(described, F.xxhash64(*FEATURES))
+    rows = _pattern(described).attach(described, row_hash(FEATURES))
     offsets = _zip_offsets(rows.where("NOT held_out"))
 
     latest = rows.where("held_out").groupBy(*KEYS)

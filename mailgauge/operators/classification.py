@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_classified, is_five_digits, label_of, pad_zip
 from mailgauge.operators.lookup import Lookup, fits_broadcast
+from mailgauge.scratch import checkpoint
 
 CLASSIFICATION_COLUMNS = {"zip_code": "string", "listings": "bigint", "rural_urban": "string", "status": "string"}
 # The flag column of each end of a row, and the ZIP it is taken from.
@@ -47,10 +48,11 @@ def classify_zips(zip_list: DataFrame) -> DataFrame:
 
 def zip_flags(zip_list: DataFrame) -> Lookup:
     """The flags, ready to be joined. With one row per ZIP, a repeated listing cannot multiply mail."""
-    small = fits_broadcast(zip_list)
-    # A list that is known to be small is grouped where it is read, without a shuffle.
-    flags = one_flag_per_zip(zip_list.coalesce(1) if small else zip_list)
-    return Lookup(flags.select("zip_code", "rural_urban"), ["zip_code"], small)
+    columns = ("zip_code", "rural_urban")
+    if fits_broadcast(zip_list):
+        # A list that is known to be small is grouped where it is read, without a shuffle.
+        return Lookup(one_flag_per_zip(zip_list.coalesce(1)).select(*columns), ["zip_code"], small=True)
+    return Lookup.of(checkpoint(one_flag_per_zip(zip_list).select(*columns)), "zip_code")
 
 
 def flag_zip(rows: DataFrame, flags: Lookup, column: str, name: str) -> DataFrame:

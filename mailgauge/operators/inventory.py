@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.functions.digests import row_digest
+from mailgauge.functions.digests import row_hash
 from mailgauge.functions.file_names import file_number, is_extract_name, is_top_level
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.operators.lookup import Lookup
@@ -45,7 +45,8 @@ def with_arrival(rows: DataFrame, objects: DataFrame) -> DataFrame:
 
 def download_worklist(index: DataFrame, tracker: DataFrame) -> DataFrame:
     """The index entries not yet downloaded, with their ``position`` by file number and then index order."""
-    waiting = index.where(F.isnotnull("path")).join(tracker.select("path").distinct(), "path", "left_anti")
+    finished = Lookup.of(tracker.select("path").distinct(), "path", bound=tracker)
+    waiting = finished.attach(index.where(F.isnotnull("path")), how="left_anti")
     numbered = waiting.select("entry_no", "path", file_number("path").alias("file_number"))
     order = [F.col("file_number").asc_nulls_last(), "entry_no"]
     return running_total(numbered, F.lit(1), order).drop("total").withColumnRenamed("running", "position")
@@ -120,10 +121,10 @@ def reconcile(index: DataFrame, tracker: DataFrame, objects: DataFrame, log: Dat
 def redelivered_files(rows: DataFrame) -> DataFrame:
     """Files that hold the same rows as another, in any order, with the first name of their group.
 
-    A file's content is reduced to its row count and the sum of its rows' digests. A sum ignores order
+    A file's content is reduced to its row count and the sum of its rows' 128-bit digests. A sum ignores order
     but not repeats, and is taken before the shuffle, so no file is ever gathered or compared with another.
     """
-    digest = row_digest(EXTRACT_COLUMNS)
+    digest = {f"hash_{seed}": row_hash(EXTRACT_COLUMNS, seed) for seed in (1, 2)}
     # Signed 16-bit words leave their 64-bit sums room for any number of rows.
     sums = [F.expr(f"sum(shiftright(shiftleft({half}, {skip}), 48))") for half in digest for skip in range(0, 64, 16)]
     per_file = rows.withColumns(digest).groupBy("file_name")
@@ -132,7 +133,7 @@ def redelivered_files(rows: DataFrame) -> DataFrame:
     groups = contents.groupBy("file_rows", "sums").agg(
         F.min("file_name").alias("first_name"), F.count("*").alias("files")
     )
-    copies = contents.join(groups.where("files > 1"), ["file_rows", "sums"])
+    copies = Lookup.of(groups.where("files > 1"), "file_rows", "sums", bound=contents).attach(contents, how="inner")
     return copies.select("file_name", "first_name", "files", "file_rows")
 
 

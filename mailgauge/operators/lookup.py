@@ -37,6 +37,7 @@ class Lookup:
 
     A small table is broadcast, so the rows are not shuffled at all. A large one is copied ``SALTS``
     times and the rows of each key are spread over the copies, so no task receives a hot key whole.
+    Adaptive execution splits any share that is still too large.
     """
 
     table: DataFrame

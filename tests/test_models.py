@@ -122,6 +122,11 @@ def test_the_classifier_beats_each_products_share_of_misses(spark, filled_tables
     assert error / baseline <= 0.95
 
 
+def test_the_classifier_tells_a_missing_product_from_a_missing_district(spark, flags):
+    rows = [Extract(prodt=None, orgn_dist_name="Other"), Extract(prodt="Other", orgn_dist_name=None)]
+    assert_same_rows(score_misses(frame(spark, rows), flags).select("records", "miss_probability"), [(1, 0.5)] * 2)
+
+
 def test_imputed_days_beat_each_products_median(spark, filled_tables):
     baseline = f"""
         SELECT count(*), count_if(held_out), avg(abs(avg_days_to_delr - guess))

@@ -5,8 +5,11 @@ from collections import Counter
 from datetime import datetime
 from functools import reduce
 from itertools import accumulate
+from statistics import fmean
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mailgauge.operators import dashboard, history, inventory, lookup, service, summaries
@@ -114,6 +117,23 @@ def test_merged_totals_give_the_means_of_all_rows(spark, flags):
     )
 
 
+MEASURE = st.none() | st.integers(0, 100).map(lambda hundredths: hundredths / 100)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from("abcd"), MEASURE, MEASURE), min_size=3, max_size=30))
+def test_any_split_into_files_merges_to_the_same_means(spark, flags, values):
+    def mean(numbers):
+        known = [number for number in numbers if number is not None]
+        return fmean(known) if known else None
+
+    rows = [Extract(name, avg_days_to_delr=days, score_plus_1=plus_1) for name, days, plus_1 in values]
+    per_file = summaries.totals(flag_origin(frame(spark, rows), flags), "file_name", "rural_urban")
+    merged = summaries.roll_up(per_file, [summaries.RURAL_URBAN]).select("records", "avg_days", "avg_score_plus_1")
+    _, days, plus_1 = zip(*values)
+    assert_same_rows(merged, [(len(rows), mean(days), mean(plus_1))])
+
+
 def test_drift_equals_averaging_run_by_run(spark):
     scores, days = [0.5, 0.9, 0.7, 1.0, 0.2], [None, 2.0, None, 4.0, 7.0]
     rows = [

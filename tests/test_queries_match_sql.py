@@ -7,6 +7,16 @@ from mailgauge.plans.catalog import named_queries
 from tests.comparing import assert_matches_sql
 
 QUERIES, STATEMENTS = named_queries(), sql.statements()
+USING_LOOKUPS = (
+    "label_both_ends",
+    "kpi_history",
+    "extract_lines_parse",
+    "unusual_files",
+    "redelivered_files",
+    "joined_table_late_rows",
+    "late_lane_clusters",
+    "stream_weekly_rates",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -15,8 +25,6 @@ def test_query_matches_its_sql(compare_on_all_tables, name):
 
 
 @pytest.mark.usefixtures("nothing_fits")
-@pytest.mark.parametrize(
-    "query", ["label_both_ends", "kpi_history", "extract_lines_parse", "unusual_files", "stream_weekly_rates"]
-)
+@pytest.mark.parametrize("query", USING_LOOKUPS)
 def test_result_is_the_same_when_no_lookup_can_be_broadcast(spark, query, odd_tables):
     assert_matches_sql(QUERIES[query](spark, odd_tables), STATEMENTS[query], odd_tables)

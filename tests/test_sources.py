@@ -10,6 +10,7 @@ from mailgauge.sources.csv_files import MissingColumnsError, read_csv_folder, wr
 from mailgauge.sources.deliveries import ExtractFolder
 from mailgauge.sources.extract_files import read_raw_lines, read_top_level_extracts
 from mailgauge.sources.stamps import DamagedStateError
+from mailgauge.sources.tables import clustered
 from mailgauge.sources.versions import SLOTS, Versions, data_of
 from mailgauge.sources.zip_list import read_zip_list
 from tests.comparing import assert_same_rows
@@ -89,6 +90,14 @@ def test_a_long_list_of_names_is_cut_into_json_arrays(spark, tmp_path, monkeypat
     assert_same_rows(manifests.read_name_arrays(spark, str(tmp_path)), names)
 
 
+def test_a_partitioned_write_splits_a_hot_week_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 60_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS week")
+    tasks = clustered(rows, "week").selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert tasks[tasks.week == 0].task.value_counts(normalize=True).max() < 0.3
+
+
 def holding(text):
     return lambda folder: write_lines(Path(folder, "content.txt"), [text])
 
