@@ -52,9 +52,11 @@ def flag_of(label: Column | str) -> Column:
 
 
 def zones_crossed(origin: Column | str, destination: Column | str) -> Column:
-    """A rough distance: ZIPs run from coast to coast by their first digit."""
+    """A rough distance: ZIPs run from coast to coast by their first digit. Null if either has none."""
 
     def zone(code: Column | str) -> Column:
-        return F.substring(pad_zip(code), 1, 1).try_cast("int")
+        # A cast would raise and catch an error for every ZIP that starts with something else.
+        digit = F.ascii(pad_zip(code)) - ord("0")
+        return F.when(digit.between(0, 9), digit)
 
     return F.abs(zone(origin) - zone(destination))

@@ -10,7 +10,7 @@ from mailgauge.functions import csv_text
 from mailgauge.functions.dates import is_any_day, week_start
 from mailgauge.functions.file_names import file_number, is_extract_name, without_part
 from mailgauge.functions.measures import reaches
-from mailgauge.functions.zips import label_of, pad_zip
+from mailgauge.functions.zips import label_of, pad_zip, zones_crossed
 from tests.made_up import csv_line, frame
 
 
@@ -26,6 +26,7 @@ def fields_of(line):
 CASES = {
     "padding": (pad_zip, {"1001": "01001", "7": "00007", "-1": "-1", " 101": " 101", "123456": "123456", "": ""}),
     "padding needs ASCII digits only": (pad_zip, {"12\n": "12\n", "١٢": "١٢", None: None}),
+    "zones": (lambda code: zones_crossed(code, F.lit("70007")), {"1001": 7, "90210": 2, "-1": None, "": None}),
     "labels": (label_of, {"Yes": "Rural", "No": "Urban", "yes": None, "No ": None, None: None}),
     "extract names": (
         is_extract_name,
