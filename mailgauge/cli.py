@@ -22,7 +22,7 @@ from mailgauge.plans.catalog import named_queries
 from mailgauge.session import create_session
 from mailgauge.sources.csv_files import write_csv_folder
 from mailgauge.sources.deliveries import ExtractFolder
-from mailgauge.sources.extract_files import stream_extracts
+from mailgauge.sources.extract_files import USUAL_HEADER, stream_extracts
 from mailgauge.sources.tables import replace_table
 from mailgauge.sources.zip_list import read_zip_list
 from mailgauge.streaming import aggregates, rows, watchlist
@@ -89,7 +89,8 @@ def _zips(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep an output current from the extracts that arrive in a folder."""
-    arriving, flags = stream_extracts(spark, args.extracts), zip_flags(read_zip_list(spark, args.zip_list))
+    arriving = stream_extracts(spark, args.extracts, header=args.header)
+    flags = zip_flags(read_zip_list(spark, args.zip_list))
     options = {"output": args.output, "schedule": Schedule(args.every), "rules": _rules(args)}
     starters = {
         "summaries": lambda: aggregates.start_summaries(arriving, flags, kinds=ALL_SUMMARIES, **options),
@@ -153,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "extracts", "zip_list", "output", cleans=True)
     stream.add_argument("--kind", choices=STREAMS, default="summaries", help="default: %(default)s")
+    stream.add_argument("--header", default=USUAL_HEADER, help="the header line of the files; default: %(default)s")
     stream.add_argument("--every", help="an interval such as '5 minutes'; default: catch up and stop")
 
     land = command("land", _land, "store", "tables")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge import storage
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.jobs.file_log import FileLog, FileSet, LogChange
 from mailgauge.operators import summaries
@@ -32,8 +33,9 @@ from mailgauge.sources.zip_list import read_zip_list
 
 logger = logging.getLogger(__name__)
 
-# Where a store keeps its log, and its ZIP list unless a run names another place.
+# Where a store keeps its log, its state, and its ZIP list unless a run names another place.
 LOG_FOLDER = "processed/processed_files"
+TOTALS_FOLDER, AVERAGES_FOLDER = "_state/totals", "_state/averages"
 ZIP_LIST_FILE = "zips/rural_zips.csv"
 
 
@@ -167,7 +169,7 @@ class SummaryStore(Store):
 
     @property
     def _totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/_state/totals", self.total_columns)
+        return VersionedTable(self.spark, f"{self.root}/{TOTALS_FOLDER}", self.total_columns)
 
     def _describe(self, files: FileSet) -> str:
         rules = f"margins up to {self.rules.max_margin}, NaN {'skipped' if self.rules.nan_is_missing else 'kept'}"
@@ -189,6 +191,8 @@ class UnweightedStore(Store):
     """
 
     def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
+        if storage.exists(self.spark, f"{self.root}/{TOTALS_FOLDER}"):
+            raise ValueError(f"{self.root} holds exact summaries, which an unweighted merge would spoil for good")
         if self._is_published(change.after):
             return 0
         old = self._saved_copy(change.before)
@@ -202,7 +206,7 @@ class UnweightedStore(Store):
         """What the folders held for these files. They are about to be replaced, and a restart must still find it."""
         if not files.count:
             return empty_table(self.spark, STACKED_COLUMNS)
-        copies = VersionedTable(self.spark, f"{self.root}/_state/averages", STACKED_COLUMNS)
+        copies = VersionedTable(self.spark, f"{self.root}/{AVERAGES_FOLDER}", STACKED_COLUMNS)
         saved = copies.latest()
         if saved and saved.note == files.note:
             return copies.rows_of(saved)

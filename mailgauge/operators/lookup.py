@@ -33,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is unique in ``keys``, with the verdict on its size.
+    """A table with the verdict on its size. Unless it only serves as a filter, it is unique in ``keys``.
 
     A small table is broadcast, so the rows are not shuffled at all. A large one is copied ``SALTS``
     times and the rows of each key are spread over the copies, so no task receives a hot key whole.

@@ -92,6 +92,8 @@ def test_damaged_totals_or_changed_rules_stop_the_job_before_it_writes(spark, fl
     store.update(offer(spark, FIRST), flags)
     with pytest.raises(DamagedStateError, match="NaN skipped"):
         replace(store, rules=SKIP_NAN).update(offer(spark, SECOND), flags)
+    with pytest.raises(ValueError, match="exact summaries"):
+        UnweightedStore(spark, store.root, store.kinds).update(offer(spark, SECOND), flags)
     next(tmp_path.glob("_state/**/part-*.parquet")).write_bytes(b"")
     with pytest.raises(DamagedStateError, match="bytes"):
         store.update(offer(spark, SECOND), flags)

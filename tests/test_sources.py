@@ -72,6 +72,19 @@ def test_the_zip_list_keeps_leading_zeros(spark, tmp_path):
     assert_same_rows(read_zip_list(spark, write_zip_list(tmp_path / "zips.csv")), ZIP_LIST)
 
 
+def test_a_zip_list_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    path = write_lines(tmp_path / "zips.csv", ["\ufeffZIP_CODE,FORHP_Rural_approximation\r", "1001,Yes\r"])
+    assert_same_rows(read_zip_list(spark, path), [("1001", "Yes")])
+
+
+def test_a_cut_off_gzip_file_fails_instead_of_passing_for_a_short_one(spark, tmp_path):
+    deliver(tmp_path, [Extract(score=number / 5000) for number in range(5000)])
+    whole = (tmp_path / "extract1.gz").read_bytes()
+    (tmp_path / "extract2.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_top_level_extracts(spark, str(tmp_path)).select("score").collect()
+
+
 def test_raw_lines_are_numbered_within_their_file(spark, tmp_path):
     write_lines(tmp_path / "a.gz", ["head\r", "", "last"])
     write_lines(tmp_path / "sub" / "b.gz", ["only"])

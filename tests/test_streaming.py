@@ -17,7 +17,7 @@ from mailgauge.streaming.runner import Schedule, wait_for
 from mailgauge.streaming.watchlist import start_watchlist, watchlist_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, files_under
-from tests.made_up import Extract, deliver, week
+from tests.made_up import Extract, deliver, week, write_lines
 
 
 def forget_commit(output, batch):
@@ -59,7 +59,8 @@ def test_summaries_follow_arriving_gzip_files(spark, flags, tmp_path):
     deliver(delivered, [Extract(score=1.0)] * 3)
     catch_up()
     forget_commit(output, 0)
-    deliver(delivered, [Extract("extract_v2/2.gz", score=0.6), Extract("other.gz", score=0.0)])
+    deliver(delivered, [Extract("extract_v2/2.gz", score=0.6)])
+    write_lines(delivered / "notes.gz", ["not an extract"])
     catch_up()
     assert_same_rows(read_summaries(spark, str(output), MAIN_SUMMARIES).select("records", "avg_score"), [(4, 0.9)] * 3)
 
