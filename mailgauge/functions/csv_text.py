@@ -4,6 +4,8 @@ Spark's ``from_csv`` needs one layout for all rows and forgives broken quoting.
 the opposite: a layout per file, and a verdict on every line.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def lower_case(text: Column) -> Column:
+    """``lower``, whose first use costs every executor seconds for Unicode tables that ASCII text does not need."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER)
 

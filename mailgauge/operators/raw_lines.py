@@ -28,7 +28,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _column_names() -> Column:
-    header = F.lower("header")
+    header = csv_text.lower_case(F.col("header"))
     return F.coalesce(F.transform(csv_text.split_record(header), csv_text.unquote), F.split(header, ","))
 
 
@@ -96,7 +96,7 @@ def malformed(checked: DataFrame) -> DataFrame:
 
 def audit_headers(lines: DataFrame) -> DataFrame:
     """Per file, the needed columns that are ``missing``, the ``extra`` ones, and whether its layout is usual."""
-    headers = file_headers(lines).withColumn("header", F.lower("header"))
+    headers = file_headers(lines).withColumn("header", csv_text.lower_case(F.col("header")))
     usual = headers.groupBy("header").count().orderBy(F.desc("count"), "header").limit(1)
     names = F.split("header", ",")
 

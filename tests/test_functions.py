@@ -42,6 +42,7 @@ CASES = {
         {"1e-2": 0.01, "+.5": 0.5, "3.": 3.0, " 3": None, "3d": None, "nan": None, "Infinity": None, "0x1p3": None},
     ),
     "dates": (csv_text.to_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-3": None, "2024": None}),
+    "case": (csv_text.lower_case, {"ORGN_ZIP_5,Score": "orgn_zip_5,score", "ÎLE": "île", "": ""}),
     "broken quoting": (fields_of, {'"a': None, '"a"b': None, 'a"b': None, 'a,"b" ': None, '"",': ["", ""]}),
 }
 
