@@ -18,6 +18,9 @@ from mailgauge.sources.deliveries import Deliveries
 from mailgauge.sources.summary_folders import replace_summary
 from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions
 
+# More writers would even out a hot week further, but leave more small files for all the others.
+WRITERS_PER_WEEK = 4
+
 
 @dataclass(frozen=True)
 class JoinedTable:
@@ -86,7 +89,7 @@ class JoinedTable:
     def _store(self, portions: Iterable[DataFrame], flags: Lookup, load: int) -> None:
         for number, rows in enumerate(portions):
             joined = flag_origin(clean(rows, self.rules), flags).select(*JOINED_COLUMNS)
-            writer = clustered(joined, "period_start").write.partitionBy("period_start")
+            writer = clustered(joined, "period_start", WRITERS_PER_WEEK).write.partitionBy("period_start")
             # The first portion clears away whatever a stopped attempt at this load has left.
             writer = writer.mode("append" if number else "overwrite").option("partitionOverwriteMode", "static")
             writer.parquet(f"{self.rows_folder}/load={load}")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailgauge import storage
 from mailgauge.schemas import ddl
@@ -45,9 +46,14 @@ def read_partitioned(spark: SparkSession, path: str, columns: Mapping[str, str])
         return read_table(spark, path, columns).select(*columns)
 
 
-def clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per partition, yet a large one is split over tasks."""
-    return rows.hint("rebalance", partition)
+def clustered(rows: DataFrame, partition: str, spread: int = 1) -> DataFrame:
+    """Arrange rows for a partitioned write: few files per partition, yet a large one is split over tasks.
+
+    Spark splits by compressed size, which understates a mass of like rows. So each partition can also be
+    ``spread`` over several tasks from the start.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    return salted.hint("rebalance", partition, "_salt").drop("_salt")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
