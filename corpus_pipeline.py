@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.llm import queries
 from mailgauge.llm.exact_dedup import exact_duplicates
+from mailgauge.llm.frames import column
 from mailgauge.llm.packing import pack_sequences
 from mailgauge.llm.selection import keep_one_of_each_group
 from mailgauge.llm.simhash import simhash_duplicates
@@ -45,13 +46,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is brought up to date. A row with nothing to cut, such as one with a null text or id, is unchanged.
     """
-    rows = docs.select(F.struct("*").alias("whole"), "doc_id", "text")
-    cut = remove_repeated_passages(rows, queries.PASSAGE_WORDS, carry=["whole"])
-    changed = F.col("whole").withField("text", F.col("kept_text"))
+    rest = F.struct(*[(F.lit("") if name == "text" else column(name)).alias(name) for name in docs.columns])
+    rows = docs.select("doc_id", "text", rest.alias("rest"))
+    cut = remove_repeated_passages(rows, queries.PASSAGE_WORDS, carry=["rest"])
+    whole = F.col("rest").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    whole = F.when(F.col("n_removed") > 0, changed).otherwise(F.col("whole"))
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(F.inline(F.array(whole)))
+        n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        whole = whole.withField("n_chars", F.when(F.col("n_removed") > 0, n_chars).otherwise(F.col("rest.n_chars")))
+    return cut.where("n_removed = 0 OR n_removed < n_words").select(whole.alias("whole")).select("whole.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

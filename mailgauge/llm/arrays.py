@@ -140,6 +140,12 @@ def text_portions(texts: pa.Array, limit: int = 4 << 20) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow's and numpy's allocators would each keep their peak for the worker's life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Add links to a forest in which every node points straight at the smallest node it is connected with."""
     while (apart := roots[left] != roots[right]).any():

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mailgauge.llm.arrays import runs
+from mailgauge.llm.arrays import release_memory, runs
 from mailgauge.llm.frames import shuffle_partitions
 from mailgauge.scratch import measure
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 SPANS = "array<struct<start: bigint, end: bigint>>"
 _ROW_OVERHEAD = 64
 
@@ -71,6 +71,7 @@ def per_shard(step: Callable[..., list[pa.Table]], schema: StructType | str, *in
         return pa.table(filled, names=wanted.names).cast(wanted)
 
     def call(key, *tables):
+        release_memory()
         return pa.concat_tables([complete(table) for table in step(key[0].as_py(), *tables)])
 
     first, *second = [frame.groupBy("shard") for frame in inputs]
