@@ -14,6 +14,7 @@ from mailgauge.scratch import checkpoint, checkpoint_and_measure, materialize, m
 
 # Up to this many coefficients the matrix has at most 8 MB and is solved in one piece.
 MAX_DIRECT_COEFFICIENTS = 1000
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,12 @@ def cells_of(rows: DataFrame, keys: Sequence[str], value: Column | str = "score"
     return rows.groupBy(*keys).agg(F.count("*").alias("records"), F.sum(value).alias("total"))
 
 
-def fit(cells: DataFrame, terms: Sequence[Term], centred: bool = False, tolerance: float = 1e-9) -> DataFrame:
+def fit(cells: DataFrame, terms: Sequence[Term], centred: bool = False, tolerance: float | None = None) -> DataFrame:
     """Fit two or more terms to cells; if ``centred``, to how far their values lie from the overall mean.
 
+    With a ``tolerance`` the fit is iterative at every size and stops once no equation is off by more. Without
+    one it is exact up to rounding, whichever solver its size calls for.
+
     Returns ``id``, ``term``, ``level`` and ``coefficient``, with the ``records`` and ``total`` it applies to
     and the ``centre`` that was taken off.
     """
@@ -81,10 +85,10 @@ def fit(cells: DataFrame, terms: Sequence[Term], centred: bool = False, toleranc
     coefficients = coefficients.withColumn("centre", F.lit(centre or 0.0))
 
     equations = coefficients.selectExpr("id", "records + penalty AS diagonal", "total - records * centre AS target")
-    if counted["number"] <= MAX_DIRECT_COEFFICIENTS:
+    if tolerance is None and counted["number"] <= MAX_DIRECT_COEFFICIENTS:
         solution = solve_directly(equations, _couplings(cells, terms))
     else:
-        solution = solve_iteratively(equations, _couplings(cells, terms), tolerance)
+        solution = solve_iteratively(equations, _couplings(cells, terms), tolerance or _ROUNDING)
     return coefficients.join(solution.withColumnRenamed("solution", "coefficient"), "id").drop("penalty")
 
 

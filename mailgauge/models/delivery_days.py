@@ -1,5 +1,7 @@
 """Filling in delivery days where a row has none."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,14 @@ from mailgauge.models.holdout import in_latest_periods
 
 TERMS = (INTERCEPT, Term("product", "prodt"), Term("distance", "zones"), Term("punctuality", "score_band"))
 SCORE_BANDS = 20
-# Days outside this range are recording errors and teach the model nothing.
-PLAUSIBLE_DAYS = (0.0, 365.0)
 
 
 def impute_days(usable: DataFrame, held_out_periods: int = 8) -> DataFrame:
     """The rows, unchanged, whose delivery days are null, NaN or ``held_out``, with ``predicted_days``.
 
-    Days are explained by product, distance and the row's own on-time score. The model works on their
-    logarithm, so it aims at the typical delivery and a few huge values hardly move it.
+    Days are explained by product, distance and the row's own on-time score. The model learns from every row
+    that has days, by their signed logarithm, so it aims at the typical delivery and a few negative or huge
+    values hardly move it. A prediction is any finite number from 0.
     """
     rows = usable.withColumns(
         {
@@ -29,8 +30,9 @@ def impute_days(usable: DataFrame, held_out_periods: int = 8) -> DataFrame:
         }
     )
     held_out, known = F.col("held_out"), nan_to_null("avg_days_to_delr")
-    training = rows.where(~held_out & known.between(*PLAUSIBLE_DAYS))
-    cells = cells_of(training, ["prodt", "zones", "score_band"], F.log1p(known))
+    training = rows.where(~held_out & known.isNotNull())
+    signed_log = F.signum(known) * F.log1p(F.least(F.abs(known), F.lit(sys.float_info.max)))
+    cells = cells_of(training, ["prodt", "zones", "score_band"], signed_log)
     predicted = additive.predict(rows.where(held_out | known.isNull()), additive.fit(cells, TERMS), TERMS)
-    days = clamp(F.expm1("prediction"), *PLAUSIBLE_DAYS)
+    days = clamp(F.expm1("prediction"), 0.0, sys.float_info.max)
     return predicted.select(*usable.columns, "held_out", days.alias("predicted_days"))

@@ -16,7 +16,7 @@ from mailgauge.models.logistic import learn_log_odds, probability
 from mailgauge.operators.classification import flag_both_ends
 from mailgauge.operators.lanes import LANE, pad_ends
 from mailgauge.operators.lookup import Lookup
-from mailgauge.scratch import checkpoint, checkpoint_and_measure
+from mailgauge.scratch import checkpoint, checkpoint_and_measure, materialize
 
 KEYS = (*LANE, "orgn_dist_name", "prodt", "period_start")
 FEATURES = ("prodt", "orgn_dist_name", "origin_label", "dest_label", "zones")
@@ -27,9 +27,8 @@ OFFSET_PRECISION = 4.0
 
 def _pattern(rows: DataFrame) -> Lookup:
     """The ``log_odds`` of a miss for each ``cell``, a combination of features, learnt from the training rows."""
-    training = ~F.col("held_out")
     counts = rows.groupBy(*FEATURES).agg(
-        F.count_if(training & F.col("miss")).alias("misses"), F.count_if(training & ~F.col("miss")).alias("hits")
+        F.expr("sum(if(held_out, 0, misses)) AS misses"), F.expr("sum(if(held_out, 0, records - misses)) AS hits")
     )
     cells, seen = checkpoint_and_measure(counts, rows=F.expr("sum(misses + hits)"))
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
@@ -44,8 +43,8 @@ def _zip_offsets(training: DataFrame) -> Lookup:
     expected = probability(F.col("log_odds"))
     ends = training.select(
         F.explode(F.array(*[F.xxhash64(F.lit(end), end) for end in LANE])).alias("end"),
-        (F.col("miss").cast("double") - expected).alias("surprise"),
-        (expected * (1 - expected)).alias("information"),
+        (F.col("misses") - F.col("records") * expected).alias("surprise"),
+        (F.col("records") * expected * (1 - expected)).alias("information"),
     )
     offset = F.sum("surprise") / (F.sum("information") + OFFSET_PRECISION)
     return Lookup.of(checkpoint(ends.groupBy("end").agg(offset.alias("offset"))), "end")
@@ -53,24 +52,21 @@ def _zip_offsets(training: DataFrame) -> Lookup:
 
 def score_misses(usable: DataFrame, flags: Lookup, held_out_periods: int = 8, target: float = TARGET) -> DataFrame:
     """Learn from all but the latest weeks, and give their lanes and products a ``miss_probability``."""
-    dated = usable.where(F.isnotnull("period_start"))
-    described = flag_both_ends(pad_ends(dated), flags).withColumns(
+    # The rows are scanned once. All further steps read these counts.
+    dated = pad_ends(usable.where(F.isnotnull("period_start"))).groupBy(*KEYS)
+    counts = materialize(dated.agg(F.count("*").alias("records"), F.count_if(F.col("score") < target).alias("misses")))
+    described = flag_both_ends(counts, flags).withColumns(
         {
             "origin_label": F.coalesce(label_of("rural_urban"), F.lit("Unknown")),
             "dest_label": F.coalesce(label_of("dest_rural_urban"), F.lit("Unknown")),
             "zones": zones_crossed(*LANE).cast("string"),
-            "held_out": in_latest_periods(dated, held_out_periods),
-            "miss": F.col("score") < target,
+            "held_out": in_latest_periods(counts, held_out_periods),
         }
     )
     rows = _pattern(described).attach(described, row_hash(FEATURES))
     offsets = _zip_offsets(rows.where("NOT held_out"))
 
-    latest = rows.where("held_out").groupBy(*KEYS)
-    scored = latest.agg(
-        F.count("*").alias("records"), F.count_if("miss").alias("misses"), F.max("log_odds").alias("pattern")
-    )
-    log_odds = F.col("pattern")
+    scored, log_odds = rows.where("held_out"), F.col("log_odds")
     for end in LANE:
         scored = offsets.attach(scored, F.xxhash64(F.lit(end), end), values={f"{end}_offset": "offset"})
         log_odds += F.coalesce(f"{end}_offset", F.lit(0.0))

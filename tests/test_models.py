@@ -47,8 +47,22 @@ def test_the_regression_equals_a_dense_ridge_solution(spark, filled_tables):
     assert_same_rows(comparisons.rural_effect_regression(spark, filled_tables), expected, tolerance=1e-6)
 
 
-def test_zip_effects_equal_those_of_backfitting(spark, filled_tables, monkeypatch):
+def test_both_solvers_give_the_same_regression(spark, odd_tables, monkeypatch):
+    direct = comparisons.rural_effect_regression(spark, odd_tables).collect()
     monkeypatch.setattr(additive, "MAX_DIRECT_COEFFICIENTS", 0)
+    assert_same_rows(comparisons.rural_effect_regression(spark, odd_tables), direct, tolerance=1e-6)
+
+
+def test_delivery_days_of_any_size_are_learnt(spark):
+    typical = {"Slow": 900.0, "Negative": -5.0}
+    rows = [Extract(prodt=name, avg_days_to_delr=days) for name, days in typical.items()] * 1000
+    rows += [Extract(prodt=name, period_start=week(1)) for name in typical]
+    predicted = impute_days(frame(spark, rows), held_out_periods=1).select("prodt", "predicted_days")
+    assert_same_rows(predicted, [("Slow", 900.0), ("Negative", 0.0)], tolerance=0.01)
+
+
+def test_zip_effects_equal_those_of_backfitting(spark, filled_tables, monkeypatch):
+    monkeypatch.delattr(additive, "solve_directly")
     rows = sql_frame(filled_tables, "SELECT origin, dest, score FROM measured WHERE dest <> '-1'")
     mean = rows.score.mean()
     codes = {side: pd.factorize(rows[side])[0] for side in ("origin", "dest")}
