@@ -2,30 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.operators.lookup import Lookup
+from mailgauge.functions.digests import row_hash
+from mailgauge.operators.lookup import join_groups
 from mailgauge.scratch import checkpoint
-
-
-def with_row_id(stored: DataFrame) -> DataFrame:
-    """Add a ``row_id`` to rows read straight from Parquet: their place in the table, whatever the tasks."""
-    return stored.withColumn("row_id", F.xxhash64("_metadata.file_name", "_metadata.row_index", *stored.columns))
+from mailgauge.session import overridden
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = 25, seed: int = 0) -> DataFrame:
     """``size`` rows of each stratum, or all of a smaller one, with the ``weight`` that each stands for.
 
-    Every row gets a ticket from its ``row_id`` and the seed, and a stratum's lowest tickets are drawn. So
-    identical rows are drawn independently, and the same seed draws the same rows.
+    Every row gets a random waiting time, and a stratum's shortest are drawn. The time depends only on the seed, the
+    row's values and its number among its copies, so the same rows give the same sample however they are stored.
+    Only the first ``size`` copies of a row can win. Their times are built up from the gaps between them, which are
+    exponential and shrink with the number of copies still waiting.
     """
-    counts = checkpoint(rows.groupBy(*strata).agg(F.count("*").alias("stratum_records")))
-    counted = Lookup.of(counts, *strata, null_keys=True).attach(rows)
-    ticketed = counted.withColumn("ticket", F.xxhash64(F.lit(seed), "row_id") / 2.0**64 + 0.5)
-
-    # Only low tickets can win, so only they are ranked. Fewer than ``size`` pass with a chance below 1e-40.
-    contenders = ticketed.where(F.col("ticket") * F.col("stratum_records") <= 4 * size + 100)
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket"))
-    drawn = contenders.withColumn("place", place).where(F.col("place") <= size).drop("row_id", "ticket", "place")
-    return drawn.withColumn("weight", F.col("stratum_records") / F.least("stratum_records", F.lit(size)))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    copies = distinct.withColumn("content", row_hash(rows.columns, seed)).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
+    )
+
+    def after_gap(time: Column, copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 12) + 0.5) / 2.0**52
+        return time - F.log(uniform) / (F.col("copies") - copy)
+
+    timed = copies.withColumn("time", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), after_gap))
+    ranked = timed.withColumn("place", F.row_number().over(Window.partitionBy(*strata).orderBy("time", "content")))
+    # Each task passes on only its own best of a stratum, so a huge stratum is never gathered.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": size}):
+        drawn = checkpoint(ranked.where(F.col("place") <= size).select(*rows.columns))
+    counted = join_groups(drawn, rows.groupBy(*strata).agg(F.count("*").alias("stratum_records")), strata)
+    return counted.withColumn("weight", F.col("stratum_records") / F.least("stratum_records", F.lit(size)))

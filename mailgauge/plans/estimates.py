@@ -35,5 +35,5 @@ def approx_heavy_lanes(spark: SparkSession, tables: str) -> DataFrame:
 def stratified_audit_sample(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of 25 rows from every district and flag, with weights."""
     inputs = Inputs(spark, tables)
-    flagged = flag_origin(sampling.with_row_id(inputs["extracts"]).where(SKIP_NAN.usable()), inputs.flags)
+    flagged = flag_origin(inputs["extracts"].where(SKIP_NAN.usable()), inputs.flags)
     return sampling.stratified_sample(flagged, DISTRICT_KEYS, seed=seed)

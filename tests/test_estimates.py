@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from mailgauge.operators import sketches
+from mailgauge.operators import sampling, sketches
 from mailgauge.plans import comparisons, estimates
 from mailgauge.schemas import JOINED_COLUMNS
+from tests import made_up
 from tests.comparing import rows_of, sql_frame, sql_rows
 
 
@@ -96,6 +97,19 @@ def test_the_sample_is_complete_repeatable_and_representative(spark, filled_tabl
     assert repr(rows_of(estimates.stratified_audit_sample(spark, filled_tables, seed=1))) != repr(sample)
 
 
+def test_the_sample_does_not_depend_on_how_the_rows_are_stored(spark, odd_tables, tmp_path):
+    tables = made_up.odd_tables()
+    made_up.frame(spark, tables.pop("extracts")[::-1]).repartition(3).write.parquet(str(tmp_path / "extracts.parquet"))
+    rewritten = estimates.stratified_audit_sample(spark, made_up.write_tables(tmp_path, tables))
+    assert repr(rows_of(rewritten)) == repr(rows_of(estimates.stratified_audit_sample(spark, odd_tables)))
+
+
+def test_copies_of_a_row_have_the_chance_of_any_other_row(spark):
+    rows = spark.range(40_000).selectExpr("id DIV 100 AS stratum", "if(id % 100 < 30, -1, id) AS value")
+    drawn = sampling.stratified_sample(rows, ["stratum"], size=10).collect()
+    assert len(drawn) == 4000 and sum(row.value == -1 for row in drawn) == pytest.approx(1200, abs=100)
+
+
 def test_the_bootstrap_agrees_with_the_clustered_standard_error(spark, filled_tables):
     totals = "SELECT origin, rural_urban, count(*) AS n, sum(score) AS s FROM measured GROUP BY ALL"
     origins = sql_frame(filled_tables, totals)
