@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.functions.measures import comparable, mean_of, nan_to_null, sum_or_zero
+from mailgauge.functions.measures import clamp, comparable, mean_of, nan_to_null, sum_or_zero
 from mailgauge.functions.zips import is_classified, is_five_digits, is_known_zip, pad_zip
 from mailgauge.operators.classification import flag_origin, listed_flags, one_flag_per_zip
 from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN, CleaningRules
@@ -19,6 +19,10 @@ from mailgauge.scratch import checkpoint
 
 # The limits on the margin of error that are compared, in percent.
 MARGIN_LIMITS_PCT = (1, 2, 5, 10, 20, 100)
+# The standard deviation of normal data, in median absolute deviations.
+_DEVIATIONS_PER_MEDIAN = 1.4826
+# With fewer files, a week's own level cannot be told from a fault in them.
+_FILES_FOR_A_WEEK = 5
 
 
 def ingest_counts(rows: DataFrame, flags: Lookup, *keys: str, rules: CleaningRules = KEEP_NAN) -> DataFrame:
@@ -63,28 +67,46 @@ def implausible_measures(usable: DataFrame) -> DataFrame:
     )
 
 
-def unusual_files(usable: DataFrame, max_errors: float = 4.0) -> DataFrame:
-    """Each file's mean score against what its mix of products leads one to expect. NaN must have been dropped.
+def _median(value: Column) -> Column:
+    """The median of a share or a difference of shares, to four decimals. Its state is one count for each such value."""
+    return F.median(F.when(value.isNotNull(), F.floor(clamp(value, -1.0, 1.0) * 1e4 + 0.500001))) / 1e4
 
-    A file is ``unusual`` if the two are over ``max_errors`` standard errors apart, as when scores come as percentages.
+
+def unusual_files(usable: DataFrame, max_errors: float = 5.0) -> DataFrame:
+    """Each file's mean score against what its products and its latest week lead one to expect. Takes no NaN.
+
+    A file is ``unusual`` if the two are over ``max_errors`` standard errors apart, as when scores come as
+    percentages. A slow week that all files share is no fault. The error allows for ordinary variation between files
+    and for a small file's few rows. Every yardstick is a median over files, so a faulty file does not move it.
     """
     cells = checkpoint(
         usable.groupBy("file_name", "prodt").agg(
-            F.count("*").alias("records"), F.sum("score").alias("total"), F.expr("sum(score * score) AS squares")
+            F.count("*").alias("records"),
+            F.sum("score").alias("total"),
+            F.expr("sum(score * score) AS squares"),
+            F.max("period_start").alias("week"),
         )
     )
-    mean = mean_of("total", "records")
-    variance = F.greatest(mean_of("squares", "records") - mean * mean, F.lit(0.0))
-    products = cells.groupBy("prodt").agg(mean.alias("mean"), variance.alias("variance"))
-    files = Lookup.of(checkpoint(products), "prodt", null_keys=True).attach(cells).groupBy("file_name")
-    compared = files.agg(
+    products = cells.groupBy("prodt").agg(_median(F.expr("total / records")).alias("typical"))
+    per_file = Lookup.of(checkpoint(products), "prodt", null_keys=True).attach(cells).groupBy("file_name")
+    files = per_file.agg(
         F.sum("records").alias("records"),
-        mean.alias("avg_score"),
-        mean_of(F.expr("records * mean"), "records").alias("expected_score"),
-        F.expr("sqrt(sum(records * variance)) / sum(records) AS std_error"),
+        mean_of("total", "records").alias("avg_score"),
+        mean_of(F.expr("records * typical"), "records").alias("expected_score"),
+        mean_of(F.expr("squares - typical * (2 * total - records * typical)"), "records").alias("mean_square"),
+        F.max("week").alias("week"),
     )
-    distance = F.abs(F.col("avg_score") - F.col("expected_score"))
-    return compared.withColumn("unusual", comparable(distance) > comparable(max_errors * F.col("std_error")))
+    files, difference = checkpoint(files), F.col("avg_score") - F.col("expected_score")
+    centre, within = files.agg(_median(difference), _median(F.sqrt(F.abs("mean_square")))).fillna(0.0).first()
+    shared = F.when(F.count("*") >= _FILES_FOR_A_WEEK, _median(difference)).alias("shared")
+    weeks = Lookup.of(checkpoint(files.groupBy("week").agg(shared)), "week", null_keys=True)
+    expected = F.col("expected_score") + F.coalesce("shared", F.lit(centre))
+    files = weeks.attach(files).withColumn("expected_score", expected)
+    distance = F.abs(difference)
+    (between,) = files.agg(_DEVIATIONS_PER_MEDIAN * _median(distance)).fillna(0.0).first()
+    std_error = F.sqrt(between**2 + within**2 / F.col("records"))
+    compared = files.drop("mean_square", "week", "shared").withColumn("std_error", std_error)
+    return compared.withColumn("unusual", comparable(distance) > comparable(max_errors * F.col("std_error") + 1e-4))
 
 
 def repeated_rows_impact(usable: DataFrame, flags: Lookup) -> DataFrame:

@@ -43,7 +43,7 @@ def implausible_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unusual_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Each file's on-time rate against what its products lead one to expect, to catch a faulty delivery."""
+    """Each file's on-time rate against what its products and week lead one to expect, to catch a faulty delivery."""
     return quality.unusual_files(Inputs(spark, tables).usable(SKIP_NAN))
 
 
