@@ -1,6 +1,6 @@
 """The figures as they developed from one day's deliveries to the next.
 
-All functions take usable, flagged rows with the time ``arrived_at`` when their file was stored.
+All functions take usable, flagged rows, and either the store's listing or each row's time of arrival, ``arrived_at``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mailgauge.functions.measures import mean_of
 from mailgauge.functions.zips import is_rural, is_urban
-from mailgauge.operators.summaries import AVERAGES, MAIN_SUMMARIES, TOTAL_COLUMNS, grain, totals
+from mailgauge.operators.inventory import extract_objects
+from mailgauge.operators.summaries import AVERAGES, MAIN_SUMMARIES, TOTAL_COLUMNS, add_totals, grain, totals
 
 DAILY_COLUMNS = {"batch_day": "date", **dict.fromkeys(grain(MAIN_SUMMARIES), "string"), **TOTAL_COLUMNS}
 
@@ -22,9 +23,16 @@ def daily_totals(arrived: DataFrame) -> DataFrame:
     return totals(arrived, batch_day().alias("batch_day"), *grain(MAIN_SUMMARIES))
 
 
-def key_figure_history(arrived: DataFrame) -> DataFrame:
+def _totals_by_day(flagged: DataFrame, objects: DataFrame, *keys: str) -> DataFrame:
+    """Each file is reduced before it meets its day of arrival, so however long the listing is, no row is shuffled."""
+    arrivals = extract_objects(objects).selectExpr("object_name AS file_name", "updated_at AS arrived_at")
+    per_file = totals(flagged, "file_name", *keys).join(arrivals, "file_name")
+    return add_totals(per_file, batch_day().alias("batch_day"), *keys)
+
+
+def key_figure_history(flagged: DataFrame, objects: DataFrame) -> DataFrame:
     """The record count and both on-time rates as they stood at the end of each day with deliveries."""
-    per_flag = totals(arrived, batch_day().alias("batch_day"), "rural_urban")
+    per_flag = _totals_by_day(flagged, objects, "rural_urban")
     # The window runs over one row per calendar day.
     so_far = Window.orderBy("batch_day")
 
@@ -42,7 +50,7 @@ def key_figure_history(arrived: DataFrame) -> DataFrame:
     )
 
 
-def unweighted_merge_drift(arrived: DataFrame) -> DataFrame:
+def unweighted_merge_drift(flagged: DataFrame, objects: DataFrame) -> DataFrame:
     """Each district's true averages beside those that daily unweighted merges would have stored.
 
     Averaging the stored value with each new one halves the weight of all before it. So no replay is
@@ -50,7 +58,7 @@ def unweighted_merge_drift(arrived: DataFrame) -> DataFrame:
     """
     keys = ["orgn_dist_name", "rural_urban"]
     measures = {"score": AVERAGES["avg_score"], "days": AVERAGES["avg_days"]}
-    runs = totals(arrived, *keys, batch_day().alias("batch_day"))
+    runs = _totals_by_day(flagged, objects, *keys)
     group = Window.partitionBy(*keys)
 
     def contribution(total: str, count: str) -> Column:

@@ -42,9 +42,11 @@ def restatement_impact(spark: SparkSession, tables: str) -> DataFrame:
 
 def kpi_history(spark: SparkSession, tables: str) -> DataFrame:
     """The key figures as they stood after each day's deliveries."""
-    return history.key_figure_history(Inputs(spark, tables).arrived(SKIP_NAN))
+    inputs = Inputs(spark, tables)
+    return history.key_figure_history(inputs.flagged(SKIP_NAN), inputs["bucket_objects"])
 
 
 def unweighted_merge_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How far daily merges by the mean of means would carry each district's averages from the true ones."""
-    return history.unweighted_merge_drift(Inputs(spark, tables).arrived(KEEP_NAN))
+    inputs = Inputs(spark, tables)
+    return history.unweighted_merge_drift(inputs.flagged(KEEP_NAN), inputs["bucket_objects"])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from mailgauge.plans import dashboard, network, summaries
+from mailgauge.plans import dashboard, network, summaries, trends
 
 
 @pytest.fixture
@@ -46,3 +46,10 @@ def test_a_zip_list_that_fails_the_size_check_is_not_broadcast(plan_of):
 def test_the_worst_lanes_are_found_with_one_shuffle_and_no_full_sort(plan_of):
     plan = plan_of(network.worst_rural_lanes)
     assert "TakeOrderedAndProject" in plan and len(re.findall(r"\) Exchange", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [trends.kpi_history, trends.unweighted_merge_drift])
+def test_rows_are_reduced_before_they_meet_the_listing(plan_of, query):
+    nodes = plan_of(query).split("\n\n")
+    reduced = next(at for at, node in enumerate(nodes) if re.search(r"Keys \[\d\]: \[file_name", node))
+    assert reduced < next(at for at, node in enumerate(nodes) if "Left keys [1]: [file_name" in node)
