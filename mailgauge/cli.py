@@ -5,18 +5,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.jobs import landing
 from mailgauge.jobs.analysis import run_analysis
 from mailgauge.jobs.downloads import plan_downloads
 from mailgauge.jobs.incremental import ZIP_LIST_FILE, SummaryStore, UnweightedStore, store_flags
+from mailgauge.jobs.joined_table import JoinedTable
 from mailgauge.jobs.raw_delivery import summarise_raw_files
 from mailgauge.jobs.refresh import load_dashboard, refresh, write_panels
 from mailgauge.jobs.zip_table import ZipTable
 from mailgauge.operators.classification import zip_flags
 from mailgauge.operators.cleaning import CleaningRules
 from mailgauge.operators.dashboard import DEFAULT_DISTRICTS, DISTRICT_COUNTS
+from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import ALL_SUMMARIES, MAIN_SUMMARIES
 from mailgauge.plans.catalog import named_queries
 from mailgauge.session import create_session
@@ -26,6 +28,7 @@ from mailgauge.sources.extract_files import USUAL_HEADER, stream_extracts
 from mailgauge.sources.tables import replace_table
 from mailgauge.sources.zip_list import read_zip_list
 from mailgauge.streaming import aggregates, rows, watchlist
+from mailgauge.streaming.raw_files import RawFileStream
 from mailgauge.streaming.runner import Schedule, wait_for
 
 Arguments = argparse.Namespace
@@ -36,35 +39,73 @@ def _rules(args: Arguments) -> CleaningRules:
     return CleaningRules(args.max_margin, args.skip_nan)
 
 
+def _listing(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return spark.read.parquet(args.inventory).select("object_name") if args.inventory else None
+
+
 def _deliveries(spark: SparkSession, args: Arguments) -> ExtractFolder:
-    return ExtractFolder(spark, args.store, quarantine=args.quarantine)
+    return ExtractFolder(spark, args.store, _listing(spark, args), args.quarantine)
+
+
+def _flags(spark: SparkSession, args: Arguments) -> Lookup:
+    return ZipTable(spark, args.zip_table).flags() if args.zip_table else store_flags(spark, args.store, args.zip_list)
+
+
+def _exact_store(spark: SparkSession, args: Arguments) -> SummaryStore:
+    return SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), args.retractable)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Read all extracts, store the joined rows and show the three reports."""
-    run_analysis(spark, args.extracts, args.zip_list, args.output, _rules(args))
+    reading = {"listing": _listing(spark, args), "quarantine": args.quarantine}
+    run_analysis(spark, args.extracts, args.zip_list, args.output, _rules(args), **reading)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
     """Merge the files that are new in a store into its summaries."""
-    if args.unweighted:
-        store = UnweightedStore(spark, args.store, MAIN_SUMMARIES, _rules(args))
-    else:
-        store = SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), args.retractable)
-    store.update(_deliveries(spark, args), store_flags(spark, args.store, args.zip_list))
+    unweighted = UnweightedStore(spark, args.store, MAIN_SUMMARIES, _rules(args))
+    store = unweighted if args.unweighted else _exact_store(spark, args)
+    store.update(_deliveries(spark, args), _flags(spark, args))
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Read a store's logged files again, to take it over or to change its ZIP list or rules."""
+    archive = _exact_store(spark, args).rebuild(_deliveries(spark, args), _flags(spark, args))
+    print(f"The earlier summaries and log, and the list of missing files, are in {archive}")
 
 
 def _retract(spark: SparkSession, args: Arguments) -> None:
     """Take the files that a retractable store no longer holds out of its summaries."""
     store = SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), retractable=True)
-    store.retract(ExtractFolder(spark, args.store).files())
+    store.retract(ExtractFolder(spark, args.store, _listing(spark, args)).files())
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Update a store, write the dashboard's data, and show the headline figures before and after."""
-    store = SummaryStore(spark, args.store, ALL_SUMMARIES, _rules(args), args.retractable)
-    flags = store_flags(spark, args.store, args.zip_list)
-    refresh(store, _deliveries(spark, args), flags).show(truncate=False)
+    refresh(_exact_store(spark, args), _deliveries(spark, args), _flags(spark, args)).show(truncate=False)
+
+
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Add a store's new files to a joined table that is kept by week and in versions."""
+    table = JoinedTable(spark, args.table, _rules(args))
+    table.add_new_files(_deliveries(spark, args), _flags(spark, args))
+    print(f"The table is at version {table.snapshots.version()}")
+
+
+def _relabel(spark: SparkSession, args: Arguments) -> None:
+    """Give the rows of such a table the flags of another ZIP list, and show how much mail changes sides."""
+    flags = zip_flags(read_zip_list(spark, args.zip_list))
+    JoinedTable(spark, args.table).relabel(flags, f"{args.table}/results").show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of such a table."""
+    JoinedTable(spark, args.table).compact()
+
+
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Make an earlier version of such a table the current one again."""
+    print(f"The table is at version {JoinedTable(spark, args.table).restore(args.version)}")
 
 
 def _panels(spark: SparkSession, args: Arguments) -> None:
@@ -89,8 +130,12 @@ def _zips(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep an output current from the extracts that arrive in a folder."""
-    arriving = stream_extracts(spark, args.extracts, header=args.header)
     flags = zip_flags(read_zip_list(spark, args.zip_list))
+    if args.quarantine:
+        stream = RawFileStream(spark, args.output, args.quarantine, _rules(args), ALL_SUMMARIES)
+        wait_for(spark, stream.start(args.extracts, flags, Schedule(args.every)))
+        return
+    arriving = stream_extracts(spark, args.extracts, header=args.header)
     options = {"output": args.output, "schedule": Schedule(args.every), "rules": _rules(args)}
     starters = {
         "summaries": lambda: aggregates.start_summaries(arriving, flags, kinds=ALL_SUMMARIES, **options),
@@ -105,7 +150,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Convert a store's files to the Parquet tables that the named queries read."""
     locations = {name: getattr(args, name) for name in landing.READERS if getattr(args, name)}
-    landing.land_tables(spark, args.store, args.tables, **locations)
+    landing.land_tables(spark, args.store, args.tables, args.quarantine, **locations)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -118,9 +163,24 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _add_update_options(command: argparse.ArgumentParser, unweighted: bool = False) -> None:
-    command.add_argument("--zip-list", help=f"default: {ZIP_LIST_FILE} in the store")
+def _add_inventory_option(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--inventory", help="a Parquet table of each object_name; the folder is then not walked")
+    return command
+
+
+def _add_quarantine_option(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--quarantine", help="read each file by its own header and keep broken lines in this folder")
+    return command
+
+
+def _add_store_options(command: argparse.ArgumentParser) -> None:
+    zips = _add_quarantine_option(_add_inventory_option(command)).add_mutually_exclusive_group()
+    zips.add_argument("--zip-list", help=f"default: {ZIP_LIST_FILE} in the store")
+    zips.add_argument("--zip-table", help="take the flags from the table that the command 'zips' keeps")
+
+
+def _add_update_options(command: argparse.ArgumentParser, unweighted: bool = False) -> None:
+    _add_store_options(command)
     merging = command.add_mutually_exclusive_group()
     merging.add_argument("--retractable", action="store_true", help="keep totals per file, to allow withdrawals")
     if unweighted:
@@ -142,22 +202,28 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--skip-nan", action="store_true", help="treat NaN as a missing value")
         return sub
 
-    command("analyse", _analyse, "extracts", "zip_list", "output", cleans=True)
+    analyse = command("analyse", _analyse, "extracts", "zip_list", "output", cleans=True)
+    _add_quarantine_option(_add_inventory_option(analyse))
     _add_update_options(command("update", _update, "store", cleans=True), unweighted=True)
     _add_update_options(command("refresh", _refresh, "store", cleans=True))
-    command("retract", _retract, "store", cleans=True)
+    _add_update_options(command("rebuild", _rebuild, "store", cleans=True))
+    _add_inventory_option(command("retract", _retract, "store", cleans=True))
+    _add_store_options(command("append", _append, "store", "table", cleans=True))
+    command("relabel", _relabel, "table", "zip_list")
+    command("compact", _compact, "table")
+    command("restore", _restore, "table").add_argument("version", type=int)
     panels = command("panels", _panels, "results", "output")
     panels.add_argument("--districts", type=int, choices=DISTRICT_COUNTS, default=DEFAULT_DISTRICTS, metavar="5..20")
     command("worklist", _worklist, "index", "tracker", "output")
     command("raw", _raw, "folder", "zip_list", "output", cleans=True)
     command("zips", _zips, "zip_list", "table")
 
-    stream = command("stream", _stream, "extracts", "zip_list", "output", cleans=True)
+    stream = _add_quarantine_option(command("stream", _stream, "extracts", "zip_list", "output", cleans=True))
     stream.add_argument("--kind", choices=STREAMS, default="summaries", help="default: %(default)s")
     stream.add_argument("--header", default=USUAL_HEADER, help="the header line of the files; default: %(default)s")
     stream.add_argument("--every", help="an interval such as '5 minutes'; default: catch up and stop")
 
-    land = command("land", _land, "store", "tables")
+    land = _add_quarantine_option(command("land", _land, "store", "tables"))
     for table in landing.READERS:
         land.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help=f"the files of the table {table}")
 
@@ -177,6 +243,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "query" and args.output and "output" not in inspect.signature(queries[args.name]).parameters:
         parser.error(f"{args.name} stores nothing; use --save for its result")
+    if args.command == "stream" and args.quarantine and args.kind not in ("summaries", "joined"):
+        parser.error("with --quarantine a stream keeps the summaries and the joined rows, and no other kind")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mailgauge").setLevel(logging.INFO)
     args.run(create_session(), args)

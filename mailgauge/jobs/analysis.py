@@ -1,31 +1,52 @@
 """The full analysis: every extract from scratch, into a joined table and three reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailgauge.functions.file_names import is_top_level
 from mailgauge.operators.classification import flag_origin, zip_flags
 from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import MAIN_SUMMARIES, overview_reports, summarise
+from mailgauge.schemas import JOINED_COLUMNS
 from mailgauge.scratch import checkpoint
+from mailgauge.sources.deliveries import ExtractFolder
 from mailgauge.sources.extract_files import read_top_level_extracts
-from mailgauge.sources.tables import replace_table
+from mailgauge.sources.tables import replace_by_portions
 from mailgauge.sources.zip_list import read_zip_list
 
 
-def store_joined_rows(rows: DataFrame, flags: Lookup, table: str, rules: CleaningRules = KEEP_NAN) -> DataFrame:
+def store_joined_rows(
+    portions: Iterable[DataFrame], flags: Lookup, table: str, rules: CleaningRules = KEEP_NAN
+) -> DataFrame:
     """Replace the table by the usable rows, with all their columns and their origin's flag. Nothing is shuffled."""
-    return replace_table(flag_origin(clean(rows, rules), flags), table)
+    joined = (flag_origin(clean(rows, rules), flags) for rows in portions)
+    return replace_by_portions(flags.table.sparkSession, joined, table, JOINED_COLUMNS)
 
 
 def run_analysis(
-    spark: SparkSession, extracts: str, zip_list: str, output: str, rules: CleaningRules = KEEP_NAN
+    spark: SparkSession,
+    extracts: str,
+    zip_list: str,
+    output: str,
+    rules: CleaningRules = KEEP_NAN,
+    *,
+    listing: DataFrame | None = None,
+    quarantine: str | None = None,
 ) -> dict[str, DataFrame]:
     """Store the joined rows of the extracts directly in a folder, then show and return the reports.
 
     The gzip files are decoded once. The reports share one pass over the few columns they need from the new table.
+    ``listing`` and ``quarantine`` are those of an ``ExtractFolder``. A run that fails leaves the earlier table whole.
     """
     flags = zip_flags(read_zip_list(spark, zip_list))
-    joined = store_joined_rows(read_top_level_extracts(spark, extracts), flags, output, rules)
+    if listing is None and quarantine is None:
+        portions = [read_top_level_extracts(spark, extracts)]
+    else:
+        folder = ExtractFolder(spark, extracts, listing, quarantine)
+        portions = folder.portions(folder.files().where(is_top_level("path")))
+    joined = store_joined_rows(portions, flags, output, rules)
     reports = overview_reports(checkpoint(summarise(joined, MAIN_SUMMARIES)))
     for report in reports.values():
         report.show(truncate=False)

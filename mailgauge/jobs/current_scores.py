@@ -4,10 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgauge import storage
 from mailgauge.functions.dates import is_any_day
 from mailgauge.operators.restatements import SCORE_COLUMNS, restate, statements
-from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions
+from mailgauge.scratch import materialize
+from mailgauge.sources.snapshots import Snapshots
+from mailgauge.sources.tables import clustered
+
+_SCORES = "scores"
 
 
 @dataclass(frozen=True)
@@ -16,18 +19,19 @@ class CurrentScores:
     path: str
 
     def read(self) -> DataFrame:
-        return read_partitioned(self.spark, self.path, SCORE_COLUMNS)
+        snapshots = Snapshots(self.spark, self.path)
+        return snapshots.read(snapshots.parts(), _SCORES, SCORE_COLUMNS)
 
     def upsert(self, arrived: DataFrame) -> None:
         """Merge usable rows with ``arrived_at``: new keys are inserted and restated ones updated.
 
-        Only the weeks that the rows mention are read and rewritten. Each stored figure remembers when its
-        file arrived, so files may be merged in any order and any number of times.
+        Only the weeks that the rows mention are read and written anew, as a new version. Each stored figure
+        remembers when its file arrived, so files may be merged in any order and any number of times.
         """
-        affected = self.read()
-        if storage.exists(self.spark, self.path):
-            # The calendar bounds this list, however many rows there are.
-            weeks = [row.period_start for row in arrived.select("period_start").distinct().collect()]
-            affected = affected.where(is_any_day("period_start", weeks))
-        restated = restate(affected, statements(arrived))
-        replace_partitions(clustered(restated, "period_start"), self.path, "period_start")
+        incoming, snapshots = materialize(statements(arrived)), Snapshots(self.spark, self.path)
+        # The calendar bounds this list, however many rows there are.
+        weeks = [row.period_start for row in incoming.select("period_start").distinct().collect()]
+        restated = restate(self.read().where(is_any_day("period_start", weeks)), incoming)
+        written = snapshots.write(clustered(restated, "period_start"), _SCORES, "period_start")
+        if replaced := {part.partition for part in written}:
+            snapshots.publish([part for part in snapshots.parts() if part.partition not in replaced] + written)

@@ -4,7 +4,7 @@ Storing the next version of the log is the last step of a run and the only one t
 stores carries that version's number, so a run that stopped early has disturbed nothing the log refers to.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from mailgauge import storage
 from mailgauge.schemas import PATH_COLUMNS
-from mailgauge.scratch import checkpoint, checkpoint_and_measure
-from mailgauge.sources.deliveries import Deliveries
-from mailgauge.sources.manifests import read_name_arrays, write_name_arrays
+from mailgauge.scratch import checkpoint_and_measure
+from mailgauge.sources.manifests import join_name_arrays, read_name_arrays, write_name_arrays
 from mailgauge.sources.tables import empty_table
 from mailgauge.sources.versions import Versions, data_of
 
@@ -49,6 +48,9 @@ class LogChange:
     def added(self) -> DataFrame:
         return self.files.where("logged_after AND NOT logged_before").select("path")
 
+    def logged(self) -> DataFrame:
+        return self.files.where("logged_after").select("path")
+
     def withdrawn(self) -> DataFrame:
         return self.files.where("logged_before AND NOT logged_after").select("path")
 
@@ -58,6 +60,7 @@ class FileLog:
     """File names as JSON arrays of strings, in versions under ``path``.
 
     Version 0 is a log taken over from elsewhere, the single array ``<path>.json``, or else the empty log.
+    From version 1 on, that file is a copy of the current log for other readers.
     """
 
     spark: SparkSession
@@ -83,11 +86,24 @@ class FileLog:
         """Withdraw each logged file whose ``path`` is no longer present."""
         return self._plan(present, logged_after="logged_before AND listed")
 
+    def plan_rebuild(self, present: DataFrame) -> LogChange:
+        """Like ``plan_withdrawals``, but a new version even if every file is still there."""
+        change = self.plan_withdrawals(present)
+        return replace(change, after=replace(change.after, version=change.before.version + 1))
+
     def commit(self, change: LogChange) -> None:
         """Store the log as it is after the change, unless that is as it was before."""
-        if change.size:
-            write = partial(write_name_arrays, change.files.where("logged_after"), change.after.count)
-            Versions(self.spark, self.path).store(write, change.after.version)
+        versions, copy = Versions(self.spark, self.path), f"{self.path}.json"
+        write = partial(write_name_arrays, change.logged(), change.after.count)
+        if changed := change.after != change.before:
+            versions.store(write, change.after.version)
+        latest = versions.latest()
+        # The sizes differ if a run has stopped between the log and its copy.
+        if latest and (changed or storage.size(self.spark, copy) != latest.size):
+            if storage.is_folder(self.spark, copy):
+                write(copy)
+            else:
+                join_name_arrays(self.spark, data_of(latest.folder), copy)
 
     def _plan(self, listed: DataFrame, logged_after: str) -> LogChange:
         mentions = self.read().selectExpr("path", "true AS in_log").union(listed.selectExpr("path", "false"))
@@ -103,18 +119,3 @@ class FileLog:
         before = FileSet(self.version(), *seen["before"])
         after = before if seen["after"] == seen["before"] else FileSet(before.version + 1, *seen["after"])
         return LogChange(files, before, after)
-
-
-def receive_files(log: FileLog, deliveries: Deliveries) -> DataFrame:
-    """Read the files that a log does not know yet, count their rows and log them.
-
-    Returns the log as it is then stored, with ``is_new`` and, for a new file, its ``rows_read`` before
-    cleaning. This keeps a log of receipt; a summary store extends its own log when it merges the files.
-    """
-    change = log.plan_additions(deliveries.files())
-    counts = change.added().selectExpr("path", "0L AS count")
-    for rows in deliveries.portions(change.added()):
-        counts = counts.union(checkpoint(rows.groupBy("file_name").count()))
-    log.commit(change)
-    receipts = counts.union(log.read().selectExpr("path", "NULL")).groupBy("path")
-    return receipts.agg(F.expr("count(count) > 0 AS is_new"), F.expr("sum(count) AS rows_read"))

@@ -2,14 +2,15 @@
 
 A store is a folder with
 
-* ``processed/processed_files/``, the log of the files that are counted;
+* ``processed/processed_files/``, the log of the files that are counted, and its copy ``processed_files.json``;
 * ``results/<name>_summary/``, the published CSV summaries, stamped with the files they cover;
-* ``_state/``, what the next run builds on, under the same version number as the log.
+* ``_state/``, what the next run builds on, under the same version number as the log;
+* ``rebuilds/``, the summaries and the log that each rebuild has replaced, and the files it found missing.
 """
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,24 @@ from mailgauge import storage
 from mailgauge.functions.measures import sum_or_zero
 from mailgauge.jobs.file_log import FileLog, FileSet, LogChange
 from mailgauge.operators import summaries
-from mailgauge.operators.classification import flag_ends, zip_flags
+from mailgauge.operators.classification import edition_of, flag_ends, zip_flags
 from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import ALL_SUMMARIES, STACKED_COLUMNS, TOTAL_COLUMNS, Summary
-from mailgauge.scratch import checkpoint_and_measure
+from mailgauge.scratch import checkpoint, checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries, ExtractFolder
-from mailgauge.sources.stamps import DamagedStateError, read_stamp, require_intact, stamping, was_ever_stamped
-from mailgauge.sources.summary_folders import has_summary, read_summaries, write_summaries
-from mailgauge.sources.tables import empty_table
+from mailgauge.sources.manifests import write_name_arrays
+from mailgauge.sources.stamps import (
+    STAMP_FILE,
+    DamagedStateError,
+    Stamp,
+    read_stamp,
+    require_intact,
+    stamping,
+    was_ever_stamped,
+)
+from mailgauge.sources.summary_folders import folder_of, has_summary, read_summaries, write_summaries
+from mailgauge.sources.tables import empty_table, read_table
 from mailgauge.sources.versions import VersionedTable
 from mailgauge.sources.zip_list import read_zip_list
 
@@ -35,16 +45,22 @@ logger = logging.getLogger(__name__)
 
 # Where a store keeps its log, its state, and its ZIP list unless a run names another place.
 LOG_FOLDER = "processed/processed_files"
-TOTALS_FOLDER, AVERAGES_FOLDER = "_state/totals", "_state/averages"
+TOTALS_FOLDER, FILE_TOTALS_FOLDER, AVERAGES_FOLDER = "_state/totals", "_state/file_totals", "_state/averages"
 ZIP_LIST_FILE = "zips/rural_zips.csv"
+_EDITION = ", ZIP edition "
 
 
 @dataclass(frozen=True)
 class Update:
-    """What a run did. ``rows_read`` counts the rows it read from new files, before cleaning."""
+    """What a run did. It read ``rows_read`` rows before cleaning, and ``per_file`` has their number by ``path``."""
 
     change: LogChange
     rows_read: int
+    per_file: DataFrame
+
+    @classmethod
+    def without_reading(cls, change: LogChange) -> "Update":
+        return cls(change, 0, empty_table(change.files.sparkSession, {"path": "string", "rows": "bigint"}))
 
     @property
     def new_files(self) -> int:
@@ -73,9 +89,8 @@ class Store(ABC):
         """The keys of the totals that new rows are reduced to."""
         return summaries.grain(self.kinds)
 
-    @property
-    def total_columns(self) -> dict[str, str]:
-        return {**dict.fromkeys(self.keys, "string"), **TOTAL_COLUMNS}
+    def total_columns(self, *more_keys: str) -> dict[str, str]:
+        return {**dict.fromkeys([*summaries.grain(self.kinds), *more_keys], "string"), **TOTAL_COLUMNS}
 
     def published(self) -> DataFrame:
         """The summaries, stacked, as read from their CSV folders."""
@@ -84,28 +99,42 @@ class Store(ABC):
     def update(self, deliveries: Deliveries, flags: Lookup) -> Update:
         """Merge the files that are not logged yet and log them. Without new files nothing is written."""
         change = self.log.plan_additions(deliveries.files())
-        rows_read = self.merge(change, deliveries, flags)
+        update = self.merge(change, deliveries, flags)
         self.log.commit(change)
-        logger.info("%d new files, %d rows read, %d files logged", change.size, rows_read, change.after.count)
-        return Update(change, rows_read)
+        logger.info("%d new files, %d rows read, %d files logged", change.size, update.rows_read, change.after.count)
+        return update
+
+    def receipts(self, update: Update) -> DataFrame:
+        """The stored log, with ``is_new`` for the files of an update and the ``rows_read`` from each of them."""
+        counts = update.per_file.union(update.change.added().selectExpr("path", "0L"))
+        files = counts.union(self.log.read().selectExpr("path", "NULL")).groupBy("path")
+        return files.agg(F.expr("count(rows) > 0 AS is_new"), F.expr("sum(rows) AS rows_read"))
 
     @abstractmethod
-    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
-        """All of an update short of logging: publish the summaries after the change. Returns the rows read."""
-
-    def _read_new_files(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> tuple[DataFrame, int]:
-        """The totals of the added files, portion by portion, and their number of rows before cleaning."""
-        totals, rows_read = empty_table(self.spark, self.total_columns), 0
-        for rows in deliveries.portions(change.added()):
-            # Unusable rows form groups of their own, so the same pass counts them.
-            flagged = flag_ends(self.rules.settle_nans(rows), flags, self.keys)
-            groups = flagged.groupBy(self.rules.usable().alias("usable"), *self.keys)
+    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> Update:
+        """All of an update short of logging: publish the summaries after the change."""
+
+    def _read(self, change: LogChange, portions: Iterable[DataFrame], flags: Lookup) -> tuple[DataFrame, Update]:
+        """The totals of the portions, and from the same pass the rows of each file before cleaning."""
+        totals, update = empty_table(self.spark, self.total_columns(*self.keys)), Update.without_reading(change)
+        for rows in portions:
+            marks = {"usable": self.rules.usable(), "path": F.col("file_name")}
+            flagged = flag_ends(self.rules.settle_nans(rows), flags, self.keys).withColumns(marks)
+            groups = flagged.groupingSets([("usable", *self.keys), ("path",)], "usable", *self.keys, "path")
             portion, seen = checkpoint_and_measure(
-                groups.agg(F.count("*").alias("rows"), *summaries.total_measures()), rows=sum_or_zero("rows")
+                groups.agg(F.count("*").alias("rows"), *summaries.total_measures()),
+                rows=sum_or_zero(F.when(F.isnotnull("path"), F.col("rows"))),
             )
-            totals = totals.unionByName(portion.where("usable").drop("usable", "rows"))
-            rows_read += seen["rows"]
-        return totals, rows_read
+            totals = totals.unionByName(portion.where("usable").drop(*marks, "rows"))
+            per_file = update.per_file.union(portion.select("path", "rows").dropna())
+            update = Update(change, update.rows_read + seen["rows"], per_file)
+        return totals, update
+
+    def _require_log(self, change: LogChange) -> None:
+        """A stopped run leaves the summaries one version ahead of the log. Any more, and the log has been lost."""
+        stamp = read_stamp(self.spark, self.results)
+        if stamp and stamp.version > change.before.version + 1:
+            raise DamagedStateError(f"{self.results} is of {stamp.note}, but the log is at {change.before.version}")
 
     def _is_published(self, files: FileSet) -> bool:
         """Whether the folders show these files, because nothing is new or a stopped run got that far.
@@ -124,7 +153,11 @@ class Store(ABC):
 class SummaryStore(Store):
     """Summaries that always equal one pass over the logged files, because counts and sums are what is merged.
 
-    A ``retractable`` store keeps its totals apart by file, so that a file can be taken out after it is gone.
+    The totals record the rules and the ZIP edition that made them. An update under others fails before it writes,
+    until the store is rebuilt.
+
+    A ``retractable`` store also keeps each file's totals, so that it can be taken out after it is gone. They are
+    stored by *load*, the version of the log that wrote them, and a run rewrites only the loads that lose a file.
     """
 
     retractable: bool = False
@@ -133,23 +166,23 @@ class SummaryStore(Store):
     def keys(self) -> list[str]:
         return super().keys + (["file_name"] if self.retractable else [])
 
-    def totals_of(self, files: FileSet) -> DataFrame:
-        """The stored totals of a version of the log. Raises unless they are of these files and this store's rules."""
-        if not files.count:
-            return empty_table(self.spark, self.total_columns)
-        stamp = self._totals.latest(before=files.version + 1)
-        if stamp is None or stamp.note != self._describe(files):
-            found = stamp.note if stamp else "none"
-            raise DamagedStateError(f"{self._totals.path} should hold totals of {self._describe(files)}; found {found}")
-        return self._totals.rows_of(stamp)
-
-    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
-        old = self.totals_of(change.before)
-        if self._is_published(change.after):
-            return 0
-        new, rows_read = self._read_new_files(change, deliveries, flags)
-        self._publish(change, summaries.add_totals(old.unionByName(new), *self.keys))
-        return rows_read
+    def totals_of(self, files: FileSet, edition: str | None = None) -> DataFrame:
+        """The totals of a version of the log. Raises unless they are of its files, these rules and the edition."""
+        return self._totals.rows_of(self._stamp_of(files, edition))
+
+    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> Update:
+        self._require_log(change)
+        edition = edition_of(flags)
+        old = self.totals_of(change.before, edition)
+        ahead = self._totals.latest()
+        # A stopped run may have published these very files under other rules.
+        comparable = not change.size or (ahead and ahead.note == self._describe(change.after, edition))
+        if self._is_published(change.after) and comparable:
+            return Update.without_reading(change)
+        new, update = self._read(change, deliveries.portions(change.added()), flags)
+        with stamping(self.spark, self.results, change.after.version, change.after.note):
+            self._write_summaries(self._store(change.after, edition, old, new) if change.size else old, self.results)
+        return update
 
     def retract(self, present: DataFrame) -> DataFrame:
         """Take out the logged files whose ``path`` is no longer present, and return their totals.
@@ -160,26 +193,93 @@ class SummaryStore(Store):
         if not self.retractable:
             raise ValueError("Only a retractable store knows what each file has contributed")
         change = self.log.plan_withdrawals(present)
-        totals, withdrawn = self.totals_of(change.before), change.withdrawn().toDF("file_name")
+        self._require_log(change)
+        stamp, gone = self._stamp_of(change.before), change.withdrawn().toDF("file_name")
+        totals = self._totals.rows_of(stamp)
+        withdrawn = checkpoint(self._file_totals(totals).join(gone, "file_name", "left_semi"))
         if not self._is_published(change.after):
-            self._publish(change, totals.join(withdrawn, "file_name", "left_anti"))
+            with stamping(self.spark, self.results, change.after.version, change.after.note):
+                if change.size:
+                    touched = F.col("load").isin(_loads_in(withdrawn))
+                    rest = self._file_totals(totals.where(touched)).join(gone, "file_name", "left_anti").drop("load")
+                    totals = self._store(change.after, stamp.note.partition(_EDITION)[2], totals.where(~touched), rest)
+                self._write_summaries(totals, self.results)
         self.log.commit(change)
         logger.info("%d files withdrawn, %d files logged", change.size, change.after.count)
-        return totals.join(withdrawn, "file_name", "left_semi")
+        return withdrawn
+
+    def rebuild(self, deliveries: Deliveries, flags: Lookup) -> str:
+        """Read the logged files again, and make totals and summaries anew under this store's rules and the flags.
+
+        Nothing but the log is needed, so this also takes over a store that was kept by other means. Logged files that
+        are gone leave the log. Returns the folder that keeps their ``missing_files`` table and the earlier ``results``
+        and ``processed_files``. A rebuild that fails leaves summaries and log as they were.
+        """
+        change = self.log.plan_rebuild(deliveries.files())
+        new, update = self._read(change, deliveries.portions(change.logged()), flags)
+        archive = f"{self.root}/rebuilds/{storage.dated_name(f'version-{change.after.version}')}"
+        change.withdrawn().write.parquet(f"{archive}/missing_files")
+        write_name_arrays(change.files.where("logged_before"), change.before.count, f"{archive}/processed_files")
+        totals = self._store(change.after, edition_of(flags), self._totals.rows_of(None), new)
+        with stamping(self.spark, f"{archive}/draft", change.after.version, change.after.note):
+            self._write_summaries(totals, f"{archive}/draft")
+
+        earlier, current, draft = (
+            [f"{folder}/{STAMP_FILE}", *[folder_of(folder, kind) for kind in ALL_SUMMARIES]]
+            for folder in (f"{archive}/results", self.results, f"{archive}/draft")
+        )
+        # The stamp leaves first and comes last, so it never vouches for a mixture.
+        with storage.moving(self.spark, [*zip(current, earlier), *zip(reversed(draft), reversed(current))]):
+            self.log.commit(change)
+        logger.info("%d rows of %d files read; %d files are gone", update.rows_read, change.after.count, change.size)
+        return archive
 
     @property
     def _totals(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{TOTALS_FOLDER}", self.total_columns)
+        columns = self.total_columns("load") if self.retractable else self.total_columns()
+        return VersionedTable(self.spark, f"{self.root}/{TOTALS_FOLDER}", columns)
 
-    def _describe(self, files: FileSet) -> str:
+    def _describe(self, files: FileSet, edition: str) -> str:
         rules = f"margins up to {self.rules.max_margin}, NaN {'skipped' if self.rules.nan_is_missing else 'kept'}"
-        return f"{files.note}, {rules}, by {' and '.join(self.keys)}"
+        return f"{files.note}, {rules}, by {' and '.join(self.keys)}{_EDITION}{edition}"
 
-    def _publish(self, change: LogChange, totals: DataFrame) -> None:
-        with stamping(self.spark, self.results, change.after.version, change.after.note):
-            if change.size:
-                totals = self._totals.write(totals, change.after.version, self._describe(change.after))
-            write_summaries(summaries.roll_up(totals, self.kinds), self.results, self.kinds)
+    def _stamp_of(self, files: FileSet, edition: str | None = None) -> Stamp | None:
+        if not files.count:
+            return None
+        stamp = self._totals.latest(before=files.version + 1)
+        found = stamp.note if stamp else "none"
+        wanted = self._describe(files, edition or found.partition(_EDITION)[2])
+        if found != wanted:
+            raise DamagedStateError(f"Rebuild the store: {self._totals.path} should be of {wanted}; found {found}")
+        return stamp
+
+    def _file_totals(self, totals: DataFrame) -> DataFrame:
+        """Each file's share of the totals. Raises if the shares do not add up to them."""
+        columns, loads = self.total_columns("file_name", "load"), _loads_in(totals)
+        if not loads:
+            return empty_table(self.spark, columns)
+        shares = read_table(self.spark, f"{self.root}/{FILE_TOTALS_FOLDER}", columns).where(F.col("load").isin(loads))
+        if shares.agg(F.sum("records")).first() != totals.agg(F.sum("records")).first():
+            raise DamagedStateError(f"{self.root}/{FILE_TOTALS_FOLDER} has lost data")
+        return shares
+
+    def _store(self, files: FileSet, edition: str, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store the sum of stored and new totals as those of the files."""
+        if self.retractable:
+            folder = f"{self.root}/{FILE_TOTALS_FOLDER}/load={files.version}"
+            new.write.mode("overwrite").parquet(folder)
+            new = read_table(self.spark, folder, self.total_columns()).withColumn("load", F.lit(str(files.version)))
+        keys = [name for name in self._totals.columns if name not in TOTAL_COLUMNS]
+        totals = summaries.add_totals(old.unionByName(new), *keys)
+        return self._totals.write(totals, files.version, self._describe(files, edition))
+
+    def _write_summaries(self, totals: DataFrame, results: str) -> None:
+        write_summaries(summaries.roll_up(totals, self.kinds), results, self.kinds)
+
+
+def _loads_in(totals: DataFrame) -> list[str]:
+    """There is at most one load for each run, however many files and rows it had."""
+    return [row.load for row in totals.select("load").distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -190,22 +290,24 @@ class UnweightedStore(Store):
     It keeps no totals, so the store cannot turn to exact updates without being rebuilt.
     """
 
-    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> int:
+    def merge(self, change: LogChange, deliveries: Deliveries, flags: Lookup) -> Update:
         if storage.exists(self.spark, f"{self.root}/{TOTALS_FOLDER}"):
             raise ValueError(f"{self.root} holds exact summaries, which an unweighted merge would spoil for good")
+        self._require_log(change)
         if self._is_published(change.after):
-            return 0
+            return Update.without_reading(change)
         old = self._saved_copy(change.before)
-        new, rows_read = self._read_new_files(change, deliveries, flags)
+        new, update = self._read(change, deliveries.portions(change.added()), flags)
         merged = summaries.merge_unweighted(old, summaries.roll_up(new, self.kinds))
         with stamping(self.spark, self.results, change.after.version, change.after.note):
             write_summaries(merged, self.results, self.kinds)
-        return rows_read
+        return update
 
     def _saved_copy(self, files: FileSet) -> DataFrame:
-        """What the folders held for these files. They are about to be replaced, and a restart must still find it."""
-        if not files.count:
-            return empty_table(self.spark, STACKED_COLUMNS)
+        """What the folders held for these files. They are about to be replaced, and a restart must still find it.
+
+        Summaries count even if no log came with them.
+        """
         copies = VersionedTable(self.spark, f"{self.root}/{AVERAGES_FOLDER}", STACKED_COLUMNS)
         saved = copies.latest()
         if saved and saved.note == files.note:
@@ -220,7 +322,27 @@ def store_flags(spark: SparkSession, root: str, zip_list: str | None = None) ->
 
 
 def run_update(
-    spark: SparkSession, root: str, zip_list: str | None = None, kinds: Sequence[Summary] = ALL_SUMMARIES
+    spark: SparkSession,
+    root: str,
+    zip_list: str | None = None,
+    kinds: Sequence[Summary] = ALL_SUMMARIES,
+    listing: DataFrame | None = None,
 ) -> Update:
-    """The incremental job for a store whose gzip extracts are delivered into its own folder."""
-    return SummaryStore(spark, root, kinds).update(ExtractFolder(spark, root), store_flags(spark, root, zip_list))
+    """The incremental job for a store whose gzip extracts are delivered into its own folder.
+
+    With a ``listing``, the store's inventory table, the folder is not walked.
+    """
+    deliveries = ExtractFolder(spark, root, listing)
+    return SummaryStore(spark, root, kinds).update(deliveries, store_flags(spark, root, zip_list))
+
+
+def run_rebuild(
+    spark: SparkSession,
+    root: str,
+    zip_list: str | None = None,
+    kinds: Sequence[Summary] = ALL_SUMMARIES,
+    listing: DataFrame | None = None,
+) -> str:
+    """Rebuild such a store from its logged files, after which ``run_update`` carries on."""
+    deliveries = ExtractFolder(spark, root, listing)
+    return SummaryStore(spark, root, kinds).rebuild(deliveries, store_flags(spark, root, zip_list))

@@ -1,5 +1,6 @@
-"""The joined rows as a living table: stored by reporting week, extended by new files, relabelled when ZIPs change."""
+"""The joined rows as a living table: stored by reporting week, extended by new files, relabelled and compacted."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -7,26 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_rural, pad_zip
-from mailgauge.jobs.file_log import FileLog
 from mailgauge.operators.classification import flag_origin
 from mailgauge.operators.cleaning import SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import RURAL_URBAN, averages, roll_up, totals
-from mailgauge.schemas import JOINED_COLUMNS
-from mailgauge.scratch import checkpoint_and_measure
+from mailgauge.schemas import JOINED_COLUMNS, PATH_COLUMNS
+from mailgauge.scratch import checkpoint, checkpoint_and_measure
 from mailgauge.sources.deliveries import Deliveries
+from mailgauge.sources.snapshots import Part, Snapshots
 from mailgauge.sources.summary_folders import replace_summary
-from mailgauge.sources.tables import clustered, read_partitioned, replace_partitions
+from mailgauge.sources.tables import clustered
 
 # More writers would even out a hot week further, but leave more small files for all the others.
 WRITERS_PER_WEEK = 4
+ROWS_PER_FILE = 5_000_000
+WEEK = "period_start"
+_ROWS, _FILES = "rows", "files"
 
 
 @dataclass(frozen=True)
 class JoinedTable:
-    """Partitioned by ``load`` and by week. A load has the number of the log's version that names its files.
+    """Every change is a new version of the rows together with the names of the files they came from.
 
-    Late rows are thus added without rewriting their week, and a load that is repeated replaces itself.
+    Late rows are added beside the stored rows of their week, which are not rewritten until it is compacted.
     """
 
     spark: SparkSession
@@ -34,39 +38,42 @@ class JoinedTable:
     rules: CleaningRules = SKIP_NAN
 
     @property
-    def log(self) -> FileLog:
-        return FileLog(self.spark, f"{self.path}/files")
+    def snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, self.path)
 
-    @property
-    def rows_folder(self) -> str:
-        return f"{self.path}/rows"
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table as of a version, by default the current one. A version that is damaged raises."""
+        return self.snapshots.read(self.snapshots.parts(version), _ROWS, JOINED_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """The stored rows with their ``load``. Those of a load that stopped before it was logged stay hidden."""
-        stored = read_partitioned(self.spark, self.rows_folder, {**JOINED_COLUMNS, "load": "int"})
-        return stored.where(F.col("load") <= self.log.version())
+    def restore(self, version: int) -> int:
+        """Undo all changes since a version by publishing it again. Files added since then count as new again."""
+        return self.snapshots.publish(self.snapshots.parts(version))
 
     def start_from(self, rows: DataFrame, flags: Lookup) -> None:
-        """Clean, flag and store the rows as load 0: history whose files will not be offered."""
-        self._store([rows], flags, load=0)
+        """Make the rows, cleaned and flagged, the whole table: history whose files will not be offered."""
+        self.snapshots.publish(self._write([rows], flags))
 
     def add_new_files(self, deliveries: Deliveries, flags: Lookup) -> int:
-        """Add the files that the table's log does not know, and return the number of the load before them."""
-        change = self.log.plan_additions(deliveries.files())
-        if change.size:
-            self._store(deliveries.portions(change.added()), flags, change.after.version)
-            self.log.commit(change)
-        return change.before.version
-
-    def weekly_growth(self, since_load: int) -> DataFrame:
-        """Per week, the rows up to a load and those added since, and the rural figures as they now stand."""
-        added, rural_score = F.col("load") > since_load, F.when(is_rural(), F.col("score"))
-        weeks = self.read().groupBy("period_start")
+        """Add the files that the table does not have yet, and return the number of the version before them."""
+        before = self.snapshots.version()
+        parts = self.snapshots.parts(before)
+        unknown = deliveries.files().subtract(self.snapshots.read(parts, _FILES, PATH_COLUMNS))
+        new, counted = checkpoint_and_measure(unknown, files=F.count("*"))
+        if counted["files"]:
+            added = self._write(deliveries.portions(new), flags) + self.snapshots.write(new, _FILES)
+            self.snapshots.publish(parts + added)
+        return before
+
+    def weekly_growth(self, since_version: int) -> DataFrame:
+        """Per week, the rows of a version and those added since, and the rural figures as they now stand."""
+        before = self.read(since_version).select(WEEK, F.lit(True).alias("old"))
+        now = self.read().select(WEEK, F.lit(False).alias("old"), F.when(is_rural(), F.col("score")).alias("rural"))
+        weeks = now.unionByName(before, allowMissingColumns=True).groupBy(WEEK)
         return weeks.agg(
-            F.count_if(~added).alias("records_before"),
-            F.count_if(added).alias("records_added"),
-            F.count(rural_score).alias("rural_records"),
-            F.avg(rural_score).alias("rural_avg_score"),
+            F.count_if("old").alias("records_before"),
+            F.expr("count_if(NOT old) - count_if(old) AS records_added"),
+            F.count("rural").alias("rural_records"),
+            F.avg("rural").alias("rural_avg_score"),
         )
 
     def relabel(self, flags: Lookup, results: str) -> DataFrame:
@@ -80,16 +87,41 @@ class JoinedTable:
             flag_origin(per_origin, flags), zips=F.count_if(~F.equal_null("old_flag", "rural_urban"))
         )
         if changed["zips"]:
-            # The files are grouped by load and week already, so they are rewritten without a shuffle.
-            replace_partitions(flag_origin(stored.drop("old_flag"), flags), self.rows_folder, "load", "period_start")
+            # The files are grouped by week already, so they are rewritten without a shuffle.
+            relabelled = self.snapshots.write(flag_origin(stored.drop("old_flag"), flags), _ROWS, WEEK)
+            self.snapshots.publish([part for part in self.snapshots.parts() if part.table != _ROWS] + relabelled)
         replace_summary(roll_up(origins, [RURAL_URBAN]), results, RURAL_URBAN)
         moves = origins.groupBy("old_flag", F.col("rural_urban").alias("new_flag"))
         return moves.agg(F.count("*").alias("zips"), *averages("avg_score", "avg_days"))
 
-    def _store(self, portions: Iterable[DataFrame], flags: Lookup, load: int) -> None:
-        for number, rows in enumerate(portions):
+    def files_by_week(self) -> Counter[str | None]:
+        """The number of data files of each week, which is named by its date as text."""
+        files: Counter[str | None] = Counter()
+        for part in self.snapshots.parts():
+            if part.table == _ROWS:
+                files[part.partition] += part.files
+        return files
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the weeks that have more files than their rows need. A large week is split over many tasks."""
+        sizes = checkpoint(self.read().groupBy(WEEK).agg(F.ceil(F.count("*") / rows_per_file).alias("needed")))
+        # The calendar bounds this list, however many rows there are.
+        needed = dict(sizes.select(F.col(WEEK).cast("string"), "needed").collect())
+        files, parts = self.files_by_week(), self.snapshots.parts()
+        scattered = {part for part in parts if part.table == _ROWS and files[part.partition] > needed[part.partition]}
+        if not scattered:
+            return
+        # A row's place in its file spreads even identical rows, and is the same when a task is run again.
+        rows = self.snapshots.read(list(scattered), _ROWS, JOINED_COLUMNS)
+        rows = rows.withColumn("ticket", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        dealt = Lookup.of(sizes, WEEK, null_keys=True).attach(rows).withColumn("file", F.pmod("ticket", "needed"))
+        merged = dealt.repartition(sum(needed.values()), WEEK, "file").select(*JOINED_COLUMNS)
+        untouched = [part for part in parts if part not in scattered]
+        self.snapshots.publish(untouched + self.snapshots.write(merged, _ROWS, WEEK))
+
+    def _write(self, portions: Iterable[DataFrame], flags: Lookup) -> list[Part]:
+        parts = []
+        for rows in portions:
             joined = flag_origin(clean(rows, self.rules), flags).select(*JOINED_COLUMNS)
-            writer = clustered(joined, "period_start", WRITERS_PER_WEEK).write.partitionBy("period_start")
-            # The first portion clears away whatever a stopped attempt at this load has left.
-            writer = writer.mode("append" if number else "overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(f"{self.rows_folder}/load={load}")
+            parts += self.snapshots.write(clustered(joined, WEEK, WRITERS_PER_WEEK), _ROWS, WEEK)
+        return parts

@@ -11,7 +11,7 @@ from mailgauge.schemas import ROW_COLUMNS
 from mailgauge.sources.deliveries import ExtractFolder
 from mailgauge.sources.extract_files import list_extracts, read_raw_lines
 from mailgauge.sources.manifests import read_file_index, read_tracker
-from mailgauge.sources.tables import empty_table, replace_table
+from mailgauge.sources.tables import replace_by_portions, replace_table
 from mailgauge.sources.zip_list import read_zip_list
 
 # The tables that come from files at a location of their own, and how each is read.
@@ -24,10 +24,11 @@ READERS = {
 }
 
 
-def land_tables(spark: SparkSession, store: str, tables: str, **locations: str) -> None:
+def land_tables(spark: SparkSession, store: str, tables: str, quarantine: str | None = None, **locations: str) -> None:
     """Replace the tables in a folder by a store's extracts, listing, log and ZIP list, values unchanged.
 
-    ``locations`` names the files of further tables among the ``READERS``, or another ZIP list.
+    ``locations`` names the files of further tables among the ``READERS``, or another ZIP list. With a
+    ``quarantine`` folder, extracts may have differing headers and broken lines.
     """
     for name, location in {"rural_zips": f"{store}/{ZIP_LIST_FILE}", **locations}.items():
         replace_table(READERS[name](spark, location), f"{tables}/{name}.parquet")
@@ -35,7 +36,6 @@ def land_tables(spark: SparkSession, store: str, tables: str, **locations: str)
 
     # The rows are those of the stored listing, even if more files arrive in the meantime.
     listing = replace_table(list_extracts(spark, store), f"{tables}/bucket_objects.parquet")
-    delivered = ExtractFolder(spark, store, listing)
-    replace_table(empty_table(spark, ROW_COLUMNS), f"{tables}/extracts.parquet")
-    for rows in delivered.portions(delivered.files()):
-        rows.select(*ROW_COLUMNS).write.mode("append").parquet(f"{tables}/extracts.parquet")
+    delivered = ExtractFolder(spark, store, listing, quarantine)
+    portions = (rows.select(*ROW_COLUMNS) for rows in delivered.portions(delivered.files()))
+    replace_by_portions(spark, portions, f"{tables}/extracts.parquet", ROW_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.operators.classification import CLASSIFICATION_COLUMNS, classify_zips, compare_editions
+from mailgauge.operators.lookup import Lookup
 from mailgauge.scratch import checkpoint_and_measure
 from mailgauge.sources.tables import read_partitioned, replace_table
 from mailgauge.sources.versions import VersionedTable
@@ -24,6 +25,13 @@ class ZipTable:
     def zips(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/zips", CLASSIFICATION_COLUMNS)
 
+    def flags(self) -> Lookup:
+        """The flags of the current edition, for a job to use in place of a published list."""
+        current = self.zips.latest()
+        if current is None:
+            raise FileNotFoundError(f"There is no stored ZIP classification at {self.path}")
+        return Lookup.of(self.zips.rows_of(current).select("zip_code", "rural_urban"), "zip_code")
+
     def changes(self) -> DataFrame:
         """Every insert, update and delete that a merge has made, with the number of its ``edition``."""
         return read_partitioned(self.spark, f"{self.path}/changes", {**CHANGE_COLUMNS, "edition": "int"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.functions.zips import is_classified, is_five_digits, label_of, pad_zip
 from mailgauge.operators.lookup import Lookup, fits_broadcast
-from mailgauge.scratch import checkpoint
+from mailgauge.scratch import checkpoint, measure
 
 CLASSIFICATION_COLUMNS = {"zip_code": "string", "listings": "bigint", "rural_urban": "string", "status": "string"}
 # The flag column of each end of a row, and the ZIP it is taken from.
@@ -55,6 +55,12 @@ def zip_flags(zip_list: DataFrame) -> Lookup:
     return Lookup.of(checkpoint(one_flag_per_zip(zip_list).select(*columns)), "zip_code")
 
 
+def edition_of(flags: Lookup) -> str:
+    """A checksum of which ZIP has which flag. The order and the repeats of the list behind them do not matter."""
+    checksum = F.expr("coalesce(bit_xor(xxhash64(zip_code, rural_urban)), 0)")
+    return f"{measure(flags.table.dropna(), checksum=checksum)['checksum'] % 2**64:016x}"
+
+
 def flag_zip(rows: DataFrame, flags: Lookup, column: str, name: str) -> DataFrame:
     """Add the flag of the ZIP in ``column`` as ``name``; null if the ZIP has none."""
     return flags.attach(rows, pad_zip(column), values={name: "rural_urban"})

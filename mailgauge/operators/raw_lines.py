@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.functions import csv_text
 from mailgauge.operators.lookup import Lookup
-from mailgauge.schemas import EXTRACT_COLUMNS, MEASURES, NEEDED_COLUMNS
+from mailgauge.schemas import EXTRACT_COLUMNS, MEASURES, NEEDED_COLUMNS, ROW_COLUMNS
 from mailgauge.scratch import checkpoint
 
 QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
@@ -52,13 +52,25 @@ def _computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def _unknown_columns() -> Column:
+    """The place of each name in a header that is no standard column. Of repeated names the first counts."""
+    names = F.array_except("names", F.lit(list(ROW_COLUMNS)))
+    return F.map_from_arrays(names, F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int")))
+
+
+def _added_fields() -> Column:
+    values = F.transform_values("unknown", lambda _, place: csv_text.unquote(F.get("fields", place)))
+    return F.map_filter(values, lambda _, value: value != "").alias("added")
+
+
+def check_lines(lines: DataFrame, keep_added: bool = False) -> DataFrame:
     """Every data line with its typed values, or with its text and the ``reason`` why it cannot be read.
 
-    Columns are matched by name. Unknown ones are ignored; absent ones and empty fields are null.
+    Columns are matched by name. Absent ones and empty fields are null. Unknown ones are ignored, or with
+    ``keep_added`` their fields that are not empty make up the map ``added``.
     """
     positions = {f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in EXTRACT_COLUMNS}
-    records = _records(lines, **positions)
+    records = _records(lines, **positions, **({"unknown": _unknown_columns()} if keep_added else {}))
     fields = records.withColumns({name: F.get("fields", f"{name}_at") for name in EXTRACT_COLUMNS})
     unquoted = fields.withColumns({name: csv_text.unquote(F.col(name)) for name in EXTRACT_COLUMNS})
     texts = unquoted.withColumns({name: F.nullif(name, F.lit("")) for name in EXTRACT_COLUMNS})
@@ -81,13 +93,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         *[F.col(f"{name}_value" if name in converters else name).alias(name) for name in EXTRACT_COLUMNS],
+        *([_added_fields()] if keep_added else []),
         F.when(faulty, F.col("line")).alias("line"),
         F.when(faulty & (F.col("line") == F.col("header")), "header_repeat").otherwise(F.col("fault")).alias("reason"),
     )
 
 
 def well_formed(checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnull("reason")).select("file_name", "line_no", *EXTRACT_COLUMNS)
+    return checked.where(F.isnull("reason")).drop("line", "reason")
 
 
 def malformed(checked: DataFrame) -> DataFrame:

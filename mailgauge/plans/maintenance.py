@@ -1,8 +1,13 @@
 """Bringing stored tables from the state that the processed log describes to the state of the store today."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge.functions.dates import date_literal
+from mailgauge.functions.zips import is_rural
 from mailgauge.jobs.current_scores import CurrentScores
 from mailgauge.jobs.incremental import SummaryStore, UnweightedStore
 from mailgauge.jobs.joined_table import JoinedTable
@@ -10,12 +15,13 @@ from mailgauge.jobs.mergeable_states import DailyTotals
 from mailgauge.jobs.refresh import refresh
 from mailgauge.jobs.zip_table import ZipTable
 from mailgauge.operators.classification import zip_flags
-from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN
-from mailgauge.operators.inventory import discover, with_arrival
+from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN, CleaningRules
+from mailgauge.operators.inventory import discover, extract_objects, extract_paths, with_arrival
 from mailgauge.operators.lookup import join_groups
 from mailgauge.operators.summaries import DISTRICT, MAIN_SUMMARIES, grain
 from mailgauge.plans.inputs import Inputs
 from mailgauge.scratch import checkpoint, work_folder
+from mailgauge.sources.deliveries import ExtractTable
 from mailgauge.sources.summary_folders import read_summary
 
 
@@ -49,6 +55,26 @@ def summary_file_retraction(spark: SparkSession, tables: str, output: str | None
     return districts.select(*keys, "records", "removed_records", *DISTRICT.averages)
 
 
+def store_rules_change(
+    spark: SparkSession, tables: str, output: str | None = None, max_margin: float = 0.1
+) -> DataFrame:
+    """Move a store to the revised ZIP list and then to a wider margin, and give its district summary at each stage."""
+    inputs = Inputs(spark, tables)
+    store, revised = SummaryStore(spark, output or work_folder(spark, "store")), zip_flags(inputs["rural_zips_revised"])
+    present = ExtractTable(inputs["extracts"], inputs["bucket_objects"].selectExpr("object_name AS path"))
+
+    def districts(stage: str) -> DataFrame:
+        return checkpoint(read_summary(spark, store.results, DISTRICT).select(F.lit(stage).alias("stage"), "*"))
+
+    store.update(replace(present, offered=present.offered.intersect(inputs["processed_log"])), inputs.flags)
+    stages = [districts("start")]
+    store.rebuild(present, revised)
+    store.update(inputs.stored_files(), revised)
+    stages.append(districts("new_zips"))
+    replace(store, rules=CleaningRules(max_margin)).rebuild(present, revised)
+    return reduce(DataFrame.union, [*stages, districts("new_limit")])
+
+
 def daily_summary_state(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store counts and sums by day of arrival, from which the summaries can be merged and any day replayed."""
     state = DailyTotals(spark, output or work_folder(spark, "daily-totals"))
@@ -82,6 +108,28 @@ def joined_table_relabel(spark: SparkSession, tables: str, output: str | None =
     return table.relabel(zip_flags(inputs["rural_zips_revised"]), results=f"{table.path}/results")
 
 
+def joined_table_compaction(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load the joined table month by month, compact it, and give each week's figures and its files before and after."""
+    inputs = Inputs(spark, tables)
+    table = JoinedTable(spark, output or work_folder(spark, "joined"), KEEP_NAN)
+    files = extract_objects(inputs["bucket_objects"]).withColumn("month", F.trunc("updated_at", "month"))
+    for (month,) in sorted(files.select("month").distinct().collect()):
+        arrived = extract_paths(files.where(F.col("month") == date_literal(month)))
+        table.add_new_files(ExtractTable(inputs["extracts"], arrived), inputs.flags)
+
+    def files_now() -> Column:
+        counts = [F.lit(item) for week, count in table.files_by_week().items() for item in (week or "", count)]
+        return F.create_map(*counts).cast("map<string, bigint>")[F.expr("coalesce(string(period_start), '')")]
+
+    files_before = files_now()
+    table.compact()
+    weeks = table.read().groupBy("period_start")
+    figures = weeks.agg(
+        F.count("*").alias("records"), F.avg("score").alias("avg_score"), F.count_if(is_rural()).alias("rural_records")
+    )
+    return figures.withColumns({"files_before": files_before, "files_after": files_now()})
+
+
 def zip_classification_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the revised ZIP list into the stored classification, and tell what it does to each ZIP."""
     inputs = Inputs(spark, tables)

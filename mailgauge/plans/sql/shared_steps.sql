@@ -125,4 +125,15 @@ judged_lines AS (
         WHEN period IS DISTINCT FROM try_cast(period AS DATE)::VARCHAR OR length(period) <> 10 THEN 'date'
     END AS fault
     FROM named_fields
+),
+-- The data lines with their measures as numbers, their origin's flag and what becomes of them.
+sorted_lines AS (
+    SELECT judged_lines.*, flag, [try_cast(m AS DOUBLE) FOR m IN measures] AS numbers,
+           CASE WHEN fault IS NOT NULL THEN 'malformed'
+                WHEN orgn_zip_5 <> '-1' AND measures[1] IS NOT NULL AND try_cast(measures[4] AS DOUBLE) <= 0.05
+                    THEN 'kept'
+                ELSE 'rejected'
+           END AS outcome
+    FROM judged_lines
+    LEFT JOIN zip_flags ON zip = if(regexp_full_match(orgn_zip_5, '[0-9]{1,4}'), lpad(orgn_zip_5, 5, '0'), orgn_zip_5)
 )

@@ -56,7 +56,7 @@ def batch_joined_table(spark: SparkSession, tables: str, output: str | None = No
     """Store the usable rows of the top-level extracts with the flag of their origin, as the full analysis does."""
     inputs = Inputs(spark, tables)
     rows = inputs["extracts"].where(is_extract_name("file_name", subfolders=False))
-    return store_joined_rows(rows, inputs.flags, output or work_folder(spark, "joined"))
+    return store_joined_rows([rows], inputs.flags, output or work_folder(spark, "joined"))
 
 
 def label_both_ends(spark: SparkSession, tables: str) -> DataFrame:

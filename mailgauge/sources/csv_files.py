@@ -21,6 +21,8 @@ READ_OPTIONS = {
     "nullValue": "\uffffnull\uffff",
 }
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Marks a folder whose quotes are doubled. Other Spark jobs put a backslash before them unless told otherwise.
+DIALECT_FILE = "_RFC4180"
 
 
 class MissingColumnsError(ValueError):
@@ -38,10 +40,15 @@ def schema_for_header(header: str, known: Mapping[str, str], needed: Collection[
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    storage.write_text(rows.sparkSession, f"{folder}/{DIALECT_FILE}", "")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """All ``.csv`` files of a folder as one table; empty if there are none or the folder is missing."""
+    """All ``.csv`` files of a folder as one table; empty if there are none or the folder is missing.
+
+    A folder that was written elsewhere is read in Spark's default dialect.
+    """
     if not storage.exists(spark, folder):
         return empty_table(spark, columns)
-    return spark.read.schema(ddl(columns)).options(**READ_OPTIONS, pathGlobFilter="*.csv").csv(folder)
+    reader = spark.read.schema(ddl(columns)).options(**READ_OPTIONS, pathGlobFilter="*.csv")
+    return reader.csv(folder, escape='"' if storage.exists(spark, f"{folder}/{DIALECT_FILE}") else "\\")

@@ -1,5 +1,6 @@
 """Where the incremental jobs get their files: from the folder they are delivered to, or from a landed table."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -8,11 +9,25 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge.functions.file_names import without_part
 from mailgauge.operators.inventory import extract_paths, rows_of_files
+from mailgauge.operators.ordering import running_total
 from mailgauge.operators.raw_lines import check_lines, malformed, well_formed
-from mailgauge.scratch import materialize
+from mailgauge.schemas import PATH_COLUMNS
+from mailgauge.scratch import checkpoint_and_measure, materialize, work_folder
 from mailgauge.sources.extract_files import list_extracts, read_extracts, read_raw_lines
-from mailgauge.sources.tables import replace_table
+from mailgauge.sources.tables import read_table, replace_table
+
+
+def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse numbered lines once, into typed rows with their ``added`` columns and the lines that cannot be read."""
+    checked = materialize(check_lines(lines, keep_added=True))
+    rows = well_formed(checked).drop("line_no").withColumn("file_name", without_part(F.col("file_name")))
+    return rows, malformed(checked)
+
+
+def _names(page: DataFrame) -> list[str]:
+    return sorted(file.path for file in page.collect())
 
 
 class Deliveries(Protocol):
@@ -31,7 +46,8 @@ class ExtractFolder:
     each ``object_name`` relative to the folder.
 
     Differing headers and broken lines fail the job, unless there is a ``quarantine``. Then each file is read by
-    its own header, which is slower, and the broken lines are stored there at least once.
+    its own header, which is slower, the broken lines are stored there at least once, and the fields of
+    unknown columns are passed on in the map ``added``.
     """
 
     spark: SparkSession
@@ -44,21 +60,28 @@ class ExtractFolder:
         return extract_paths(list_extracts(self.spark, self.folder) if self.listing is None else self.listing)
 
     def portions(self, files: DataFrame) -> Iterator[DataFrame]:
-        # Spark's reader takes its paths as a list, so the names are fetched one bounded page at a time.
-        remaining = files
-        while page := [file.path for file in remaining.orderBy("path").take(self.files_per_portion)]:
-            yield self._read(page)
-            if len(page) < self.files_per_portion:
-                return
-            remaining = files.where(F.col("path") > page[-1])
+        return map(self._read, self._pages(files))
+
+    def _pages(self, files: DataFrame) -> Iterator[list[str]]:
+        """Spark's reader takes its paths as a list, so the names are fetched one bounded page at a time."""
+        files, counted = checkpoint_and_measure(files.select("path").distinct(), files=F.count("*"))
+        if counted["files"] > self.files_per_portion:
+            folder = f"{work_folder(self.spark, 'pages')}/names"
+            numbered = running_total(files, F.lit(1), ["path"])
+            paged = numbered.selectExpr("path", f"(running - 1) DIV {self.files_per_portion} AS page")
+            paged.repartition("page").write.parquet(folder, partitionBy="page")
+            for page in range(math.ceil(counted["files"] / self.files_per_portion)):
+                yield _names(read_table(self.spark, f"{folder}/page={page}", PATH_COLUMNS))
+        elif counted["files"]:
+            yield _names(files)
 
     def _read(self, names: list[str]) -> DataFrame:
         if self.quarantine is None:
             return read_extracts(self.spark, self.folder, names)
-        checked = materialize(check_lines(read_raw_lines(self.spark, self.folder, names)))
+        rows, broken = sort_out_lines(read_raw_lines(self.spark, self.folder, names))
         portion = sha256("\n".join(names).encode()).hexdigest()
-        replace_table(malformed(checked), f"{self.quarantine}/portion={portion}")
-        return well_formed(checked).drop("line_no")
+        replace_table(broken, f"{self.quarantine}/portion={portion}")
+        return rows
 
 
 @dataclass(frozen=True)

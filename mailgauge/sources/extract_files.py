@@ -75,29 +75,41 @@ def read_top_level_extracts(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of extracts at {folder}")
     pattern = f"{storage.literal(folder)}/{EXTRACT_PREFIX}*{EXTRACT_SUFFIX}"
-    example = storage.first_match(spark, pattern)
+    names = storage.names_in(spark, folder)
+    example = next((name for name in names if name.startswith(EXTRACT_PREFIX) and name.endswith(EXTRACT_SUFFIX)), None)
     if example is None:
         return empty_table(spark, ROW_COLUMNS)
-    return _read_typed(spark, folder, [pattern], storage.literal(example)).where(is_top_level("file_name"))
+    return _read_typed(spark, folder, [pattern], *_paths(folder, [example])).where(is_top_level("file_name"))
 
 
-def read_raw_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The lines of all gzip files under a folder, or of the named ones, as ``file_name``, ``line_no`` and ``line``.
+def _as_lines(scan: DataFrame, folder: str) -> DataFrame:
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return scan.select(_relative_path(scan.sparkSession, folder).alias("file_name"), line.alias("line"))
 
-    The lines are landed as Parquet, which unlike gzip can be split: a huge file is then parsed by many tasks.
-    """
+
+def read_raw_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all gzip files under a folder, or of the named ones, as ``file_name``, ``line_no`` and ``line``."""
     with storage.batched_listing(spark):
         reader = spark.read.options(**_LISTING_OPTIONS, **STRICT_OPTIONS, lineSep="\n")
         scan = reader.text(folder if names is None else _paths(folder, names))
-    text = F.col("value")
-    landed = materialize(
-        scan.select(
-            _relative_path(spark, folder).alias("file_name"),
-            # One task reads a gzip file from start to end, so within a file this rises in steps of one.
-            F.monotonically_increasing_id().alias("line_id"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-        )
-    )
+    return number_lines(_as_lines(scan, folder))
+
+
+def stream_raw_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The lines of extracts as they arrive. A batch has whole files, ready for ``number_lines``."""
+    reader = spark.readStream.options(**_LISTING_OPTIONS, **STRICT_OPTIONS, **STREAM_OPTIONS, lineSep="\n")
+    lines = _as_lines(reader.option("maxFilesPerTrigger", files_per_batch).text(folder), folder)
+    return lines.where(is_extract_name(without_part(F.col("file_name"))))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines that are still in the order in which they were read.
+
+    The lines are landed as Parquet, which unlike gzip can be split: a huge file is then parsed by many tasks.
+    """
+    # One task reads a gzip file from start to end, so within a file this rises in steps of one.
+    landed = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
     starts = checkpoint(landed.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
     numbered = Lookup.of(starts, "file_name").attach(landed)
     return numbered.selectExpr("file_name", "line_id - first_id + 1 AS line_no", "line")

@@ -42,3 +42,14 @@ def write_name_arrays(files: DataFrame, count: int, folder: str) -> None:
         F.expr("to_json(sort_array(collect_list(path))) AS value")
     )
     arrays.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+
+
+def join_name_arrays(spark: SparkSession, folder: str, path: str) -> None:
+    """Make a file hold a folder's arrays as one, a page at a time. The file has as many bytes as the folder."""
+    pages = sorted(name for name in storage.names_in(spark, folder) if name.startswith("part-"))
+
+    def piece(page: str) -> str:
+        names = storage.read_text(spark, f"{folder}/{page}").strip()[1:-1]
+        return f"{'[' if page == pages[0] else ' '}{names}{']' if page == pages[-1] else ','}\n"
+
+    storage.write_text(spark, path, map(piece, pages))

@@ -14,7 +14,7 @@ from mailgauge.session import side_by_side
 from mailgauge.sources.csv_files import read_csv_folder, write_csv_folder
 
 
-def _folder(results: str, summary: Summary) -> str:
+def folder_of(results: str, summary: Summary) -> str:
     return f"{results}/{summary.name}_summary"
 
 
@@ -32,12 +32,12 @@ def as_published(stacked: DataFrame, summary: Summary) -> DataFrame:
 
 
 def has_summary(spark: SparkSession, results: str, summary: Summary) -> bool:
-    return storage.exists(spark, _folder(results, summary))
+    return storage.exists(spark, folder_of(results, summary))
 
 
 def read_summary(spark: SparkSession, results: str, summary: Summary) -> DataFrame:
     """One summary as it is stored; empty if it has not been written yet."""
-    return read_csv_folder(spark, _folder(results, summary), _columns(summary))
+    return read_csv_folder(spark, folder_of(results, summary), _columns(summary))
 
 
 def read_summaries(spark: SparkSession, results: str, summaries: Sequence[Summary] = ALL_SUMMARIES) -> DataFrame:
@@ -57,12 +57,12 @@ def read_summaries(spark: SparkSession, results: str, summaries: Sequence[Summar
 
 def replace_summary(stacked: DataFrame, results: str, summary: Summary) -> DataFrame:
     """Replace one summary's folder, and return the summary as it reads back."""
-    write_csv_folder(as_published(stacked, summary), _folder(results, summary))
+    write_csv_folder(as_published(stacked, summary), folder_of(results, summary))
     return read_summary(stacked.sparkSession, results, summary)
 
 
 def write_summaries(stacked: DataFrame, results: str, summaries: Sequence[Summary] = ALL_SUMMARIES) -> None:
     """Replace the summaries' folders. No folder is touched before all figures have been computed."""
     computed = checkpoint(stacked)
-    writes = [partial(write_csv_folder, as_published(computed, each), _folder(results, each)) for each in summaries]
+    writes = [partial(write_csv_folder, as_published(computed, each), folder_of(results, each)) for each in summaries]
     side_by_side(stacked.sparkSession, writes)

@@ -1,9 +1,10 @@
 """Parquet tables, plain and partitioned."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailgauge import storage
 from mailgauge.schemas import ddl
@@ -12,6 +13,7 @@ from mailgauge.schemas import ddl
 STRICT_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 # By default a stream would skip a file that was copied in with a modification time over a week old.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
+REPLACED = "_replaced"
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -32,10 +34,29 @@ def stream_table(spark: SparkSession, path: str, columns: Mapping[str, str], bat
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{parent}/{{{name}}}")
 
 
+def replace_by_portions(
+    spark: SparkSession, portions: Iterable[DataFrame], path: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Make the portions the table and return it as stored. Without any it is empty and has the given columns.
+
+    The rows are written beside the table and take its place only when they are complete, so a run that fails leaves
+    it whole. The earlier table is kept in the ``REPLACED`` folder next to it.
+    """
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    draft = f"{storage.temporary_folder(spark, f'{parent}/{REPLACED}', 'draft')}/rows"
+    fields = {}
+    for rows in portions:
+        rows.write.mode("append").parquet(draft)
+        fields |= {field.name: field for field in rows.schema}
+    if not fields:
+        return replace_table(empty_table(spark, columns), path)
+    with storage.moving(spark, [(path, f"{parent}/{REPLACED}/{storage.dated_name(name)}"), (draft, path)]):
+        return spark.read.schema(StructType(list(fields.values()))).parquet(storage.literal(path))
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows in place of the table and return them as stored. They must not be read from it."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """``replace_by_portions`` with one portion."""
+    return replace_by_portions(rows.sparkSession, [rows], path, dict(rows.dtypes))
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -59,7 +80,7 @@ def clustered(rows: DataFrame, partition: str, spread: int = 1) -> DataFrame:
 def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> None:
     """Replace the partitions that the rows fall in and leave all others untouched.
 
-    Spark swaps the new files in only after the last task has finished, so the rows may be read from
-    the same table and lost tasks can be run again.
+    Spark swaps the new files in only after the last task has finished, so lost tasks can be run again.
+    The rows must come from elsewhere, so that a swap that is cut short can be repeated.
     """
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailgauge import storage
 from mailgauge.operators.lookup import join_groups
-from mailgauge.sources.stamps import Stamp, mark_unfinished, read_stamp, require_intact, stamping
+from mailgauge.sources.stamps import DamagedStateError, Stamp, mark_unfinished, read_stamp, require_intact, stamping
 from mailgauge.sources.tables import empty_table, read_table
 
 # One folder is being written, one holds the current version, and one the version that a slow reader may still use.
 SLOTS = 3
+# Names the latest version a second time. Without it, a stamp that is lost would look like a write that never ended.
+COMMIT_FILE = "_COMMITTED"
 
 
 def data_of(slot: str) -> str:
@@ -44,20 +47,30 @@ class Versions:
         stamps = self._stamps()
         if version is None:
             version = stamps[-1].version + 1 if stamps else 1
-        for left_over in (each for each in stamps if each.version >= version):
+        earlier = [each for each in stamps if each.version < version]
+        for left_over in stamps[len(earlier) :]:
+            self._record_commit(earlier[-1].version if earlier else None)
             mark_unfinished(self.spark, left_over.folder)
 
-        in_use = [each.folder for each in stamps if each.version < version][1 - SLOTS :]
+        in_use = [each.folder for each in earlier[1 - SLOTS :]]
         slot = next(slot for slot in self._slots() if slot not in in_use)
         with stamping(self.spark, slot, version, note):
             write(data_of(slot))
+        self._record_commit(version)
         return data_of(slot)
 
     def _slots(self) -> list[str]:
         return [f"{self.path}/slot-{number}" for number in range(SLOTS)]
 
+    def _record_commit(self, version: int | None) -> None:
+        storage.write_text(self.spark, f"{self.path}/{COMMIT_FILE}", "" if version is None else str(version))
+
     def _stamps(self) -> list[Stamp]:
-        return sorted(filter(None, (read_stamp(self.spark, slot) for slot in self._slots())))
+        committed = storage.read_text(self.spark, f"{self.path}/{COMMIT_FILE}")
+        stamps = sorted(filter(None, (read_stamp(self.spark, slot) for slot in self._slots())))
+        if committed and committed not in {str(each.version) for each in stamps}:
+            raise DamagedStateError(f"{self.path} has lost its version {committed}")
+        return stamps
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,12 @@
 """The few file operations that Spark's readers and writers lack, through its Hadoop client."""
 
 import re
+import time
 import uuid
-from contextlib import AbstractContextManager, closing
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.session import overridden
 
@@ -37,11 +39,46 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One of the paths that match the pattern, if any does."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly in a folder. They are fetched only as far as they are asked for."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[0].getPath().toString() if matches else None
+    return len(file_system.globStatus(location))
+
+
+def files_read_by(frame: DataFrame) -> int:
+    """How many files Spark has found for a scan, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} cannot be moved to {target}")
+
+
+@contextmanager
+def moving(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> Iterator[None]:
+    """Move each source that exists to its target, which must not. If a move or the block fails, all go back."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            if exists(spark, source):
+                _move(spark, source, target)
+                undo.callback(_move, spark, target, source)
+        yield
+        undo.pop_all()
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -50,11 +87,12 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text as a single file."""
+def write_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Write a short text, or a long one piece by piece, as a single file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        for piece in [text] if isinstance(text, str) else text:
+            stream.write(piece.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -66,6 +104,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
+def dated_name(label: str) -> str:
+    """A fresh name that sorts by the time it was made."""
+    return f"{label}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a fresh name, which is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -11,9 +11,10 @@ from mailgauge.operators.classification import flag_ends, flag_origin
 from mailgauge.operators.cleaning import KEEP_NAN, SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.inventory import discover
 from mailgauge.operators.lookup import Lookup
+from mailgauge.scratch import materialize
 from mailgauge.sources.summary_folders import write_summaries
 from mailgauge.sources.versions import VersionedTable
-from mailgauge.streaming.runner import CATCH_UP, SMALL_STATE, Schedule, start_upserts
+from mailgauge.streaming.runner import CATCH_UP, SMALL_STATE, STATE_PARTITIONS, Schedule, start_upserts
 
 WEEK_KEYS = {"week_start": "date", "orgn_dist_name": "string", "rural_urban": "string"}
 WEEKLY_COLUMNS = {**WEEK_KEYS, "records": "bigint", "avg_score": "double", "avg_days": "double"}
@@ -63,7 +64,11 @@ def start_file_arrivals(
     notices: DataFrame, log: DataFrame, output: str, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """From the store's object notices, keep daily counts of arriving extracts and of those that are not in the log."""
-    days = discover(notices, log).groupBy(F.to_date("updated_at").alias("arrival_day"))
+    # The few state partitions suit the daily counts. The join with the whole log gets the session's own number.
+    tasks = int(notices.sparkSession.conf.get(STATE_PARTITIONS))
+    logged = materialize(log.select("path").distinct()).repartition(tasks, "path")
+    files = discover(notices.repartition(tasks, "object_name"), logged)
+    days = files.groupBy(F.to_date("updated_at").alias("arrival_day"))
     counts = days.agg(
         F.count("*").alias("files"),
         F.sum("size_bytes").alias("total_bytes"),

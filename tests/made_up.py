@@ -49,6 +49,10 @@ class Extract(NamedTuple):
     overall_moe: float | None = 0.01
 
 
+def failing(*_):
+    raise OSError("made-up failure")
+
+
 def arrow_table(rows: Iterable[Sequence], columns: Mapping[str, str] = ROW_COLUMNS) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from mailgauge.cli import main
+from mailgauge.jobs.joined_table import JoinedTable
 from mailgauge.operators.summaries import RURAL_URBAN
 from mailgauge.plans.catalog import named_queries
 from mailgauge.sources.summary_folders import read_summary
@@ -45,6 +46,49 @@ def test_analyse_shows_the_reports_and_replaces_the_joined_table(spark, store, z
     assert_same_rows(spark.read.parquet(str(tmp_path / "joined")), [(*RURAL, "Yes")])
 
 
+def test_a_failed_rerun_leaves_the_joined_table_whole(spark, store, zip_list, tmp_path):
+    run("analyse", store, zip_list, tmp_path / "joined")
+    write_lines(store / "extract3.gz", [f"{HEADER},route", f"{csv_line(RURAL[1:])},7"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run("analyse", store, zip_list, tmp_path / "joined")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "joined")), [(*RURAL, "Yes"), (*URBAN, "No")])
+
+    spark.createDataFrame([("extract3.gz",)], "object_name string").write.parquet(str(tmp_path / "inventory"))
+    run("analyse", store, zip_list, tmp_path / "joined", "--inventory", tmp_path / "inventory")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "joined")), [("extract3.gz", *RURAL[1:], "7", "Yes")])
+
+
+@pytest.mark.parametrize(("command", "table"), [("analyse", "."), ("land", "extracts.parquet"), ("stream", "rows")])
+def test_a_quarantine_lets_jobs_past_mixed_headers_and_broken_lines(spark, tmp_path, command, table):
+    # The cut-off line is made up.
+    write_lines(tmp_path / "in/extract1.gz", [f"{HEADER},Route", f"{csv_line(RURAL[1:])},7", "01001,200"])
+    write_lines(tmp_path / "in/extract2.gz", ["OVERALL_MOE,Score,orgn_zip_5", "1e-2,0.7,1001"])
+    zips = ["--rural-zips"] * (command == "land") + [write_zip_list(tmp_path / "zips.csv")]
+    run(command, tmp_path / "in", *zips, tmp_path / "out", "--quarantine", tmp_path / "broken")
+    rows = spark.read.parquet(str(tmp_path / "out" / table)).orderBy("score").collect()
+    assert [row.score for row in rows] == [0.5, 0.7]
+    assert command == "land" or [row.added for row in rows] == [{"route": "7"}, {}]
+    (broken,) = spark.read.parquet(str(tmp_path / "broken")).collect()
+    assert broken[:4] == ("extract1.gz", 3, "01001,200", "field_count")
+
+
+def test_rebuild_under_a_stored_classification_and_a_new_margin(spark, store, zip_list, tmp_path):
+    run("update", store)
+    run("zips", write_zip_list(tmp_path / "revised.csv", [("1001", "No")]), tmp_path / "zips")
+    run("rebuild", store, "--zip-table", tmp_path / "zips", "--max-margin", 0.02)
+    assert_same_rows(read_summary(spark, str(store / "results"), RURAL_URBAN), [("No", 2, 0.5, 3.0, 0.95)])
+
+
+def test_append_relabel_compact_and_restore(spark, store, zip_list, tmp_path):
+    table = JoinedTable(spark, str(tmp_path / "table"))
+    run("append", store, table.path)
+    run("relabel", table.path, write_zip_list(tmp_path / "revised.csv", [("1001", "No")]))
+    run("compact", table.path)
+    assert_same_rows(table.read().select("rural_urban"), [("No",), ("No",), (None,)])
+    run("restore", table.path, 1)
+    assert_same_rows(table.read().select("rural_urban"), [("Yes",), ("Yes",), ("No",)])
+
+
 def test_update_retract_and_panels(spark, store, zip_list, tmp_path):
     run("update", store, "--zip-list", zip_list, "--retractable")
     (store / "extract_v2/2.gz").unlink()

@@ -2,20 +2,41 @@
 
 import json
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
-from mailgauge.jobs.file_log import FileLog, receive_files
-from mailgauge.jobs.incremental import LOG_FOLDER, ZIP_LIST_FILE, SummaryStore, UnweightedStore, run_update
+from mailgauge.jobs.file_log import FileLog
+from mailgauge.jobs.incremental import (
+    FILE_TOTALS_FOLDER,
+    LOG_FOLDER,
+    ZIP_LIST_FILE,
+    SummaryStore,
+    UnweightedStore,
+    run_update,
+)
 from mailgauge.jobs.refresh import refresh
+from mailgauge.operators.classification import zip_flags
 from mailgauge.operators.cleaning import SKIP_NAN
-from mailgauge.operators.summaries import MAIN_SUMMARIES, RURAL_URBAN
-from mailgauge.schemas import PATH_COLUMNS
+from mailgauge.operators.summaries import MAILTYPE, MAIN_SUMMARIES, RURAL_URBAN
+from mailgauge.schemas import PATH_COLUMNS, ZIP_LIST_COLUMNS
 from mailgauge.sources.deliveries import ExtractFolder, ExtractTable
 from mailgauge.sources.stamps import DamagedStateError
 from tests.comparing import assert_same_rows, files_under
-from tests.made_up import HEADER, NAN, URBAN_ZIP, Extract, deliver, frame, write_lines, write_zip_list
+from tests.made_up import (
+    HEADER,
+    NAN,
+    URBAN_ZIP,
+    ZIP_LIST,
+    Extract,
+    deliver,
+    failing,
+    frame,
+    write_lines,
+    write_zip_list,
+)
 
 FIRST = [Extract("extract1.gz", score=1.0)] * 3
 SECOND = [Extract("extract_v2/2.gz", score=0.6), Extract("extract_v2/2.gz", orgn_zip_5="-1")]
@@ -148,14 +169,115 @@ def test_the_unweighted_merge_continues_figures_made_elsewhere_even_across_a_res
     assert_publishes(store, 1002, (1.0 + 0.5) / 2)
 
 
-def test_received_files_are_counted_and_logged_once(spark, tmp_path):
-    write_lines(tmp_path / "log.json", [json.dumps(["extract1.gz", "gone.gz", "gone.gz"])])
+def test_received_files_are_counted_and_logged_once(spark, flags, tmp_path):
+    log = write_lines(tmp_path / f"{LOG_FOLDER}.json", [json.dumps(["extract1.gz", "gone.gz", "gone.gz"])])
     deliver(tmp_path, FIRST + SECOND)
     write_lines(tmp_path / "extract0.gz", [HEADER])
-    log, folder = FileLog(spark, str(tmp_path / "log")), ExtractFolder(spark, str(tmp_path))
+    store, folder = UnweightedStore(spark, str(tmp_path), [RURAL_URBAN]), ExtractFolder(spark, str(tmp_path))
     expected = {"extract1.gz": None, "gone.gz": None, "extract_v2/2.gz": 2, "extract0.gz": 0}
-    assert_same_rows(receive_files(log, folder), [(path, rows is not None, rows) for path, rows in expected.items()])
-    assert_same_rows(receive_files(log, folder), [(path, False, None) for path in expected])
+    first = store.receipts(store.update(folder, flags))
+    assert_same_rows(first, [(path, rows is not None, rows) for path, rows in expected.items()])
+    # A made-up stop between the log and its copy.
+    Path(log).write_text("[")
+    assert_same_rows(store.receipts(store.update(folder, flags)), [(path, False, None) for path in expected])
+    assert sorted(json.loads(Path(log).read_text())) == sorted(expected)
+
+
+@pytest.mark.parametrize("runs", [[FIRST], [FIRST, SECOND]], ids=["first version", "later version"])
+def test_a_log_that_has_lost_its_stamp_stops_the_job_before_it_writes(spark, flags, tmp_path, runs):
+    store = SummaryStore(spark, str(tmp_path), [RURAL_URBAN])
+    for rows in runs:
+        store.update(offer(spark, rows), flags)
+    stamp = tmp_path / LOG_FOLDER / f"slot-{len(runs) - 1}/_STAMP"
+    for damage in (partial(stamp.write_text, ""), stamp.unlink):
+        damage()
+        before = files_under(tmp_path)
+        with pytest.raises(DamagedStateError, match="lost its version"):
+            store.update(offer(spark, THIRD), flags)
+        assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("kind", [SummaryStore, UnweightedStore])
+def test_a_first_run_that_stopped_can_be_restarted(spark, flags, tmp_path, kind):
+    store = kind(spark, str(tmp_path), [RURAL_URBAN])
+    stop_before_logging(store, offer(spark, FIRST), flags)
+    store.update(offer(spark, FIRST + SECOND), flags)
+    assert_publishes(store, 4, 0.9)
+
+
+def test_summaries_in_the_default_dialect_are_merged_even_without_a_log(spark, flags, tmp_path):
+    name, columns = 'Parcel "Select", a\\b', "prodt string, rural_urban string, records long, avg_score double"
+    old = spark.createDataFrame([(name, "Yes", 1000, 1.0)], columns)
+    old.write.csv(str(tmp_path / "results/mailtype_summary"), header=True)
+    store = UnweightedStore(spark, str(tmp_path), [MAILTYPE])
+    for file_name in ("extract1.gz", "extract2.gz"):
+        store.update(offer(spark, [Extract(file_name, prodt=name, score=0.2)]), flags)
+    assert_same_rows(store.published().select("name", "records", "avg_score"), [(name, 1002, 0.4)])
+
+
+def test_with_an_inventory_the_store_is_not_walked(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("mailgauge.sources.deliveries.list_extracts")
+    write_zip_list(tmp_path / ZIP_LIST_FILE)
+    deliver(tmp_path, FIRST + SECOND + THIRD)
+    listing = frame(spark, [("extract1.gz",), ("extract_v2/2.gz",), ("notes.txt",)], {"object_name": "string"})
+    run_update(spark, str(tmp_path), kinds=[RURAL_URBAN], listing=listing)
+    assert_publishes(SummaryStore(spark, str(tmp_path), [RURAL_URBAN]), 4, 0.9)
+
+
+def test_only_the_loads_that_lose_a_file_are_written_again(spark, flags, tmp_path):
+    store, shares = SummaryStore(spark, str(tmp_path), [RURAL_URBAN], retractable=True), tmp_path / FILE_TOTALS_FOLDER
+    store.update(offer(spark, FIRST), flags)
+    first_load = files_under(shares)
+    store.update(offer(spark, SECOND + THIRD), flags)
+    store.retract(offer(spark, FIRST + SECOND).files())
+    assert first_load.items() < files_under(shares).items()
+    assert_same_rows(spark.read.parquet(str(shares / "load=3")).select("file_name"), [("extract_v2/2.gz",)])
+    assert_publishes(store, 4, 0.9)
+
+    store.update(offer(spark, THIRD), flags)
+    store.retract(offer(spark, THIRD).files())
+    assert_publishes(store, 1, 0.4)
+
+
+def test_a_rebuild_takes_over_a_store_and_keeps_what_it_held(spark, flags, tmp_path, monkeypatch):
+    log = tmp_path / f"{LOG_FOLDER}.json"
+    write_lines(log, [json.dumps(["extract1.gz", "extract1.gz", "extract8.gz"])])
+    write_lines(tmp_path / "results/rural_urban_summary/part-0.csv", ["made-up nonsense"])
+    deliver(tmp_path, FIRST + SECOND)
+    store, folder = SummaryStore(spark, str(tmp_path), [RURAL_URBAN]), ExtractFolder(spark, str(tmp_path))
+    with pytest.raises(DamagedStateError, match="Rebuild"):
+        store.update(folder, flags)
+
+    before = files_under(tmp_path / "results"), log.read_text()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileLog, "commit", failing)
+        store.rebuild(folder, flags)
+    assert (files_under(tmp_path / "results"), log.read_text()) == before
+
+    archive = store.rebuild(folder, flags)
+    assert_publishes(store, 3, 1.0)
+    assert files_under(Path(archive, "results")) == before[0]
+    assert_same_rows(spark.read.parquet(f"{archive}/missing_files"), [("extract8.gz",)])
+    assert store.update(folder, flags).rows_read == 2
+    assert_publishes(store, 4, 0.9)
+    assert json.loads(log.read_text()) == ["extract1.gz", "extract_v2/2.gz"]
+
+
+def test_another_zip_edition_is_refused_until_the_store_is_rebuilt(spark, flags, tmp_path):
+    store, deliveries = SummaryStore(spark, str(tmp_path), [RURAL_URBAN]), offer(spark, FIRST + SECOND)
+    reordered = zip_flags(frame(spark, ZIP_LIST[:0:-1], ZIP_LIST_COLUMNS))
+    revised = zip_flags(frame(spark, [("1001", "No")], ZIP_LIST_COLUMNS))
+    stop_before_logging(store, offer(spark, FIRST), revised)
+    store.update(offer(spark, FIRST), flags)
+    before = files_under(tmp_path)
+    store.update(offer(spark, FIRST), reordered)
+    with pytest.raises(DamagedStateError, match="ZIP edition"):
+        store.update(deliveries, revised)
+    assert files_under(tmp_path) == before
+
+    store.rebuild(deliveries, revised)
+    store.update(deliveries, revised)
+    assert_same_rows(store.published().select("rural_urban", "records"), [("No", 4)])
 
 
 def test_a_refresh_writes_every_panel_and_repeating_it_changes_nothing(spark, flags, tmp_path):

@@ -101,6 +101,8 @@ def test_a_long_list_of_names_is_cut_into_json_arrays(spark, tmp_path, monkeypat
     pages = [json.loads(page.read_bytes()) for page in tmp_path.glob("part-*")]
     assert len(pages) == 6 and max(map(len, pages)) < 40
     assert_same_rows(manifests.read_name_arrays(spark, str(tmp_path)), names)
+    manifests.join_name_arrays(spark, str(tmp_path), str(tmp_path / "all.json"))
+    assert_same_rows(zip(json.loads((tmp_path / "all.json").read_bytes())), names)
 
 
 def test_a_partitioned_write_splits_a_hot_week_over_tasks(spark):
@@ -125,7 +127,7 @@ def test_versions_take_turns_in_a_few_folders(spark, tmp_path):
     for text in "abcde":
         versions.store(holding(text))
     assert (content_of(versions.latest()), content_of(versions.latest(before=5))) == ((5, "e"), (4, "d"))
-    assert len(list(tmp_path.iterdir())) == SLOTS
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == SLOTS
 
 
 def test_failed_and_repeated_attempts_never_harm_the_version_before(spark, tmp_path):

@@ -1,22 +1,25 @@
 """The tables that are kept up to date: what a run changes, and what it must leave alone."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from mailgauge.jobs.current_scores import CurrentScores
-from mailgauge.jobs.file_log import FileLog
 from mailgauge.jobs.joined_table import JoinedTable
 from mailgauge.jobs.mergeable_states import DailyTotals, LaneSketches
 from mailgauge.jobs.zip_table import ZipTable
 from mailgauge.operators.classification import zip_flags
 from mailgauge.operators.sketches import cumulative_lanes
 from mailgauge.operators.summaries import RURAL_URBAN
+from mailgauge.plans.maintenance import joined_table_compaction
 from mailgauge.schemas import JOINED_COLUMNS, ZIP_LIST_COLUMNS
 from mailgauge.sources.deliveries import ExtractFolder
+from mailgauge.sources.snapshots import Snapshots
+from mailgauge.sources.stamps import DamagedStateError
 from mailgauge.sources.summary_folders import read_summary
-from tests.comparing import assert_same_rows, files_under
-from tests.made_up import RURAL_ZIP, URBAN_ZIP, Extract, deliver, frame, week
+from tests.comparing import assert_same_rows, files_under, rows_of, sql_rows
+from tests.made_up import RURAL_ZIP, URBAN_ZIP, Extract, deliver, failing, frame, week
 
 
 def arrived(spark, *rows_and_days):
@@ -26,9 +29,6 @@ def arrived(spark, *rows_and_days):
 
 
 def test_late_rows_are_added_once_and_without_touching_stored_files(spark, flags, tmp_path, monkeypatch):
-    def failing(*_):
-        raise OSError("made-up failure before the log is written")
-
     old = [Extract(period_start=week(0)), Extract(period_start=week(1))]
     new = [Extract("extract2.gz", period_start=week(0)), Extract("extract3.gz", period_start=None)]
     table = JoinedTable(spark, str(tmp_path / "table"))
@@ -39,13 +39,13 @@ def test_late_rows_are_added_once_and_without_touching_stored_files(spark, flags
 
     deliver(tmp_path / "in", new)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(FileLog, "commit", failing)
+        patch.setattr(Snapshots, "publish", failing)
         table.add_new_files(folder, flags)
     assert table.read().count() == len(old)
 
     table.add_new_files(folder, flags)
     table.add_new_files(folder, flags)
-    assert_same_rows(table.read().drop("load"), [(*row, "Yes") for row in old + new])
+    assert_same_rows(table.read(), [(*row, "Yes") for row in old + new])
     assert stored.items() < files_under(tmp_path / "table/rows").items()
 
 
@@ -54,7 +54,7 @@ def test_relabelling_changes_the_flags_and_nothing_else(spark, flags, tmp_path):
     table, results = JoinedTable(spark, str(tmp_path / "table")), str(tmp_path / "results")
     table.start_from(frame(spark, [moved, moved, dropped]), flags)
     table.relabel(zip_flags(frame(spark, [(RURAL_ZIP, "No")], ZIP_LIST_COLUMNS)), results)
-    assert_same_rows(table.read().drop("load"), [(*moved, "No"), (*moved, "No"), (*dropped, None)])
+    assert_same_rows(table.read(), [(*moved, "No"), (*moved, "No"), (*dropped, None)])
     summary = read_summary(spark, results, RURAL_URBAN)
     assert_same_rows(summary.select("rural_urban", "total_records"), [("No", 2), (None, 1)])
 
@@ -62,7 +62,7 @@ def test_relabelling_changes_the_flags_and_nothing_else(spark, flags, tmp_path):
 def test_the_latest_file_wins_in_whatever_order_files_are_merged(spark, tmp_path):
     scores = CurrentScores(spark, str(tmp_path / "scores"))
     scores.upsert(arrived(spark, *[(Extract("b", period_start=day), 2) for day in (week(0), week(1), None)]))
-    untouched = files_under(tmp_path / f"scores/period_start={week(1)}")
+    untouched = {file for file in scores.read().inputFiles() if str(week(1)) in file}
     older, newer = Extract("a", orgn_zip_5="1001", score=0.1), Extract("c", period_start=None, score=0.5)
     for _ in range(2):
         scores.upsert(arrived(spark, (older, 1), (newer, 3), (newer, 3)))
@@ -70,7 +70,87 @@ def test_the_latest_file_wins_in_whatever_order_files_are_merged(spark, tmp_path
         scores.read().select("period_start", "file_name", "records", "avg_score"),
         [(week(0), "b", 1, 0.9), (week(1), "b", 1, 0.9), (None, "c", 2, 0.5)],
     )
-    assert untouched and files_under(tmp_path / f"scores/period_start={week(1)}") == untouched
+    assert untouched and {file for file in scores.read().inputFiles() if str(week(1)) in file} == untouched
+
+
+def test_an_upsert_scans_its_rows_once_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    scores, seen = CurrentScores(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = arrived(spark, (Extract("a"), 1))
+    scores.upsert(rows.mapInArrow(counting, rows.schema))
+    assert seen.value == 1
+    monkeypatch.setattr(Snapshots, "publish", failing)
+    with pytest.raises(OSError):
+        scores.upsert(arrived(spark, (Extract("b", score=0.1), 2)))
+    assert_same_rows(scores.read().select("file_name", "avg_score"), [("a", 0.9)])
+
+
+def test_versions_survive_failures_and_can_be_restored(spark, flags, tmp_path, monkeypatch):
+    first, second = Extract(), Extract("extract2.gz")
+    table, folder = JoinedTable(spark, str(tmp_path / "table")), ExtractFolder(spark, str(tmp_path / "in"))
+    revised = zip_flags(frame(spark, [(RURAL_ZIP, "No")], ZIP_LIST_COLUMNS))
+    for row in (first, second):
+        deliver(tmp_path / "in", [row])
+        table.add_new_files(folder, flags)
+    slow_reader = table.read()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Snapshots, "publish", failing)
+        table.relabel(revised, str(tmp_path / "results"))
+    assert_same_rows(table.read(), [(*first, "Yes"), (*second, "Yes")])
+
+    table.relabel(revised, str(tmp_path / "results"))
+    assert table.restore(1) == 4
+    table.add_new_files(folder, flags)
+    assert_same_rows(table.read(), slow_reader)
+    assert_same_rows(table.read(3), [(*first, "No"), (*second, "No")])
+    assert_same_rows(table.read(4), [(*first, "Yes")])
+    with pytest.raises(ValueError, match="no version 6"):
+        table.read(6)
+
+
+@pytest.mark.parametrize("lost", ["rows/*/*/part-*", "versions/1.json", "current/*/_STAMP"])
+def test_a_damaged_version_is_an_error_and_not_an_empty_table(spark, flags, tmp_path, lost):
+    table = JoinedTable(spark, str(tmp_path))
+    table.start_from(frame(spark, [Extract()]), flags)
+    next(tmp_path.glob(lost)).unlink()
+    with pytest.raises(DamagedStateError):
+        table.read()
+
+
+def test_compaction_keeps_every_row_and_leaves_compact_weeks_alone(spark, flags, tmp_path, monkeypatch):
+    rows = [Extract(f"extract{number}.gz", period_start=day) for number in range(3) for day in (week(0), week(0), None)]
+    rows.append(Extract("extract0.gz", period_start=week(1)))
+    deliver(tmp_path / "in", rows)
+    table = JoinedTable(spark, str(tmp_path / "table"))
+    table.add_new_files(ExtractFolder(spark, str(tmp_path / "in"), files_per_portion=1), flags)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Snapshots, "publish", failing)
+        table.compact(rows_per_file=4)
+    assert table.files_by_week() == {str(week(0)): 3, str(week(1)): 1, None: 3}
+
+    table.compact(rows_per_file=4)
+    assert_same_rows(table.read(), [(*row, "Yes") for row in rows])
+    assert table.files_by_week() <= Counter({str(week(0)): 2, str(week(1)): 1, None: 1})
+    assert len(set(table.read().inputFiles()) & set(table.read(1).inputFiles())) == 1
+    before = files_under(tmp_path)
+    table.compact(rows_per_file=4)
+    assert files_under(tmp_path) == before
+
+
+def test_monthly_appends_are_compacted_to_a_file_for_each_week(spark, odd_tables, empty_tables):
+    select = """
+        SELECT period_start, count(*), avg(score), count(*) FILTER (rural_urban = 'Yes'),
+               count(DISTINCT date_trunc('month', updated_at))
+        FROM kept JOIN stored_files USING (file_name) GROUP BY ALL"""
+    result, expected = rows_of(joined_table_compaction(spark, odd_tables)), rows_of(sql_rows(odd_tables, select))
+    assert_same_rows([row[:4] for row in result], [row[:4] for row in expected])
+    assert all(before >= appends and after == 1 for (*_, before, after), (*_, appends) in zip(result, expected))
+    assert joined_table_compaction(spark, empty_tables).isEmpty()
 
 
 def test_replaying_a_day_replaces_that_day_alone(spark, tmp_path):

@@ -2,16 +2,19 @@
 
 import logging
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from mailgauge.operators.summaries import MAIN_SUMMARIES
 from mailgauge.plans import sql, streams
+from mailgauge.plans.inputs import Inputs
 from mailgauge.schemas import TABLES
 from mailgauge.sources.extract_files import stream_extracts
 from mailgauge.sources.summary_folders import read_summaries
-from mailgauge.streaming.aggregates import start_summaries
+from mailgauge.streaming.aggregates import start_file_arrivals, start_summaries
+from mailgauge.streaming.raw_files import RawFileStream
 from mailgauge.streaming.rows import start_joined_rows
 from mailgauge.streaming.runner import Schedule, wait_for
 from mailgauge.streaming.watchlist import start_watchlist, watchlist_table
@@ -50,6 +53,36 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_one_pass(spark, tmp_pa
     assert_matches_sql(result, sql.statements()[query.__name__], tables)
 
 
+def test_untidy_files_are_accounted_for_once_even_if_a_batch_is_replayed(spark, flags, tmp_path):
+    delivered, stream = tmp_path / "in", RawFileStream(spark, str(tmp_path / "out"), str(tmp_path / "quarantine"))
+    deliver(delivered, [Extract(score=1.0)] * 3)
+    wait_for(spark, stream.start(str(delivered), flags))
+    # The unreadable score is made up.
+    write_lines(delivered / "extract2.gz", ["score,ORGN_ZIP_5,overall_moe", "0.6,1001,0.01", "high,1001,0", "1,-1,0"])
+    wait_for(spark, stream.start(str(delivered), flags))
+    forget_commit(tmp_path / "out", 1)
+    wait_for(spark, stream.start(str(delivered), flags))
+
+    later = [("kept", "Yes", 1, 0.6), ("malformed", None, 1, None), ("rejected", None, 1, None)]
+    expected = [("extract1.gz", "kept", "Yes", 3, 1.0), *[("extract2.gz", *row) for row in later]]
+    assert_same_rows(stream.outcomes(), expected)
+    summaries = read_summaries(spark, stream.output, MAIN_SUMMARIES)
+    # The later file names no district and no product.
+    assert_same_rows(summaries.select("records", "avg_score"), [(4, 0.9), *[(3, 1.0), (1, 0.6)] * 2])
+
+
+def test_the_log_is_not_squeezed_into_the_few_state_partitions(spark, odd_tables, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 7)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = Inputs(session, odd_tables)
+    query = start_file_arrivals(inputs.stream("bucket_objects"), inputs["processed_log"], str(tmp_path))
+    wait_for(session, query)
+    query.explain()
+    exchanges = dict(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\d+)\)", capsys.readouterr().out))
+    assert (exchanges["path"], exchanges["object_name"]) == ("7", "7")
+
+
 def test_summaries_follow_arriving_gzip_files(spark, flags, tmp_path):
     delivered, output = tmp_path / "in", tmp_path / "out"
 
