@@ -135,17 +135,22 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 32)
 
 
-def text_portions(texts: pa.Array, limit: int = 4 << 20) -> Iterator[slice]:
-    """Slices of a batch that bound a task's memory by bytes, where Spark bounds it by rows."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
-
-
 def release_memory() -> None:
     """Hand freed memory back. Arrow's and numpy's allocators would each keep their peak for the worker's life."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
+def byte_lengths(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy()
+
+
+def text_portions(texts: pa.Array, limit: int = 2 << 20) -> Iterator[slice]:
+    """Slices of a batch that bound a task's memory by bytes, where Spark bounds it by rows."""
+    yield from portions(byte_lengths(texts), limit)
+    release_memory()
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Add links to a forest in which every node points straight at the smallest node it is connected with."""
     while (apart := roots[left] != roots[right]).any():

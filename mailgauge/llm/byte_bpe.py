@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from mailgauge.llm.arrays import bounds_of, flat_bytes, portions, text_portions
+from mailgauge.llm.arrays import bounds_of, byte_lengths, flat_bytes, portions, text_portions
 from mailgauge.llm.frames import documents, with_results
 from mailgauge.llm.token_ids import ID_LISTS, WordCache, once_per_worker, packed, unpacked
 
@@ -89,7 +89,7 @@ class BytePairCodec:
     def merge(self, words: pa.Array) -> pa.Array:
         """The ids that merging leaves of each word."""
         parts = [pa.array([], ID_LISTS)]
-        for part in text_portions(words, _ROWS_PER_QUERY):
+        for part in portions(byte_lengths(words), _ROWS_PER_QUERY):
             data, bounds = flat_bytes(words[part])
             word = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
             token = self.byte_ids[data]
@@ -144,7 +144,7 @@ class BytePairCodec:
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word. One that is in the vocabulary is a single token, whether or not merges lead there."""
         entries = pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
-        is_long = pc.binary_length(words).to_numpy() > _SLICE_BYTES
+        is_long = byte_lengths(words) > _SLICE_BYTES
         whole, short, long = map(np.flatnonzero, [entries >= 0, (entries < 0) & ~is_long, (entries < 0) & is_long])
         single = pa.ListArray.from_arrays(np.arange(len(whole) + 1), self.ids[entries[whole]].astype(np.uint32))
         lists = pa.concat_arrays([single, self.merge(words.take(short)), self.merge_long(words.take(long).to_pylist())])

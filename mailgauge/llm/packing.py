@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.llm.arrays import release_memory
 from mailgauge.llm.frames import column, with_results
 from mailgauge.scratch import materialize
 
@@ -44,6 +45,7 @@ def _packed_groups(items: DataFrame, capacity: int, full: float, residuals: int)
     """Pack each group, and mark its emptiest underfull bins, at most ``residuals`` of them, to go up."""
 
     def pack_group(group: pa.Table) -> pa.Table:
+        release_memory()
         group = group.sort_by([("length", "descending"), ("ticket", "ascending"), ("item", "ascending")])
         lengths = group["length"].to_numpy()
         firsts, offsets = map(np.array, best_fit(lengths.tolist(), capacity))

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from mailgauge.llm.arrays import bounds_of, ranges, split_words, text_portions
+from mailgauge.llm.arrays import bounds_of, byte_lengths, portions, ranges, split_words, text_portions
 from mailgauge.llm.frames import documents, with_results
 from mailgauge.llm.token_ids import ID_LISTS, WordCache, once_per_worker, packed
 
@@ -20,6 +21,8 @@ _ENCODED_AT_ONCE = 1 << 15
 
 class _Encoder:
     def __init__(self, tokenizer_json: bytes):
+        # A task has one core. More threads would only compete with other tasks, and each holds memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -28,7 +31,7 @@ class _Encoder:
     def each(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
         parts = [pa.array([], ID_LISTS)]
-        for part in text_portions(texts, _ENCODED_AT_ONCE):
+        for part in portions(byte_lengths(texts), _ENCODED_AT_ONCE):
             strings = texts[part].to_numpy(zero_copy_only=False).tolist()
             encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
