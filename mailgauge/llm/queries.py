@@ -67,7 +67,7 @@ def best_fit_packing(spark: SparkSession, tables: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """How many words each document loses to passages that an earlier one has, and a digest of the other words."""
     cut = remove_repeated_passages(read(spark, tables, "documents"), PASSAGE_WORDS)
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

@@ -1,6 +1,7 @@
-"""Each query on the sample tables, against its SQL, brute force or held-out labels."""
+"""Each query against its SQL, brute force or held-out labels."""
 
 import html
+import math
 import re
 from hashlib import sha256
 from itertools import compress
@@ -8,6 +9,7 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -16,6 +18,7 @@ from mailgauge.llm import queries, sql
 from mailgauge.llm.token_ids import vocabulary_file
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
+from tests.llm.corpora import odd_documents
 
 
 def table(folder, name, *columns):
@@ -26,69 +29,87 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def corpus(request, sample_tables, tmp_path_factory):
+    """The sample tables, and made-up ones with nulls, copies and long texts under unique ids."""
+    if request.param == "sample":
+        return sample_tables
+    folder, texts = tmp_path_factory.mktemp("odd"), [text for _, text in odd_documents(3000)]
+    pages = {"url": [None, "", "HTTP://A.Org/fr/?x"], "html": [None, "<article></article>", "<article>a&lt;</article>"]}
+    vectors = {"embedding": [[1.0, 0.0], [1.0, 0.3], [1.0, 0.7], [1.0, 0.0]], "label": [1, 1, 1, 2]}
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "pages": {"page_id": range(3), **pages},
+        "embeddings": {"vec_id": range(4), **vectors},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
-def docs(sample_tables):
-    return table(sample_tables, "documents", "doc_id", "text")
+def docs(corpus):
+    return [(doc_id, text or "") for doc_id, text in table(corpus, "documents", "doc_id", "text")]
 
 
 @pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "url_filter"])
-def test_query_matches_its_sql(spark, sample_tables, name):
+def test_query_matches_its_sql(spark, corpus, name):
     with duckdb.connect() as connection:
         for view in ("documents", "pages"):
-            connection.read_parquet(f"{sample_tables}/{view}.parquet").create_view(view)
-        expected, result = connection.sql(getattr(sql, name.upper())), getattr(queries, name)(spark, sample_tables)
+            connection.read_parquet(f"{corpus}/{view}.parquet").create_view(view)
+        expected, result = connection.sql(getattr(sql, name.upper())), getattr(queries, name)(spark, corpus)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
 
-def test_best_fit_packing(spark, sample_tables, docs):
+def test_best_fit_packing(spark, corpus, docs):
     tokenizer, expected = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json"))), []
     for doc_id, text in docs:
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         parts = enumerate(ids[at : at + 2048] for at in range(0, len(ids), 2048))
         expected += [(doc_id, number, number * 2048, len(part), crc32(packed(part))) for number, part in parts]
-    rows = queries.best_fit_packing(spark, sample_tables).collect()
+    rows = queries.best_fit_packing(spark, corpus).collect()
     assert_same_rows([row[:5] for row in rows], expected)
-    assert len(brute_force.sequences_of(rows, 2048)) <= 1.005 * sum(row.length for row in rows) / 2048
+    assert len(brute_force.sequences_of(rows, 2048)) <= math.ceil(1.003 * sum(row.length for row in rows) / 2048)
 
 
-def test_byte_bpe_round_trip(spark, sample_tables, docs):
+def test_byte_bpe_round_trip(spark, corpus, docs):
     encode = brute_force.tiktoken_encoding(vocabulary_file("byte_bpe_multi_50k.tiktoken")).encode_ordinary
     expected = [
         (doc_id, len(encode(text)), sha256(packed(encode(text))).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in docs
     ]
-    assert_same_rows(queries.byte_bpe_round_trip(spark, sample_tables), expected)
+    assert_same_rows(queries.byte_bpe_round_trip(spark, corpus), expected)
 
 
-def test_suffix_array_dedup(spark, sample_tables, docs):
+def test_suffix_array_dedup(spark, corpus, docs):
     expected = []
     for (doc_id, text), marks in zip(docs, brute_force.removed_bytes(docs, 100)):
         digest = sha256(bytes(compress(text.encode(), ~marks))).hexdigest()
         expected.append((doc_id, len(marks), int(marks.sum()), len(brute_force.spans_of(marks)), digest))
-    assert_same_rows(queries.suffix_array_dedup(spark, sample_tables), expected)
+    assert_same_rows(queries.suffix_array_dedup(spark, corpus), expected)
 
 
-def test_simhash_dedup(spark, sample_tables, docs):
+def test_simhash_dedup(spark, corpus, docs):
     ids, values = [doc_id for doc_id, _ in docs], [brute_force.simhash(text) for _, text in docs]
     expected = zip(ids, [f"{value:016x}" for value in values], brute_force.hamming_groups(ids, values, 3))
-    assert_same_rows(queries.simhash_dedup(spark, sample_tables).drop("kept"), expected)
+    assert_same_rows(queries.simhash_dedup(spark, corpus).drop("kept"), expected)
 
 
-def test_embedding_dedup(spark, sample_tables):
-    ids, vectors, labels = zip(*table(sample_tables, "embeddings", "vec_id", "embedding", "label"))
+def test_embedding_dedup(spark, corpus):
+    ids, vectors, labels = zip(*table(corpus, "embeddings", "vec_id", "embedding", "label"))
     linked = brute_force.cosine_links(vectors, labels, 0.93)
     expected = zip(ids, linked.sum(axis=1).tolist(), brute_force.smallest_reachable(ids, linked))
-    assert_same_rows(queries.embedding_dedup(spark, sample_tables).drop("kept"), expected)
+    assert_same_rows(queries.embedding_dedup(spark, corpus).drop("kept"), expected)
 
 
-def test_html_extraction_gives_the_article_element(spark, sample_tables):
+def test_html_extraction_gives_the_article_element(spark, corpus):
     expected = []
-    for page_id, url, page in table(sample_tables, "pages", "page_id", "url", "html"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page)[0])
+    for page_id, url, page in table(corpus, "pages", "page_id", "url", "html"):
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page or "<article></article>")[0])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.html_extraction(spark, sample_tables), expected)
+    assert_same_rows(queries.html_extraction(spark, corpus), expected)
 
 
 def test_toxicity_on_held_out_labels(spark, large_tables):
