@@ -19,8 +19,12 @@ from mailgauge.llm.html_blocks import Block, Element, text_blocks
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؟।]")
 # In smoothing, the share of a ratio that reaches one level deeper, and one level out of its container.
 _INWARDS, _OUTWARDS = 0.95, 0.25
-# The weight of paths outside the element that a page declares as its article, or outside that of its headline.
-_OUTSIDE_ARTICLE, _AWAY_FROM_HEADLINE = 0.001, 0.25
+# Text directly in a generic container is mostly a label or a note, and borrows only this share from its neighbours.
+_GENERIC, _LOOSE_TEXT = ("div", "section", "td", "article", "main"), 0.3
+# The weight of paths outside the element that a page declares as its article.
+_OUTSIDE_ARTICLE = 0.001
+# A site's name comes with a line of about this length. The more text stands by a headline, the surer it is the article.
+_TAGLINE_CHARS = 40
 
 
 @dataclass(eq=False)
@@ -80,8 +84,8 @@ def _weights(paths: list[_Path]) -> list[float]:
     for path in paths:
         if path.parent in near:
             near.add(path)
-    has_body = any(path in near and path.chars > headline.chars for path in prose)
-    return [1.0 if path in near or not has_body else _AWAY_FROM_HEADLINE for path in paths]
+    body_chars = sum(path.chars for path in prose if path in near and path is not headline)
+    return [1.0 if path in near else _TAGLINE_CHARS / (_TAGLINE_CHARS + body_chars) for path in paths]
 
 
 def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
@@ -90,11 +94,14 @@ def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
     for path in reversed(paths[1:]):
         outwards = _INWARDS if path.parent.tag == "article" or path.tag in ("ul", "ol", "blockquote") else _OUTWARDS
         # Text directly in a generic container speaks for that container, not for its siblings.
-        own = 0.0 if path.tag in ("div", "section", "td", "article", "main") else ratios[path.number]
+        own = 0.0 if path.tag in _GENERIC else ratios[path.number]
         within[path.parent.number] = max(within[path.parent.number], own, within[path.number] * outwards)
     for path in paths[1:]:
         within[path.number] = max(within[path.number], within[path.parent.number] * _INWARDS)
-    return within
+    return [
+        own + _LOOSE_TEXT * (borrowed - own) if path.tag == "div" else borrowed
+        for path, own, borrowed in zip(paths, ratios, within)
+    ]
 
 
 def extract(html: str, threshold: float = 0.5) -> str:

@@ -48,7 +48,20 @@ PAGES = {
         f"Part\n{ARTICLE}\none\ntwo\nSaid\nYes",
     ),
     "an article shorter than the rest": (f"<div><p>{NOISE}</p></div><main><p>Hi</p></main>", "Hi"),
-    "wrapped in a form": (f"<form class=has-sidebar><div class=x><h1>Title</h1>{PARAGRAPHS}</div></form>", f"Title\n{ARTICLE}"),
+    "wrapped in a form": (
+        f"<form class=has-sidebar><div class=x><h1>Title</h1>{PARAGRAPHS}</div></form>",
+        f"Title\n{ARTICLE}",
+    ),
+    "an unnamed note between paragraphs": (f"<div><p>{ONE}<div>Buy now, and save.</div><p>{TWO}<p>{THREE}", ARTICLE),
+    "divs as paragraphs": (f"<div>{MENU}</div><div class=k><div>{ONE}</div><div>{TWO}</div><div>{THREE}", ARTICLE),
+    "a short article beside a long column": (
+        f"<div class=k><h1>Title</h1><p>{ONE}</p></div><div class=m>{f'<p>{NOISE}</p>' * 4}</div>",
+        f"Title\n{ONE}",
+    ),
+    "the site's name as the only headline": (
+        f"<div class=k><h1>Site</h1><p>All the news, every day.</p></div><div class=m>{PARAGRAPHS}</div>",
+        ARTICLE,
+    ),
     "references and inline tags": (
         "<P>a &amp;lt; <b>b<i>c</b>\n\t&#233;&nbsp;<a href='>'>d</a> 1 < 2<BR><p><b>open<p>end",
         "a &lt; bc é d 1 < 2\nopen\nend",
