@@ -4,6 +4,7 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 last hand back every column they were given, whatever its name. An empty table gives an empty result.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from mailgauge.llm import queries
 from mailgauge.llm.exact_dedup import exact_duplicates
 from mailgauge.llm.frames import column
-from mailgauge.llm.packing import pack_sequences
+from mailgauge.llm.packing import assemble_sequences, pack_sequences
 from mailgauge.llm.selection import keep_one_of_each_group
 from mailgauge.llm.simhash import simhash_duplicates
 from mailgauge.llm.substring_dedup import remove_repeated_passages
 from mailgauge.scratch import materialize
+from mailgauge.session import create_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(create_session(), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

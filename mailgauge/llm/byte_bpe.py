@@ -158,7 +158,8 @@ class BytePairCodec:
         for part in portions(sizes, _ROWS_PER_QUERY):
             texts = np.arange(part.start, part.stop, dtype=np.int32)
             token = ids[bounds[part.start] : bounds[part.stop]].astype(np.int32)
-            rows = {"text": texts.repeat(sizes[part]), "position": np.arange(len(token), dtype=np.int32), "token": token}
+            position = np.arange(len(token), dtype=np.int32)
+            rows = {"text": texts.repeat(sizes[part]), "position": position, "token": token}
             joined = self._query(CONCATENATE_IN_ORDER, text_tokens=pa.table(rows))
             parts.append(joined["bytes"].take(pc.index_in(texts, joined["text"])).fill_null(b"").combine_chunks())
         return pa.concat_arrays(parts)
@@ -188,6 +189,7 @@ def encode_texts(
     """Encode each match of the pattern separately, without special tokens.
 
     For each input row the result has its id, the ``carry`` columns and the packed ``ids``. Nothing is shuffled.
+    What counts as a letter or digit follows the Unicode version of the ``regex`` package.
 
     - A null or empty text has no ids. Bytes that are not UTF-8 become the replacement character.
     - Texts and words of any length are encoded whole.

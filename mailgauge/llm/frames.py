@@ -25,7 +25,7 @@ def documents(frame: DataFrame, id_column: str, text_column: str, carry: Sequenc
     Every other column is left behind, so none can clash with an operator's own.
     """
     return frame.select(
-        F.struct(*map(column, [id_column, *carry])).alias("row"),
+        F.struct(*map(column, dict.fromkeys([id_column, *carry]))).alias("row"),
         column(id_column).alias("id"),
         column(text_column).cast("binary").alias("text"),
     )

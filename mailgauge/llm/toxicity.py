@@ -192,7 +192,7 @@ def fit_toxicity(
             lists.append(pa.ListArray.from_arrays(bounds, terms.astype(np.int32)))
         return pa.concat_arrays(lists)
 
-    table = examples.select("id", "confirmed", "unlabelled", term_numbers("text").alias("terms")).toArrow().sort_by("id")
+    table = examples.select("id", *sizes, term_numbers("text").alias("terms")).toArrow().sort_by("id")
     lists = pa.concat_arrays([table["terms"].filter(table[side]).combine_chunks() for side in sizes])
     confirmed = np.repeat([side == "confirmed" for side in sizes], list(sizes.values()))
     owners, terms = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()

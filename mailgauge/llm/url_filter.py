@@ -96,7 +96,7 @@ def judge_urls(
     """
     url = F.coalesce(column(url_column), F.lit(""))
     parsed = pages.select(
-        F.struct(*map(column, [id_column, *carry])).alias("row"),
+        F.struct(*map(column, dict.fromkeys([id_column, *carry]))).alias("row"),
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
         # One address may have very many pages.

@@ -26,7 +26,9 @@ def clustered_fingerprints(seed, count):
 
 
 @pytest.mark.parametrize(
-    "keep, content_hash", [("smallest", md5_bytes), ("largest", lambda text: F.length(text) % 3)], ids=["md5", "colliding"]
+    ("keep", "content_hash"),
+    [("smallest", md5_bytes), ("largest", lambda text: F.length(text) % 3)],
+    ids=["md5", "colliding"],
 )
 def test_exact_copies_are_told_by_their_bytes(spark, keep, content_hash):
     docs = [*odd_documents(), *[(at, "hot") for at in range(100, 400)], (20, "Hot"), (21, "hot ")]
@@ -52,9 +54,8 @@ def test_trees_find_exactly_the_values_within_the_radius(radius):
     values, probes = clustered_fingerprints(1, 600), clustered_fingerprints(2, 300)
     bounds = np.array([0, 1, 200, len(values)])
     forest, trees = bk_trees.build(values, bounds), np.arange(len(probes)) % 3
-    found = [
-        pair for askers, nodes in bk_trees.search(forest, probes, trees, radius) for pair in zip(askers, forest.nodes[nodes])
-    ]
+    matches = bk_trees.search(forest, probes, trees, radius)
+    found = [pair for askers, nodes in matches for pair in zip(askers, forest.nodes[nodes])]
     expected = [
         (asker, value)
         for asker, tree in enumerate(trees)

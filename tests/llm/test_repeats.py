@@ -52,7 +52,9 @@ def test_tangled_passages(spark, window, shard_bytes):
     assert_passages_removed(spark, tangled_documents(shard_bytes + window), window, shard_bytes=shard_bytes)
 
 
-@pytest.mark.parametrize("length, group_size, shard_bytes", [(40, 32, 1 << 20), (25, 2, 1000), (9, 4, 3000), (2, 9, 3000)])
+@pytest.mark.parametrize(
+    ("length", "group_size", "shard_bytes"), [(40, 32, 1 << 20), (25, 2, 1000), (9, 4, 3000), (2, 9, 3000)]
+)
 def test_tangled_bytes(spark, length, group_size, shard_bytes):
     assert_bytes_removed(spark, tangled_documents(length), length, group_size=group_size, shard_bytes=shard_bytes)
 

@@ -107,12 +107,15 @@ def test_underfull_bins_of_all_groups_are_merged(spark):
 
 
 def test_sequences_hold_every_piece_of_odd_documents(spark):
-    pieces = token_pieces(frame_of(spark, odd_documents(500)), vocabulary_file("word_bpe_49k.json"), 256, carry=["offset"])
+    docs = frame_of(spark, odd_documents(500))
+    pieces = token_pieces(docs, vocabulary_file("word_bpe_49k.json"), 256, carry=["offset"])
     packed = pack_sequences(pieces, 256, ["doc_id", "piece"])
     sequences = brute_force.sequences_of(packed.collect(), 256)
     assert sum(map(len, sequences.values())) == pieces.count()
-    expected = {key: (b"".join(row.ids for row in rows), [row.offset for row in rows]) for key, rows in sequences.items()}
-    assert {row.sequence_id: (row.ids, row.offsets) for row in assemble_sequences(packed).collect()} == expected
+    assert sorted(assemble_sequences(packed).collect()) == [
+        (key, b"".join(row.ids for row in rows), [row.offset for row in rows])
+        for key, rows in sorted(sequences.items())
+    ]
 
 
 @pytest.mark.parametrize("length", ["CAST(NULL AS int)", "-1", "11"])
