@@ -21,6 +21,8 @@ from mailgauge.llm.toxicity import ToxicityModel, fit_toxicity
 from mailgauge.llm.url_filter import judge_urls, rule_table
 from mailgauge.sources.tables import STRICT_OPTIONS
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
 PASSAGE_WORDS, REPEAT_BYTES = 13, 100
 COPY_TO_KEEP = "largest"
@@ -36,6 +38,9 @@ URL_RULES = [
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table of the folder. A session that has no limit of its own on Arrow batches is given one that suits texts."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.options(**STRICT_OPTIONS).parquet(f"{tables}/{name}.parquet")
 
 
