@@ -16,7 +16,8 @@ from mailgauge.llm.frames import documents, with_results
 from mailgauge.llm.token_ids import ID_LISTS, WordCache, once_per_worker, packed
 
 _PIECE_COLUMNS = "piece int, start bigint, length bigint, ids binary"
-_ENCODED_AT_ONCE = 1 << 15
+_ENCODED_AT_ONCE = 1 << 12
+_MARKER = " ` "
 
 
 class _Encoder:
@@ -26,7 +27,8 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = WordCache(self.each)
+        self.marker = self.tokenizer.encode(_MARKER, add_special_tokens=False).ids
+        self.cache = WordCache(self.each_word)
 
     def each(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
@@ -37,6 +39,19 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
         return pa.concat_arrays(parts)
 
+    def each_word(self, words: pa.Array) -> pa.Array:
+        """Like ``each`` but faster: many words are encoded as one text, with a marker of one token after each."""
+        parts = [pa.array([], ID_LISTS)]
+        for part in portions(byte_lengths(words), _ENCODED_AT_ONCE):
+            text = _MARKER.encode().join([*words[part].to_numpy(zero_copy_only=False), b""]).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(np.isin(ids, self.marker))
+            if len(self.marker) == 1 and len(ends) == len(words[part]):
+                parts.append(pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends)))
+            else:
+                parts.append(self.each(words[part]))
+        return pa.concat_arrays(parts)
+
     def flat(self, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' bounds in it."""
         if by_word:

@@ -22,6 +22,7 @@ from tests.llm.corpora import frame_of, odd_documents, prose
 
 AWKWARD = [
     "It's  we'LL 12,5%\r\n\r\n  x\t",
+    "` `quoted` a`b ``",
     "<|endoftext|> a<|endoftext|>b",
     "e\u0301 \u0301 ΟΔΟΣ İ\u2003\x1c\x85 ½²",
     " " * 700 + "=" * 900,
