@@ -19,7 +19,7 @@ from mailgauge.operators.components import connected_components
 from mailgauge.operators.lookup import Lookup, fits_broadcast
 from mailgauge.operators.ordering import running_total
 from mailgauge.operators.summaries import MAIN_SUMMARIES, STACKED_COLUMNS
-from mailgauge.schemas import JOINED_COLUMNS, ZIP_LIST_COLUMNS
+from mailgauge.schemas import JOINED_COLUMNS, OBJECT_COLUMNS, ZIP_LIST_COLUMNS
 from tests.comparing import assert_same_rows
 from tests.made_up import NAN, UNLISTED_ZIP, URBAN_ZIP, Extract, frame
 
@@ -137,10 +137,11 @@ def test_any_split_into_files_merges_to_the_same_means(spark, flags, values):
 def test_drift_equals_averaging_run_by_run(spark):
     scores, days = [0.5, 0.9, 0.7, 1.0, 0.2], [None, 2.0, None, 4.0, 7.0]
     rows = [
-        (*Extract(score=score, avg_days_to_delr=delay), "Yes", datetime(2025, 1, day))
+        (*Extract(f"extract{day}.gz", score=score, avg_days_to_delr=delay), "Yes")
         for day, (score, delay) in enumerate(zip(scores, days), start=1)
     ]
-    drift = history.unweighted_merge_drift(frame(spark, rows, {**JOINED_COLUMNS, "arrived_at": "timestamp_ntz"}))
+    objects = frame(spark, [(f"extract{day}.gz", 1, datetime(2025, 1, day)) for day in range(1, 6)], OBJECT_COLUMNS)
+    drift = history.unweighted_merge_drift(frame(spark, rows, JOINED_COLUMNS), objects)
     merged_score = reduce(lambda stored, new: (stored + new) / 2, scores)
     assert_same_rows(drift, [("North", "Yes", 5, 5, 0.66, merged_score, 13 / 3, 5.0)])
 
