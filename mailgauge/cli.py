@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ from mailgauge.sources.tables import replace_table
 from mailgauge.sources.zip_list import read_zip_list
 from mailgauge.streaming import aggregates, rows, watchlist
 from mailgauge.streaming.raw_files import RawFileStream
-from mailgauge.streaming.runner import Schedule, wait_for
+from mailgauge.streaming.runner import Schedule, run_chain, wait_for
 
 Arguments = argparse.Namespace
 STREAMS = ("summaries", "joined", "distinct", "weekly", "watchlist")
@@ -40,7 +41,7 @@ def _rules(args: Arguments) -> CleaningRules:
 
 
 def _listing(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    return spark.read.parquet(args.inventory).select("object_name") if args.inventory else None
+    return spark.read.parquet(args.inventory) if args.inventory else None
 
 
 def _deliveries(spark: SparkSession, args: Arguments) -> ExtractFolder:
@@ -130,27 +131,32 @@ def _zips(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep an output current from the extracts that arrive in a folder."""
-    flags = zip_flags(read_zip_list(spark, args.zip_list))
-    if args.quarantine:
-        stream = RawFileStream(spark, args.output, args.quarantine, _rules(args), ALL_SUMMARIES)
-        wait_for(spark, stream.start(args.extracts, flags, Schedule(args.every)))
-        return
-    arriving = stream_extracts(spark, args.extracts, header=args.header)
-    options = {"output": args.output, "schedule": Schedule(args.every), "rules": _rules(args)}
+    flags, schedule = zip_flags(read_zip_list(spark, args.zip_list)), Schedule(args.every)
     starters = {
-        "summaries": lambda: aggregates.start_summaries(arriving, flags, kinds=ALL_SUMMARIES, **options),
-        "joined": lambda: rows.start_joined_rows(arriving, flags, **options),
-        "distinct": lambda: rows.start_distinct_rows(arriving, **options),
-        "weekly": lambda: aggregates.start_weekly_rates(arriving, flags, **options),
-        "watchlist": lambda: watchlist.start_watchlist(arriving, flags, **options),
+        "summaries": partial(aggregates.start_summaries, flags=flags, kinds=ALL_SUMMARIES),
+        "joined": partial(rows.start_joined_rows, flags=flags),
+        "distinct": rows.start_distinct_rows,
+        "weekly": partial(aggregates.start_weekly_rates, flags=flags),
+        "watchlist": partial(watchlist.start_watchlist, flags=flags),
     }
-    wait_for(spark, starters[args.kind]())
+    start = partial(starters[args.kind], output=args.output, schedule=schedule, rules=_rules(args))
+    if not args.quarantine:
+        wait_for(spark, start(stream_extracts(spark, args.extracts, header=args.header)))
+        return
+    # The stream of raw files keeps the summaries and the joined rows itself. The other kinds follow those rows.
+    follows = args.kind not in ("summaries", "joined")
+    parsed = f"{args.output}/parsed" if follows else args.output
+    raw = RawFileStream(spark, parsed, args.quarantine, _rules(args), ALL_SUMMARIES)
+    chain = [partial(raw.start, args.extracts, flags, schedule)]
+    if follows:
+        chain.append(lambda: start(raw.kept_rows()))
+    run_chain(spark, chain, schedule)
 
 
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Convert a store's files to the Parquet tables that the named queries read."""
     locations = {name: getattr(args, name) for name in landing.READERS if getattr(args, name)}
-    landing.land_tables(spark, args.store, args.tables, args.quarantine, **locations)
+    landing.land_tables(spark, args.store, args.tables, args.quarantine, _listing(spark, args), **locations)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -224,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; default: catch up and stop")
 
     land = _add_quarantine_option(command("land", _land, "store", "tables"))
+    land.add_argument("--inventory", help="a Parquet table of each object_name, size_bytes and updated_at")
     for table in landing.READERS:
         land.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help=f"the files of the table {table}")
 
@@ -243,8 +250,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "query" and args.output and "output" not in inspect.signature(queries[args.name]).parameters:
         parser.error(f"{args.name} stores nothing; use --save for its result")
-    if args.command == "stream" and args.quarantine and args.kind not in ("summaries", "joined"):
-        parser.error("with --quarantine a stream keeps the summaries and the joined rows, and no other kind")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mailgauge").setLevel(logging.INFO)
     args.run(create_session(), args)

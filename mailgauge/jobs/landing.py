@@ -3,11 +3,13 @@
 Gzip CSV is slow to decode and cannot be pruned, so whoever asks more than one question converts it once.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailgauge.jobs.file_log import FileLog
 from mailgauge.jobs.incremental import LOG_FOLDER, ZIP_LIST_FILE
-from mailgauge.schemas import ROW_COLUMNS
+from mailgauge.operators.inventory import extract_objects
+from mailgauge.schemas import OBJECT_COLUMNS, ROW_COLUMNS
 from mailgauge.sources.deliveries import ExtractFolder
 from mailgauge.sources.extract_files import list_extracts, read_raw_lines
 from mailgauge.sources.manifests import read_file_index, read_tracker
@@ -24,18 +26,34 @@ READERS = {
 }
 
 
-def land_tables(spark: SparkSession, store: str, tables: str, quarantine: str | None = None, **locations: str) -> None:
+def _current_extracts(inventory: DataFrame) -> DataFrame:
+    """One row for each extract of an inventory, which may list several versions of an object."""
+    typed = extract_objects(inventory).select(*[F.col(name).cast(kind) for name, kind in OBJECT_COLUMNS.items()])
+    latest = typed.groupBy("object_name").agg(F.max(F.struct("updated_at", "size_bytes")).alias("latest"))
+    return latest.select("object_name", "latest.size_bytes", "latest.updated_at")
+
+
+def land_tables(
+    spark: SparkSession,
+    store: str,
+    tables: str,
+    quarantine: str | None = None,
+    inventory: DataFrame | None = None,
+    **locations: str,
+) -> None:
     """Replace the tables in a folder by a store's extracts, listing, log and ZIP list, values unchanged.
 
     ``locations`` names the files of further tables among the ``READERS``, or another ZIP list. With a
-    ``quarantine`` folder, extracts may have differing headers and broken lines.
+    ``quarantine`` folder, extracts may have differing headers and broken lines. With an ``inventory`` of each
+    object's name, size and time, the store is not walked.
     """
+    stored = list_extracts(spark, store) if inventory is None else _current_extracts(inventory)
     for name, location in {"rural_zips": f"{store}/{ZIP_LIST_FILE}", **locations}.items():
         replace_table(READERS[name](spark, location), f"{tables}/{name}.parquet")
     replace_table(FileLog(spark, f"{store}/{LOG_FOLDER}").read(), f"{tables}/processed_log.parquet")
 
     # The rows are those of the stored listing, even if more files arrive in the meantime.
-    listing = replace_table(list_extracts(spark, store), f"{tables}/bucket_objects.parquet")
+    listing = replace_table(stored, f"{tables}/bucket_objects.parquet")
     delivered = ExtractFolder(spark, store, listing, quarantine)
     portions = (rows.select(*ROW_COLUMNS) for rows in delivered.portions(delivered.files()))
     replace_by_portions(spark, portions, f"{tables}/extracts.parquet", ROW_COLUMNS)

@@ -13,7 +13,7 @@ from mailgauge.schemas import ddl
 STRICT_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 # By default a stream would skip a file that was copied in with a modification time over a week old.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
-REPLACED = "_replaced"
+REPLACED, DRAFTS = "_replaced", "_drafts"
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -34,6 +34,27 @@ def stream_table(spark: SparkSession, path: str, columns: Mapping[str, str], bat
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{parent}/{{{name}}}")
 
 
+def add_batch(rows: DataFrame, path: str, number: int) -> None:
+    """Store rows as the table's partition ``batch``, unless an earlier attempt has done so.
+
+    A file appears once, complete, and is never replaced. So ``stream_batches`` sees each row exactly once, however
+    often the batch is replayed.
+    """
+    spark, partition, draft = rows.sparkSession, f"{path}/batch={number}", f"{path}/{DRAFTS}/{number}"
+    if not storage.exists(spark, partition):
+        rows.write.mode("overwrite").parquet(draft)
+        storage.move(spark, draft, partition)
+    elif storage.exists(spark, draft):
+        # An object store renames a folder file by file, and may have been stopped halfway.
+        for name in set(storage.names_in(spark, draft)) - set(storage.names_in(spark, partition)):
+            storage.move(spark, f"{draft}/{name}", f"{partition}/{name}")
+
+
+def stream_batches(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The rows that ``add_batch`` stores in a table, as a stream. The table need not exist yet."""
+    return stream_table(spark, f"{storage.literal(path)}/batch=*", columns)
+
+
 def replace_by_portions(
     spark: SparkSession, portions: Iterable[DataFrame], path: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -62,7 +62,8 @@ def files_read_by(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. The target must not exist."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
@@ -75,8 +76,8 @@ def moving(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> Iterator[No
     with ExitStack() as undo:
         for source, target in moves:
             if exists(spark, source):
-                _move(spark, source, target)
-                undo.callback(_move, spark, target, source)
+                move(spark, source, target)
+                undo.callback(move, spark, target, source)
         yield
         undo.pop_all()
 

@@ -2,7 +2,7 @@
 
 Every data line ends up in exactly one of three tables: ``rows`` if it is kept, ``rejected`` if cleaning drops it, and
 the quarantine if it cannot be read. Each batch has a partition of its own there, and a version of its own of the
-running totals, so a replay replaces what it wrote before.
+running totals, so a replay doubles nothing. Any other streaming job can follow the kept rows.
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,12 @@ from mailgauge.operators.classification import flag_ends, flag_origin
 from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean, rejected
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import MAIN_SUMMARIES, TOTAL_COLUMNS, Summary
+from mailgauge.schemas import ROW_COLUMNS
 from mailgauge.session import side_by_side
 from mailgauge.sources.deliveries import sort_out_lines
 from mailgauge.sources.extract_files import number_lines, stream_raw_lines
 from mailgauge.sources.summary_folders import write_summaries
-from mailgauge.sources.tables import read_partitioned
+from mailgauge.sources.tables import add_batch, read_partitioned, stream_batches
 from mailgauge.sources.versions import VersionedTable
 from mailgauge.streaming.rows import read_joined_rows
 from mailgauge.streaming.runner import CATCH_UP, Schedule
@@ -42,6 +43,10 @@ class RawFileStream:
         writer = stream_raw_lines(self.spark, folder).writeStream.foreachBatch(partial(self._store, flags=flags))
         return schedule.start(self.spark, writer, self.output)
 
+    def kept_rows(self) -> DataFrame:
+        """The typed, usable rows as a stream of their own, which brings each of them once."""
+        return stream_batches(self.spark, f"{self.output}/rows", ROW_COLUMNS)
+
     def outcomes(self) -> DataFrame:
         """From the three tables, how many lines of each file were kept, by flag, rejected or malformed."""
         lines = read_joined_rows(self.spark, self.output).withColumn("outcome", F.lit("kept"))
@@ -66,7 +71,7 @@ class RawFileStream:
             write_summaries(summaries.roll_up(totals, self.kinds), self.output, self.kinds)
 
         appends = [
-            partial(append, flag_origin(usable, flags), f"{self.output}/rows"),
+            partial(add_batch, flag_origin(usable, flags), f"{self.output}/rows", number),
             partial(append, rejected(rows, self.rules), f"{self.output}/rejected"),
             partial(append, broken, self.quarantine),
         ]

@@ -1,6 +1,7 @@
 """How the streaming jobs are started."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,24 @@ def wait_for(spark: SparkSession, query: StreamingQuery) -> None:
         query.awaitTermination()
 
 
+def run_chain(spark: SparkSession, starters: Sequence[Callable[[], StreamingQuery]], schedule: Schedule) -> None:
+    """Run queries of which each follows the output of the one before.
+
+    To catch up they take turns. At an interval they run together, and all stop when one of them ends or fails.
+    """
+    if not schedule.interval:
+        for start in starters:
+            wait_for(spark, start())
+        return
+    with batched_listing(spark), ExitStack() as running:
+        queries = []
+        for start in starters:
+            queries.append(start())
+            running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+
+
 def start_upserts(groups: DataFrame, keys: Sequence[str], table: VersionedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate with few groups, by upserting those that each batch changes.
 

@@ -1,17 +1,23 @@
 """The jobs from end to end, as a user runs them."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from mailgauge.cli import main
+from mailgauge.jobs import landing
 from mailgauge.jobs.joined_table import JoinedTable
 from mailgauge.operators.summaries import RURAL_URBAN
 from mailgauge.plans.catalog import named_queries
+from mailgauge.schemas import OBJECT_COLUMNS
 from mailgauge.sources.summary_folders import read_summary
+from mailgauge.streaming.aggregates import weekly_rates_table
 from mailgauge.streaming.rows import read_distinct_rows
+from mailgauge.streaming.watchlist import watchlist_table
+from tests import made_up
 from tests.comparing import assert_same_rows
-from tests.made_up import HEADER, URBAN_ZIP, Extract, csv_line, deliver, write_lines, write_zip_list
+from tests.made_up import HEADER, URBAN_ZIP, Extract, csv_line, deliver, forget_commit, write_lines, write_zip_list
 
 RURAL, URBAN = Extract(score=0.5), Extract(orgn_zip_5=URBAN_ZIP, overall_moe=0.04)
 
@@ -130,6 +136,37 @@ def test_stream_catches_up_and_stops(spark, store, zip_list, tmp_path):
     assert_same_rows(read_distinct_rows(spark, str(tmp_path / "out")), [RURAL[1:], URBAN[1:]])
 
 
+@pytest.mark.parametrize("kind", ["distinct", "weekly", "watchlist"])
+def test_every_stream_gets_past_untidy_files_and_a_replay(spark, zip_list, tmp_path, kind):
+    delivered, output = tmp_path / "in", str(tmp_path / "out")
+    command = ["stream", delivered, zip_list, output, "--kind", kind, "--quarantine", tmp_path / "broken"]
+    # The cut-off line is made up.
+    write_lines(delivered / "extract1.gz", [f"{HEADER},Route", *[f"{csv_line(RURAL[1:])},7"] * 2, "01001,200"])
+    run(*command)
+    forget_commit(tmp_path / "out/parsed", 0)
+    backwards = [HEADER.upper().split(",")[::-1], RURAL._replace(score=0.8)[:0:-1]]
+    write_lines(delivered / "extract2.gz", list(map(csv_line, backwards)))
+    run(*command)
+
+    if kind == "distinct":
+        assert_same_rows(read_distinct_rows(spark, output).select("score"), [(0.5,), (0.8,)])
+    elif kind == "weekly":
+        assert_same_rows(weekly_rates_table(spark, output).read().select("records", "avg_score"), [(3, 0.6)])
+    else:
+        assert_same_rows(watchlist_table(spark, output).read().select("latest_records", "latest_score"), [(3, 0.6)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "broken")).select("file_name", "line_no"), [("extract1.gz", 4)])
+
+
+def test_landing_by_an_inventory_does_not_walk_the_store(spark, store, zip_list, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "list_extracts", made_up.failing)
+    latest = ("extract_v2/2.gz", 70, datetime(2025, 1, 2))
+    objects = [latest, ("extract_v2/2.gz", 90, datetime(2025, 1, 1)), ("notes.txt", 5, datetime(2025, 1, 1))]
+    made_up.frame(spark, objects, OBJECT_COLUMNS).write.parquet(str(tmp_path / "inventory"))
+    run("land", store, tmp_path / "tables", "--inventory", tmp_path / "inventory")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tables/bucket_objects.parquet")), [latest])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tables/extracts.parquet")), [(latest[0], *RURAL[1:])])
+
+
 def test_landed_tables_answer_named_queries(spark, store, zip_list, tmp_path):
     run("land", store, tmp_path / "tables", "--rural-zips", zip_list)
     run("query", "ingest_counts", tmp_path / "tables", "--save", tmp_path / "counts")

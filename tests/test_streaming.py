@@ -3,30 +3,28 @@
 import logging
 import random
 import re
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from mailgauge import storage
 from mailgauge.operators.summaries import MAIN_SUMMARIES
 from mailgauge.plans import sql, streams
 from mailgauge.plans.inputs import Inputs
 from mailgauge.schemas import TABLES
 from mailgauge.sources.extract_files import stream_extracts
 from mailgauge.sources.summary_folders import read_summaries
+from mailgauge.sources.tables import add_batch
 from mailgauge.streaming.aggregates import start_file_arrivals, start_summaries
 from mailgauge.streaming.raw_files import RawFileStream
 from mailgauge.streaming.rows import start_joined_rows
-from mailgauge.streaming.runner import Schedule, wait_for
+from mailgauge.streaming.runner import Schedule, run_chain, wait_for
 from mailgauge.streaming.watchlist import start_watchlist, watchlist_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, files_under
-from tests.made_up import Extract, deliver, week, write_lines
-
-
-def forget_commit(output, batch):
-    """Leave the checkpoint as a crash just before the batch's commit would."""
-    for name in (str(batch), f".{batch}.crc"):
-        (output / "_checkpoint/commits" / name).unlink()
+from tests.made_up import Extract, deliver, forget_commit, week, write_lines
 
 
 @pytest.mark.parametrize(
@@ -71,6 +69,38 @@ def test_untidy_files_are_accounted_for_once_even_if_a_batch_is_replayed(spark,
     assert_same_rows(summaries.select("records", "avg_score"), [(4, 0.9), *[(3, 1.0), (1, 0.6)] * 2])
 
 
+def test_a_batch_whose_move_was_cut_short_is_completed(spark, tmp_path, monkeypatch):
+    rows, move = spark.range(30, numPartitions=3), storage.move
+
+    def move_one_file(spark, draft, partition):
+        name = max(storage.names_in(spark, draft))
+        move(spark, f"{draft}/{name}", f"{partition}/{name}")
+        made_up.failing()
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        patched.setattr(storage, "move", move_one_file)
+        add_batch(rows, str(tmp_path), 0)
+    (first,) = tmp_path.glob("batch=0/part-*")
+    add_batch(rows, str(tmp_path), 0)
+    assert first.exists()
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(number, 0) for number in range(30)])
+
+
+def test_a_running_chain_passes_rows_on_and_stops_when_a_follower_fails(spark, flags, tmp_path):
+    deliver(tmp_path / "in", [Extract()] * 2)
+    raw, schedule = RawFileStream(spark, str(tmp_path / "raw"), str(tmp_path / "broken")), Schedule("200 milliseconds")
+
+    def refuse(batch, _number):
+        raise OSError(f"made-up failure after {batch.count()} rows")
+
+    def follow():
+        return schedule.start(spark, raw.kept_rows().writeStream.foreachBatch(refuse), str(tmp_path / "out"))
+
+    with pytest.raises(StreamingQueryException, match="after 2 rows"):
+        run_chain(spark, [partial(raw.start, str(tmp_path / "in"), flags, schedule), follow], schedule)
+    assert spark.streams.active == []
+
+
 def test_the_log_is_not_squeezed_into_the_few_state_partitions(spark, odd_tables, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 7)
