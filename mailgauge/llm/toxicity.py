@@ -1,13 +1,15 @@
 """A toxicity classifier learnt from confirmed toxic texts and unlabelled ones. No text has to be confirmed as clean.
 
 The risk estimator is that of Kiryo, Niu, du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative
-risk estimator" (2017). The model is linear in the *terms* that a text contains: its words in lower case, and the
-first and last letters of the longer ones, which carry over to forms of a word that were never seen.
+risk estimator" (2017). A text's *terms* are its words in lower case, and the first and last letters of the longer
+ones, which carry over to forms of a word that were never seen. The model is linear in *cues*: that a term occurs at
+all, or that it recurs at some rate. So a word that is harmless in passing can still tell when a text dwells on it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,34 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.llm.arrays import bounds_of, is_head, ranges, split_words, text_portions
+from mailgauge.llm.arrays import bounds_of, ranges, runs, split_words, text_portions
 from mailgauge.llm.frames import column
 from mailgauge.scratch import materialize, measure
 
 _PREFIX_LETTERS, _SUFFIX_LETTERS = (5, 7), (5,)
-# Each step hides this share of the terms, so that a text with only one or two of them is caught as well.
+# For each level of a cue, how often its term must occur in a text, and in what share of the words.
+_LEVELS = ((1, 0.0), (2, 1 / 512), (2, 1 / 128), (2, 1 / 32))
+# Each step hides this share of the cues, so that a text with only one or two of them is caught as well.
 _DROPOUT = 0.5
-# A term is used if at least this share of the texts that have it may be toxic, allowing for one standard error.
+# A cue is used if at least this share of the texts that have it may be toxic, allowing for one standard error.
 _MIN_PRECISION = 0.75
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-5
 
 
+class Cue(NamedTuple):
+    term: str
+    level: int
+
+
 def _affix(front: pa.Array | str, back: pa.Array | str) -> pa.Array:
     return pc.binary_join_element_wise(front, back, "-")
 
 
-def _terms(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lexicon, by default of all terms found, and the distinct pairs of a text's and a term's number."""
+def _cues(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lexicon, by default of all terms found, and the sorted, distinct pairs of a text's number and a cue's code.
+
+    A code counts through the lexicon's terms, and within a term through the levels.
+    """
     tokens = split_words(texts)
     coded = tokens.values.dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary.cast(pa.string())), r"[^\pL\pM\pN]+")
@@ -52,8 +64,26 @@ def _terms(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array,
     codes = coded.indices.to_numpy()
     owners = np.repeat(np.arange(len(texts)), np.diff(tokens.bounds)).repeat(per_token[codes])
     pairs = np.sort(owners << 32 | numbers[ranges(bounds_of(per_token)[codes], per_token[codes])])
-    pairs = pairs[is_head(pairs)]
-    return lexicon, pairs >> 32, pairs & 0xFFFFFFFF
+    heads, times = runs(pairs)
+    owners, numbers = pairs[heads] >> 32, pairs[heads] & 0xFFFFFFFF
+    rates = times / np.diff(tokens.bounds)[owners]
+    found, levels = np.column_stack([(times >= least) & (rates >= rate) for least, rate in _LEVELS]).nonzero()
+    return lexicon, owners[found], numbers[found] * len(_LEVELS) + levels
+
+
+class _CueFinder:
+    """Looks for a list of cues in texts."""
+
+    def __init__(self, cues: Collection[Cue]):
+        terms = pa.array([cue.term for cue in cues], pa.string()).dictionary_encode()
+        self.lexicon, self.places = terms.dictionary, np.full((len(terms.dictionary), len(_LEVELS)), -1, np.int32)
+        self.places[terms.indices.to_numpy(), [cue.level for cue in cues]] = np.arange(len(cues))
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a text's number and a cue's place in the list, in the order of the texts."""
+        _, owners, codes = _cues(texts, self.lexicon)
+        places = self.places.ravel()[codes]
+        return owners[places >= 0], places[places >= 0]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -62,7 +92,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: dict[str, float]
+    weights: dict[Cue, float]
     bias: float
 
     def score(self, text: Column | str) -> Column:
@@ -74,38 +104,38 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon, weights = pa.array(self.weights, pa.string()), np.array(list(self.weights.values()))
+            finder, weights = _CueFinder(self.weights), np.array(list(self.weights.values()))
             for texts in batches:
                 margins = np.full(len(texts), self.bias)
                 for part in text_portions(texts):
-                    _, owners, terms = _terms(texts[part], lexicon)
-                    np.add.at(margins[part], owners, weights[terms])
+                    owners, cues = finder.find(texts[part])
+                    np.add.at(margins[part], owners, weights[cues])
                 yield pa.array(_sigmoid(margins))
 
         return toxicity(F.make_valid_utf8(text))
 
 
 def minimise_pu_risk(
-    owners: np.ndarray, terms: np.ndarray, confirmed: np.ndarray, n_terms: int, prior: float
+    owners: np.ndarray, cues: np.ndarray, confirmed: np.ndarray, n_cues: int, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for examples given as pairs of example and term, by full-batch Adam on the sigmoid loss.
+    """Weights and bias for examples given as pairs of example and cue, by full-batch Adam on the sigmoid loss.
 
     The risk on clean texts is that on the unlabelled ones less the prior's share of that on the confirmed ones. If
     this estimate falls below zero the model is learning its examples by heart, and the step goes back up instead.
     """
     positive, unlabelled = prior * confirmed / confirmed.sum(), ~confirmed / np.count_nonzero(~confirmed)
-    parameters, momentum, variance = np.zeros((3, n_terms + 1))
+    parameters, momentum, variance = np.zeros((3, n_cues + 1))
     random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        shown = random.random(n_terms) >= _DROPOUT
+        shown = random.random(n_cues) >= _DROPOUT
         weights = parameters[:-1] * shown
-        scores = _sigmoid(np.bincount(owners, weights[terms], len(confirmed)) + parameters[-1])
+        scores = _sigmoid(np.bincount(owners, weights[cues], len(confirmed)) + parameters[-1])
         clean_risk = (unlabelled - positive) @ scores
         pull = (unlabelled - 2 * positive if clean_risk >= 0 else positive - unlabelled) * scores * (1 - scores)
-        gradient = np.append(np.bincount(terms, pull[owners], n_terms) * shown + _WEIGHT_DECAY * weights, pull.sum())
+        gradient = np.append(np.bincount(cues, pull[owners], n_cues) * shown + _WEIGHT_DECAY * weights, pull.sum())
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         parameters -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
-        # No term speaks for a text, so padding a toxic text with harmless words cannot clear it.
+        # No cue speaks for a text: harmless padding can thin out a rate, but never offsets a term that occurs.
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])
 
@@ -126,20 +156,23 @@ def _examples(texts: DataFrame, toxic_ids: DataFrame, size: int) -> DataFrame:
     return materialize(sampled.agg(F.max("text").alias("text"), *flags))
 
 
-def _telling_terms(examples: DataFrame, toxic_per_confirmed: float, max_terms: int) -> list[str]:
-    """The terms that are more common in confirmed texts than chance explains, given how many terms are tried."""
+def _telling_cues(examples: DataFrame, toxic_per_confirmed: float, max_cues: int) -> list[Cue]:
+    """The cues that are more common in confirmed texts than chance explains, given how many cues are tried."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_portions(batch["text"]):
-                lexicon, owners, terms = _terms(batch["text"][part])
+                lexicon, owners, codes = _cues(batch["text"][part])
                 confirmed, unlabelled = (np.asarray(batch[side][part])[owners] for side in ("confirmed", "unlabelled"))
                 sides = {"hits": confirmed, "misses": ~confirmed, "anywhere": unlabelled}
-                counts = {name: np.bincount(terms[side], minlength=len(lexicon)) for name, side in sides.items()}
-                yield pa.record_batch({"term": lexicon, **counts})
-
-    counts = examples.mapInArrow(count, "term string, hits long, misses long, anywhere long")
-    counts = materialize(counts.groupBy("term").sum().toDF(*counts.columns))
+                totals = np.bincount(codes)
+                met = np.flatnonzero(totals)
+                counts = {name: np.bincount(codes[side], minlength=len(totals))[met] for name, side in sides.items()}
+                terms, levels = np.divmod(met, len(_LEVELS))
+                yield pa.record_batch({"term": lexicon.take(terms), "level": levels, **counts})
+
+    counts = examples.mapInArrow(count, "term string, level long, hits long, misses long, anywhere long")
+    counts = materialize(counts.groupBy(*Cue._fields).sum("hits", "misses", "anywhere").toDF(*counts.columns))
     hits, misses = F.col("hits"), F.col("misses")
     seen = measure(counts, hits=F.sum(hits), misses=F.sum(misses), tried=F.count_if(hits + misses > 1))
     if not all(seen.values()):
@@ -151,8 +184,8 @@ def _telling_terms(examples: DataFrame, toxic_per_confirmed: float, max_terms: i
     )
     significant = (hits > share * (hits + misses)) & (log_likelihood_ratio >= math.log(seen["tried"]) - 1)
     precise = hits * toxic_per_confirmed >= _MIN_PRECISION * (F.col("anywhere") - F.sqrt("anywhere"))
-    telling = counts.where(significant & precise)
-    return [row.term for row in telling.orderBy(log_likelihood_ratio.desc(), "term").limit(max_terms).collect()]
+    telling = counts.where(significant & precise).orderBy(log_likelihood_ratio.desc(), *Cue._fields)
+    return [Cue(row.term, row.level) for row in telling.limit(max_cues).collect()]
 
 
 def fit_toxicity(
@@ -168,7 +201,8 @@ def fit_toxicity(
     """Learn from documents, the one-column table of those confirmed as toxic, and the share of all that are toxic.
 
     The fit uses the whole texts of at most ``max_examples`` confirmed documents and as many drawn from all. Spark
-    picks at most ``max_terms`` telling terms from them, and only their occurrences reach the application's process.
+    picks at most ``max_terms`` telling terms from them, each level of a term counting as one, and only their
+    occurrences reach the application's process.
 
     - A null text counts as empty. Rows without an id are not drawn, and rows that share one are drawn once.
     - Ids that name no document are ignored. Without any confirmed document, every text scores 0.
@@ -181,20 +215,20 @@ def fit_toxicity(
     sizes = measure(examples.drop("text"), **{side: F.count_if(side) for side in ("confirmed", "unlabelled")})
     if not sizes["confirmed"]:
         return ToxicityModel({}, -math.inf)
-    lexicon = _telling_terms(examples, prior * sizes["unlabelled"] / sizes["confirmed"], max_terms)
+    cues = _telling_cues(examples, prior * sizes["unlabelled"] / sizes["confirmed"], max_terms)
 
     @F.arrow_udf("array<int>")
-    def term_numbers(texts: pa.Array) -> pa.Array:
-        lists = []
+    def cue_places(texts: pa.Array) -> pa.Array:
+        finder, lists = _CueFinder(cues), []
         for part in text_portions(texts):
-            _, owners, terms = _terms(texts[part], pa.array(lexicon, pa.string()))
+            owners, places = finder.find(texts[part])
             bounds = np.searchsorted(owners, np.arange(len(texts[part]) + 1))
-            lists.append(pa.ListArray.from_arrays(bounds, terms.astype(np.int32)))
+            lists.append(pa.ListArray.from_arrays(bounds, places))
         return pa.concat_arrays(lists)
 
-    table = examples.select("id", *sizes, term_numbers("text").alias("terms")).toArrow().sort_by("id")
-    lists = pa.concat_arrays([table["terms"].filter(table[side]).combine_chunks() for side in sizes])
+    table = examples.select("id", *sizes, cue_places("text").alias("cues")).toArrow().sort_by("id")
+    lists = pa.concat_arrays([table["cues"].filter(table[side]).combine_chunks() for side in sizes])
     confirmed = np.repeat([side == "confirmed" for side in sizes], list(sizes.values()))
-    owners, terms = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    weights, bias = minimise_pu_risk(owners, terms, confirmed, len(lexicon), prior)
-    return ToxicityModel({term: weight for term, weight in zip(lexicon, weights.tolist()) if weight}, bias)
+    owners, places = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    weights, bias = minimise_pu_risk(owners, places, confirmed, len(cues), prior)
+    return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight}, bias)

@@ -75,6 +75,21 @@ def test_a_small_sample_suffices_even_among_odd_rows(spark):
     assert sorted(row.doc_id for row in found) == list(range(21, 700, 7))
 
 
+def test_a_word_is_harmless_in_passing_and_toxic_when_dwelt_on(spark):
+    def text(doc_id, words, uses):
+        return " ".join([prose(doc_id, words), *["grubnik"] * uses])
+
+    docs = frame_of(spark, [(doc_id, text(doc_id, 60, 4 if is_toxic(doc_id) else doc_id % 2)) for doc_id in range(700)])
+    model = fit_toxicity(docs, spark.range(0, 700, 14), 1 / 7)
+    unseen = frame_of(spark, [(1, text(-1, 60, 1)), (2, text(-2, 60, 3)), (3, text(-3, 20_000, 3))])
+    assert [row.doc_id for row in unseen.where(model.score("text") >= 0.5).collect()] == [2]
+
+
+def test_without_a_telling_term_nothing_is_toxic(spark):
+    docs = frame_of(spark, [(doc_id, "all texts alike") for doc_id in range(50)])
+    assert docs.where(fit_toxicity(docs, spark.range(5), 0.1).score("text") >= 0.5).isEmpty()
+
+
 def test_without_confirmed_documents_nothing_is_toxic(spark):
     model = fit_toxicity(frame_of(spark, []), spark.range(3), 0.1)
     assert frame_of(spark, [(1, "vlump")]).select(model.score("text")).collect() == [(0.0,)]

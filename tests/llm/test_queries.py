@@ -117,4 +117,4 @@ def test_toxicity_on_held_out_labels(spark, large_tables):
     rows = queries.toxicity_scores(spark, large_tables).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     clean, toxic = ([row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == y] for y in (0, 1))
-    assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.01
+    assert np.mean(toxic) >= 0.93 and np.mean(clean) <= 0.01
