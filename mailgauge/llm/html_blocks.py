@@ -18,6 +18,7 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 _FRAME = frozenset(["html", "head", "body"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends. Any other block ends only a paragraph.
 _ENDS = {
     "li": ("p", "li"),
@@ -30,15 +31,21 @@ _ENDS = {
 # Words in a class, id or role by which sites name the parts around their content.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
     "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-# Words that turn such a name into a remark about the content, as in "has-sidebar".
+# What such a word is often written together with, as in "navbar".
+_NAME_ENDING = re.compile("(area|bar|block|box|form|links|list|section|slot|unit|wrap|wrapper)$")
+# Words by which sites name the article itself.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+# Words that turn the name of a part into a remark about the content, as in "has-sidebar".
 _REMARKS = frozenset("and category has no tag with without".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _TAG_START = re.compile("<[A-Za-z/!]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A form with more text than this may be one that wraps the whole page.
+_FORM_CHARS = 500
 
 
 @dataclass(eq=False)
@@ -48,6 +55,9 @@ class Element:
     name: str = ""  # its first class, without numbers
     holder: "Element | None" = None  # of an inline element: the nearest block around it
     in_article: bool = False
+    article: "Element | None" = None  # the nearest article element, which may be this one
+    named_article: bool = False
+    linked: bool = False
     suspect: bool = False  # looks like furniture, unless it turns out to wrap the article
     muted: bool = False
     holds_article: bool = False
@@ -85,6 +95,8 @@ class _Reader(HTMLParser):
         if tag in _VOID or tag in _FRAME:
             self.breaks += tag in ("br", "hr")
             return
+        if tag == self.current.tag == "a":
+            self.handle_endtag(tag)
         inline = tag in _INLINE or tag in _UNSEEN or self.current.muted and self.current.holder is not None
         if not inline:
             self.breaks += 1
@@ -110,27 +122,66 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.current.muted:
             self.current.chars += len(data.strip())
-            self.pieces.append((self.breaks, self.current, data, self.open_tags["a"] > 0))
+            self.pieces.append((self.breaks, self.current, data, self.current.linked))
+
+
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which an element's attributes name its part on the page."""
+    # A heading's id is made from its words and says nothing about its role.
+    keys = ("class",) if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(key, "") for key in keys).split()
+    word_sets = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
+    return {word for words in word_sets if not words & _REMARKS for word in words}
 
 
 def _describe(element: Element, attributes: dict[str, str]) -> None:
     """Note what the markup itself says about an element."""
     tag, parent = element.tag, element.parent
+    words = _naming_words(tag, attributes) if attributes else set()
+    element.name = "".join(_NAME_WORDS.findall(attributes.get("class", "").partition(" ")[0]))
+    element.linked = "href" in attributes if tag == "a" else parent.linked
+
     declared = tag in ("article", "main") or attributes.get("role") == "main"
     element.in_article = declared or parent.in_article
+    element.article = element if tag == "article" else parent.article
+    element.named_article = bool(words & _ARTICLE_NAMES)
     element.holds_article = tag == "h1" or declared and tag != "article"
+
+    would_head_page = not (element.in_article or element.named_article or parent.named_article)
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    page_header = tag == "header" and not element.in_article
-    element.muted = parent.muted or tag in _UNSEEN or tag in _FURNITURE or hidden or page_header
-    element.suspect = tag == "form"
-    if attributes:
-        element.name = "".join(_NAME_WORDS.findall(attributes.get("class", "").partition(" ")[0]))
-        # A heading's id is made from its words and says nothing about its role.
-        keys = ("class",) if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else ("class", "id", "role")
-        for name in " ".join(attributes.get(key, "") for key in keys).split():
-            words = {word.lower() for word in _NAME_WORDS.findall(name)}
-            named = words & _FURNITURE_NAMES or "header" in words and not element.in_article
-            element.suspect |= bool(named) and not words & _REMARKS
+    element.muted = parent.muted or tag in _UNSEEN or tag in _FURNITURE or hidden or tag == "header" and would_head_page
+    named = any(word in _FURNITURE_NAMES or _NAME_ENDING.sub("", word) in _FURNITURE_NAMES for word in words)
+    unread = attributes.get("aria-hidden") == "true"
+    element.suspect = tag == "form" or named or unread or "header" in words and would_head_page
+
+
+def _find_article(elements: list[Element]) -> None:
+    """Mark a stand-in where no headline does, and suspect the articles that are comments on or teasers beside it."""
+    seen = [element for element in elements if not element.muted]
+    articles = [element for element in seen if element.tag == "article"]
+    headed = {element.article for element in seen if element.tag == "h1"} - {None}
+    for article in articles:
+        article.suspect |= bool(headed) and article not in headed
+    if any(element.holds_article for element in seen):
+        return
+    if len(articles) == 1:
+        articles[0].holds_article = not articles[0].suspect
+    elif not articles:
+        chars: Counter[Element] = Counter()
+        for element in reversed(seen):
+            chars[element.parent] += chars[element] + element.chars
+            element.holds_article = element.tag == "form" and chars[element] > _FORM_CHARS
+
+
+def _mute_furniture(root: Element, elements: list[Element]) -> None:
+    """Sum up each element's text, and mute the suspects but those that wrap the article and most of what is left."""
+    for element in reversed(elements):
+        element.muted |= element.suspect and not element.holds_article
+        if not element.muted:
+            element.parent.chars += element.chars
+            element.parent.holds_article |= element.holds_article
+    for element in elements:
+        element.muted |= element.parent.muted or element.suspect and 2 * element.chars <= root.chars
 
 
 def text_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -141,12 +192,8 @@ def text_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html[: cut_off_tag.start()] if cut_off_tag else html))
     reader.close()
     root, *elements = reader.elements
-    for element in reversed(elements):
-        element.parent.chars += element.chars
-        element.parent.holds_article |= element.holds_article and not element.muted
-    for element in elements:
-        wraps_article = element.holds_article and 2 * element.chars > root.chars
-        element.muted |= element.parent.muted or element.suspect and not wraps_article
+    _find_article(elements)
+    _mute_furniture(root, elements)
 
     blocks = []
     for _, pieces in groupby((piece for piece in reader.pieces if not piece[1].muted), key=lambda piece: piece[0]):

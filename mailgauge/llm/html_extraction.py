@@ -5,15 +5,17 @@ from the root play the same part on a page, and an article's path has long, punc
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailgauge.llm.html_blocks import Block, Element, text_blocks
+from mailgauge.llm.html_blocks import HEADINGS, Block, Element, text_blocks
 
 # Marks that end or divide a sentence, in Latin, Chinese, Japanese, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؟।]")
@@ -25,6 +27,10 @@ _GENERIC, _LOOSE_TEXT = ("div", "section", "td", "article", "main"), 0.3
 _OUTSIDE_ARTICLE = 0.001
 # A site's name comes with a line of about this length. The more text stands by a headline, the surer it is the article.
 _TAGLINE_CHARS = 40
+# A *record*, such as a comment or a teaser, opens with a link, or with a name or date of at most this length.
+_RECORD_TAGS, _LABEL_CHARS = ("div", "section", "article"), 60
+# The weight of records beside a headline, and the share that they borrow from the text around them.
+_IN_RECORD = 0.25
 
 
 @dataclass(eq=False)
@@ -35,6 +41,8 @@ class _Path:
     parent: "_Path | None"
     tag: str
     in_article: bool
+    in_record: bool
+    named_article: bool
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -53,15 +61,47 @@ class _Path:
         return (self.chars - self.link_chars) / spread, (self.marks + 1) / spread
 
 
+def _newly_reached(element: Element | None, reached: set[Element]) -> list[Element]:
+    """Add an element and those around it to the set, and list the ones that were not in it, innermost first."""
+    new = []
+    while element and element not in reached:
+        new.append(element)
+        element = element.parent
+    reached.update(new)
+    return new
+
+
+def _is_label(block: Block) -> bool:
+    is_loose = block.element.tag in (*_RECORD_TAGS, "header")
+    return 3 * block.link_chars >= 2 * len(block.text) or is_loose and len(block.text) <= _LABEL_CHARS
+
+
+def _records(blocks: list[Block]) -> set[Element]:
+    """The containers that stand in a row of like ones, each with a label and then its text, as comments do."""
+    opened, labelled, worded = set(), set(), set()
+    for block in blocks:
+        opening = _newly_reached(block.element, opened)
+        if _is_label(block):
+            labelled.update(opening)
+        else:
+            _newly_reached(block.element, worded)
+    kinds = {each: (each.parent, each.tag, each.name) for each in labelled & worded if not each.holds_article}
+    alike = Counter(kinds.values())
+    return {element for element, kind in kinds.items() if alike[kind] > 1 and element.tag in _RECORD_TAGS}
+
+
 def _aggregate(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[_Path]]:
     """All paths, parents first, and the path of each block. Containers are told apart by their class as well."""
     paths: dict[tuple, _Path] = {}
     path_of: dict[Element | None, _Path | None] = {None: None}
+    records = _records(blocks)
     for element in elements:
         path = parent = path_of[element.parent]
         if element.holder is None and not element.muted:
-            step = (parent, element.tag, "" if element.tag == "p" else element.name, element.in_article)
-            path = paths[step] = paths.get(step) or _Path(len(paths), parent, element.tag, element.in_article)
+            in_record = element in records or parent is not None and parent.in_record
+            place = (parent, element.tag, element.in_article, in_record)
+            step = (*place, "" if element.tag == "p" else element.name)
+            path = paths[step] = paths.get(step) or _Path(len(paths), *place, element.named_article)
         path_of[element] = path
     for block in blocks:
         path = path_of[block.element]
@@ -73,19 +113,37 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path
     return list(paths.values()), [path_of[block.element] for block in blocks]
 
 
-def _weights(paths: list[_Path]) -> list[float]:
-    """Favour the place where the markup says the article is."""
+def _around(path: _Path) -> Iterator[_Path]:
+    """The paths that lead to this one, nearest first."""
+    while path := path.parent:
+        yield path
+
+
+def _within(paths: list[_Path], top: _Path) -> set[_Path]:
+    found = {top}
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
+
+
+def _weights(paths: list[_Path]) -> np.ndarray:
+    """Favour the place where the markup says the article is, and the text that stands by the headline."""
     prose = [path for path in paths if path.is_prose]
     headline = next((path for path in reversed(prose) if path.tag == "h1"), None)
-    if headline is None or headline.in_article:
-        declared = any(path.in_article for path in prose)
-        return [1.0 if path.in_article or not declared else _OUTSIDE_ARTICLE for path in paths]
-    near = {headline.parent}
-    for path in paths:
-        if path.parent in near:
-            near.add(path)
-    body_chars = sum(path.chars for path in prose if path in near and path is not headline)
-    return [1.0 if path in near else _TAGLINE_CHARS / (_TAGLINE_CHARS + body_chars) for path in paths]
+    weights = np.array([_IN_RECORD if headline and path.in_record else 1.0 for path in paths])
+    declared = headline.in_article if headline else any(path.in_article for path in prose)
+    declared &= any(path.in_article and not path.in_record for path in paths)
+    if declared:
+        weights[[not path.in_article for path in paths]] *= _OUTSIDE_ARTICLE
+    if headline:
+        article = next((path for path in _around(headline) if path.tag == "article"), None)
+        near = _within(paths, article or headline.parent)
+        body_chars = sum(path.chars for path in prose if path in near and path is not headline)
+        elsewhere = _TAGLINE_CHARS / (_TAGLINE_CHARS + body_chars)
+        # The rest of a main element may well continue the text by the headline, so it loses less.
+        weights[[path not in near for path in paths]] *= elsewhere**0.5 if declared and not article else elsewhere
+    return weights
 
 
 def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
@@ -97,26 +155,38 @@ def _smoothed(paths: list[_Path], ratios: list[float]) -> list[float]:
         own = 0.0 if path.tag in _GENERIC else ratios[path.number]
         within[path.parent.number] = max(within[path.parent.number], own, within[path.number] * outwards)
     for path in paths[1:]:
-        within[path.number] = max(within[path.number], within[path.parent.number] * _INWARDS)
+        inwards = _IN_RECORD if path.in_record and not path.parent.in_record else _INWARDS
+        within[path.number] = max(within[path.number], within[path.parent.number] * inwards)
     return [
         own + _LOOSE_TEXT * (borrowed - own) if path.tag == "div" else borrowed
         for path, own, borrowed in zip(paths, ratios, within)
     ]
 
 
+def _with_headings(block_paths: list[_Path], kept: list[bool], best: _Path) -> list[bool]:
+    """Headings are too short to be judged by their ratios, so they go with the text that they head."""
+    around, kept = {best, *_around(best)}, list(kept)
+    for at, path in enumerate(block_paths):
+        if path.is_prose and path.tag == "h1":
+            kept[at] |= path.parent in around or path.in_article or path.parent.named_article
+        elif path.is_prose and path.tag in HEADINGS and 0 < at < len(kept) - 1:
+            kept[at] |= path.parent in around and kept[at - 1] and kept[at + 1]
+    # A last heading in a container of its own is what remains of a part that was left out.
+    places = list(compress(range(len(kept)), kept))
+    while len(places) > 1 and (last := block_paths[places[-1]]).tag in HEADINGS - {"h1"} and last.parent not in around:
+        kept[places.pop()] = False
+    return kept
+
+
 def extract(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     elements, blocks = text_blocks(html)
     paths, block_paths = _aggregate(elements, blocks)
     text, punctuation = (np.array([path.ratios() for path in paths]).T * _weights(paths)).tolist()
     fused = np.sqrt(np.multiply(_smoothed(paths, text), _smoothed(paths, punctuation)))
-    chosen = fused >= threshold * fused.max()
-    # A headline belongs to the article even if it stands further out than the text.
-    around, path = set(), paths[fused.argmax()]
-    while path := path.parent:
-        around.add(path)
-    chosen |= [path.tag == "h1" and (path.parent in around or path.in_article) for path in paths]
-    return "\n".join(block.text for block, path in zip(blocks, block_paths) if path.is_prose and chosen[path.number])
+    chosen = (fused >= threshold * fused.max()).tolist()
+    kept = [path.is_prose and chosen[path.number] for path in block_paths]
+    return "\n".join(block.text for block in compress(blocks, _with_headings(block_paths, kept, paths[fused.argmax()])))
 
 
 def main_text(html: Column | str, threshold: float = 0.5) -> Column:

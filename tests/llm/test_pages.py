@@ -15,6 +15,8 @@ ONE, TWO, THREE, NOISE = (f"{prose(seed, 25)}, {prose(-seed, 20)}." for seed in
 PARAGRAPHS, ARTICLE = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", f"{ONE}\n{TWO}\n{THREE}"
 MENU = "<ul>" + "<li><a href='/'>A menu entry</a></li>" * 12 + "</ul>"
 COMMENTS = f"<div><b>A reader</b><p>{NOISE}</p></div>" * 15
+POSTS = f"<article><b>A reader</b><p>{NOISE}</p></article>" * 3
+TITLED = f"Title\n{ARTICLE}"
 
 PAGES = {
     "declared furniture": (
@@ -23,7 +25,7 @@ PAGES = {
         f"<p>{ONE}<div class=ad>{NOISE}</div><p>{TWO}<form><p>{NOISE}</p><button>Send</button></form><p>{THREE}"
         f"<p hidden>{NOISE}</p><section id=comments>{COMMENTS}</section></article><aside>{NOISE}</aside>"
         f"<footer>{NOISE}</footer>",
-        f"Title\n{ARTICLE}",
+        TITLED,
     ),
     "nothing but divs": (
         f"<div>{MENU}</div><div>A short notice.</div><div><div>{PARAGRAPHS}</div></div><div>All rights, 2020.</div>",
@@ -32,11 +34,11 @@ PAGES = {
     "unnamed comments longer than the article": (
         f"<div class=k><h1>Title</h1>{PARAGRAPHS}</div><div class=m><h3>Readers</h3>{COMMENTS}</div>"
         f"<div class=z><p>{NOISE}</p></div>",
-        f"Title\n{ARTICLE}",
+        TITLED,
     ),
     "headline above the body": (
         f"<div class=k><h1>Title</h1><div class=b>{PARAGRAPHS}</div><div class=m>{COMMENTS}</div></div>",
-        f"Title\n{ARTICLE}",
+        TITLED,
     ),
     "table layout": (
         f"<table><tr><td class=a>{MENU}<td class=b>{ONE}<br><br>{TWO}<br>{THREE}<td class=c>Buy now.</table>",
@@ -50,7 +52,7 @@ PAGES = {
     "an article shorter than the rest": (f"<div><p>{NOISE}</p></div><main><p>Hi</p></main>", "Hi"),
     "wrapped in a form": (
         f"<form class=has-sidebar><div class=x><h1>Title</h1>{PARAGRAPHS}</div></form>",
-        f"Title\n{ARTICLE}",
+        TITLED,
     ),
     "an unnamed note between paragraphs": (f"<div><p>{ONE}<div>Buy now, and save.</div><p>{TWO}<p>{THREE}", ARTICLE),
     "divs as paragraphs": (f"<div>{MENU}</div><div class=k><div>{ONE}</div><div>{TWO}</div><div>{THREE}", ARTICLE),
@@ -62,6 +64,55 @@ PAGES = {
         f"<div class=k><h1>Site</h1><p>All the news, every day.</p></div><div class=m>{PARAGRAPHS}</div>",
         ARTICLE,
     ),
+    "comments as nested articles": (
+        f"<article><h1>Title</h1>{PARAGRAPHS}<section><h2>3 responses</h2>{POSTS}</section></article>",
+        TITLED,
+    ),
+    "unnamed comments inside the article": (
+        f"<article><h1>Title</h1><p>{ONE}</p><div class=k><h3>Readers</h3>{COMMENTS}</div></article>",
+        f"Title\n{ONE}",
+    ),
+    "only the comments are articles": (f"<div><h2>Title</h2>{PARAGRAPHS}</div><div>{POSTS}</div>", TITLED),
+    "other articles beside the one with the headline": (
+        f"<main><article><h1>Title</h1>{PARAGRAPHS}</article><article><p>{NOISE}</p></article></main>",
+        TITLED,
+    ),
+    "a long column beside the article in main": (
+        f"<main><article><h1>Title</h1><p>{ONE}</p></article><div>{f'<p>{NOISE}</p>' * 4}</div></main>",
+        f"Title\n{ONE}",
+    ),
+    "sections with headings are no comments": (
+        f"<article><h1>Title</h1>{PARAGRAPHS}{f'<section><h2>Part</h2><p>{ONE}</p></section>' * 2}<h2>End</h2>",
+        f"{TITLED}\nPart\n{ONE}\nPart\n{ONE}\nEnd",
+    ),
+    "names written together, and text hidden from readers": (
+        f"<div><h1>Title</h1><p>{ONE}<div class=adbox><p>{NOISE}</div><p>{TWO}<div class=sharebar><p>Share.</div>"
+        f"<p>{THREE}<p aria-hidden=true>{NOISE}</div>",
+        TITLED,
+    ),
+    "a heading between wrapped paragraphs": (
+        f"<div><div class=b><p>{ONE}</div><h2>Part</h2><div class=b><p>{TWO}</div><h2>More</h2>{MENU}</div>",
+        f"{ONE}\nPart\n{TWO}",
+    ),
+    "anchors that are never closed": (f"<a name=top><p>{ONE}<p><a href=/>a <a href=/>b</a> {TWO}", f"{ONE}\na b {TWO}"),
+    "a form around a page without a headline": (f"<form><div>{MENU}</div><div>{PARAGRAPHS}</div></form>", ARTICLE),
+    "nothing but a form": (f"<nav>{MENU}</nav><form><p>{NOISE}</p></form>", ""),
+    "a wrapper named after its sidebar": (
+        f"<div class=sidebar-left><article>{PARAGRAPHS}</article><div class=sidebar>{NOISE}</div></div>",
+        ARTICLE,
+    ),
+    "such a wrapper beside long comments": (
+        f"<div class=sidebar-left><h1>Title</h1>{PARAGRAPHS}</div><div id=comments>{COMMENTS}</div>",
+        TITLED,
+    ),
+    "the article's own header": (
+        f"<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header>{PARAGRAPHS}</div>",
+        TITLED,
+    ),
+    "a header named after the article": (
+        f"<div><div class=entry-header><h1>Title</h1></div><div class=entry-content>{PARAGRAPHS}</div></div>",
+        TITLED,
+    ),
     "references and inline tags": (
         "<P>a &amp;lt; <b>b<i>c</b>\n\t&#233;&nbsp;<a href='>'>d</a> 1 < 2<BR><p><b>open<p>end",
         "a &lt; bc é d 1 < 2\nopen\nend",
