@@ -9,7 +9,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -17,9 +16,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from mailgauge.llm.arrays import bounds_of, byte_lengths, flat_bytes, portions, text_portions
 from mailgauge.llm.frames import documents, with_results
 from mailgauge.llm.token_ids import ID_LISTS, WordCache, once_per_worker, packed, unpacked
-
-# How the public rank files expect a text to be split into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from mailgauge.llm.word_splitting import SPLIT_PATTERN, pattern_matches
 
 # Two tokens merge if their bytes together are a token. A pair is named by both ids in one number.
 VOCABULARY_AND_MERGES = """
@@ -189,7 +186,7 @@ def encode_texts(
     """Encode each match of the pattern separately, without special tokens.
 
     For each input row the result has its id, the ``carry`` columns and the packed ``ids``. Nothing is shuffled.
-    What counts as a letter or digit follows the Unicode version of the ``regex`` package.
+    Letters and digits are those of Unicode 16, as in tiktoken.
 
     - A null or empty text has no ids. Bytes that are not UTF-8 become the replacement character.
     - Texts and words of any length are encoded whole.
@@ -199,8 +196,7 @@ def encode_texts(
     cache = once_per_worker(frame.sparkSession, lambda ranks: WordCache(BytePairCodec(ranks).encode), rank_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        words = pa.array((split(text.as_py() or "") for text in texts), pa.list_(pa.string()))
+        words = pattern_matches(texts, pattern)
         return packed(*cache().ids_of(words.flatten().cast(pa.binary()), words.offsets.to_numpy()))
 
     rows = documents(frame, id_column, text_column, carry)

@@ -8,7 +8,7 @@ import numpy as np
 import tiktoken
 import xxhash
 
-from mailgauge.llm.byte_bpe import SPLIT_PATTERN
+from mailgauge.llm.word_splitting import SPLIT_PATTERN
 
 
 def words_of(text):

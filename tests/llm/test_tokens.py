@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from mailgauge.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
 from mailgauge.llm.packing import assemble_sequences, best_fit, pack_sequences
 from mailgauge.llm.token_ids import ID_LISTS, WordCache, vocabulary_file
 from mailgauge.llm.token_pieces import token_pieces
+from mailgauge.llm.word_splitting import pattern_matches
 from tests.llm import brute_force
 from tests.llm.corpora import frame_of, odd_documents, prose
 
@@ -25,6 +27,7 @@ AWKWARD = [
     "` `quoted` a`b ``",
     "<|endoftext|> a<|endoftext|>b",
     "e\u0301 \u0301 ΟΔΟΣ İ\u2003\x1c\x85 ½²",
+    "a\u0558's 1\U00011de0'll \U000323b0't\ufffd're",
     " " * 700 + "=" * 900,
     prose("no spaces", 3000).replace(" ", ""),
     "漢字かな交じり文" * 200,
@@ -44,6 +47,20 @@ def test_encoding_equals_tiktoken_and_decoding_restores_the_bytes(spark):
     assert Counter((row.doc_id, ids_in(row.ids), bytes(row.decoded)) for row in rows) == Counter(expected)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_in_tiktoken(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    (found,) = pattern_matches(pa.array([text]), kind).to_pylist()
+    assert not set(found).symmetric_difference(bytes(encoding.encode_ordinary(text)).decode())
+
+
+def test_a_pattern_with_groups_gives_its_whole_matches():
+    words = pattern_matches(pa.array(["it's", None, ""]), r"'(s|t)|\p{L}+")
+    assert words.to_pylist() == [["it", "'s"], [], []]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_ranks_in_any_order_merge_as_in_tiktoken(tmp_path, seed):
     draw = random.Random(seed)
