@@ -1,12 +1,16 @@
 """Streams that store rows. Each batch has a partition of its own, which a replay replaces instead of doubling."""
 
 import logging
+import math
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailgauge import storage
 from mailgauge.operators.classification import flag_origin
 from mailgauge.operators.cleaning import KEEP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
@@ -48,10 +52,33 @@ def read_joined_rows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def first_occurrences(rows: DataFrame) -> DataFrame:
-    """In update mode, each row of a stream once, in the batch that first brings it.
+    """Each row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them where they are read,
-    and puts out the rows that a batch has touched. Such a row is new if all its sightings are of the same batch.
+    Rows are looked up in the state store one by one, so no task holds its share of a batch in memory. Copies that
+    lie close together are merged where they are read, so a very frequent row does not flood the task that owns it.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # The state store compares bytes, in which -0.0 differs from 0.0 and one NaN from another.
+    plain = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name, kind in rows.dtypes if kind == "double"}
+    return rows.mapInArrow(merge_copies, rows.schema).withColumns(plain).dropDuplicates()
+
+
+def _has_aggregate_state(spark: SparkSession, output: str) -> bool:
+    """Whether the stream in a folder was begun with ``_first_sightings``. Spark cannot change the kind of a state."""
+    checkpoint = f"{output}/_checkpoint"
+    if not storage.exists(spark, f"{checkpoint}/state"):
+        return False
+    return not spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'").isEmpty()
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """``first_occurrences`` as an aggregate in update mode, whose memory grows with the batch.
+
+    It puts out the rows that a batch has touched. Such a row is new if all its sightings are of the same batch.
     """
     # In a stream the current timestamp is that of the batch, and stays the same when the batch is replayed.
     sightings = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
@@ -68,7 +95,8 @@ def start_distinct_rows(
     """
     spark = rows.sparkSession
     partitions = spark.conf.get(STATE_PARTITIONS, None) or spark.sparkContext.defaultParallelism
-    new_rows = first_occurrences(clean(rows, rules).select(*EXTRACT_COLUMNS))
+    distinct = _first_sightings if _has_aggregate_state(spark, output) else first_occurrences
+    new_rows = distinct(clean(rows, rules).select(*EXTRACT_COLUMNS))
     writer = new_rows.writeStream.outputMode("update").foreachBatch(partial(_append, output=output))
     return schedule.start(spark, writer, output, {**LARGE_STATE, STATE_PARTITIONS: partitions})
 

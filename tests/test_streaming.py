@@ -19,12 +19,12 @@ from mailgauge.sources.summary_folders import read_summaries
 from mailgauge.sources.tables import add_batch
 from mailgauge.streaming.aggregates import start_file_arrivals, start_summaries
 from mailgauge.streaming.raw_files import RawFileStream
-from mailgauge.streaming.rows import start_joined_rows
+from mailgauge.streaming.rows import read_distinct_rows, start_distinct_rows, start_joined_rows
 from mailgauge.streaming.runner import Schedule, run_chain, wait_for
 from mailgauge.streaming.watchlist import start_watchlist, watchlist_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, files_under
-from tests.made_up import Extract, deliver, forget_commit, week, write_lines
+from tests.made_up import NAN, Extract, deliver, forget_commit, week, write_lines
 
 
 @pytest.mark.parametrize(
@@ -51,6 +51,46 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_one_pass(spark, tmp_pa
     assert_matches_sql(result, sql.statements()[query.__name__], tables)
 
 
+def store_distinct(spark, folder, number, rows):
+    """Add a file of rows to the extracts in a folder, and let the stream of distinct rows catch up."""
+    (folder / "extracts.parquet").mkdir(exist_ok=True)
+    pq.write_table(made_up.arrow_table(rows), folder / f"extracts.parquet/part-{number}.parquet")
+    query = start_distinct_rows(Inputs(spark, str(folder)).stream("extracts"), str(folder / "out"))
+    wait_for(spark, query)
+    return query
+
+
+def test_distinct_rows_are_found_without_holding_a_batch_in_memory(spark, tmp_path, capsys):
+    rows = [Extract(score=0.1), Extract(score=0.2)]
+    for batch in range(2):
+        store_distinct(spark, tmp_path, batch, rows[: batch + 1]).explain()
+        plan = capsys.readouterr().out
+        assert "StreamingDeduplicate" in plan and not re.search("Aggregate|Sort", plan)
+    assert_same_rows(read_distinct_rows(spark, str(tmp_path / "out")), [row[1:] for row in rows])
+
+
+def test_copies_of_a_frequent_row_are_merged_before_they_reach_its_task(spark, tmp_path):
+    (state,) = store_distinct(spark, tmp_path, 0, [Extract()] * 30_000).lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(read_distinct_rows(spark, str(tmp_path / "out")), [Extract()[1:]])
+
+
+def test_the_sign_of_zero_or_nan_does_not_make_a_row_new(spark, tmp_path):
+    row = Extract(prodt=None, period_start=None, score=NAN, score_plus_1=0.0, avg_days_to_delr=None)
+    store_distinct(spark, tmp_path, 0, [row])
+    store_distinct(spark, tmp_path, 1, [row._replace(score=-NAN), row._replace(score_plus_1=-0.0)])
+    assert_same_rows(read_distinct_rows(spark, str(tmp_path / "out")), [row[1:]])
+
+
+def test_a_stream_that_was_begun_as_an_aggregate_still_knows_its_rows(spark, tmp_path, monkeypatch):
+    known, new = Extract(score=0.1), Extract(score=0.2)
+    with monkeypatch.context() as patched:
+        patched.setattr("mailgauge.streaming.rows._has_aggregate_state", lambda *_: True)
+        store_distinct(spark, tmp_path, 0, [known])
+    store_distinct(spark, tmp_path, 1, [known, new])
+    assert_same_rows(read_distinct_rows(spark, str(tmp_path / "out")), [known[1:], new[1:]])
+
+
 def test_untidy_files_are_accounted_for_once_even_if_a_batch_is_replayed(spark, flags, tmp_path):
     delivered, stream = tmp_path / "in", RawFileStream(spark, str(tmp_path / "out"), str(tmp_path / "quarantine"))
     deliver(delivered, [Extract(score=1.0)] * 3)
