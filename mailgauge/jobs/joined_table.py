@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from mailgauge.operators.cleaning import SKIP_NAN, CleaningRules, clean
 from mailgauge.operators.lookup import Lookup
 from mailgauge.operators.summaries import RURAL_URBAN, averages, roll_up, totals
 from mailgauge.schemas import JOINED_COLUMNS, PATH_COLUMNS
-from mailgauge.scratch import checkpoint, checkpoint_and_measure
+from mailgauge.scratch import checkpoint_and_measure
+from mailgauge.session import overridden
 from mailgauge.sources.deliveries import Deliveries
 from mailgauge.sources.snapshots import Part, Snapshots
 from mailgauge.sources.summary_folders import replace_summary
@@ -24,6 +26,8 @@ WRITERS_PER_WEEK = 4
 ROWS_PER_FILE = 5_000_000
 WEEK = "period_start"
 _ROWS, _FILES = "rows", "files"
+# Spark sorts a task's rows before a partitioned write, unless the task stays below this number of open files.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 2}
 
 
 @dataclass(frozen=True)
@@ -103,21 +107,32 @@ class JoinedTable:
         return files
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Rewrite the weeks that have more files than their rows need. A large week is split over many tasks."""
-        sizes = checkpoint(self.read().groupBy(WEEK).agg(F.ceil(F.count("*") / rows_per_file).alias("needed")))
+        """Rewrite the weeks that have more files than their rows need.
+
+        Each new file has a task of its own, which writes the rows as they come instead of holding them to sort them.
+        """
+        sizes = self.read().groupBy(WEEK).agg(F.ceil(F.count("*") / rows_per_file).alias("needed"))
         # The calendar bounds this list, however many rows there are.
         needed = dict(sizes.select(F.col(WEEK).cast("string"), "needed").collect())
         files, parts = self.files_by_week(), self.snapshots.parts()
         scattered = {part for part in parts if part.table == _ROWS and files[part.partition] > needed[part.partition]}
         if not scattered:
             return
+        weeks = sorted({part.partition for part in scattered}, key=str)
+        *starts, tasks = accumulate((needed[week] for week in weeks), initial=0)
+        shares = self.spark.createDataFrame(
+            [(week, start, needed[week]) for week, start in zip(weeks, starts)], "week string, start int, needed int"
+        ).select(F.col("week").cast("date").alias(WEEK), "start", "needed")
         # A row's place in its file spreads even identical rows, and is the same when a task is run again.
         rows = self.snapshots.read(list(scattered), _ROWS, JOINED_COLUMNS)
         rows = rows.withColumn("ticket", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        dealt = Lookup.of(sizes, WEEK, null_keys=True).attach(rows).withColumn("file", F.pmod("ticket", "needed"))
-        merged = dealt.repartition(sum(needed.values()), WEEK, "file").select(*JOINED_COLUMNS)
+        task = F.expr("int(start + pmod(ticket, needed))")
+        dealt = Lookup.of(shares, WEEK, null_keys=True).attach(rows).withColumn("task", task)
+        merged = dealt.repartitionById(tasks, "task").select(*JOINED_COLUMNS)
+        with overridden(self.spark, _UNSORTED_WRITE):
+            written = self.snapshots.write(merged, _ROWS, WEEK)
         untouched = [part for part in parts if part not in scattered]
-        self.snapshots.publish(untouched + self.snapshots.write(merged, _ROWS, WEEK))
+        self.snapshots.publish(untouched + written)
 
     def _write(self, portions: Iterable[DataFrame], flags: Lookup) -> list[Part]:
         parts = []

@@ -142,6 +142,20 @@ def test_compaction_keeps_every_row_and_leaves_compact_weeks_alone(spark, flags,
     assert files_under(tmp_path) == before
 
 
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, flags, tmp_path):
+    days = [None, *map(week, range(1, 12)), *[week(0)] * 150]
+    rows = [Extract(f"extract{number}.gz", period_start=day) for number in range(4) for day in days]
+    deliver(tmp_path / "in", rows)
+    table = JoinedTable(spark, str(tmp_path / "table"))
+    table.add_new_files(ExtractFolder(spark, str(tmp_path / "in"), files_per_portion=1), flags)
+    table.compact(rows_per_file=200)
+
+    tasks = [file.rpartition("/")[2].split("-")[1] for file in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 15
+    assert table.files_by_week()[str(week(0))] == 3
+    assert_same_rows(table.read(), [(*row, "Yes") for row in rows])
+
+
 def test_monthly_appends_are_compacted_to_a_file_for_each_week(spark, odd_tables, empty_tables):
     select = """
         SELECT period_start, count(*), avg(score), count(*) FILTER (rural_urban = 'Yes'),
